@@ -44,10 +44,12 @@ def crosscheck_sql(name: str) -> str | None:
     The statement needs only the input tables, as views under their names.
     """
     subquery = _subquery(name)
-    if subquery is None:
-        return None
-    shared_terms = (resources.files("casario") / "shared_terms.sql").read_text("utf-8")
-    return f"{shared_terms}SELECT * FROM {subquery}"
+    return subquery and f"{shared_terms()}SELECT * FROM {subquery}"
+
+
+def shared_terms() -> str:
+    """The WITH clause that defines the terms which the SQL statements have in common."""
+    return (resources.files("casario") / "shared_terms.sql").read_text("utf-8")
 
 
 def _subquery(name: str) -> str | None:
@@ -55,6 +57,6 @@ def _subquery(name: str) -> str | None:
     for package in QUERY_PACKAGES:
         path = resources.files(package) / "sql" / f"{name}.sql"
         if path.is_file():
-            text = re.sub(r"\$\{(\w+)\}", lambda other: _subquery(other[1]), path.read_text("utf-8"))
-            return f"(\n{text})"
+            text = f"(\n{path.read_text('utf-8')})"
+            return re.sub(r"\$\{(\w+)\}", lambda other: _subquery(other[1]), text)
     return None

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 DECLARED_LATIN_1 = "latin1"
 LATIN_1 = "ISO-8859-1"
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Latin-1 text whose first non-ASCII characters look like the start of a UTF-8 sequence.
 _MAY_BE_GARBLED = r"\A[\x00-\x7F]*+[\xC2-\xF4][\x80-\xBF][\x00-\xFF]*+\z"
 
+# Garbled text always has a character from U+0080 to U+00BF, and ordinary text seldom does. Those
+# are stored starting with this byte, which is much quicker to look for than the pattern.
+_TELLTALE_BYTE = b"\xc2"
+
 
 def decode_file(content: Column, declared_charset: Column) -> Column:
     """A file's text: Latin-1 if declared so, otherwise UTF-8.
@@ -34,7 +38,8 @@ def is_multibyte_utf8(content: Column) -> Column:
 
 def is_garbled(text: Column) -> Column:
     """Whether the text is UTF-8 that was read as Latin-1, like ``SÃ£o``; never null."""
-    return F.when(text.rlike(_MAY_BE_GARBLED), F.is_valid_utf8(_reread(text))).otherwise(False)
+    suspect = F.contains(text.cast("binary"), F.lit(_TELLTALE_BYTE)) & text.rlike(_MAY_BE_GARBLED)
+    return F.when(suspect, F.is_valid_utf8(_reread(text))).otherwise(False)
 
 
 def ungarble(text: Column) -> Column:

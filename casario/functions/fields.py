@@ -12,7 +12,8 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 # A field is an optional quoted part, then anything up to a comma or a line end. The quantifiers
 # are possessive, so matching takes linear time and no stack however long the field is.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?!")'
+_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 _PLAIN_NUMBER = r"\A-?(?:\d++\.?\d*+|\.\d++)\z"
 

@@ -24,9 +24,10 @@ def person_number(cpf: Column) -> Column:
     Null unless the text has exactly eleven ASCII digits that are not all the same: offices type
     one repeated digit when they lack the number. `person_digits` restores the leading zeros.
     """
-    digits = F.regexp_replace(cpf, "[^0-9]+", "")
-    usable = F.regexp_substr(digits, F.lit(rf"\A(?!(\d)\1*\z)\d{{{CPF_DIGITS}}}\z"))
-    return usable.cast("bigint")
+    digits = F.regexp_replace(cpf, "[^0-9]", "")
+    number = digits.cast("bigint")
+    varied = F.when(number % int("1" * CPF_DIGITS) != 0, number)
+    return F.when(F.octet_length(digits) == CPF_DIGITS, varied)
 
 
 def person_digits(number: Column) -> Column:
@@ -36,8 +37,8 @@ def person_digits(number: Column) -> Column:
 
 def comparable_name(name: Column) -> Column:
     """The name in lower case with single spaces between words; null when it is blank."""
-    trimmed = F.trim(name)
-    return F.when(trimmed != "", F.regexp_replace(F.lower(trimmed), "  +", " "))
+    spaced = F.when(name.contains("  "), F.regexp_replace(name, " +", " ")).otherwise(name)
+    return F.when(F.trim(name) != "", F.lower(F.trim(spaced)))
 
 
 def birth_date(text: Column) -> Column:

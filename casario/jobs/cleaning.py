@@ -13,10 +13,10 @@ from casario.operators.cleaning import (
     clean_payments,
     clean_projects,
 )
-from casario.operators.quality import Check, counters, log_lines
+from casario.operators.quality import Check, all_checks, counters, log_lines
 from casario.schema import CLEANED_TYPES, EXTRACT_TABLES, column_types
-from casario.sources.csv import UTF_8, write_csv
-from casario.sources.outputs import Format, is_complete, read_output, write_output
+from casario.sources.csv import UTF_8
+from casario.sources.outputs import Format, is_complete, read_output, write_output, write_outputs
 from casario.sources.storage import new_folder, output_path, path_in, read_note, store, write_note
 from casario.sources.tables import (
     InputError,
@@ -98,11 +98,8 @@ def set_cleaning_stamp(spark: SparkSession, folder: str, stamp: str) -> None:
 
 def export_csv(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
     """Lay the four tables of a data folder out as CSV inputs."""
-    writers = (
-        partial(write_csv, rows, path_in(csv_dir, f"{table}.csv"))
-        for table, rows in read_extract(spark, data_dir).items()
-    )
-    concurrently(spark, writers)
+    tables = read_extract(spark, data_dir)
+    write_outputs({f"{table}.csv": rows for table, rows in tables.items()}, csv_dir, "csv")
 
 
 def run_cleaning_job(
@@ -150,7 +147,7 @@ def _write_counting(
     rows: DataFrame, table: str, output_dir: str, file_format: Format
 ) -> dict[Check, int | None]:
     """Write a cleaned table, counting for the log on the way instead of in a second pass."""
-    aggregates = counters(table, rows.columns)
+    aggregates = counters(all_checks(table), rows.columns)
     observation = Observation()
     observed = rows.observe(observation, *aggregates.values())
     write_output(observed, output_dir, cleaned_name(table), file_format)

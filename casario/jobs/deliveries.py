@@ -4,16 +4,14 @@ Each job stores one typed table. Records with more fields than their header go t
 table beside it, with their file's id and their text, so that the office can be asked.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casario.concurrency import concurrently
 from casario.operators.cleaning import clean_payments
-from casario.sources.deliveries import surplus_records, typed_records
-from casario.sources.storage import new_folder, path_in, store
-from casario.sources.tables import read_table, read_tables
+from casario.sources.deliveries import read_deliveries, surplus_records, typed_records
+from casario.sources.outputs import write_outputs
+from casario.sources.storage import new_folder
+from casario.sources.tables import read_table
 from casario.vocabulary import DATE_NOT_GIVEN
 
 
@@ -33,7 +31,7 @@ def run_load_project_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered project files, whatever their charset and layout, into one table."""
-    deliveries = read_table(spark, data_dir, "remessas")
+    deliveries = read_deliveries(spark, data_dir)
     projects = typed_records(deliveries, "projetos").drop("extras", "colunas")
     return _store_with_quarantine(projects, deliveries, "projetos", output_dir)
 
@@ -42,7 +40,7 @@ def run_load_beneficiary_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered beneficiary files into one table, keeping fields of unknown columns."""
-    deliveries = read_table(spark, data_dir, "remessas")
+    deliveries = read_deliveries(spark, data_dir)
     beneficiaries = typed_records(deliveries, "beneficiarios").drop("colunas")
     return _store_with_quarantine(beneficiaries, deliveries, "beneficiarios", output_dir)
 
@@ -51,22 +49,17 @@ def run_clean_payment_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered payment files and flag payments dated before their project's start."""
-    deliveries, projects = read_tables(spark, data_dir, "remessas", "projetos")
-    payments = clean_payment_files(deliveries, projects)
+    deliveries = read_deliveries(spark, data_dir)
+    payments = clean_payment_files(deliveries, read_table(spark, data_dir, "projetos"))
     return _store_with_quarantine(payments, deliveries, "pagamentos", output_dir)
 
 
 def _store_with_quarantine(
     records: DataFrame, deliveries: DataFrame, table: str, output_dir: str | None
 ) -> DataFrame:
-    spark = records.sparkSession
-    folder = output_dir or new_folder(spark, "deliveries")
-    rejected = surplus_records(deliveries.where(F.col("tabela") == table))
-    stored, _ = concurrently(
-        spark,
-        [
-            partial(store, records, path_in(folder, f"{table}_recebidos")),
-            partial(store, rejected, path_in(folder, f"{table}_quarentena")),
-        ],
-    )
-    return stored
+    folder = output_dir or new_folder(records.sparkSession, "deliveries")
+    outputs = {
+        f"{table}_recebidos": records,
+        f"{table}_quarentena": surplus_records(deliveries.where(F.col("tabela") == table)),
+    }
+    return write_outputs(outputs, folder, "parquet")[f"{table}_recebidos"]

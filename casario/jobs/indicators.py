@@ -9,8 +9,8 @@ from casario.concurrency import concurrently
 from casario.jobs.cleaning import cleaned_name, read_cleaned
 from casario.operators.cleaning import clean_projects
 from casario.plans.indicators import consolidated_report, indicator_tables
-from casario.sources.outputs import Format, write_output
-from casario.sources.storage import new_folder
+from casario.sources.outputs import Format, write_output, write_outputs
+from casario.sources.storage import materialize, new_folder
 from casario.sources.tables import read_tables, require_columns
 from casario.vocabulary import EXTRACT_DAY
 
@@ -47,20 +47,12 @@ def publish_indicators(
     def read_input(table: str) -> DataFrame:
         rows = read_cleaned(spark, folder, table, file_format)
         require_columns(rows, INPUT_COLUMNS[table], f"{cleaned_name(table)} in {folder}")
-        return rows.select(*INPUT_COLUMNS[table])
+        needed = rows.select(*INPUT_COLUMNS[table])
+        # Six tables read each input, so CSV is parsed once into Parquet.
+        return materialize(needed) if file_format == "csv" else needed
 
-    projects, municipalities = concurrently(spark, (partial(read_input, t) for t in INPUT_COLUMNS))
-    # Six tables read the projects. Parquet lets each take just its columns; CSV is parsed once.
-    if file_format == "csv":
-        projects.persist()
-    try:
-        tables = indicator_tables(projects, municipalities, today)
-        writers = (
-            partial(write_output, rows, folder, name, file_format) for name, rows in tables.items()
-        )
-        written = dict(zip(tables, concurrently(spark, writers)))
-    finally:
-        projects.unpersist()
+    inputs = concurrently(spark, (partial(read_input, table) for table in INPUT_COLUMNS))
+    written = write_outputs(indicator_tables(*inputs, today), folder, file_format)
     return write_output(consolidated_report(written), folder, FINAL_REPORT, file_format)
 
 
@@ -71,9 +63,5 @@ def run_indicators_job(
     folder = output_dir or new_folder(spark, "indicators")
     projects, municipalities = read_tables(spark, data_dir, "projetos", "municipios")
     cleaned = {"projetos": clean_projects(projects), "municipios": municipalities}
-    writers = (
-        partial(write_output, rows, folder, cleaned_name(table), "csv")
-        for table, rows in cleaned.items()
-    )
-    concurrently(spark, writers)
+    write_outputs({cleaned_name(table): rows for table, rows in cleaned.items()}, folder, "csv")
     return publish_indicators(spark, folder, today)

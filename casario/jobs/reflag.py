@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casario.operators.cleaning import flag_early_payments, parse_dates, payment_date_label, project_starts
+from casario.operators.cleaning import (
+    flag_early_payments,
+    parse_dates,
+    payment_date_label,
+    project_starts,
+)
 from casario.operators.joins import lookup
 from casario.operators.keys import latest_rows
 from casario.schema import REVISION_ORDER
@@ -19,9 +24,11 @@ def open_flagged_payments(payments: DataFrame, projects: DataFrame, folder: str)
     Each payment appears once and is judged by the earliest start among its project's rows. Two
     further columns hold its start and flag from before its last correction.
     """
-    starts = project_starts(projects).groupBy("id_projeto").agg(F.min("dt_inicio").alias("dt_inicio"))
-    flagged = flag_early_payments(payments, starts).withColumns(
-        {"dt_inicio_anterior": F.lit(None).cast("date"), "flag_anterior": F.lit(None).cast("string")}
+    earliest = F.min("dt_inicio").alias("dt_inicio")
+    flagged = (
+        flag_early_payments(payments, project_starts(projects).groupBy("id_projeto").agg(earliest))
+        .withColumn("dt_inicio_anterior", F.lit(None).cast("date"))
+        .withColumn("flag_anterior", F.lit(None).cast("string"))
     )
     table = KeyedTable(payments.sparkSession, folder, flagged.schema, ["id_projeto"])
     table.start(flagged)

@@ -1,15 +1,13 @@
 """Repairing text that was UTF-8 but was read as Latin-1, so that accented labels match again."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casario.concurrency import concurrently
 from casario.functions.charsets import is_garbled, ungarble
 from casario.operators.joins import stack
-from casario.sources.storage import is_same_path, new_folder, path_in, store
-from casario.sources.tables import read_extract
+from casario.sources.outputs import write_outputs
+from casario.sources.storage import is_same_path, new_folder
+from casario.sources.tables import InputError, read_extract
 
 
 def repair_table(table: DataFrame) -> DataFrame:
@@ -47,13 +45,10 @@ def run_repair_garbled_text(
     """
     folder = output_dir or new_folder(spark, "repaired")
     if is_same_path(spark, folder, data_dir):
-        raise ValueError("The repaired copy would overwrite the tables that it is read from")
+        raise InputError("The repaired copy would overwrite the tables that it is read from")
     tables = read_extract(spark, data_dir)
-    writers = (
-        partial(store, repair_table(rows), path_in(folder, f"{name}.parquet"))
-        for name, rows in tables.items()
-    )
-    concurrently(spark, writers)
+    repaired = {f"{name}.parquet": repair_table(rows) for name, rows in tables.items()}
+    write_outputs(repaired, folder, "parquet")
     return garbled_values(tables)
 
 

@@ -1,15 +1,13 @@
 """The reporting job: the raw tables as SQL views, and the five management reports."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casario.concurrency import concurrently
 from casario.operators.controls import control_totals
 from casario.plans import reports
 from casario.sources.csv import UTF_8
-from casario.sources.outputs import Format, write_output
+from casario.sources.outputs import Format, write_outputs
 from casario.sources.storage import new_folder
 from casario.sources.tables import read_extract, register_tables
 from casario.vocabulary import EXTRACT_DAY
@@ -46,8 +44,4 @@ def run_sql_reports_job(
         "beneficiary_profile": reports.beneficiary_profile(spark.table("beneficiarios"), projects),
         "payments_by_stage": reports.publish_payments_view(spark.table("pagamentos")),
     }
-    writers = (
-        partial(write_output, rows, folder, name, file_format) for name, rows in results.items()
-    )
-    stored = dict(zip(results, concurrently(spark, writers)))
-    return control_totals(stored, CONTROL_COLUMNS, "relatorio")
+    return control_totals(write_outputs(results, folder, file_format), CONTROL_COLUMNS, "relatorio")

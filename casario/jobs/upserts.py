@@ -41,11 +41,11 @@ def merge_feed(
     table = KeyedTable(spark, folder, starting_rows.schema, [key])
     quarantine = BatchLog(spark, path_in(folder, "quarentena"), feed.schema)
     table.start(starting_rows)
+    changes, keyless = prepare(feed), feed.where(F.isnull(key))
     for period in pending_periods(feed, table.batches(), months_per_batch):
-        arrivals = period.rows(feed)
         steps = [
-            partial(table.merge, period.batch, prepare(arrivals), version),
-            partial(quarantine.write, period.batch, arrivals.where(F.isnull(key))),
+            partial(table.merge, period.batch, period.rows(changes), version),
+            partial(quarantine.write, period.batch, period.rows(keyless)),
         ]
         concurrently(spark, steps)
     return table.read()
@@ -61,7 +61,8 @@ def run_upsert_projects(
 
     projects, feed = read_tables(spark, data_dir, "projetos", "projetos_revisoes")
     folder = output_path(spark, output_dir, "projetos_atuais")
-    table = merge_feed(clean_projects(projects), feed, prepare, "id_projeto", REVISION_ORDER, folder)
+    extract = clean_projects(projects)
+    table = merge_feed(extract, feed, prepare, "id_projeto", REVISION_ORDER, folder)
     return table.drop("revisado_em")
 
 
@@ -71,5 +72,6 @@ def run_upsert_payments(
     """Merge payment events into the stored payment table, so each shows its latest state."""
     payments, feed = read_tables(spark, data_dir, "pagamentos", "pagamentos_eventos")
     folder = output_path(spark, output_dir, "pagamentos_atuais")
-    table = merge_feed(parse_dates(payments), feed, parse_dates, "id_pagamento", EVENT_ORDER, folder)
+    extract = parse_dates(payments)
+    table = merge_feed(extract, feed, parse_dates, "id_pagamento", EVENT_ORDER, folder)
     return table.drop("ocorrido_em")

@@ -1,10 +1,10 @@
 """Ranking instalments by how unusual they are.
 
 Each instalment is described by three measures, and each building stage learns their median and
-spread, which the very outliers being sought cannot distort. A measure's surprise is its squared
-distance from the median, in standard deviations. Something that happens to a share p of the
-rows, such as a rare stage label or a measure that cannot be taken, has the surprise -2 ln p,
-which is on the same scale. The score is the square root of the summed surprises.
+spread, which the very outliers being sought cannot distort. A surprise is -2 ln of how likely
+something is compared with the usual case: a measure's distance from its median, a measure that
+cannot be taken, or a rare stage label. The score is the square root of the summed surprises, so
+for mild cases it reads like a number of standard deviations.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from casario.functions.numbers import ratio
 from casario.operators.cleaning import parse_dates
+from casario.operators.columns import computed_once
 from casario.operators.joins import join_groups, lookup, stack
 from casario.operators.keys import known_projects
 from casario.operators.sequences import Sequences
-from casario.sources.storage import new_folder, path_in, store
+from casario.sources.storage import materialize
 from casario.sources.tables import read_tables
 
 # From this score on, an instalment is worth an auditor's time.
-UNUSUAL_SCORE = 5.0
+UNUSUAL_SCORE = 4.0
+
+# Distances follow Student's t with these degrees of freedom. With its heavy tails, being odd in
+# several ways outweighs being very far out in one.
+DEGREES_OF_FREEDOM = 8
 
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
@@ -40,31 +45,36 @@ def payment_measures(payments: DataFrame, projects: DataFrame) -> DataFrame:
     instalments. momento: its date on the project's schedule, from 0 at the start to 1 when due.
     """
     log_amount = F.log("valor_pago")
-    project_stage = F.struct("id_projeto", "etapa")
+    keys = ["id_projeto", "rotulo"]
+    labelled = parse_dates(payments).withColumn("rotulo", F.coalesce("etapa", F.lit("")))
     # The window runs over one row per stage of a project, not over its instalments.
     project = Window.partitionBy("id_projeto")
     contracts = known_projects(projects, "valor_total", "dt_inicio", "dt_conclusao_prevista")
     context = (
-        payments.where(F.isnotnull("id_projeto"))
-        .groupBy("id_projeto", "etapa")
+        labelled.groupBy(*keys)
         .agg(F.count(log_amount).alias("na_etapa"), F.sum(log_amount).alias("soma"))
-        .withColumns({"no_projeto": F.sum("na_etapa").over(project), "soma": F.sum("soma").over(project)})
         .join(parse_dates(contracts), "id_projeto", "left")
-        .withColumn("chave", project_stage)
-        .drop("id_projeto", "etapa")
+        .select(
+            *keys,
+            "dt_inicio",
+            F.datediff("dt_conclusao_prevista", "dt_inicio").alias("prazo"),
+            F.log(ratio("valor_total", "na_etapa")).alias("log_contrato"),
+            F.sum("na_etapa").over(project).alias("no_projeto"),
+            F.sum("soma").over(project).alias("soma_no_projeto"),
+        )
     )
-    others = ratio(F.col("soma") - log_amount, F.col("no_projeto") - 1)
-    schedule = F.datediff("dt_conclusao_prevista", "dt_inicio")
-    return lookup(parse_dates(payments).withColumn("chave", project_stage), context, "chave").select(
+    others = ratio(F.col("soma_no_projeto") - log_amount, F.col("no_projeto") - 1)
+    schedule = F.when(F.col("prazo") > 0, F.col("prazo"))
+    return lookup(labelled, context, keys).select(
         *payments.columns,
-        (log_amount + F.log("na_etapa") - F.log("valor_total")).alias("valor_no_contrato"),
-        F.coalesce(log_amount - others, log_amount * 0).alias("valor_no_projeto"),
-        ratio(F.datediff("dt_pagamento", "dt_inicio"), F.when(schedule > 0, schedule)).alias("momento"),
+        (log_amount - F.col("log_contrato")).alias("valor_no_contrato"),
+        (log_amount - F.coalesce(others, log_amount)).alias("valor_no_projeto"),
+        ratio(F.datediff("dt_pagamento", "dt_inicio"), schedule).alias("momento"),
     )
 
 
 def stage_norms(measured: DataFrame) -> DataFrame:
-    """Per stage: its share of all rows, and each measure's median, spread and share of gaps."""
+    """Per stage: its rows against the commonest stage's, and what is usual for each measure."""
 
     def norm(measure: str) -> Column:
         quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000)
@@ -75,12 +85,9 @@ def stage_norms(measured: DataFrame) -> DataFrame:
             F.avg(F.isnull(measure).cast("double")).alias("lacunas"),
         ).alias(f"norma_{measure}")
 
-    all_rows = measured.select(F.count("*")).scalar()
-    return (
-        measured.groupBy("etapa")
-        .agg(F.count("*").alias("linhas"), *map(norm, MEASURES))
-        .withColumn("frequencia", ratio("linhas", all_rows))
-    )
+    stages = measured.groupBy("etapa").agg(F.count("*").alias("linhas"), *map(norm, MEASURES))
+    norms = materialize(stages)
+    return norms.withColumn("frequencia", ratio("linhas", norms.select(F.max("linhas")).scalar()))
 
 
 def score_payments(measured: DataFrame, norms: DataFrame) -> DataFrame:
@@ -89,16 +96,20 @@ def score_payments(measured: DataFrame, norms: DataFrame) -> DataFrame:
     def surprise(measure: str) -> Column:
         norm = F.col(f"norma_{measure}")
         distance = (F.col(measure) - norm["mediana"]) / norm["desvio"]
-        return F.coalesce(distance**2, -2 * F.log(norm["lacunas"]))
+        of_distance = (DEGREES_OF_FREEDOM + 1) * F.log1p(distance * distance / DEGREES_OF_FREEDOM)
+        return F.coalesce(of_distance, -2 * F.log(norm["lacunas"]))
 
     surprises = {name: surprise(name) for name in MEASURES} | {RARE_STAGE: -2 * F.log("frequencia")}
-    largest = F.greatest(
-        *(F.struct(value.alias("peso"), F.lit(name).alias("nome")) for name, value in surprises.items())
+    reasons = (
+        F.struct(value.alias("peso"), F.lit(name).alias("nome"))
+        for name, value in surprises.items()
     )
-    return join_groups(measured, norms, ["etapa"]).select(
+    weighed = computed_once(join_groups(measured, norms, ["etapa"]), "razoes", F.array(*reasons))
+    summed = sum(F.col("razoes")[index]["peso"] for index in range(len(surprises)))
+    return weighed.select(
         *measured.drop(*MEASURES).columns,
-        F.round(F.sqrt(sum(surprises.values())), 4).alias("pontuacao"),
-        largest["nome"].alias("motivo"),
+        F.sqrt(summed).alias("pontuacao"),
+        F.array_max("razoes")["nome"].alias("motivo"),
     )
 
 
@@ -108,7 +119,7 @@ def rank_unusual(scored: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
     Instalments tied on score and id share the last of their places.
     """
     is_unusual = F.col("pontuacao") >= threshold
-    unusual = scored.where(is_unusual).withColumn("ordem", -F.col("pontuacao"))
+    unusual = materialize(scored.where(is_unusual)).withColumn("ordem", -F.col("pontuacao"))
     ranked = Sequences(unusual, [], ["ordem", "id_pagamento"]).running_total(
         unusual, F.lit(1), "posicao"
     )
@@ -117,8 +128,6 @@ def rank_unusual(scored: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
 
 def run_payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all instalments by amount, stage, timing and project, and rank the unusual ones."""
-    folder = new_folder(spark, "payment-anomalies")
-    measured = payment_measures(*read_tables(spark, data_dir, "pagamentos", "projetos"))
-    measured = store(measured, path_in(folder, "medidas"))
-    scored = store(score_payments(measured, stage_norms(measured)), path_in(folder, "pontuacoes"))
-    return rank_unusual(scored)
+    payments, projects = read_tables(spark, data_dir, "pagamentos", "projetos")
+    measured = materialize(payment_measures(payments, projects))
+    return rank_unusual(score_payments(measured, stage_norms(measured)))

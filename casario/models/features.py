@@ -1,21 +1,21 @@
 """Turning columns into feature vectors, without losing rows to missing values."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Model
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casario.functions.numbers import clamp, or_zero
-from casario.sources.storage import path_in, store
-
-logger = logging.getLogger(__name__)
 
 # Labels are hashed, so misspelt and unseen ones need no vocabulary and cannot widen the model.
 LABEL_SLOTS = 512
 
+# Numbers further out, in standard deviations, are usually typing errors.
+OUTLIER_CLIP = 4.0
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -43,9 +43,9 @@ class Scaling:
 
 
 def with_features(
-    rows: DataFrame, scaling: Scaling, labels: Sequence[str] = (), clip: float | None = None
+    rows: DataFrame, scaling: Scaling, labels: Sequence[str], clip: float | None = OUTLIER_CLIP
 ) -> DataFrame:
-    """Add the vector `features`: the scaled numbers, within ±`clip` if given, then the labels."""
+    """Add the vector `features`: the scaled numbers, pulled in to ±`clip`, then the labels."""
     parts = {f"_{name}": scaling.scaled(name) for name in scaling.columns}
     if clip:
         parts = {name: clamp(value, -clip, clip) for name, value in parts.items()}
@@ -58,13 +58,14 @@ def with_features(
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(prepared).drop(*inputs)
 
 
+def predict(model: Model, rows: DataFrame) -> DataFrame:
+    """Apply a freshly fitted model to rows that have `features`."""
+    # The training summary would travel to the executors with the model. It holds the session,
+    # which Spark 4.1 cannot serialise once any job in it has used an Observation.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model.transform(rows)
+
+
 def development_index(idhm: Column) -> Column:
     """The municipal development index where it is on its scale of 0 to 1, otherwise null."""
     return F.when(idhm.between(0, 1), idhm)
-
-
-def report_quality(figures: DataFrame, folder: str) -> None:
-    """Store a model's one row of held-out quality figures as ``qualidade``, and log it."""
-    stored = store(figures, path_in(folder, "qualidade"))
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("Quality on held-out rows: %s", stored.first().asDict())

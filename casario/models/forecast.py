@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casario.functions.dates import month_number
 from casario.functions.numbers import clamp, or_zero, ratio
-from casario.models.features import report_quality
+from casario.models.evaluation import report_quality
 from casario.plans.payments import monthly_totals
 from casario.sources.storage import output_path, path_in, store
 from casario.sources.tables import read_tables
@@ -21,8 +21,9 @@ from casario.vocabulary import EXTRACT_DAY
 HELD_OUT_MONTHS = 3
 FORECAST_MONTHS = 6
 
-# The first year of the history sets the starting level and the rest is smoothed.
+# The first months of the history set the starting level, and the others are smoothed.
 HISTORY_MONTHS = 36
+WARM_UP_MONTHS = 12
 SMOOTHING_FACTORS = (0.1, 0.15, 0.2, 0.3, 0.4, 0.5)
 
 # A month's error counts for at most this many times the history's median month-to-month change.
@@ -35,41 +36,36 @@ def disbursement_forecast(monthly: DataFrame, today: date) -> DataFrame:
     Those three months are hidden from the model and given as valor_real. valor_base, the mean of
     the twelve months before them, is the guess that the model should be measured against.
     """
+    # Months are counted from the first hidden one, so the history has negative numbers.
     cutoff = F.add_months(F.lit(today.replace(day=1)), -HELD_OUT_MONTHS)
-    offset = month_number(F.col("mes")) - month_number(cutoff)
-    in_view = offset.between(-HISTORY_MONTHS, HELD_OUT_MONTHS - 1)
-    # A state's series has at most one entry for each of the months in view.
+    number = month_number(F.col("mes")) - month_number(cutoff)
+    in_view = number.between(-HISTORY_MONTHS, HELD_OUT_MONTHS - 1)
+    # A state's list has at most one entry for each of the months in view.
+    entries = F.collect_list(F.when(in_view, F.struct(number, "valor_pago")))
     series = (
         monthly.dropna(subset="uf")
         .groupBy("uf")
-        .agg(
-            F.min(offset).alias("primeiro"),
-            F.map_from_entries(F.collect_list(F.when(in_view, F.struct(offset, "valor_pago")))).alias("serie"),
-        )
+        .agg(F.map_from_entries(entries).alias("serie"), F.min(number).alias("primeiro"))
         .where(F.col("primeiro") < 0)
     )
 
-    def months(first: int, last: int) -> Column:
-        return F.sequence(F.lit(first), F.lit(last))
-
     def paid(month: Column) -> Column:
         return or_zero(F.try_element_at("serie", month))
 
     def days(month: Column) -> Column:
         return F.dayofmonth(F.last_day(F.add_months(cutoff, month)))
 
-    month = F.col("adiante")
-    last_year = F.aggregate(months(-12, -1), F.lit(0.0), lambda so_far, past: so_far + paid(past))
-    daily = F.transform(months(-HISTORY_MONTHS, -1), lambda past: ratio(paid(past), days(past)))
+    ahead = F.col("adiante")
+    daily = F.transform(_months(-HISTORY_MONTHS, -1), lambda past: ratio(paid(past), days(past)))
     return (
         _with_smoothed_level(series.withColumn("historico", daily))
-        .withColumn("adiante", F.explode(months(0, FORECAST_MONTHS - 1)))
+        .withColumn("adiante", F.explode(_months(0, FORECAST_MONTHS - 1)))
         .select(
             "uf",
-            F.add_months(cutoff, month).alias("mes"),
-            F.when(month < HELD_OUT_MONTHS, paid(month)).alias("valor_real"),
-            (last_year / 12).alias("valor_base"),
-            (F.greatest("nivel", F.lit(0.0)) * days(month)).alias("valor_previsto"),
+            F.add_months(cutoff, ahead).alias("mes"),
+            F.when(ahead < HELD_OUT_MONTHS, paid(ahead)).alias("valor_real"),
+            _mean(F.transform(_months(-12, -1), paid)).alias("valor_base"),
+            (F.greatest("nivel", F.lit(0.0)) * days(ahead)).alias("valor_previsto"),
         )
     )
 
@@ -97,28 +93,30 @@ def run_disbursement_forecast(
 
 def _with_smoothed_level(series: DataFrame) -> DataFrame:
     """Add `nivel`: where the array `historico` ends up under its best smoothing factor."""
-    steps = HISTORY_MONTHS - 1
-    changes = F.zip_with(
-        F.slice("historico", 1, steps), F.slice("historico", 2, steps), lambda a, b: F.abs(b - a)
-    )
-    moves = F.sort_array(F.array_remove(changes, 0.0))
-    cap = F.col("limite")
+    history, cap = F.col("historico"), F.col("limite")
+    changes = F.zip_with(history, F.slice(history, 2, HISTORY_MONTHS), lambda a, b: F.abs(b - a))
+    moves = F.sort_array(F.filter(changes, lambda change: change > 0))
+    median_move = F.get(moves, F.shiftright(F.size(moves), 1))
+
+    def state(summed_error: Column, level: Column) -> Column:
+        return F.struct(summed_error.alias("erro"), level.alias("nivel"))
 
     def smooth(factor: Column) -> Column:
-        def step(state: Column, value: Column) -> Column:
-            error = value - state["nivel"]
-            return _state(state["erro"] + F.abs(error), state["nivel"] + factor * clamp(error, -cap, cap))
+        def step(so_far: Column, value: Column) -> Column:
+            error = value - so_far["nivel"]
+            level = so_far["nivel"] + factor * clamp(error, -cap, cap)
+            return state(so_far["erro"] + F.abs(error), level)
+
+        start = state(F.lit(0.0), _mean(F.slice(history, 1, WARM_UP_MONTHS)))
+        return F.aggregate(F.slice(history, WARM_UP_MONTHS + 1, HISTORY_MONTHS), start, step)
+
+    best = F.array_min(F.transform(F.lit(list(SMOOTHING_FACTORS)), smooth))
+    return series.withColumn("limite", ERROR_CAP * median_move).withColumn("nivel", best["nivel"])
 
-        return F.aggregate(F.slice("historico", 13, steps), _state(F.lit(0.0), F.col("inicial")), step)
 
-    first_year = F.aggregate(F.slice("historico", 1, 12), F.lit(0.0), lambda so_far, x: so_far + x)
-    return series.withColumns(
-        {
-            "inicial": first_year / 12,
-            "limite": ERROR_CAP * F.get(moves, F.shiftright(F.size(moves), 1)),
-        }
-    ).withColumn("nivel", F.array_min(F.transform(F.lit(list(SMOOTHING_FACTORS)), smooth))["nivel"])
+def _months(first: int, last: int) -> Column:
+    return F.sequence(F.lit(first), F.lit(last))
 
 
-def _state(error: Column, level: Column) -> Column:
-    return F.struct(error.alias("erro"), level.alias("nivel"))
+def _mean(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value) / F.size(values)

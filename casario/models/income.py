@@ -12,38 +12,28 @@ from pyspark.sql import functions as F
 
 from casario.functions.income import income_band
 from casario.functions.numbers import clamp, percent, ratio
-from casario.functions.people import birth_date
-from casario.models.features import Scaling, development_index, report_quality, with_features
+from casario.models.evaluation import HELD_OUT, is_held_out, report_quality
+from casario.models.features import Scaling, development_index, predict, with_features
 from casario.operators.joins import lookup
 from casario.operators.keys import latest_rows, with_place
 from casario.schema import MONEY
-from casario.sources.storage import output_path, path_in, store
-from casario.sources.tables import read_tables
+from casario.sources.storage import materialize, output_path, path_in, store
+from casario.sources.tables import read_table, read_tables
 
-IMPUTED, HELD_OUT = "imputado", "teste"
+IMPUTED = "imputado"
 
-# One id in this many is held out to judge the model.
-HELD_OUT_EVERY = 5
-
-# Numbers further out, in standard deviations, are usually typing errors and are pulled in.
-OUTLIER_CLIP = 4.0
+# Just enough to make the fit unique although the labels of each column add up to a constant.
 RIDGE_PENALTY = 1e-3
 
-_PERSON = ["id_projeto", "sexo", "decada"]
-_LABELS = ["sexo", "decada", "modalidade", "programa", "tipologia", "uf"]
+_LABELS = ["sexo", "modalidade", "programa", "tipologia", "uf"]
 _NUMBERS = ["log_custo", "idhm", "log_populacao"]
 
 
 def split_people(beneficiaries: DataFrame) -> DataFrame:
-    """Add the birth decade and conjunto, which is null on the rows to learn from."""
-    return beneficiaries.withColumns(
-        {
-            "decada": F.floor(F.year(birth_date(F.col("dt_nascimento"))) / 10),
-            "conjunto": F.when(F.isnull("renda_mensal"), IMPUTED).when(
-                F.col("id_beneficiario") % HELD_OUT_EVERY == 0, HELD_OUT
-            ),
-        }
-    )
+    """Add conjunto, which is null on the rows to learn from."""
+    held_out = is_held_out(F.col("id_beneficiario"))
+    role = F.when(F.isnull("renda_mensal"), IMPUTED).when(held_out, HELD_OUT)
+    return beneficiaries.withColumn("conjunto", role)
 
 
 def project_traits(projects: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -52,40 +42,34 @@ def project_traits(projects: DataFrame, municipalities: DataFrame) -> DataFrame:
     Of conflicting rows the same one is always taken: for a prediction, any version beats none.
     """
     cost = F.log(ratio("valor_total", "unidades_previstas")).alias("log_custo")
-    versions = projects.select("id_projeto", "modalidade", "programa", "tipologia", "id_municipio", cost)
+    versions = projects.select(
+        "id_projeto", "modalidade", "programa", "tipologia", "id_municipio", cost
+    )
     chosen = latest_rows(versions, "id_projeto", versions.columns)
     return with_place(chosen, municipalities, "uf", "idhm", "populacao").withColumns(
         {"idhm": development_index(F.col("idhm")), "log_populacao": F.log("populacao")}
     )
 
 
-def impute_incomes(people: DataFrame, traits: DataFrame, folder: str) -> DataFrame:
-    """Fit on the training rows of `split_people` and predict the income of all its other rows."""
-    # People alike in every input form one weighted example. That gives the same fit as the rows
-    # themselves from a far smaller table, with no hot project left in it.
+def impute_incomes(people: DataFrame, traits: DataFrame) -> DataFrame:
+    """Fit on the training rows of `split_people` and predict the income of all its other rows.
+
+    People of one project and sex are alike to the model, so they form one weighted example and
+    get one prediction. That gives the same fit as the rows, with no hot project left in it.
+    """
+    # A struct matches on null parts too, so people without a project or a sex are predicted.
+    people = people.withColumn("celula", F.struct("id_projeto", "sexo"))
+    log_income = F.when(F.isnull("conjunto"), F.log("renda_mensal"))
     cells = (
-        people.where(F.isnull("conjunto") & (F.col("renda_mensal") > 0))
-        .groupBy(*_PERSON)
-        .agg(F.avg(F.log("renda_mensal")).alias("label"), F.count("*").alias("peso"))
+        people.groupBy("id_projeto", "sexo")
+        .agg(F.avg(log_income).alias("label"), F.count(log_income).alias("peso"))
+        .join(traits, "id_projeto", "left")
     )
-    examples = store(cells.join(traits, "id_projeto", "left"), path_in(folder, "exemplos"))
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-
-    targets = people.where(F.isnotnull("conjunto"))
-    if lowest is None:
-        income = F.lit(0)
-    elif math.isclose(lowest, highest):
-        income = F.exp(F.lit(lowest))
-    else:
-        scaling = Scaling.fit(examples, _NUMBERS)
-        regression = LinearRegression(
-            weightCol="peso", solver="normal", regParam=RIDGE_PENALTY, standardization=False
-        )
-        model = regression.fit(with_features(examples, scaling, _LABELS, OUTLIER_CLIP))
-        described = lookup(targets, traits, "id_projeto")
-        targets = model.transform(with_features(described, scaling, _LABELS, OUTLIER_CLIP))
-        income = F.exp(clamp(F.col("prediction"), lowest, highest))
-    return targets.withColumn("renda_prevista", income.cast(MONEY)).select(
+    predictions = _predict_cells(materialize(cells)).select(
+        F.struct("id_projeto", "sexo").alias("celula"),
+        F.col("renda").cast(MONEY).alias("renda_prevista"),
+    )
+    return lookup(people.where(F.isnotnull("conjunto")), predictions, "celula").select(
         "id_beneficiario",
         "id_projeto",
         "conjunto",
@@ -95,6 +79,23 @@ def impute_incomes(people: DataFrame, traits: DataFrame, folder: str) -> DataFra
     )
 
 
+def _predict_cells(cells: DataFrame) -> DataFrame:
+    """Add `renda`, which stays within the range of the incomes that were learned from."""
+    examples = cells.where(F.col("peso") > 0)
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    if lowest is None or math.isclose(lowest, highest):
+        return cells.withColumn("renda", F.lit(0.0 if lowest is None else math.exp(lowest)))
+
+    scaling = Scaling.fit(examples, _NUMBERS)
+    described = with_features(cells, scaling, _LABELS)
+    regression = LinearRegression(
+        weightCol="peso", solver="normal", regParam=RIDGE_PENALTY, standardization=False
+    )
+    model = regression.fit(described.where(F.col("peso") > 0))
+    income = F.exp(clamp(F.col("prediction"), lowest, highest))
+    return predict(model, described).withColumn("renda", income)
+
+
 def imputation_quality(predictions: DataFrame, people: DataFrame) -> DataFrame:
     """The held-out median error, that of always guessing the training median, and bands right."""
     income = F.col("renda_mensal")
@@ -117,9 +118,8 @@ def run_income_imputation(
 ) -> DataFrame:
     """Predict missing incomes and their bands, and report the error on held-out incomes."""
     folder = output_path(spark, output_dir, "modelo_renda")
-    beneficiaries, *parents = read_tables(spark, data_dir, "beneficiarios", "projetos", "municipios")
-    people = split_people(beneficiaries)
-    traits = store(project_traits(*parents), path_in(folder, "projetos"))
-    predictions = store(impute_incomes(people, traits, folder), path_in(folder, "previsoes"))
+    people = split_people(read_table(spark, data_dir, "beneficiarios"))
+    traits = project_traits(*read_tables(spark, data_dir, "projetos", "municipios"))
+    predictions = store(impute_incomes(people, traits), path_in(folder, "previsoes"))
     report_quality(imputation_quality(predictions, people), folder)
     return predictions

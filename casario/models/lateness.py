@@ -11,23 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.functions.numbers import ratio
-from casario.models.features import Scaling, development_index, report_quality, with_features
+from casario.models.evaluation import HELD_OUT, is_held_out, report_quality
+from casario.models.features import Scaling, development_index, predict, with_features
 from casario.operators.cleaning import parse_dates
 from casario.operators.keys import known_projects, with_place
-from casario.sources.storage import output_path, path_in, store
+from casario.plans.diagnostics import LONGEST_SCHEDULE_DAYS
+from casario.sources.storage import materialize, output_path, path_in, store
 from casario.sources.tables import read_tables
 from casario.vocabulary import COMPLETED
 
-TRAINING, HELD_OUT, UNLABELLED = "treino", "teste", "sem_rotulo"
-
-# One id in this many is held out to judge the model.
-HELD_OUT_EVERY = 5
-
-# Longer schedules come from placeholder due dates and are treated as unknown.
-LONGEST_SCHEDULE_DAYS = 10 * 365
-
-# Numbers further out, in standard deviations, are usually typing errors and are pulled in.
-OUTLIER_CLIP = 4.0
+TRAINING = "treino"
+UNLABELLED = "sem_rotulo"
 
 _LABELS = ["programa", "modalidade", "tipologia", "uf", "ano"]
 _NUMBERS = ["log_unidades", "log_custo", "log_prazo", "inicio", "idhm", "log_populacao", "carencia"]
@@ -41,10 +35,11 @@ def project_examples(projects: DataFrame, municipalities: DataFrame) -> DataFram
         F.col("situacao") == COMPLETED, F.col("dt_conclusao_real") > F.col("dt_conclusao_prevista")
     )
     schedule = F.datediff("dt_conclusao_prevista", "dt_inicio")
-    return with_place(known, municipalities, "uf", "idhm", "populacao", "deficit_habitacional").select(
+    placed = with_place(known, municipalities, "uf", "idhm", "populacao", "deficit_habitacional")
+    return placed.select(
         "id_projeto",
         F.when(late.isNull(), UNLABELLED)
-        .when(F.col("id_projeto") % HELD_OUT_EVERY == 0, HELD_OUT)
+        .when(is_held_out(F.col("id_projeto")), HELD_OUT)
         .otherwise(TRAINING)
         .alias("conjunto"),
         late.alias("atrasou"),
@@ -70,10 +65,10 @@ def score_lateness(examples: DataFrame) -> DataFrame:
     if 0 < late < size:
         scaling = Scaling.fit(training, _NUMBERS)
         # The penalty of a unit normal prior: it steadies rare labels and fades as data grows.
-        regression = LogisticRegression(regParam=1 / size, standardization=False, tol=1e-4)
+        regression = LogisticRegression(regParam=1 / size, standardization=False, tol=1e-3)
         labelled = training.withColumn("label", F.col("atrasou").cast("double"))
-        model = regression.fit(with_features(labelled, scaling, _LABELS, OUTLIER_CLIP))
-        examples = model.transform(with_features(examples, scaling, _LABELS, OUTLIER_CLIP))
+        model = regression.fit(with_features(labelled, scaling, _LABELS))
+        examples = predict(model, with_features(examples, scaling, _LABELS))
         chance = vector_to_array(F.col("probability"))[1]
     else:
         # With one outcome or none there is nothing to tell apart, only a smoothed rate.
@@ -100,7 +95,6 @@ def run_late_completion_model(
     """Score every project's chance of finishing late, and report how well that predicts."""
     folder = output_path(spark, output_dir, "modelo_atraso")
     examples = project_examples(*read_tables(spark, data_dir, "projetos", "municipios"))
-    examples = store(examples, path_in(folder, "exemplos"))
-    scores = store(score_lateness(examples), path_in(folder, "previsoes"))
+    scores = store(score_lateness(materialize(examples)), path_in(folder, "previsoes"))
     report_quality(lateness_quality(scores), folder)
     return scores

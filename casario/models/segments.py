@@ -1,23 +1,17 @@
 """Peer groups of municipalities, so that each is compared with others like it."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casario.concurrency import concurrently
 from casario.functions.numbers import ratio
-from casario.models.features import Scaling, with_features
+from casario.models.features import Scaling, predict, with_features
 from casario.plans.investment import municipal_investment
-from casario.sources.storage import new_folder, store
+from casario.sources.storage import materialize
 from casario.sources.tables import read_tables
 
 SEGMENTS = 5
 
-# k-means can settle in a poor split, so the best of several starts is kept.
-STARTS = 3
-
 _FEATURES = ["log_populacao", "idhm", "deficit_por_habitante", "log_investimento"]
 
 
@@ -42,20 +36,15 @@ def segment_municipalities(features: DataFrame, segments: int = SEGMENTS) -> Dat
     scaling = Scaling.fit(features, _FEATURES)
     if not scaling.moments:
         return features.withColumn("segmento", F.lit(0))
-    points = with_features(features, scaling)
-
-    def fit(seed: int) -> KMeansModel:
-        # One seeding step per segment lets even a lone distinct point be found as a centre.
-        return KMeans(
-            k=segments, initSteps=segments, maxIter=100, tol=5e-3, seed=seed, predictionCol="segmento"
-        ).fit(points)
-
-    models = concurrently(features.sparkSession, (partial(fit, seed) for seed in range(STARTS)))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    points = with_features(features, scaling, labels=[], clip=None)
+    # One seeding step per segment lets even a lone distinct point be found as a centre.
+    clustering = KMeans(
+        k=segments, initSteps=segments, maxIter=100, tol=5e-3, seed=0, predictionCol="segmento"
+    )
+    return predict(clustering.fit(points), points).drop("features")
 
 
 def run_municipality_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster municipalities into five peer groups by size, development, need and investment."""
     features = municipality_features(*read_tables(spark, data_dir, "projetos", "municipios"))
-    return segment_municipalities(store(features, new_folder(spark, "municipality-features")))
+    return segment_municipalities(materialize(features))

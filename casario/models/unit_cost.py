@@ -41,31 +41,40 @@ def unit_cost_regression(projects: DataFrame, municipalities: DataFrame) -> Data
         )
     )
     variables = sorted([*_PREDICTORS, _TARGET])
+    pairs = combinations_with_replacement(variables, 2)
     moments = observations.groupBy("modalidade").agg(
         F.count("*").alias("projetos"),
         F.least(*(F.max(name) - F.min(name) for name in variables)).alias("menor_amplitude"),
         *(F.avg(name).alias(name) for name in variables),
-        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(variables, 2)),
+        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs),
     )
+    return _solve(moments.where(F.col("projetos") >= MIN_PROJECTS))
+
+
+def run_unit_cost_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, for each income band, what drives the cost of a home."""
+    return unit_cost_regression(*read_tables(spark, data_dir, "projetos", "municipios"))
+
+
+def _solve(moments: DataFrame) -> DataFrame:
+    """Each band's fit, by Cramer's rule on the normal equations of the centred variables."""
 
-    # Cramer's rule on the normal equations of the centred variables.
     def determinant(columns: list[str]) -> Column:
         return _determinant([[_covariance(row, name) for name in columns] for row in _PREDICTORS])
 
     variances = math.prod(_covariance(name, name) for name in _PREDICTORS)
     whole = F.col("determinante")
     unique = (F.col("menor_amplitude") > CONSTANT) & (whole > COLLINEAR * variances)
-    slopes = {
-        f"coef_{name}": F.when(
-            unique, determinant([_TARGET if other == name else other for other in _PREDICTORS]) / whole
-        )
-        for name in _PREDICTORS
-    }
+
+    def slope(name: str) -> Column:
+        swapped = [_TARGET if other == name else other for other in _PREDICTORS]
+        return F.when(unique, determinant(swapped) / whole)
+
+    slopes = {f"coef_{name}": slope(name) for name in _PREDICTORS}
     at_means = sum(F.col(f"coef_{name}") * F.col(name) for name in _PREDICTORS)
     explained = sum(F.col(f"coef_{name}") * _covariance(name, _TARGET) for name in _PREDICTORS)
     return (
-        moments.where(F.col("projetos") >= MIN_PROJECTS)
-        .withColumn("determinante", determinant(list(_PREDICTORS)))
+        moments.withColumn("determinante", determinant(list(_PREDICTORS)))
         .withColumns(slopes)
         .select(
             "modalidade",
@@ -77,11 +86,6 @@ def unit_cost_regression(projects: DataFrame, municipalities: DataFrame) -> Data
     )
 
 
-def run_unit_cost_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, for each income band, what drives the cost of a home."""
-    return unit_cost_regression(*read_tables(spark, data_dir, "projetos", "municipios"))
-
-
 def _covariance(first: str, second: str) -> Column:
     return F.col("_".join(sorted([first, second])))
 

@@ -1,12 +1,10 @@
 """Grouping ids that are connected through shared values, by chains of any length."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casario.operators.joins import lookup
-from casario.sources.storage import new_folder, path_in, store
+from casario.sources.storage import materialize
 
 
 def star_links(members: DataFrame, node: str, shared: str) -> DataFrame:
@@ -21,7 +19,7 @@ def star_links(members: DataFrame, node: str, shared: str) -> DataFrame:
         .where(F.col("hub") < F.col("_last"))
         .drop("_last")
     )
-    return lookup(members, hubs, shared, "inner")
+    return lookup(members, materialize(hubs), shared, "inner")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,20 +32,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     analysis", 2020). Finished components drop out at once, and the number of passes grows with
     the logarithm of the longest chain. Every pass is stored in the shared folder.
     """
-    folder = new_folder(links.sparkSession, "components")
+    links = materialize(_simplified(links))
     merges = []
-    for level in count():
-        links = store(_simplified(links), path_in(folder, f"links-{level}"))
-        if merges and links.isEmpty():
-            break
-        merges.append(store(_choose_leaders(links, level), path_in(folder, f"leaders-{level}")))
-        links = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
+    while not merges or not links.isEmpty():
+        leaders = materialize(_choose_leaders(links, level=len(merges)))
+        links = materialize(_simplified(_follow(_follow(links, "a", leaders), "b", leaders)))
+        merges.append(leaders)
 
     # Later passes are smaller, so composing from the last keeps all but one of the joins small.
     leaders = merges.pop()
     for earlier in reversed(merges):
         leaders = _follow(earlier, "leader", leaders)
-    leaders = store(leaders, path_in(folder, "leaders"))
+    leaders = materialize(leaders)
     summaries = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
     """Add the parents' columns to rows of which one key may hold a large share.
 
     Spark broadcasts the parents if their size allows. If not, adaptive execution spreads a hot
@@ -15,10 +17,11 @@ def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "left") ->
     builds on the join's partitioning. Parents that were just grouped by the key, or a grouping by
     the key afterwards, would silently turn that off, so the key is detached on the way in and out.
     """
-    parent_key = f"_parent_{key}"
-    detached = parents.withColumn(parent_key, _detach(key)).drop(key)
-    joined = rows.join(detached, F.col(key) == F.col(parent_key), how)
-    return joined.drop(parent_key).withColumn(key, _detach(key))
+    keys = [on] if isinstance(on, str) else on
+    parent_keys = {f"_parent_{key}": _detach(key) for key in keys}
+    matching = [F.col(key) == F.col(other) for key, other in zip(keys, parent_keys)]
+    joined = rows.join(parents.withColumns(parent_keys).drop(*keys), matching, how)
+    return joined.drop(*parent_keys).withColumns(dict(zip(keys, parent_keys.values())))
 
 
 def join_groups(

@@ -50,19 +50,24 @@ def flag_checks(table: str) -> list[Check]:
     return [Check(table, FLAG_RULE, flag) for flag in FLAGS[table]]
 
 
+def key_checks(table: str) -> list[Check]:
+    """The table's checks for empty keys."""
+    return [Check(table, NULL_RULE, key) for key in KEY_COLUMNS[table]]
+
+
 def all_checks(table: str) -> list[Check]:
     """The table's checks for raised flags, then those for empty keys."""
-    return flag_checks(table) + [Check(table, NULL_RULE, key) for key in KEY_COLUMNS[table]]
+    return flag_checks(table) + key_checks(table)
 
 
-def counters(table: str, columns: list[str]) -> dict[Check, Column]:
+def counters(checks: list[Check], columns: list[str]) -> dict[Check, Column]:
     """One aggregate per check, named after its field, for a cleaned table with these columns.
 
     An absent key column counts no nulls, a flag that cleaning skipped has no counter, and the
     number of early payments is null when the table has no payment dates.
     """
     counts = {}
-    for check in all_checks(table):
+    for check in checks:
         if check.field == "flag_data_invalida" and "dt_pagamento" not in columns:
             counts[check] = F.lit(None)
         elif check.field in columns:
@@ -86,11 +91,13 @@ def log_lines(checks: list[Check], count: Callable[[Check], Column]) -> Column:
     return F.inline(F.array(*lines))
 
 
-def quality_log(cleaned: dict[str, DataFrame]) -> DataFrame:
+def quality_log(
+    cleaned: dict[str, DataFrame], checks: Callable[[str], list[Check]] = all_checks
+) -> DataFrame:
     """The log of the cleaned tables, from one pass over each."""
     logs = []
     for table, rows in cleaned.items():
-        counts = counters(table, rows.columns)
+        counts = counters(checks(table), rows.columns)
         lines = log_lines(list(counts), lambda check: F.col(check.field))
         logs.append(rows.agg(*counts.values()).select(lines))
     return stack(logs)

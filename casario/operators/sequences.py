@@ -11,10 +11,11 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casario.functions.numbers import or_zero
+from casario.operators.columns import computed_once
 from casario.operators.joins import join_groups
 
 # Session setting that fixes the rows per slice instead of deriving them from the table's size.
@@ -50,6 +51,7 @@ class Sequences:
         cuts = self._sample_cuts(like)
         positions = {cut.position for cut in cuts}
         self._cut_groups = sorted({cut.group for cut in cuts})
+        self._is_cut = self._group_hash.isin(self._cut_groups)
         self._has_heavy_ties = len(positions) < len(cuts)
         # As a literal, the cuts are the same for every attempt of every task.
         self._cuts = F.sort_array(
@@ -130,31 +132,27 @@ class Sequences:
         if not self._cut_groups:
             return rows.withColumn(_SLICE, F.lit(0))
 
-        def bisect(below: Column, step: Column) -> Column:
-            passed = F.get(self._cuts, below + step - 1) < F.col("_position")
-            return F.when(passed, below + step).otherwise(below)
-
-        def number(below: Column) -> Column:
-            return 2 * below + F.get(self._cuts, below).eqNullSafe(F.col("_position")).cast("int")
-
-        searched = F.aggregate(F.lit(self._search_steps), F.lit(0), bisect, number)
-        return (
-            rows.withColumn("_position", self._position)
-            .withColumn(_SLICE, F.when(self._is_cut(), searched).otherwise(0))
-            .drop("_position")
-        )
-
-    def _is_cut(self) -> Column:
-        return self._group_hash.isin(self._cut_groups)
+        # A binary search, unrolled into one projection per step so that it is compiled.
+        position, below = F.col("_position"), F.col("_below")
+        searched = F.when(self._is_cut, self._position)
+        rows = rows.withColumns({"_position": searched, "_below": F.lit(0)})
+        for step in self._search_steps:
+            passed = F.get(self._cuts, below + (step - 1)) < position
+            rows = rows.withColumn("_below", F.when(passed, below + step).otherwise(below))
+        number = 2 * below + F.when(F.get(self._cuts, below) == position, 1).otherwise(0)
+        return computed_once(rows, _SLICE, number).drop("_position", "_below")
 
     def _per_slice(self, rows: DataFrame, summary: Column) -> DataFrame:
         """One row per slice of the cut groups: at most three for each cut."""
-        return rows.where(self._is_cut()).groupBy(*self._keys, _SLICE).agg(summary.alias("_own"))
+        slices = rows.where(self._is_cut).groupBy(*self._keys, _SLICE)
+        return slices.agg(summary.alias("_own"), F.first(self._group_hash).alias("_group"))
 
-    def _earlier_slices(self):
-        in_group = Window.partitionBy(*self._keys).orderBy(_SLICE)
+    def _earlier_slices(self) -> WindowSpec:
+        # Without keys all `_per_slice` rows share one window. They are few, and naming their
+        # group spares the log a warning that the whole table is moving to one partition.
+        in_group = Window.partitionBy("_group", *self._keys).orderBy(_SLICE)
         return in_group.rowsBetween(Window.unboundedPreceding, -1)
 
     def _carry(self, rows: DataFrame, per_slice: DataFrame, from_earlier: Column) -> DataFrame:
-        carried = F.broadcast(per_slice.withColumn("_carried", from_earlier))
+        carried = F.broadcast(per_slice.withColumn("_carried", from_earlier).drop("_group"))
         return join_groups(rows, carried, [*self._keys, _SLICE], "left")

@@ -1,39 +1,41 @@
 """Finding texts that are one typing slip apart, without comparing all pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casario.operators.joins import lookup
+from casario.sources.storage import materialize
+
+# One edit falls into one of a text's pieces and leaves the others intact.
+PIECES = 3
 
 
 def one_edit_pairs(rows: DataFrame, block: str, text: str) -> DataFrame:
     """All pairs in a block whose texts differ by one inserted, deleted or replaced character.
 
-    `rows` must be distinct in `block` and `text`. Returns the two rows as structs `a` and `b`,
-    with the smaller text in `a`.
+    `rows` must be distinct in `block` and `text`, and no text may be empty. Returns the two rows
+    as structs `a` and `b`, with the smaller text in `a`.
 
     Deleting the odd character makes two such texts equal. So texts are joined on what is left
-    after each single deletion, and nearly every joined pair is a result, however large the block.
+    after a single deletion, which brings together only near-twins, however large the block.
     """
-    value = F.col(text)
-    candidates = _sharing_a_half(rows, block, text).withColumn("row", F.struct(*rows.columns))
-    position = F.col("position")
+    value, position = F.col(text), F.col("position")
+    suspects = _suspect_pieces(rows, block, text).withColumn("row", F.struct(*rows.columns))
     shortened = F.concat(F.left(value, position - 1), F.substr(value, position + 1))
-    deletions = candidates.withColumn(
-        "position", F.explode(F.sequence(F.lit(1), F.length(value)))
-    ).select("row", "position", F.xxhash64(block, shortened).alias("rest"))
-
-    # A deletion meets the same deletion of another text (a replacement) and, at position 0,
-    # another text as a whole (an insertion).
-    whole = candidates.select("row", F.lit(0), F.xxhash64(block, value))
-    offers = deletions.union(whole).withColumnRenamed("row", "other")
-    probes = deletions.withColumn("position", F.explode(F.array(position, F.lit(0))))
+    # Position 0 deletes nothing. A deletion meets the same deletion of another text if a
+    # character was replaced, and the other text at position 0 if one was inserted.
+    positions = F.array_prepend(F.sequence("first", "last"), 0)
+    variants = suspects.withColumn("position", F.explode(positions)).select(
+        "row", position, F.xxhash64(block, shortened).alias("rest")
+    )
 
     mine, theirs = F.col("row"), F.col("other")
     in_order = mine[text] < theirs[text]
+    replaced = in_order & (position == F.col("other_position"))
+    inserted = (position > 0) & (F.col("other_position") == 0)
     return (
-        probes.join(offers, ["rest", "position"])
-        .where((mine[block] == theirs[block]) & (in_order | (position == 0)))
+        variants.join(variants.toDF("other", "other_position", "rest"), "rest")
+        .where((replaced | inserted) & (mine[block] == theirs[block]))
         .where(F.levenshtein(mine[text], theirs[text], threshold=1) == 1)
         .select(
             F.when(in_order, mine).otherwise(theirs).alias("a"),
@@ -43,21 +45,28 @@ def one_edit_pairs(rows: DataFrame, block: str, text: str) -> DataFrame:
     )
 
 
-def _sharing_a_half(rows: DataFrame, block: str, text: str) -> DataFrame:
-    """The rows that can have a partner, found with four keys each instead of one per character.
+def _suspect_pieces(rows: DataFrame, block: str, text: str) -> DataFrame:
+    """Each row with the `first` and `last` position of every piece that may hold a slip.
 
-    One edit leaves the first or the second half of the shorter text intact in the longer one.
+    A piece is suspect when another text agrees with everything around it. That takes about four
+    keys per text instead of one per character, and clears most texts altogether.
     """
-    value = F.col(text)
-
-    def halves(shorter_length: Column) -> list[Column]:
-        head = F.shiftright(shorter_length, 1)
-        return [
-            F.xxhash64(block, shorter_length, F.lit("head"), F.left(value, head)),
-            F.xxhash64(block, shorter_length, F.lit("tail"), F.right(value, shorter_length - head)),
-        ]
-
+    value, width, piece = F.col(text), F.col("_width"), F.col("_piece")
     length = F.length(value)
-    keyed = rows.withColumn("_half", F.explode(F.array(*halves(length), *halves(length - 1))))
-    shared = keyed.groupBy("_half").count().where(F.col("count") > 1)
-    return lookup(keyed, shared, "_half", "left_semi").drop("_half").distinct()
+    # Pieces are measured on the shorter text of a pair, which may be this one or the other.
+    widths = F.sequence(F.floor((length - 1) / PIECES), F.floor(length / PIECES))
+    around = F.xxhash64(
+        block, piece, F.left(value, piece * width), F.right(value, (PIECES - 1 - piece) * width)
+    )
+    pieces = (
+        rows.withColumn("_width", F.explode(widths.cast("array<int>")))
+        .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))))
+        .withColumn("_around", around)
+    )
+    shared = materialize(pieces.groupBy("_around").count().where("count > 1").drop("count"))
+    suspects = lookup(pieces, shared, "_around", "left_semi").select(
+        *rows.columns,
+        (piece * width + 1).alias("first"),
+        F.when(piece == PIECES - 1, length).otherwise((piece + 1) * width).alias("last"),
+    )
+    return materialize(suspects.where(F.col("first") <= F.col("last")))

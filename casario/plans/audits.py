@@ -1,14 +1,18 @@
 """Audits of the extract itself: its links, its keys, its columns and its flags."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.concurrency import concurrently
 from casario.functions.numbers import or_zero, percent, total
 from casario.operators.cleaning import clean_extract, weighted_clean_payments
 from casario.operators.joins import lookup, stack
 from casario.operators.keys import known_projects, with_place
-from casario.operators.quality import flag_checks, quality_log
+from casario.operators.quality import flag_checks, key_checks, quality_log
 from casario.schema import TEXT, id_column
+from casario.sources.storage import materialize
 from casario.sources.tables import read_extract
 
 # The table that each table links to, by that table's id column.
@@ -20,6 +24,11 @@ def run_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_log(clean_extract(read_extract(spark, data_dir)))
 
 
+def run_null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the empty key fields of the cleaned tables, reading no other columns."""
+    return quality_log(clean_extract(read_extract(spark, data_dir)), key_checks)
+
+
 def orphan_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """For each link, the child rows that a join would lose or multiply, and childless parents."""
     return stack(
@@ -36,7 +45,8 @@ def run_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _audit_link(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    sides = children.select(key, F.lit(True).alias("filho")).union(parents.select(key, F.lit(False)))
+    sides = children.select(key, F.lit(True).alias("filho"))
+    sides = sides.union(parents.select(key, F.lit(False)))
     per_key = sides.groupBy(key).agg(
         F.count_if("filho").alias("filhos"), F.count_if(~F.col("filho")).alias("pais")
     )
@@ -53,10 +63,8 @@ def _audit_link(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 def repeated_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Ids on more than one row, with their number of versions and the columns that disagree."""
-    return stack(
-        _repeated_keys(rows, id_column(name)).select(F.lit(name).alias("tabela"), "*")
-        for name, rows in tables.items()
-    )
+    spark = next(iter(tables.values())).sparkSession
+    return stack(concurrently(spark, (partial(_repeated_keys, *item) for item in tables.items())))
 
 
 def run_repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,18 +72,21 @@ def run_repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_key_audit(read_extract(spark, data_dir))
 
 
-def _repeated_keys(table: DataFrame, key: str) -> DataFrame:
+def _repeated_keys(table_name: str, table: DataFrame) -> DataFrame:
     def disagree(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | (F.min(name) != F.max(name))
+        # Inside a struct, null takes part in the comparison like any other value.
+        value = F.struct(name)
+        return F.min(value) != F.max(value)
 
-    repeated = table.groupBy(key).count().where(F.col("count") > 1)
+    key = id_column(table_name)
+    # Repeated ids are found from the key alone, so only their rows are shuffled in full.
+    repeated = materialize(table.groupBy(key).count().where("count > 1").select(key))
     disputed = [F.when(disagree(name), name) for name in sorted(table.columns) if name != key]
     return (
         lookup(table, repeated, key, "left_semi")
         .groupBy(*table.columns)
         .count()
-        .groupBy(F.col(key).alias("id"))
+        .groupBy(F.lit(table_name).alias("tabela"), F.col(key).alias("id"))
         .agg(
             F.sum("count").alias("linhas"),
             F.count("*").alias("versoes"),
@@ -140,10 +151,11 @@ def quality_by_state(tables: dict[str, DataFrame]) -> DataFrame:
             _flag_counts("pagamentos", payments, "id_projeto", F.col("copias")),
         ]
     )
+    places = known_projects(tables["projetos"], "id_municipio")
     by_municipality = stack(
         [
             _flag_counts("projetos", cleaned["projetos"], "id_municipio", F.lit(1)),
-            by_project.join(known_projects(tables["projetos"], "id_municipio"), "id_projeto", "left"),
+            by_project.join(places, "id_projeto", "left"),
         ]
     )
     return (

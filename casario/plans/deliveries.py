@@ -1,5 +1,9 @@
 """Feedback for the offices that send in files: what is wrong with each file's layout and rows."""
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +19,9 @@ from casario.operators.cleaning import (
 from casario.operators.joins import lookup, stack
 from casario.operators.quality import NULL_RULE, Check, all_checks, log_lines
 from casario.schema import DELIVERED_TABLES, SCHEMAS
-from casario.sources.deliveries import open_files, typed_records
-from casario.sources.tables import read_table, read_tables
+from casario.sources.deliveries import open_files, read_deliveries, typed_records
+from casario.sources.storage import materialize
+from casario.sources.tables import read_table
 
 
 def file_layout_audit(deliveries: DataFrame) -> DataFrame:
@@ -29,14 +34,13 @@ def file_layout_audit(deliveries: DataFrame) -> DataFrame:
     )
     expected = F.coalesce(F.try_element_at(layouts, "tabela"), F.array())
     widths = F.transform("linhas", lambda record: F.size(split_fields(record)))
-    digest = F.sha2("conteudo", 256).alias("resumo")
 
-    def records_where(condition) -> Column:
+    def records_where(condition: Callable[..., Column]) -> Column:
         return F.size(F.filter("larguras", condition)).cast("bigint")
 
     header_width = F.size("colunas")
     declared_latin_1 = F.col("codificacao").eqNullSafe(DECLARED_LATIN_1)
-    audits = (
+    audits = materialize(
         open_files(deliveries)
         .withColumn("larguras", widths)
         .select(
@@ -48,39 +52,28 @@ def file_layout_audit(deliveries: DataFrame) -> DataFrame:
             records_where(lambda width: width < header_width).alias("registros_curtos"),
             records_where(lambda width: width > header_width).alias("registros_longos"),
             (declared_latin_1 & is_multibyte_utf8(F.col("conteudo"))).alias("charset_suspeito"),
-            digest,
+            F.sha2("conteudo", 256).alias("resumo"),
         )
     )
-    originals = deliveries.groupBy(digest).agg(F.min("id_remessa").alias("id_original"))
+    originals = audits.groupBy("resumo").agg(F.min("id_remessa").alias("id_original"))
     return lookup(audits, originals, "resumo").drop("resumo")
 
 
 def run_file_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check delivered files for drifting headers, ragged records, wrong charsets and resends."""
-    return file_layout_audit(read_table(spark, data_dir, "remessas"))
+    return file_layout_audit(read_deliveries(spark, data_dir))
 
 
 def file_quality_log(deliveries: DataFrame, projects: DataFrame) -> DataFrame:
     """The quality log of each delivered file, as if that file alone were cleaned."""
     records = {table: typed_records(deliveries, table) for table in DELIVERED_TABLES}
-    cleaned = {
-        "projetos": clean_projects(records["projetos"]),
-        "beneficiarios": clean_beneficiaries(records["beneficiarios"]),
-        "pagamentos": weighted_clean_payments(records["pagamentos"], projects),
-    }
-    return stack(_file_logs(deliveries, table, rows) for table, rows in cleaned.items())
-
-
-def run_file_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every delivered file its own count of flagged records and empty keys."""
-    return file_quality_log(*read_tables(spark, data_dir, "remessas", "projetos"))
-
-
-def _file_logs(deliveries: DataFrame, table: str, cleaned: DataFrame) -> DataFrame:
-    checks = all_checks(table)
-    weight = F.col("copias") if "copias" in cleaned.columns else F.lit(1)
-    counts = cleaned.groupBy("id_remessa").agg(
-        *(F.sum(F.when(check.failed, weight)).alias(check.field) for check in checks)
+    payments = weighted_clean_payments(records["pagamentos"], projects)
+    counts = stack(
+        [
+            _counts_per_file("projetos", clean_projects(records["projetos"])),
+            _counts_per_file("beneficiarios", clean_beneficiaries(records["beneficiarios"])),
+            _counts_per_file("pagamentos", payments, F.col("copias")),
+        ]
     )
 
     def has(column: str) -> Column:
@@ -93,12 +86,25 @@ def _file_logs(deliveries: DataFrame, table: str, cleaned: DataFrame) -> DataFra
             return F.when(has("dt_pagamento"), or_zero(check.field))
         return or_zero(check.field)
 
-    has_amounts = F.least(*map(has, AMOUNT_COLUMNS))
+    checks = [check for table in DELIVERED_TABLES for check in all_checks(table)]
+    has_amounts = reduce(and_, map(has, AMOUNT_COLUMNS))
     return (
-        open_files(deliveries.where(F.col("tabela") == table))
-        .select("id_remessa", "colunas")
+        open_files(deliveries)
+        .select("id_remessa", "tabela", "colunas")
         .join(counts, "id_remessa", "left")
-        .select("id_remessa", "colunas", log_lines(checks, reported))
+        .select("id_remessa", "colunas", F.col("tabela").alias("tipo"), log_lines(checks, reported))
+        .where(F.col("tabela") == F.col("tipo"))
         .where(has_amounts | (F.col("campo") != "flag_inconsistencia_valor"))
-        .drop("colunas")
+        .drop("colunas", "tipo")
     )
+
+
+def run_file_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every delivered file its own count of flagged records and empty keys."""
+    projects = read_table(spark, data_dir, "projetos")
+    return file_quality_log(read_deliveries(spark, data_dir), projects)
+
+
+def _counts_per_file(table: str, cleaned: DataFrame, weight: Column | int = 1) -> DataFrame:
+    counts = (F.sum(F.when(check.failed, weight)).alias(check.field) for check in all_checks(table))
+    return cleaned.groupBy("id_remessa").agg(*counts)

@@ -21,7 +21,8 @@ def project_status_history(revisions: DataFrame) -> DataFrame:
     none, and the current period has no end.
     """
     deleted = F.col("operacao") == DELETE
-    state = F.struct(deleted.alias("excluido"), F.when(~deleted, F.col("situacao")).alias("situacao"))
+    status = F.when(~deleted, F.col("situacao"))
+    state = F.struct(deleted.alias("excluido"), status.alias("situacao"))
     changes = revisions.where(F.isnotnull("id_projeto"))
     states = changes.groupBy("id_projeto", "revisado_em").agg(
         F.max_by(state, "id_revisao").alias("estado")

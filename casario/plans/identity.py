@@ -10,10 +10,10 @@ from casario.functions.people import (
     person_digits,
     person_number,
 )
+from casario.operators.columns import where_present
 from casario.operators.components import connected_components, star_links
-from casario.operators.joins import stack
 from casario.operators.typos import one_edit_pairs
-from casario.sources.storage import new_folder, store
+from casario.sources.storage import materialize
 from casario.sources.tables import read_table
 
 # A sketch of this size overcounts by less than 0.025% of the rows. Reporting estimates above
@@ -49,14 +49,9 @@ def run_multi_project_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_beneficiaries(beneficiaries: DataFrame) -> DataFrame:
     """Pairs of names one typing slip apart that share a birth date, with their row counts."""
-    names = (
-        beneficiaries.groupBy(
-            birth_date(F.col("dt_nascimento")).alias("dt_nascimento"),
-            comparable_name(F.col("nome")).alias("nome"),
-        )
-        .count()
-        .dropna()
-    )
+    dated = where_present(beneficiaries, "dt_nascimento", birth_date(F.col("dt_nascimento")))
+    named = where_present(dated, "nome", comparable_name(F.col("nome")))
+    names = materialize(named.groupBy("dt_nascimento", "nome").count())
     return one_edit_pairs(names, "dt_nascimento", "nome").select(
         F.col("a.dt_nascimento"),
         F.col("a.nome").alias("nome_a"),
@@ -78,13 +73,10 @@ def beneficiary_identity_groups(beneficiaries: DataFrame) -> DataFrame:
     """
     name, born = comparable_name(F.col("nome")), birth_date(F.col("dt_nascimento"))
     identified = beneficiaries.where(F.isnotnull("id_beneficiario"))
-    clues = (person_number(F.col("cpf")), F.concat(born.cast("string"), name))
-    links = stack(
-        star_links(
-            identified.select("id_beneficiario", clue.alias("pista")), "id_beneficiario", "pista"
-        ).drop("pista")
-        for clue in clues
-    )
+    number = person_number(F.col("cpf")).cast("string")
+    signature = F.concat(born.cast("string"), name)
+    clues = identified.withColumn("pista", F.explode(F.array(number, signature)))
+    links = star_links(clues, "id_beneficiario", "pista").select("id_beneficiario", "hub")
     groups = connected_components(links).withColumnRenamed("node", "id_beneficiario")
     return (
         identified.select("id_beneficiario")
@@ -106,10 +98,7 @@ def run_beneficiary_identity_groups(spark: SparkSession, data_dir: str) -> DataF
 def linked_project_groups(beneficiaries: DataFrame) -> DataFrame:
     """Projects that share a person with another, grouped into the networks they form."""
     members = _registrations(beneficiaries).select("pessoa", "id_projeto")
-    shared = store(
-        star_links(members, "id_projeto", "pessoa").distinct(),
-        new_folder(beneficiaries.sparkSession, "shared-people"),
-    )
+    shared = materialize(star_links(members, "id_projeto", "pessoa").distinct())
     shared_people = shared.groupBy(F.col("id_projeto").alias("node")).count()
     return (
         connected_components(shared.select("id_projeto", "hub"))
@@ -142,6 +131,8 @@ def approx_frequent_cpfs(beneficiaries: DataFrame) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(cpf, {TRACKED_VALUES})").alias("esboco"),
             F.count("*").alias("linhas"),
         )
+        # Grouping by a constant gives no row for an empty table, where merging would fail.
+        .groupBy(F.lit("todos"))
         .agg(
             F.expr(f"approx_top_k_combine(esboco, {TRACKED_VALUES})").alias("esboco"),
             F.sum("linhas").alias("linhas"),
@@ -163,5 +154,5 @@ def run_approx_frequent_cpfs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _registrations(beneficiaries: DataFrame) -> DataFrame:
     """The rows that name both a person and a project, with the person's number as pessoa."""
-    with_person = beneficiaries.withColumn("pessoa", person_number(F.col("cpf")))
-    return with_person.dropna(subset=["pessoa", "id_projeto"])
+    in_project = beneficiaries.where(F.isnotnull("id_projeto"))
+    return where_present(in_project, "pessoa", person_number(F.col("cpf")))

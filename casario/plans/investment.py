@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from casario.functions.numbers import money_total, or_zero, percent, ratio, total
 from casario.operators.cleaning import cap_transfers, parse_dates
+from casario.operators.columns import where_present
 from casario.operators.joins import join_groups
 from casario.operators.keys import known_municipalities, with_place
 from casario.operators.quantiles import exact_quantiles
 from casario.schema import MONEY
+from casario.sources.storage import materialize
 from casario.sources.tables import read_table, read_tables
 
 # How many interquartile ranges beyond a quartile a cost must lie to be an outlier.
@@ -87,7 +89,9 @@ def run_investment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return investment_cube(*read_tables(spark, data_dir, "projetos", "municipios"))
 
 
-def municipal_investment(projects: DataFrame, municipalities: DataFrame, *columns: str) -> DataFrame:
+def municipal_investment(
+    projects: DataFrame, municipalities: DataFrame, *columns: str
+) -> DataFrame:
     """Known municipalities with `investimento`: their positive contract values, 0 without any."""
     invested = (
         projects.where(F.col("valor_total") > 0)
@@ -141,12 +145,8 @@ def run_investment_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def costed_projects(projects: DataFrame) -> DataFrame:
     """Projects that have a value, planned homes and a start date, with the start year as ano."""
-    return (
-        parse_dates(projects)
-        .where((F.col("valor_total") > 0) & (F.col("unidades_previstas") > 0))
-        .withColumn("ano", F.year("dt_inicio"))
-        .dropna(subset="ano")
-    )
+    costed = projects.where((F.col("valor_total") > 0) & (F.col("unidades_previstas") > 0))
+    return where_present(parse_dates(costed), "ano", F.year("dt_inicio"))
 
 
 def unit_cost_outliers(projects: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def unit_cost_outliers(projects: DataFrame) -> DataFrame:
     cost, q1, q3 = F.col("custo_unitario"), F.col("q1"), F.col("q3")
     beyond = F.greatest(cost - q3, q1 - cost)
     return (
-        join_groups(costs, quartiles.drop("n"), peers)
+        join_groups(costs, materialize(quartiles.drop("n")), peers)
         .where(beyond * OUTLIER_FENCE.denominator > (q3 - q1) * OUTLIER_FENCE.numerator)
         .withColumn("lado", F.when(cost > q3, "acima").otherwise("abaixo"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casario.functions.dates import month_number
 from casario.functions.numbers import money_total, or_zero, ratio, total
 from casario.operators.cleaning import parse_dates
+from casario.operators.columns import where_present
 from casario.operators.joins import lookup
 from casario.operators.keys import known_projects, project_states
 from casario.operators.sequences import Sequences
@@ -28,6 +29,11 @@ def paid_instalments(payments: DataFrame) -> DataFrame:
     return parse_dates(payments.where(F.col("status_pagamento") == PAID))
 
 
+def dated_instalments(payments: DataFrame) -> DataFrame:
+    """The `paid_instalments` whose date is readable."""
+    return where_present(paid_instalments(payments), "dt_pagamento", F.col("dt_pagamento"))
+
+
 def payment_reconciliation(projects: DataFrame, payments: DataFrame) -> DataFrame:
     """Each project's paid instalments against the transfers on its record, with a verdict."""
     paid = (
@@ -57,16 +63,14 @@ def run_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_reconciliation(*read_tables(spark, data_dir, "projetos", "pagamentos"))
 
 
-def monthly_totals(payments: DataFrame, projects: DataFrame, municipalities: DataFrame) -> DataFrame:
+def monthly_totals(
+    payments: DataFrame, projects: DataFrame, municipalities: DataFrame
+) -> DataFrame:
     """The number and sum of dated paid instalments per state and month."""
-    dated = paid_instalments(payments).select(
-        "id_projeto", "valor_pago", F.trunc("dt_pagamento", "month").alias("mes")
-    )
     return (
-        lookup(dated, project_states(projects, municipalities), "id_projeto")
-        .groupBy("uf", "mes")
-        .agg(F.count("mes").alias("pagamentos"), money_total("valor_pago").alias("valor_pago"))
-        .where(F.col("pagamentos") > 0)
+        lookup(dated_instalments(payments), project_states(projects, municipalities), "id_projeto")
+        .groupBy("uf", F.trunc("dt_pagamento", "month").alias("mes"))
+        .agg(F.count("*").alias("pagamentos"), money_total("valor_pago").alias("valor_pago"))
     )
 
 
@@ -101,8 +105,8 @@ def payment_running_total(payments: DataFrame, projects: DataFrame) -> DataFrame
     Instalments follow by date and then id, those without an id last. Ties include one another.
     """
     paid = (
-        paid_instalments(payments)
-        .dropna(subset=["id_projeto", "valor_pago", "dt_pagamento"])
+        dated_instalments(payments)
+        .where(F.isnotnull("id_projeto") & F.isnotnull("valor_pago"))
         .withColumn("sem_id", F.isnull("id_pagamento"))
     )
     by_project = Sequences(paid, ["id_projeto"], ["dt_pagamento", "sem_id", "id_pagamento"])
@@ -169,7 +173,7 @@ def double_payments(payments: DataFrame, within_days: int = DOUBLE_PAYMENT_DAYS)
     """
     alike = ["id_projeto", "etapa", "valor_pago"]
     order = ["dt_pagamento", "id_pagamento"]
-    paid = paid_instalments(payments).where(F.col("valor_pago") > 0).select(*alike, *order).dropna()
+    paid = dated_instalments(payments).where("valor_pago > 0").select(*alike, *order).dropna()
     return (
         Sequences(paid, alike, order)
         .previous(paid.distinct(), F.struct(*order), "anterior")
@@ -251,7 +255,7 @@ def payment_audit_sample(payments: DataFrame, interval: int = AUDIT_INTERVAL) ->
     """
 
     def points_up_to(amount: Column) -> Column:
-        return F.call_function("div", 2 * amount + interval, F.lit(2 * interval))
+        return F.call_function("div", amount.cast("bigint") + interval // 2, F.lit(interval))
 
     paid = paid_instalments(payments).where(F.isnotnull("id_pagamento") & (F.col("valor_pago") > 0))
     amounts = paid.groupBy("id_pagamento").agg(money_total("valor_pago").alias("valor_pago"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casario.functions.numbers import ratio, total
 from casario.operators.cleaning import parse_dates
+from casario.operators.columns import where_present
 from casario.operators.keys import known_projects
 from casario.plans.payments import paid_instalments
 from casario.sources.tables import read_table, read_tables
@@ -22,8 +23,7 @@ def completion_cohorts(projects: DataFrame) -> DataFrame:
     delay = F.datediff(ended, "dt_conclusao_prevista")
     # The median is taken from a histogram of whole days, whose size the calendar bounds.
     by_duration = (
-        parse_dates(projects)
-        .dropna(subset="dt_inicio")
+        where_present(parse_dates(projects), "dt_inicio", F.col("dt_inicio"))
         .groupBy(
             "programa",
             F.year("dt_inicio").alias("ano"),

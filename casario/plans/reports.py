@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from casario.functions.numbers import ratio, rounded_percent, total
 from casario.functions.risk import FUNDED_PERCENT
 from casario.operators.cleaning import parse_dates
+from casario.operators.columns import computed_once
+from casario.operators.joins import lookup
 from casario.schema import MONEY_TOTAL
 from casario.sources.tables import read_table, read_tables
 from casario.vocabulary import BAND_1, CANCELLED, EXTRACT_DAY, PAID, RUNNING, UNDER_REVIEW
@@ -77,9 +79,10 @@ def underfunded_projects(
 
     The percentage is tested as it is shown, after rounding: 49.995 counts as 50.
     """
+    approved = projects.where(~F.col("situacao").isin(CANCELLED, UNDER_REVIEW))
+    received = rounded_percent("valor_repassado", "valor_total")
     return (
-        projects.where(~F.col("situacao").isin(CANCELLED, UNDER_REVIEW))
-        .withColumn("valor_percentual", rounded_percent("valor_repassado", "valor_total"))
+        computed_once(approved, "valor_percentual", received)
         .where(F.col("valor_percentual") < below_percent)
         .join(municipalities, "id_municipio")
         .select(
@@ -115,7 +118,7 @@ def beneficiary_profile(beneficiaries: DataFrame, projects: DataFrame) -> DataFr
     )
     in_lowest_band = total(F.when(F.col("modalidade") == BAND_1, F.col("linhas")))
     return (
-        per_project.join(projects, "id_projeto")
+        lookup(projects, per_project, "id_projeto", "inner")
         .groupBy("programa")
         .agg(
             F.sum("identificados").alias("total_beneficiario"),

@@ -20,7 +20,9 @@ runs AS (
         min(revisado_em) AS valido_de,
         count(*) AS revisoes
     FROM (
-        SELECT *, sum(starts_run::INTEGER) OVER (PARTITION BY id_projeto ORDER BY revisado_em) AS run
+        SELECT
+            *,
+            sum(starts_run::INTEGER) OVER (PARTITION BY id_projeto ORDER BY revisado_em) AS run
         FROM marked
     )
     GROUP BY ALL

@@ -5,7 +5,9 @@ by_day AS (
     WHERE situacao IN ('Em execução', 'Contratado')
 ),
 by_funding AS (SELECT *, unnest([40, 50, 60]) AS limite_repasse FROM by_day),
-scenarios AS (SELECT *, unnest([5000000, 10000000, 20000000])::BIGINT AS limite_valor FROM by_funding),
+scenarios AS (
+    SELECT *, unnest([5000000, 10000000, 20000000])::BIGINT AS limite_valor FROM by_funding
+),
 signals AS (
     SELECT
         *,

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 
 INTEGER = LongType()
 TEXT = StringType()
+FLAG = BooleanType()
 INSTANT = TimestampType()
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(28, 2)
@@ -102,9 +103,9 @@ DATE_COLUMNS = ("dt_inicio", "dt_conclusao_prevista", "dt_conclusao_real", "dt_p
 # Non-text types of the columns that cleaning converts or adds.
 CLEANED_TYPES: dict[str, DataType] = {
     **dict.fromkeys(DATE_COLUMNS, DateType()),
-    "flag_inconsistencia": BooleanType(),
-    "flag_cpf_invalido": BooleanType(),
-    "flag_faixa_renda_inconsistente": BooleanType(),
+    "flag_inconsistencia": FLAG,
+    "flag_cpf_invalido": FLAG,
+    "flag_faixa_renda_inconsistente": FLAG,
 }
 
 # The order in which the rows of each change feed take effect, whenever they arrive.

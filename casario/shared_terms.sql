@@ -26,7 +26,9 @@ known_project_ids AS (
 -- Project rows of the extract and of the change feed, with dates parsed and the cleaning results.
 project_versions AS (
     SELECT
-        v.* REPLACE (s.day AS dt_inicio, d.day AS dt_conclusao_prevista, e.day AS dt_conclusao_real),
+        v.* REPLACE (
+            s.day AS dt_inicio, d.day AS dt_conclusao_prevista, e.day AS dt_conclusao_real
+        ),
         e.day IS NOT NULL AND situacao IS DISTINCT FROM 'Concluído' AS flag_inconsistencia,
         if(valor_repassado > valor_total, 'Valor Inconsistente', 'Valor Consistente')
             AS flag_inconsistencia_valor,

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from casario.operators.joins import join_groups
+from casario.operators.joins import join_groups, stack
 from casario.operators.keys import latest_rows
-from casario.sources.storage import glob, path_in
+from casario.schema import FLAG, INTEGER
+from casario.sources.storage import glob, path_in, size_in_bytes
 
 # The number under which a table's starting rows are stored, below that of any batch.
 START = -1
@@ -22,6 +23,10 @@ START = -1
 # In a batch for a `KeyedTable`, this optional column marks a key that leaves the table.
 REMOVED = "_removed"
 
+# A table is rewritten only once its batches reach this share of its size, so that all rewriting
+# stays in proportion to the changes however large the table is.
+FOLD_SHARE = 0.25
+
 _BATCH = "_batch"
 
 
@@ -61,6 +66,10 @@ class BatchLog:
             return self._spark.range(1).select(*nulls).limit(0)
         return self._spark.read.schema(self._schema).parquet(*map(self._path, batches))
 
+    def size(self, batches: Sequence[int]) -> int:
+        """The bytes that the given batches take up."""
+        return sum(size_in_bytes(self._spark, self._path(batch)) for batch in batches)
+
     def _path(self, batch: int) -> str:
         return path_in(self._folder, f"batch={batch}")
 
@@ -68,9 +77,9 @@ class BatchLog:
 class KeyedTable:
     """A table in which each batch replaces all rows of the keys that it holds.
 
-    A batch stores only its own rows, so its cost does not grow with the table. Reading lays the
-    batches over the last full snapshot, and every `compact_every` batches make a new snapshot.
-    Nothing is ever deleted, so the table can be read as it was before any batch.
+    A batch stores only its own rows instead of rewriting the table, and reading lays the batches
+    over the last full snapshot. Every `compact_every` batches they are folded into a new snapshot
+    if they have grown enough. Nothing is deleted, so the table can be read as of any batch.
     """
 
     def __init__(
@@ -81,10 +90,10 @@ class KeyedTable:
         keys: Sequence[str],
         compact_every: int = 32,
     ):
-        bookkeeping = [StructField(REMOVED, BooleanType()), StructField(_BATCH, LongType())]
-        stored = StructType(schema.fields + bookkeeping)
+        stored = StructType([*schema, StructField(REMOVED, FLAG), StructField(_BATCH, INTEGER)])
         self._snapshots = BatchLog(spark, path_in(folder, "snapshots"), stored)
         self._changes = BatchLog(spark, path_in(folder, "changes"), stored)
+        self._columns = stored.names
         self._keys = list(keys)
         self._compact_every = compact_every
 
@@ -99,14 +108,16 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
-        return self._stored(before).where(~F.col(REMOVED)).drop(REMOVED, _BATCH)
+        return self._overlay(*self._layers(before)).where(~F.col(REMOVED)).drop(REMOVED, _BATCH)
 
     def replace(self, batch: int, rows: DataFrame) -> DataFrame:
         """Put the rows in place of all stored rows of their keys. Returns them as stored."""
         written = self._changes.write(batch, _with_bookkeeping(rows, batch))
         snapshot, earlier = self._layers(before=batch)
-        if len(earlier) + 1 >= self._compact_every:
-            self._snapshots.write(batch, self._overlay(snapshot, [*earlier, batch]))
+        pending = [*earlier, batch]
+        # If an earlier attempt at this batch made a snapshot, that is out of date now.
+        if self._worth_folding(snapshot, pending) or batch in self._snapshots.batches():
+            self._snapshots.write(batch, self._overlay(snapshot, pending))
         return written.drop(_BATCH)
 
     def merge(self, batch: int, changes: DataFrame, version: Sequence[str]) -> DataFrame:
@@ -116,14 +127,13 @@ class KeyedTable:
         A removed key keeps its version, so that a late older change cannot bring it back.
         """
         (key,) = self._keys
-        stored = self._stored(before=batch).where(F.isnotnull(version[-1]))
-        versions = stored.select(key, F.struct(*version).alias("_stored"))
-        newer = F.isnull("_stored") | (F.struct(*version) > F.col("_stored"))
-        winners = latest_rows(changes, key, version).join(versions, key, "left").where(newer)
-        return self.replace(batch, winners)
-
-    def _stored(self, before: int | None) -> DataFrame:
-        return self._overlay(*self._layers(before))
+        snapshot, earlier = self._layers(before=batch)
+        stored = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(earlier))
+        # Stored versions compete with the changes, and their batch number makes them win ties.
+        rivals = stored.where(F.isnotnull(version[-1])).select(key, *version, _BATCH)
+        changes = changes.select([name for name in changes.columns if name in self._columns])
+        winners = latest_rows(stack([changes, rivals]), key, [*version, _BATCH])
+        return self.replace(batch, winners.where(F.isnull(_BATCH)))
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches that followed it."""
@@ -131,6 +141,11 @@ class KeyedTable:
         folded = max(snapshot, default=START)
         return snapshot, [batch for batch in self._changes.batches(before) if batch > folded]
 
+    def _worth_folding(self, snapshot: list[int], batches: list[int]) -> bool:
+        if len(batches) % self._compact_every:
+            return False
+        return self._changes.size(batches) >= FOLD_SHARE * self._snapshots.size(snapshot)
+
     def _overlay(self, snapshot: list[int], batches: list[int]) -> DataFrame:
         base = self._snapshots.read_batches(snapshot)
         if not batches:

@@ -14,15 +14,18 @@ from casario.sources.storage import is_file
 
 UTF_8 = "UTF-8"
 
+# A file whose fields may hold line breaks is read by a single task, so files are kept small.
+RECORDS_PER_FILE = 250_000
+
 # Quotes inside a field are doubled, and a backslash is an ordinary character.
 _DIALECT = {"header": True, "escape": '"'}
 
 # Spark writes null as nothing and empty text as "". It reads both back as null unless it is told
 # of another null marker; this one is made of Unicode non-characters, so no real text equals it.
-_UNUSED_NULL_MARKER = "￿￾￿"
+_UNUSED_NULL_MARKER = "\uffff\ufffe\uffff"
 
 # Spark's names for the charsets that Python's codec registry calls otherwise.
-_SPARK_CHARSETS = {"iso8859-1": LATIN_1, "ascii": "US-ASCII", "utf-8-sig": UTF_8}
+_SPARK_CHARSETS = {"iso8859-1": LATIN_1, "ascii": "US-ASCII", "utf-8": UTF_8, "utf-8-sig": UTF_8}
 
 
 def read_raw_csv(
@@ -61,7 +64,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Text keeps its spaces, quotes and line breaks. Sorted rows stay sorted in file name order.
     """
-    rows.write.csv(
+    rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         path,
         mode="overwrite",
         ignoreLeadingWhiteSpace=False,
@@ -78,13 +81,20 @@ def normalize_headers(table: DataFrame) -> DataFrame:
     """
     seen: Counter[str] = Counter()
     names = []
-    for column in table.columns:
+    for column in _as_in_header(table.columns):
         name = column.removeprefix(BYTE_ORDER_MARK).strip('"').strip().lower().replace(" ", "_")
         seen[name] += 1
         names.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
     return table.toDF(*names)
 
 
+def _as_in_header(columns: list[str]) -> list[str]:
+    """Undo the position that Spark's CSV reader appends to each name that a header repeats."""
+    stems = [name.removesuffix(str(position)) for position, name in enumerate(columns)]
+    uses = Counter(stem.lower() for stem in stems)
+    return [stem if uses[stem.lower()] > 1 else name for stem, name in zip(stems, columns)]
+
+
 def _read_exactly(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     return spark.read.csv(path, schema, multiLine=True, nullValue=_UNUSED_NULL_MARKER, **_DIALECT)
 

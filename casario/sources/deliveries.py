@@ -1,13 +1,12 @@
 """CSV files sent in by local offices, held one per row of the remessas table.
 
 Every file has its own charset, header and column order, so Spark's CSV reader, which applies one
-layout to all its input, does not fit. Files are split with column expressions in the tasks that
-read them, without any shuffle.
+layout to all its input, does not fit. Files are split with column expressions instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from casario.functions.charsets import decode_file
 from casario.functions.fields import (
@@ -19,14 +18,30 @@ from casario.functions.fields import (
     split_fields,
     split_records,
 )
+from casario.operators.columns import computed_once
 from casario.schema import cleaned_column_types
+from casario.sources.tables import read_table
+
+
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files of a data folder.
+
+    Splitting them costs far more than reading them. If the table is stored in too few parts to
+    keep all cores busy, its rows are therefore dealt out first.
+    """
+    deliveries = read_table(spark, data_dir, "remessas")
+    cores = spark.sparkContext.defaultParallelism
+    if len(deliveries.inputFiles()) < cores:
+        return deliveries.repartition(cores, "id_remessa")
+    return deliveries
 
 
 def open_files(deliveries: DataFrame) -> DataFrame:
     """Add each file's header names (colunas) and its records, header first (linhas)."""
+    text = F.col("texto")
     return (
         deliveries.withColumn("texto", decode_file(F.col("conteudo"), F.col("codificacao")))
-        .withColumns({"cabecalho": first_record(F.col("texto")), "linhas": split_records(F.col("texto"))})
+        .withColumns({"cabecalho": first_record(text), "linhas": split_records(text)})
         .withColumn("colunas", header_names(F.col("cabecalho")))
         .drop("texto", "cabecalho")
     )
@@ -53,20 +68,18 @@ def typed_records(deliveries: DataFrame, table: str) -> DataFrame:
     places = F.transform(F.lit(list(types)), lambda name: F.array_position("colunas", name) - 1)
     files = open_files(deliveries.where(F.col("tabela") == table))
     records = _records(files.withColumn("lugares", places.cast("array<int>")))
+    values = F.transform("lugares", lambda place: null_if_token(F.get("campos", place)))
 
-    def text(index: int) -> Column:
-        return null_if_token(F.get("campos", F.col("lugares")[index]))
-
-    def typed(name: str) -> Column:
-        is_number = isinstance(types[name], NumericType)
-        return parse_field(plain_number(F.col(name)) if is_number else F.col(name), types[name])
+    def typed(index: int, kind: DataType) -> Column:
+        text = F.get("valores", index)
+        return parse_field(plain_number(text) if isinstance(kind, NumericType) else text, kind)
 
     return (
         records.where(~_has_surplus())
-        .withColumns({name: text(index) for index, name in enumerate(types)})
+        .withColumn("valores", values)
         .select(
             "id_remessa",
-            *(typed(name).alias(name) for name in types),
+            *(typed(index, kind).alias(name) for index, (name, kind) in enumerate(types.items())),
             _extras(list(types)).alias("extras"),
             "colunas",
         )
@@ -75,12 +88,11 @@ def typed_records(deliveries: DataFrame, table: str) -> DataFrame:
 
 def _records(files: DataFrame) -> DataFrame:
     """One row per record after the header, with its number, text and fields."""
-    return (
-        files.withColumn("largura", F.size("colunas"))
-        .select("*", F.posexplode_outer("linhas").alias("numero", "registro"))
-        .where(F.col("numero") > 0)
-        .withColumn("campos", split_fields(F.col("registro")))
+    # Unlike a plain explode, the outer one adds no filter that would split each file again.
+    records = files.withColumn("largura", F.size("colunas")).select(
+        "*", F.posexplode_outer("linhas").alias("numero", "registro")
     )
+    return computed_once(records.where("numero > 0"), "campos", split_fields(F.col("registro")))
 
 
 def _has_surplus() -> Column:

@@ -1,10 +1,12 @@
 """Published tables, as CSV for people and spreadsheets or as Parquet for further jobs."""
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
+from casario.concurrency import concurrently
 from casario.sources.csv import read_written_csv, write_csv
 from casario.sources.storage import exists, path_in, store
 from casario.sources.tables import InputError
@@ -19,6 +21,15 @@ def write_output(rows: DataFrame, folder: str, name: str, file_format: Format) -
     return _WRITERS[file_format](rows, path_in(folder, name))
 
 
+def write_outputs(
+    tables: dict[str, DataFrame], folder: str, file_format: Format
+) -> dict[str, DataFrame]:
+    """`write_output` for several tables at once."""
+    spark = next(iter(tables.values())).sparkSession
+    writers = (partial(write_output, tables[name], folder, name, file_format) for name in tables)
+    return dict(zip(tables, concurrently(spark, writers)))
+
+
 def is_complete(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the named table was written to its end."""
     return exists(spark, path_in(folder, name, "_SUCCESS"))

@@ -32,6 +32,12 @@ def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
     return _resolve(spark, first)[1].equals(_resolve(spark, second)[1])
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the pattern."""
     file_system, location = _resolve(spark, pattern)
@@ -79,14 +85,24 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table and return it as stored.
-
-    The result has no lineage, survives the loss of any executor and has a size that Spark knows.
-    """
+    """Overwrite a Parquet table and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, into a new shared folder that goes away when the application ends.
+
+    The result has no lineage and survives the loss of any executor. Spark also knows its size, so
+    it can decide to broadcast it before it starts to shuffle the other side of a join.
+    """
+    folder = new_folder(rows.sparkSession, "intermediate")
+    stored = store(rows, folder)
+    file_system, location = _resolve(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return stored
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -54,7 +54,8 @@ def run_stream_beneficiary_quality(
         added = beneficiary_quality(cleaned.write(batch, rows))
         earlier = counts.read(before=batch).select("id_projeto", F.struct(counters).alias("antes"))
         totals = {name: F.col(name) + or_zero(F.col("antes")[name]) for name in counters}
-        counts.replace(batch, join_groups(added, earlier, ["id_projeto"], "left").withColumns(totals))
+        touched = join_groups(added, earlier, ["id_projeto"], "left")
+        counts.replace(batch, touched.withColumns(totals))
 
     for_each_batch(stream, handle, folder, every)
     return counts.read()

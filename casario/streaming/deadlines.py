@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.functions.dates import hours_after
-from casario.operators.joins import lookup
+from casario.operators.joins import lookup, stack
 from casario.schema import EVENT_ORDER, INSTANT, INTEGER, MONEY, TEXT, struct_of
 from casario.sources.batches import REMOVED, BatchLog, KeyedTable
 from casario.sources.storage import output_path, path_in
@@ -72,8 +72,8 @@ class DeadlineWatch:
         fresh = self._events.write(batch, events)
         history = self._events.read(before=batch + 1)
         earlier_clock = self._clock.read_latest(before=batch)
-        instants = earlier_clock.union(fresh.select(happened))
-        now = self._clock.write(batch, instants.select(F.max(happened).alias("ocorrido_em"))).scalar()
+        latest = stack([earlier_clock, fresh]).select(F.max(happened).alias("ocorrido_em"))
+        now = self._clock.write(batch, latest).scalar()
 
         due = hours_after(happened, self._hours)
         was_due = F.coalesce(due < earlier_clock.scalar(), F.lit(False))

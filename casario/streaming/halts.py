@@ -1,50 +1,57 @@
-"""Catching payments made soon after their project was reported halted or cancelled."""
+"""Catching payments made soon after their project was reported halted or cancelled.
+
+Either side of a pair may arrive at any time, so a stream-stream join could never drop a row from
+its state, and could not split a hot project. Both feeds go to a stored ledger instead, of which
+a batch reads only the periods next to its own.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.functions.dates import hours_after, period_number
-from casario.sources.storage import output_path
-from casario.streaming.runner import append_to_table, read_stream
+from casario.operators.joins import join_groups, stack
+from casario.sources.batches import BatchLog
+from casario.sources.storage import output_path, path_in
+from casario.streaming.runner import for_each_batch, read_stream
 from casario.vocabulary import DELETE, PAID, STOPPED_STATUSES
 
 WATCH_HOURS = 30 * 24
 
-# Over how many tasks the events of one project and period are spread. Each halt is stored that
-# many times over. The number is part of the stream's state and must not change on a restart.
-SALTS = 8
+_EVENT_COLUMNS = ("id_evento", "ocorrido_em", "valor_pago")
+_HALT_COLUMNS = ("id_revisao", "revisado_em", "situacao")
 
 
-def payments_after_halt(
-    events: DataFrame, revisions: DataFrame, hours: int = WATCH_HOURS, salts: int = SALTS
-) -> DataFrame:
-    """Pairs of a halting revision and a paid event of its project from then to `hours` later.
+def watched_entries(events: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Paid events and halting revisions as one table, numbered by periods of `WATCH_HOURS`."""
+    is_halt = F.col("situacao").isin(*STOPPED_STATUSES) & (F.col("operacao") != DELETE)
+    paid = events.where(F.col("status_pagamento") == PAID).select("id_projeto", *_EVENT_COLUMNS)
+    halts = revisions.where(is_halt).select("id_projeto", *_HALT_COLUMNS)
+    return (
+        stack([paid, halts])
+        .where(F.isnotnull("id_projeto"))
+        .withColumn("periodo", period_number(F.coalesce("ocorrido_em", "revisado_em"), WATCH_HOURS))
+    )
+
 
-    Works on tables and on streams. An event is only compared with the halts of its own period
-    and the one before, not with the project's whole history. Adaptive execution cannot split a
-    stateful join, so the key is salted against hot projects.
+def payments_after_halt(payments_from: DataFrame, halts_from: DataFrame) -> DataFrame:
+    """Pair the paid events of some `watched_entries` with the recent halts among others.
+
+    An event is compared with the halts of its own period and the one before, not with its
+    project's whole history.
     """
-    happened, halted = F.col("ocorrido_em"), F.col("revisado_em")
-    paid = (
-        events.where((F.col("status_pagamento") == PAID) & F.isnotnull("id_projeto"))
-        .select("id_evento", "id_projeto", happened, "valor_pago")
-        .dropDuplicates(["id_evento"])
-        .withColumn("periodo", period_number(happened, hours))
-        .withColumn("sal", F.pmod(F.hash("id_evento"), salts))
-    )
+    period, halted = F.col("periodo"), F.col("revisado_em")
+    paid = payments_from.where(F.isnotnull("id_evento")).drop(*_HALT_COLUMNS)
     halts = (
-        revisions.where((F.col("operacao") != DELETE) & F.isnotnull("id_projeto"))
-        .where(F.col("situacao").isin(*STOPPED_STATUSES))
-        .select("id_revisao", "id_projeto", "situacao", halted)
-        .dropDuplicates(["id_revisao"])
-        .withColumn("periodo", period_number(halted, hours))
-        .withColumn("periodo", F.explode(F.array("periodo", F.col("periodo") + 1)))
-        .withColumn("sal", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        halts_from.where(F.isnotnull("id_revisao"))
+        .drop(*_EVENT_COLUMNS)
+        .withColumn("periodo", F.explode(F.array(period, period + 1)))
     )
     return (
-        paid.join(halts, ["id_projeto", "periodo", "sal"])
-        .where(happened.between(halted, hours_after(halted, hours)))
-        .select("id_evento", "id_revisao", "id_projeto", "situacao", halted, happened, "valor_pago")
+        paid.join(halts, ["id_projeto", "periodo"])
+        .where(F.col("ocorrido_em").between(halted, hours_after(halted, WATCH_HOURS)))
+        .select(
+            "id_evento", "id_revisao", "id_projeto", "situacao", halted, "ocorrido_em", "valor_pago"
+        )
     )
 
 
@@ -52,8 +59,27 @@ def run_stream_payments_after_halt(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Match both live feeds for payments made within thirty days after a halt or cancellation."""
-    pairs = payments_after_halt(
+    folder = output_path(spark, output_dir, "fluxo_paralisacoes")
+    entries = watched_entries(
         read_stream(spark, data_dir, "pagamentos_eventos"),
         read_stream(spark, data_dir, "projetos_revisoes"),
     )
-    return append_to_table(pairs, output_path(spark, output_dir, "fluxo_paralisacoes"), every)
+    ledger = BatchLog(spark, path_in(folder, "registros"), entries.schema)
+    nothing = ledger.read_batches([])
+    pairs = BatchLog(spark, path_in(folder, "pares"), payments_after_halt(nothing, nothing).schema)
+
+    def handle(arrived: DataFrame, batch: int) -> None:
+        earlier = nothing
+        if ledger.batches(before=batch):
+            # A year has about twelve periods, however many rows there are.
+            periods = [period for (period,) in arrived.select("periodo").distinct().collect()]
+            nearby = {period + step for period in periods for step in (-1, 0, 1)}
+            earlier = ledger.read(before=batch).where(F.col("periodo").isin(nearby))
+        unseen = join_groups(arrived.distinct(), earlier, ["id_evento", "id_revisao"], "left_anti")
+        fresh = ledger.write(batch, unseen)
+        # Each pair is found in the batch that brings the later of its two sides.
+        new_payments = payments_after_halt(fresh, earlier.union(fresh))
+        pairs.write(batch, new_payments.union(payments_after_halt(earlier, fresh)))
+
+    for_each_batch(entries, handle, folder, every)
+    return pairs.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casario.concurrency import concurrently
 from casario.functions.numbers import total
 from casario.operators.joins import join_groups, stack
-from casario.schema import DELIVERED_TABLES, id_column
+from casario.schema import DELIVERED_TABLES, FLAG, INTEGER, TEXT, id_column, struct_of
 from casario.sources.batches import BatchLog
 from casario.sources.deliveries import surplus_records, typed_records
 from casario.sources.storage import output_path, path_in
@@ -17,31 +17,39 @@ from casario.streaming.runner import cached, for_each_batch, read_stream
 # Two files are the same when these agree; resumo is the SHA-256 digest of their bytes.
 _IDENTITY = ("tabela", "codificacao", "resumo")
 
+# One row per batch and distinct file: its first copy, its number of copies and whether it was new.
+_REGISTER = struct_of(
+    tabela=TEXT, codificacao=TEXT, resumo=TEXT, id_remessa=INTEGER, copias=INTEGER, novo=FLAG
+)
+
 
 class FileIntake:
     """One stored table per layout, a quarantine, and a register of the files seen."""
 
     def __init__(self, deliveries: DataFrame, folder: str):
         spark = deliveries.sparkSession
-
-        def table_like(rows: DataFrame, name: str) -> BatchLog:
-            return BatchLog(spark, path_in(folder, name), rows.schema)
-
-        self._register = table_like(_distinct_files(deliveries).withColumn("novo", F.lit(True)), "arquivos")
-        self.quarantine = table_like(surplus_records(deliveries), "quarentena")
-        self.tables = {name: table_like(_records(deliveries, name), name) for name in DELIVERED_TABLES}
+        rejected = surplus_records(deliveries).schema
+        self._register = BatchLog(spark, path_in(folder, "arquivos"), _REGISTER)
+        self.quarantine = BatchLog(spark, path_in(folder, "quarentena"), rejected)
+        self.tables = {
+            name: BatchLog(spark, path_in(folder, name), _records(deliveries, name).schema)
+            for name in DELIVERED_TABLES
+        }
 
     def load(self, deliveries: DataFrame, batch: int) -> None:
         """Register a batch of files and load those that no earlier batch held."""
         loaded = self._register.read(before=batch).where("novo").select(*_IDENTITY, "novo")
-        with cached(deliveries):
-            seen = join_groups(_distinct_files(deliveries), loaded, _IDENTITY, "left")
-            entries = self._register.write(batch, seen.withColumn("novo", F.isnull("novo")))
-            fresh = deliveries.join(entries.where("novo"), "id_remessa", "left_semi")
-            writers = [partial(self.quarantine.write, batch, surplus_records(fresh))]
+        seen = join_groups(_distinct_files(deliveries), loaded, _IDENTITY, "left")
+        entries = self._register.write(batch, seen.withColumn("novo", F.isnull("novo")))
+
+        spark = deliveries.sparkSession
+        fresh = deliveries.join(entries.where("novo"), "id_remessa", "left_semi")
+        dealt_out = fresh.repartition(spark.sparkContext.defaultParallelism, "id_remessa")
+        with cached(dealt_out) as files:
+            writers = [partial(self.quarantine.write, batch, surplus_records(files))]
             for name, table in self.tables.items():
-                writers.append(partial(table.write, batch, _records(fresh, name)))
-            concurrently(deliveries.sparkSession, writers)
+                writers.append(partial(table.write, batch, _records(files, name)))
+            concurrently(spark, writers)
 
     def summary(self) -> DataFrame:
         """Per layout: files loaded and skipped, records loaded and rejected, and distinct ids."""
@@ -49,15 +57,16 @@ class FileIntake:
         files = self._register.read().select(
             "tabela", is_new.alias("arquivos"), (F.col("copias") - is_new).alias("reenvios")
         )
-        records = [
-            table.read()
-            .groupBy(F.lit(name).alias("tabela"))
-            .agg(F.count("*").alias("linhas"), F.count_distinct(id_column(name)).alias("ids_distintos"))
+        ids = stack(
+            table.read().select(F.lit(name).alias("tabela"), F.col(id_column(name)).alias("id"))
             for name, table in self.tables.items()
-        ]
+        )
+        records = ids.groupBy("tabela").agg(
+            F.count("*").alias("linhas"), F.count_distinct("id").alias("ids_distintos")
+        )
         rejected = self.quarantine.read().select("tabela", F.lit(1).alias("rejeitadas"))
-        counts = stack([files, *records, rejected])
-        return counts.groupBy("tabela").agg(*(total(name).alias(name) for name in counts.columns[1:]))
+        parts = stack([files, records, rejected])
+        return parts.groupBy("tabela").agg(*(total(name).alias(name) for name in parts.columns[1:]))
 
 
 def run_stream_file_intake(

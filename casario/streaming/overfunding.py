@@ -58,7 +58,8 @@ class OverfundingWatch:
     def update(self, movements: DataFrame, batch: int) -> None:
         """Book a batch of movements, and raise, move or withdraw the alerts that they affect."""
         booked = self._ledger.read(before=batch)
-        fresh = self._ledger.write(batch, movements.join(booked, "id_evento", "left_anti").distinct())
+        unseen = movements.distinct().join(booked, "id_evento", "left_anti")
+        fresh = self._ledger.write(batch, unseen)
         history = lookup(booked.union(fresh), self._reopened(fresh, batch), "id_projeto", "inner")
 
         # What happened before a project's earliest new movement raised no alert and still does

@@ -27,9 +27,10 @@ def run_stream_project_risk(
     """Keep the risk table of active projects current from the stream of project changes.
 
     The stream's state holds each project's newest revision, which a late older one cannot
-    displace. A project is rated when it changes, so use a new folder for another `today`.
+    displace.
     """
-    folder = output_path(spark, output_dir, "fluxo_risco")
+    # A project is rated only when it changes, so each `today` has a table of its own.
+    folder = output_path(spark, output_dir, f"fluxo_risco_{today}")
     revisions = read_stream(spark, data_dir, "projetos_revisoes").select(
         "id_projeto", "operacao", *REVISION_ORDER, *RATING_INPUTS
     )
@@ -39,8 +40,8 @@ def run_stream_project_risk(
     table = KeyedTable(spark, path_in(folder, "projetos"), starting_rows.schema, ["id_projeto"])
     table.start(starting_rows)
 
-    stays = is_active() & (F.col("operacao") != DELETE)
+    leaves = F.when(is_active(), F.col("operacao") == DELETE).otherwise(True)
     newest = latest_rows(revisions, "id_projeto", REVISION_ORDER)
-    updates = rate_projects(newest, today).select(*_COLUMNS, (~stays.eqNullSafe(True)).alias(REMOVED))
+    updates = rate_projects(newest, today).select(*_COLUMNS, leaves.alias(REMOVED))
     for_each_batch(updates, lambda rows, batch: table.replace(batch, rows), folder, every, "update")
     return table.read()

@@ -27,7 +27,8 @@ def run_stream_payments_by_stage(
     out of the totals and the new one put in, so the totals are never summed anew.
     """
     folder = output_path(spark, output_dir, "fluxo_etapas")
-    events = read_stream(spark, data_dir, "pagamentos_eventos").select(*_PAYMENT_COLUMNS, *EVENT_ORDER)
+    feed = read_stream(spark, data_dir, "pagamentos_eventos")
+    events = feed.select(*_PAYMENT_COLUMNS, *EVENT_ORDER)
     extract = read_table(spark, data_dir, "pagamentos").select(*_PAYMENT_COLUMNS)
     opening_totals = _stage_totals([_contributions(extract, +1)])
 

@@ -1,7 +1,7 @@
 """Building small tables for tests, and comparing results."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from casario.catalog import crosscheck_sql
+from casario.catalog import crosscheck_sql, shared_terms
 from casario.schema import MONEY, SCHEMAS, column_types
 
 FEED_START = datetime(2026, 5, 1, tzinfo=timezone.utc)
@@ -62,10 +62,16 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 
+def sql_rows(data_dir: str, select: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the terms of ``shared_terms.sql``."""
+    return duck(data_dir).sql(shared_terms() + select).fetchall()
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as plain tuples in the order they come."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
@@ -83,12 +89,32 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns, types and rows that the named query's SQL gives."""
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> list[tuple]:
+    """The result has the columns, types and rows of the named query's SQL. Returns the rows."""
     expected = duck(data_dir).sql(crosscheck_sql(name)).to_arrow_table()
     actual = result.toArrow()
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
     assert_same_rows(tuples(actual), tuples(expected))
+    return tuples(actual)
+
+
+def plain_components(memberships: Iterable[tuple]) -> dict[int, set[int]]:
+    """Each node's group, where nodes that are paired with the same non-null value are linked."""
+    groups, holders = {}, {}
+    for node, value in memberships:
+        own = groups.setdefault(node, {node})
+        other = own if value is None else groups[holders.setdefault(value, node)]
+        if other is not own:
+            small, large = sorted((own, other), key=len)
+            large |= small
+            groups.update(dict.fromkeys(small, large))
+    return groups
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and give the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 @contextmanager
@@ -111,7 +137,9 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def kind(field: pa.Field) -> str:
         if pa.types.is_timestamp(field.type):
             return "timestamp"
-        return f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type)
+        if pa.types.is_list(field.type):
+            return f"list of {field.type.value_type}"
+        return str(field.type)
 
     return [(field.name, kind(field)) for field in table.schema]
 
