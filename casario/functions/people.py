@@ -25,7 +25,7 @@ def person_number(cpf: Column) -> Column:
     one repeated digit when they lack the number. `person_digits` restores the leading zeros.
     """
     digits = F.regexp_replace(cpf, "[^0-9]", "")
-    number = digits.cast("bigint")
+    number = digits.try_cast("bigint")
     varied = F.when(number % int("1" * CPF_DIGITS) != 0, number)
     return F.when(F.octet_length(digits) == CPF_DIGITS, varied)
 

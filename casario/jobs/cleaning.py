@@ -17,7 +17,15 @@ from casario.operators.quality import Check, all_checks, counters, log_lines
 from casario.schema import CLEANED_TYPES, EXTRACT_TABLES, column_types
 from casario.sources.csv import UTF_8
 from casario.sources.outputs import Format, is_complete, read_output, write_output, write_outputs
-from casario.sources.storage import new_folder, output_path, path_in, read_note, store, write_note
+from casario.sources.storage import (
+    output_folder,
+    output_path,
+    path_in,
+    read_note,
+    scratch_folder,
+    store,
+    write_note,
+)
 from casario.sources.tables import (
     InputError,
     read_as_supplied,
@@ -106,9 +114,9 @@ def run_cleaning_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the extract as CSV, clean those files into CSV tables and give the quality log."""
-    csv_dir = new_folder(spark, "csv-input")
+    csv_dir = scratch_folder(spark)
     export_csv(spark, data_dir, csv_dir)
-    return clean_folder(spark, csv_dir, output_dir or new_folder(spark, "cleaned"))
+    return clean_folder(spark, csv_dir, output_folder(spark, output_dir))
 
 
 def run_clean_projects(

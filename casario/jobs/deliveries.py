@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casario.operators.cleaning import clean_payments
 from casario.sources.deliveries import read_deliveries, surplus_records, typed_records
 from casario.sources.outputs import write_outputs
-from casario.sources.storage import new_folder
+from casario.sources.storage import output_folder
 from casario.sources.tables import read_table
 from casario.vocabulary import DATE_NOT_GIVEN
 
@@ -57,7 +57,7 @@ def run_clean_payment_files(
 def _store_with_quarantine(
     records: DataFrame, deliveries: DataFrame, table: str, output_dir: str | None
 ) -> DataFrame:
-    folder = output_dir or new_folder(records.sparkSession, "deliveries")
+    folder = output_folder(records.sparkSession, output_dir)
     outputs = {
         f"{table}_recebidos": records,
         f"{table}_quarentena": surplus_records(deliveries.where(F.col("tabela") == table)),

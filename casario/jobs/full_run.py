@@ -20,7 +20,7 @@ from casario.operators.controls import control_totals
 from casario.schema import EXTRACT_TABLES, MONEY_TOTAL
 from casario.sources.csv import UTF_8
 from casario.sources.outputs import Format, read_output
-from casario.sources.storage import new_folder
+from casario.sources.storage import output_folder, scratch_folder
 from casario.sources.tables import locate_table
 from casario.vocabulary import EXTRACT_DAY
 
@@ -82,8 +82,8 @@ def run_full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = EXTRACT_DAY
 ) -> DataFrame:
     """Export the extract as CSV, clean it, resume into the indicators and give control totals."""
-    csv_dir = new_folder(spark, "csv-input")
-    output_dir = output_dir or new_folder(spark, "full-run")
+    csv_dir = scratch_folder(spark)
+    output_dir = output_folder(spark, output_dir)
     export_csv(spark, data_dir, csv_dir)
     clean_and_publish(spark, csv_dir, output_dir, today, stop_after_cleaning=True)
     clean_and_publish(spark, csv_dir, output_dir, today)

@@ -10,7 +10,7 @@ from casario.jobs.cleaning import cleaned_name, read_cleaned
 from casario.operators.cleaning import clean_projects
 from casario.plans.indicators import consolidated_report, indicator_tables
 from casario.sources.outputs import Format, write_output, write_outputs
-from casario.sources.storage import materialize, new_folder
+from casario.sources.storage import materialize, output_folder
 from casario.sources.tables import read_tables, require_columns
 from casario.vocabulary import EXTRACT_DAY
 
@@ -60,7 +60,7 @@ def run_indicators_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = EXTRACT_DAY
 ) -> DataFrame:
     """Store cleaned projects and municipalities, publish all indicators and give the report."""
-    folder = output_dir or new_folder(spark, "indicators")
+    folder = output_folder(spark, output_dir)
     projects, municipalities = read_tables(spark, data_dir, "projetos", "municipios")
     cleaned = {"projetos": clean_projects(projects), "municipios": municipalities}
     write_outputs({cleaned_name(table): rows for table, rows in cleaned.items()}, folder, "csv")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casario.functions.charsets import is_garbled, ungarble
 from casario.operators.joins import stack
 from casario.sources.outputs import write_outputs
-from casario.sources.storage import is_same_path, new_folder
+from casario.sources.storage import is_same_path, output_folder
 from casario.sources.tables import InputError, read_extract
 
 
@@ -43,7 +43,7 @@ def run_repair_garbled_text(
 
     The copy is laid out as a data folder, so every other job can read it.
     """
-    folder = output_dir or new_folder(spark, "repaired")
+    folder = output_folder(spark, output_dir)
     if is_same_path(spark, folder, data_dir):
         raise InputError("The repaired copy would overwrite the tables that it is read from")
     tables = read_extract(spark, data_dir)

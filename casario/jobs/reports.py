@@ -8,7 +8,7 @@ from casario.operators.controls import control_totals
 from casario.plans import reports
 from casario.sources.csv import UTF_8
 from casario.sources.outputs import Format, write_outputs
-from casario.sources.storage import new_folder
+from casario.sources.storage import output_folder
 from casario.sources.tables import read_extract, register_tables
 from casario.vocabulary import EXTRACT_DAY
 
@@ -34,7 +34,7 @@ def run_sql_reports_job(
 
     The tables and the payments view stay available to ``spark.sql`` for the rest of the session.
     """
-    folder = output_dir or new_folder(spark, "reports")
+    folder = output_folder(spark, output_dir)
     register_tables(read_extract(spark, data_dir, charset))
     projects, municipalities = spark.table("projetos"), spark.table("municipios")
     results = {

@@ -1,6 +1,9 @@
 WITH
 people AS (
-    SELECT id_projeto, count(*) AS registered, avg(renda_mensal) AS renda_media
+    SELECT
+        id_projeto,
+        count(*) AS registered,
+        sum(renda_mensal)::DOUBLE / nullif(count(renda_mensal), 0) AS renda_media
     FROM beneficiarios
     GROUP BY id_projeto
 ),

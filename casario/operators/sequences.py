@@ -113,7 +113,7 @@ class Sequences:
             .select(F.to_json("position", _JSON_OPTIONS).alias("position"), "group")
             .collect()
         )
-        spacing = max(1, len(sample) // slices)
+        spacing = len(sample) // slices + 1
         sampled = Counter(row.group for row in sample)
         return [cut for cut in sample[spacing::spacing] if sampled[cut.group] > spacing]
 

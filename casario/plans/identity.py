@@ -74,7 +74,7 @@ def beneficiary_identity_groups(beneficiaries: DataFrame) -> DataFrame:
     name, born = comparable_name(F.col("nome")), birth_date(F.col("dt_nascimento"))
     identified = beneficiaries.where(F.isnotnull("id_beneficiario"))
     number = person_number(F.col("cpf")).cast("string")
-    signature = F.concat(born.cast("string"), name)
+    signature = F.when(born.isNotNull(), F.concat("dt_nascimento", name))
     clues = identified.withColumn("pista", F.explode(F.array(number, signature)))
     links = star_links(clues, "id_beneficiario", "pista").select("id_beneficiario", "hub")
     groups = connected_components(links).withColumnRenamed("node", "id_beneficiario")

@@ -21,6 +21,6 @@ steps AS (
 )
 SELECT
     *,
-    product(1 - concluidos / em_risco) OVER (PARTITION BY programa ORDER BY dias)
+    list_product(list(1 - concluidos / em_risco) OVER (PARTITION BY programa ORDER BY dias))
         AS fracao_inacabada
 FROM steps

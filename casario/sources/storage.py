@@ -1,5 +1,6 @@
 """Paths and working folders, on whichever file system the cluster uses."""
 
+import logging
 import posixpath
 import re
 import tempfile
@@ -7,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -79,9 +82,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path_in(shared, "casario", f"{label}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job's outputs go: the caller's folder or, without one, a new shared folder."""
+    if not output_dir:
+        output_dir = new_folder(spark, "output")
+        logger.info("Writing to %s", output_dir)
+    return output_dir
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Where an output goes: under the caller's folder or, without one, in a new shared folder."""
-    return path_in(output_dir, name) if output_dir else new_folder(spark, name)
+    """The place of a job's only output in its `output_folder`."""
+    return path_in(output_folder(spark, output_dir), name)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -90,17 +101,22 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Create a `new_folder` that is removed again when the application ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, into a new shared folder that goes away when the application ends.
+    """Compute the rows now, into a `scratch_folder`.
 
     The result has no lineage and survives the loss of any executor. Spark also knows its size, so
     it can decide to broadcast it before it starts to shuffle the other side of a join.
     """
-    folder = new_folder(rows.sparkSession, "intermediate")
-    stored = store(rows, folder)
-    file_system, location = _resolve(rows.sparkSession, folder)
-    file_system.deleteOnExit(location)
-    return stored
+    return store(rows, scratch_folder(rows.sparkSession))
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from casario.operators.sequences import SLICE_ROWS_SETTING
 from casario.session import build_session
-from tests.support import add_rows, settings
+from tests.support import add_rows
 from tests.untidy import untidy_tables
 
 
@@ -15,8 +14,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[8]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny queries never repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -57,10 +54,3 @@ def untidy_dir(untidy, tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_dir", "untidy_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
-
-
-@pytest.fixture
-def at_scale(spark):
-    """Make small tables take the paths of large ones: no broadcasts, and groups cut in slices."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "7"}):
-        yield

@@ -89,13 +89,12 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> list[tuple]:
-    """The result has the columns, types and rows of the named query's SQL. Returns the rows."""
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
+    """The result has the columns, types and rows that the named query's SQL gives."""
     expected = duck(data_dir).sql(crosscheck_sql(name)).to_arrow_table()
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
     assert_same_rows(tuples(actual), tuples(expected))
-    return tuples(actual)
 
 
 def plain_components(memberships: Iterable[tuple]) -> dict[int, set[int]]:

@@ -1,12 +1,18 @@
 """What must hold for each query in the library."""
 
 import re
+from collections import defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from casario.catalog import all_queries, crosscheck_sql
-from tests.support import add_rows, assert_matches_sql, tuples
+from casario.operators.sequences import SLICE_ROWS_SETTING
+from tests.support import add_rows, assert_matches_sql, settings
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if crosscheck_sql(name)]
@@ -30,47 +36,78 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return add_rows(tmp_path_factory.mktemp("empty"))
+class Outcome(NamedTuple):
+    """A query's rows, and the plans of its result and of everything it wrote on the way."""
 
+    rows: pa.Table
+    plans: list[str]
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """Gathers the plan of every DataFrame that is written during the test."""
-    plans, create = [], DataFrameWriter.__init__
 
-    def record(writer, rows):
-        plans.append(plan(rows))
-        create(writer, rows)
+def plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return plans
 
+def run_selected(request, spark, data_dir: str) -> dict[str, Future[Outcome]]:
+    """Run the queries of all selected tests that use the calling fixture, side by side.
 
-def plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    On small tables a query mostly waits for its many tiny jobs, so this saves minutes.
+    """
+    plans, create_writer = defaultdict(list), DataFrameWriter.__init__
 
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans[spark.sparkContext.getLocalProperty("query")].append(plan(rows))
+        create_writer(writer, rows)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_scalable_plans_and_right_rows_on_realistic_tables(spark, sample_dir, written_plans, name):
-    result = QUERIES[name](spark, sample_dir)
+    def run(name: str) -> Outcome:
+        spark.sparkContext.setLocalProperty("query", name)
+        result = QUERIES[name](spark, data_dir)
+        plans[name].append(plan(result))
+        return Outcome(result.toArrow(), plans[name])
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with mock.patch.object(DataFrameWriter, "__init__", record), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+
+
+@pytest.fixture(scope="module")
+def on_realistic_tables(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
 
-    for steps in [*written_plans, plan(result)]:
-        assert not UNSCALABLE_STEPS.search(steps)
-    if name in WITH_SQL:
-        assert_matches_sql(result, name, sample_dir)
+
+@pytest.fixture(scope="module")
+def on_untidy_tables(request, spark, untidy_dir):
+    """The small tables take the paths of large ones: no broadcasts, and groups cut in slices."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "7"}):
+        return run_selected(request, spark, untidy_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    return run_selected(request, spark, add_rows(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_right_rows_on_untidy_tables_with_large_table_plans(spark, untidy_dir, at_scale, name):
-    rows = assert_matches_sql(QUERIES[name](spark, untidy_dir), name, untidy_dir)
-    assert rows, "the tables should give the query something to find"
+def test_right_rows_on_realistic_tables(on_realistic_tables, sample_dir, name):
+    assert_matches_sql(on_realistic_tables[name].result().rows, name, sample_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_right_rows_on_untidy_tables(on_untidy_tables, untidy_dir, name):
+    rows = on_untidy_tables[name].result().rows
+    assert rows.num_rows, "the tables should give the query something to find"
+    assert_matches_sql(rows, name, untidy_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(tuples(QUERIES[name](spark, empty_dir))) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_runs_on_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result().rows.num_rows == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_has_an_unscalable_step(on_realistic_tables, name):
+    for steps in on_realistic_tables[name].result().plans:
+        assert not UNSCALABLE_STEPS.search(steps)
 
 
 @pytest.mark.parametrize(

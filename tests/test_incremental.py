@@ -1,6 +1,8 @@
 """Stored tables end up the same however their input is batched, ordered or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import count
 
@@ -68,6 +70,27 @@ def test_findings_are_right_after_every_batch_in_arrival_order(spark, untidy, tm
         assert_matches_sql(QUERIES[name](spark, data_dir, str(tmp_path / "out")), name, data_dir)
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, untidy, untidy_dir, tmp_path):
+    name, payments = "stream_clean_payments", untidy["pagamentos"]
+    data_dir = add_rows(tmp_path, projetos=untidy["projetos"], pagamentos=payments[:400])
+    add_rows(tmp_path / "later", pagamentos=payments[400:])
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(QUERIES[name], spark, data_dir, every="1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (arrival,) = (tmp_path / "later" / "pagamentos.parquet").iterdir()
+            arrival.rename(tmp_path / "pagamentos.parquet" / "later.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    assert_matches_sql(job.result(), name, untidy_dir)
+
+
 def event_feeder(spark, name: str, folder, column: str):
     """A function that delivers (hour, status, amount) events and gives one result column."""
     numbers = count(1)
