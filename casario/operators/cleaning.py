@@ -26,6 +26,8 @@ REQUIRED_COLUMNS = {
 
 AMOUNT_COLUMNS = ("valor_total", "valor_repassado")
 
+COPIES = "_copies"
+
 
 def parse_dates(table: DataFrame) -> DataFrame:
     """Turn the project and payment dates that are still text into dates, null where unreadable."""
@@ -110,16 +112,20 @@ def project_starts(projects: DataFrame) -> DataFrame:
     return parse_dates(projects.select("id_projeto", "dt_inicio"))
 
 
-def clean_payments(payments: DataFrame, projects: DataFrame) -> DataFrame:
-    """Apply all payment rules. Repeated project ids multiply their payments."""
-    return flag_early_payments(payments, project_starts(projects))
-
-
 def weighted_clean_payments(payments: DataFrame, projects: DataFrame) -> DataFrame:
-    """`clean_payments` for counting: a row stands for `copias` equal rows instead of repeating."""
+    """`clean_payments` for counting: a row stands for `COPIES` equal rows instead of repeating."""
     starts = project_starts(projects).groupBy("id_projeto", "dt_inicio")
-    flagged = flag_early_payments(payments, starts.agg(F.count("*").alias("copias")))
-    return flagged.fillna({"copias": 1})
+    flagged = flag_early_payments(payments, starts.agg(F.count("*").alias(COPIES)))
+    return flagged.withColumn(COPIES, F.coalesce(COPIES, F.lit(1)))
+
+
+def clean_payments(payments: DataFrame, projects: DataFrame) -> DataFrame:
+    """Apply all payment rules. Repeated project ids multiply their payments.
+
+    The copies of a project are joined as one row, since a left join cannot split its right side.
+    """
+    repeats = F.explode(F.sequence(F.lit(1), COPIES))
+    return weighted_clean_payments(payments, projects).withColumn(COPIES, repeats).drop(COPIES)
 
 
 def clean_extract(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:

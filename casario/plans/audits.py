@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casario.concurrency import concurrently
 from casario.functions.numbers import or_zero, percent, total
-from casario.operators.cleaning import clean_extract, weighted_clean_payments
+from casario.operators.cleaning import COPIES, clean_extract, weighted_clean_payments
 from casario.operators.joins import lookup, stack
 from casario.operators.keys import known_projects, with_place
 from casario.operators.quality import flag_checks, key_checks, quality_log
@@ -148,7 +148,7 @@ def quality_by_state(tables: dict[str, DataFrame]) -> DataFrame:
     by_project = stack(
         [
             _flag_counts("beneficiarios", cleaned["beneficiarios"], "id_projeto", F.lit(1)),
-            _flag_counts("pagamentos", payments, "id_projeto", F.col("copias")),
+            _flag_counts("pagamentos", payments, "id_projeto", F.col(COPIES)),
         ]
     )
     places = known_projects(tables["projetos"], "id_municipio")

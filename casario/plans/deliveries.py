@@ -12,6 +12,7 @@ from casario.functions.fields import split_fields
 from casario.functions.numbers import or_zero
 from casario.operators.cleaning import (
     AMOUNT_COLUMNS,
+    COPIES,
     clean_beneficiaries,
     clean_projects,
     weighted_clean_payments,
@@ -72,7 +73,7 @@ def file_quality_log(deliveries: DataFrame, projects: DataFrame) -> DataFrame:
         [
             _counts_per_file("projetos", clean_projects(records["projetos"])),
             _counts_per_file("beneficiarios", clean_beneficiaries(records["beneficiarios"])),
-            _counts_per_file("pagamentos", payments, F.col("copias")),
+            _counts_per_file("pagamentos", payments, F.col(COPIES)),
         ]
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casario.functions.numbers import money_total, or_zero, percent, ratio, total
 from casario.operators.cleaning import clean_projects
+from casario.operators.columns import where_present
 from casario.operators.joins import stack
 from casario.operators.rating import is_active, rate_projects
 from casario.sources.tables import read_tables
@@ -110,8 +111,9 @@ def investment_by_modality(projects: DataFrame, municipalities: DataFrame) -> Da
         .agg(money_total("valor").alias("valor_total"))
     )
     whole = per_band.select(F.sum("valor_total")).scalar()
-    share = or_zero(percent("valor_total", whole))
-    return per_band.withColumn("percentual", share).dropna(subset="modalidade")
+    # A plain filter would be pushed to the scan, and the whole would then need a second one.
+    named_bands = where_present(per_band, "modalidade", F.col("modalidade"))
+    return named_bands.withColumn("percentual", or_zero(percent("valor_total", whole)))
 
 
 def run_investment_by_modality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def run_state_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overdue_projects(projects: DataFrame, municipalities: DataFrame, today: date) -> DataFrame:
     """Running projects whose due date has passed, most overdue first."""
-    return (
+    overdue = (
         parse_dates(projects.where(F.col("situacao") == RUNNING))
         .where(F.col("dt_conclusao_prevista") < F.lit(today))
         .join(municipalities, "id_municipio")
@@ -61,8 +61,8 @@ def overdue_projects(projects: DataFrame, municipalities: DataFrame, today: date
             F.datediff(F.lit(today), "dt_conclusao_prevista").alias("dias_atraso"),
             "valor_total",
         )
-        .orderBy(F.desc("dias_atraso"), "nome_projeto")
     )
+    return _largest_first(overdue, "dias_atraso")
 
 
 def run_overdue_projects(
@@ -81,7 +81,7 @@ def underfunded_projects(
     """
     approved = projects.where(~F.col("situacao").isin(CANCELLED, UNDER_REVIEW))
     received = rounded_percent("valor_repassado", "valor_total")
-    return (
+    underfunded = (
         computed_once(approved, "valor_percentual", received)
         .where(F.col("valor_percentual") < below_percent)
         .join(municipalities, "id_municipio")
@@ -94,8 +94,8 @@ def underfunded_projects(
             (F.col("valor_total") - F.col("valor_repassado")).alias("valor_pendente"),
             "valor_percentual",
         )
-        .orderBy(F.desc("valor_percentual"), "nome_projeto")
     )
+    return _largest_first(underfunded, "valor_percentual")
 
 
 def run_underfunded_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +156,9 @@ def publish_payments_view(payments: DataFrame) -> DataFrame:
 def run_payments_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total what was paid for each building stage, and publish it as a view."""
     return publish_payments_view(read_table(spark, data_dir, "pagamentos"))
+
+
+def _largest_first(projects: DataFrame, column: str) -> DataFrame:
+    """Sort a list of projects. The last key lets a mass of tied rows spread over several tasks."""
+    spread = projects.withColumn("_source", F.spark_partition_id())
+    return spread.orderBy(F.desc(column), "nome_projeto", "_source").drop("_source")
