@@ -10,13 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from casario.catalog import all_queries, purpose
+from casario.errors import InputError
 from casario.jobs.cleaning import QUALITY_LOG, clean_folder
 from casario.jobs.full_run import clean_and_publish
 from casario.jobs.indicators import publish_indicators
 from casario.jobs.reports import run_sql_reports_job
+from casario.plans.reports import publish_payments_view
 from casario.session import build_session
+from casario.sources.csv import UTF_8
 from casario.sources.outputs import Format, read_output, write_output
-from casario.sources.tables import InputError
+from casario.sources.tables import read_extract, register_tables
 
 SHOWN_ROWS = 30
 
@@ -24,10 +27,6 @@ SHOWN_ROWS = 30
 _OPTIONS = {
     "today": ("--today", dict(type=date.fromisoformat, help="yyyy-mm-dd (default: today)")),
     "charset": ("--charset", dict(help="charset of CSV inputs, such as latin1 (default: UTF-8)")),
-    "multiline": (
-        "--single-line",
-        dict(action="store_false", help="no CSV field holds a line break, so files can be split"),
-    ),
     "file_format": ("--format", dict(choices=["csv", "parquet"], help="of outputs (default: csv)")),
     "stop_after_cleaning": (
         "--stop-after-cleaning",
@@ -75,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         if "today" in options:
             command.set_defaults(today=date.today())
 
-    folders, csv_options = ["input_dir", "output_dir"], ["charset", "multiline", "file_format"]
+    folders, csv_options = ["input_dir", "output_dir"], ["charset", "file_format"]
     add("clean", clean_folder, "clean the four raw tables and show the log", folders, csv_options)
     add(
         "indicators",
@@ -105,6 +104,13 @@ def _parser() -> argparse.ArgumentParser:
         ["name", "data_dir"],
         ["today", "output_dir", "every", "save_in", "file_format"],
     )
+    add(
+        "sql",
+        _sql,
+        "run a Spark SQL statement on the four raw tables and the payments view",
+        ["statement", "data_dir"],
+        ["charset", "save_in", "file_format"],
+    )
     add("list", None, "list the queries and what they are for", [], [])
     return parser
 
@@ -135,3 +141,17 @@ def _query(
         options["today"] = today
     result = query(spark, data_dir, **options)
     return write_output(result, save_in, name, file_format) if save_in else result
+
+
+def _sql(
+    spark: SparkSession,
+    statement: str,
+    data_dir: str,
+    charset: str = UTF_8,
+    save_in: str | None = None,
+    file_format: Format = "csv",
+) -> DataFrame:
+    register_tables(read_extract(spark, data_dir, charset))
+    publish_payments_view(spark.table("pagamentos"))
+    result = spark.sql(statement)
+    return write_output(result, save_in, "consulta", file_format) if save_in else result

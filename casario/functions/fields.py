@@ -28,6 +28,13 @@ def first_record(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
+def leaves_field_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    # Quoted parts are skipped only where they open a field, as in `_FIELD`.
+    closed_field = r'(?:"[^"]*+")*+(?!")[^,]*+'
+    return line.contains('"') & ~line.rlike(rf"\A{closed_field}(?:,{closed_field})*+\z")
+
+
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record."""
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))

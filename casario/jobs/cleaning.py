@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casario.concurrency import concurrently
+from casario.errors import InputError
 from casario.operators.cleaning import (
     REQUIRED_COLUMNS,
     clean_beneficiaries,
@@ -27,7 +28,6 @@ from casario.sources.storage import (
     write_note,
 )
 from casario.sources.tables import (
-    InputError,
     read_as_supplied,
     read_extract,
     read_table,
@@ -54,19 +54,15 @@ def clean_folder(
     input_dir: str,
     output_dir: str,
     charset: str = UTF_8,
-    multiline: bool = True,
     file_format: Format = "csv",
     stamp: str = FINISHED,
 ) -> DataFrame:
     """Clean the raw tables of one folder into another; store and return the quality log.
 
-    All inputs are checked before anything is overwritten. `charset` and `multiline` describe CSV
-    inputs. `stamp` is what `cleaning_stamp` gives once everything is written.
+    All inputs are checked before anything is overwritten. `charset` is that of CSV inputs.
+    `stamp` is what `cleaning_stamp` gives once everything is written.
     """
-    readers = (
-        partial(_read_checked, spark, input_dir, table, charset, multiline)
-        for table in EXTRACT_TABLES
-    )
+    readers = (partial(_read_checked, spark, input_dir, table, charset) for table in EXTRACT_TABLES)
     cleaned = clean_extract(dict(zip(EXTRACT_TABLES, concurrently(spark, readers))))
 
     set_cleaning_stamp(spark, output_dir, _IN_PROGRESS)
@@ -143,10 +139,8 @@ def run_clean_payments(
     return store(cleaned, output_path(spark, output_dir, cleaned_name("pagamentos")))
 
 
-def _read_checked(
-    spark: SparkSession, input_dir: str, table: str, charset: str, multiline: bool
-) -> DataFrame:
-    rows = read_as_supplied(spark, input_dir, table, charset, multiline)
+def _read_checked(spark: SparkSession, input_dir: str, table: str, charset: str) -> DataFrame:
+    rows = read_as_supplied(spark, input_dir, table, charset)
     require_columns(rows, REQUIRED_COLUMNS.get(table, ()), f"{table} in {input_dir}")
     return rows
 

@@ -1,16 +1,14 @@
 """Monthly editions of the deficit coverage indicator.
 
 An edition shows what was known at its month's end. Revisions that arrive later go into later
-editions, even if they took effect earlier, so a published figure never changes.
+editions, even if they took effect earlier, so the figures of a past month never change.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casario.concurrency import concurrently
 from casario.plans.indicators import deficit_coverage
 from casario.schema import REVISION_ORDER
 from casario.sources.batches import REMOVED, BatchLog, KeyedTable, unversioned
@@ -39,19 +37,11 @@ class CoverageEditions:
         self._editions = BatchLog(spark, path_in(folder, "edicoes"), layout)
 
     def refresh(self) -> DataFrame:
-        """Publish the editions that are still due, and return all editions."""
-        months = pending_periods(self._revisions, done=[])
-        published = self._editions.batches()
-        # The last edition before the first gap is redone: its month may have been open.
-        first_due = next(
-            (i for i, month in enumerate(months) if month.batch not in published), len(months)
-        )
-        due = months[max(first_due - 1, 0) :]
-
+        """Go on from the last complete edition, month by month, and return all editions."""
         self._projects.start(self._extract)
-        for month in due:
+        for month in pending_periods(self._revisions, self._editions.batches()):
             self._apply(month)
-        concurrently(self._revisions.sparkSession, (partial(self.publish, month) for month in due))
+            self.publish(month)
         return self._editions.read()
 
     def publish(self, month: ArrivalPeriod) -> None:

@@ -48,7 +48,6 @@ def clean_and_publish(
     output_dir: str,
     today: date,
     charset: str = UTF_8,
-    multiline: bool = True,
     file_format: Format = "csv",
     stop_after_cleaning: bool = False,
 ) -> None:
@@ -57,11 +56,11 @@ def clean_and_publish(
     If an earlier run cleaned these very files and then stopped, by accident or through
     `stop_after_cleaning` so that its log could be looked at, the cleaning is not repeated.
     """
-    stamp = f"cleaned {_fingerprint(spark, input_dir)} {charset} {multiline} {file_format}"
+    stamp = f"cleaned {_fingerprint(spark, input_dir)} {charset} {file_format}"
     if cleaning_stamp(spark, output_dir) == stamp:
         logger.info("Going on from the cleaned tables in %s", output_dir)
     else:
-        clean_folder(spark, input_dir, output_dir, charset, multiline, file_format, stamp)
+        clean_folder(spark, input_dir, output_dir, charset, file_format, stamp)
     if not stop_after_cleaning:
         publish_indicators(spark, output_dir, today, file_format)
         set_cleaning_stamp(spark, output_dir, FINISHED)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.errors import InputError
 from casario.functions.charsets import is_garbled, ungarble
 from casario.operators.joins import stack
 from casario.sources.outputs import write_outputs
 from casario.sources.storage import is_same_path, output_folder
-from casario.sources.tables import InputError, read_extract
+from casario.sources.tables import read_extract
 
 
 def repair_table(table: DataFrame) -> DataFrame:

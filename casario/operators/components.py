@@ -30,12 +30,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     The graph is contracted repeatedly: every node merges into its first-ranked neighbour, and
     links inside a merged node vanish (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Finished components drop out at once, and the number of passes grows with
-    the logarithm of the longest chain. Every pass is stored in the shared folder.
+    the logarithm of the longest chain. The links of every pass are stored in the shared folder.
     """
     links = materialize(_simplified(links))
     merges = []
     while not merges or not links.isEmpty():
-        leaders = materialize(_choose_leaders(links, level=len(merges)))
+        leaders = _choose_leaders(links, level=len(merges))
         links = materialize(_simplified(_follow(_follow(links, "a", leaders), "b", leaders)))
         merges.append(leaders)
 

@@ -1,9 +1,11 @@
 """Audits of the extract itself: its links, its keys, its columns and its flags."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from casario.concurrency import concurrently
 from casario.functions.numbers import or_zero, percent, total
@@ -32,9 +34,7 @@ def run_null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """For each link, the child rows that a join would lose or multiply, and childless parents."""
     return stack(
-        _audit_link(tables[child], tables[parent], id_column(parent)).select(
-            F.lit(child).alias("tabela"), "*"
-        )
+        _audit_link(child, tables[child], tables[parent], id_column(parent))
         for child, parent in PARENTS.items()
     )
 
@@ -44,7 +44,8 @@ def run_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_audit(read_extract(spark, data_dir))
 
 
-def _audit_link(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def _audit_link(name: str, children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Both sides are counted per key in one aggregation, so the join itself is never built."""
     sides = children.select(key, F.lit(True).alias("filho"))
     sides = sides.union(parents.select(key, F.lit(False)))
     per_key = sides.groupBy(key).agg(
@@ -52,6 +53,7 @@ def _audit_link(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     )
     linked, child_rows, parent_rows = F.isnotnull(key), F.col("filhos"), F.col("pais")
     return per_key.agg(
+        F.lit(name).alias("tabela"),
         total(child_rows).alias("linhas"),
         total(F.when(~linked, child_rows)).alias("chave_nula"),
         total(F.when(linked & (parent_rows == 0), child_rows)).alias("orfas"),
@@ -97,9 +99,7 @@ def _repeated_keys(table_name: str, table: DataFrame) -> DataFrame:
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values, heaviest value and longest text of every column."""
-    return stack(
-        _profile(rows).select(F.lit(name).alias("tabela"), "*") for name, rows in tables.items()
-    )
+    return stack(_profile(name, rows) for name, rows in tables.items())
 
 
 def run_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,29 +107,27 @@ def run_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(read_extract(spark, data_dir))
 
 
-def _profile(table: DataFrame) -> DataFrame:
+def _profile(table_name: str, table: DataFrame) -> DataFrame:
     """One scan for all columns: each cell becomes a row, with its value in a slot for its type."""
     fields = table.schema.fields
     kinds = dict.fromkeys([TEXT, *(field.dataType for field in fields)])
     slots = {kind: f"valor_{index}" for index, kind in enumerate(kinds)}
-    cells = (
-        F.struct(
-            F.lit(index).alias("coluna"),
-            *(
-                (F.col(field.name) if kind == field.dataType else F.lit(None)).alias(slot)
-                for kind, slot in slots.items()
-            ),
-        )
-        for index, field in enumerate(fields)
-    )
+
+    def cell(index: int, field: StructField) -> Column:
+        values = dict.fromkeys(slots, F.lit(None)) | {field.dataType: F.col(field.name)}
+        slotted = (value.alias(slots[kind]) for kind, value in values.items())
+        return F.struct(F.lit(index).alias("coluna"), *slotted)
+
+    cells = (cell(index, field) for index, field in enumerate(fields))
     values = table.select(F.inline(F.array(*cells))).groupBy("coluna", *slots.values()).count()
     # A row without a count for every column makes an empty table report zeros.
     every_column = table.sparkSession.range(len(fields), numPartitions=1).toDF("coluna")
-    filled = F.greatest(F.lit(False), *map(F.isnotnull, slots.values()))
+    filled = reduce(or_, map(F.isnotnull, slots.values()))
     return (
         stack([values, every_column])
         .groupBy("coluna")
         .agg(
+            F.lit(table_name).alias("tabela"),
             F.lit(table.columns)[F.col("coluna")].alias("campo"),
             total("count").alias("linhas"),
             total(F.when(~filled, F.col("count"))).alias("nulos"),
@@ -173,6 +171,7 @@ def run_quality_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flag_counts(table: str, cleaned: DataFrame, link: str, weight: Column) -> DataFrame:
+    """One row per value of `link`, with the rows and flagged rows for each of the table's flags."""
     counts = (
         F.struct(
             F.lit(check.field).alias("campo"),

@@ -1,22 +1,29 @@
 """Headed CSV files. A path may be one file or a folder of files with the same header."""
 
 import codecs
+import logging
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from casario.errors import InputError
 from casario.functions.charsets import BYTE_ORDER_MARK, LATIN_1
-from casario.functions.fields import null_if_token, parse_field
+from casario.functions.fields import leaves_field_open, null_if_token, parse_field
 from casario.schema import TEXT
-from casario.sources.storage import is_file
+from casario.sources.storage import is_file, mean_file_size
+
+logger = logging.getLogger(__name__)
 
 UTF_8 = "UTF-8"
 
 # A file whose fields may hold line breaks is read by a single task, so files are kept small.
 RECORDS_PER_FILE = 250_000
 
+# From this size on, input files are worth an extra pass to learn whether they can be split.
+LARGE_FILE_BYTES = 256 * 2**20
+
 # Quotes inside a field are doubled, and a backslash is an ordinary character.
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -24,27 +31,22 @@ _DIALECT = {"header": True, "escape": '"'}
 # of another null marker; this one is made of Unicode non-characters, so no real text equals it.
 _UNUSED_NULL_MARKER = "\uffff\ufffe\uffff"
 
-# Spark's names for the charsets that Python's codec registry calls otherwise.
-_SPARK_CHARSETS = {"iso8859-1": LATIN_1, "ascii": "US-ASCII", "utf-8": UTF_8, "utf-8-sig": UTF_8}
+# The charsets that inputs may have, from Python's name for each to Spark's.
+_CHARSETS = {"utf-8": UTF_8, "utf-8-sig": UTF_8, "iso8859-1": LATIN_1, "ascii": "US-ASCII"}
 
 
 def read_raw_csv(
-    spark: SparkSession,
-    path: str,
-    types: dict[str, DataType],
-    charset: str = UTF_8,
-    multiline: bool = True,
+    spark: SparkSession, path: str, types: dict[str, DataType], charset: str = UTF_8
 ) -> DataFrame:
     """Read CSV from outside: tidy the header, read null tokens as null and type columns by name.
 
-    Columns missing from `types` pass through as text. Spark gives each file to a single task when
-    fields may hold line breaks; with ``multiline=False`` it also splits large files.
+    Columns missing from `types` pass through as text.
     """
     text = normalize_headers(
         spark.read.csv(
             path,
-            encoding=_SPARK_CHARSETS.get(codecs.lookup(charset).name, charset),
-            multiLine=multiline,
+            encoding=_spark_charset(charset),
+            multiLine=not _should_split(spark, path),
             # In a folder, fail on a file with another header instead of mixing up its columns.
             enforceSchema=is_file(spark, path),
             **_DIALECT,
@@ -88,6 +90,23 @@ def normalize_headers(table: DataFrame) -> DataFrame:
     return table.toDF(*names)
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether the files are large and each of their lines is a whole record."""
+    if mean_file_size(spark, path) < LARGE_FILE_BYTES:
+        return False
+    if spark.read.text(path).where(leaves_field_open(F.col("value"))).isEmpty():
+        return True
+    logger.warning("%s has line breaks inside fields, so each file is read by one task", path)
+    return False
+
+
+def _spark_charset(charset: str) -> str:
+    try:
+        return _CHARSETS[codecs.lookup(charset).name]
+    except LookupError:
+        raise InputError(f"Cannot read {charset}; use one of {', '.join(_CHARSETS)}") from None
+
+
 def _as_in_header(columns: list[str]) -> list[str]:
     """Undo the position that Spark's CSV reader appends to each name that a header repeats."""
     stems = [name.removesuffix(str(position)) for position, name in enumerate(columns)]

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
 from casario.concurrency import concurrently
+from casario.errors import InputError
 from casario.sources.csv import read_written_csv, write_csv
 from casario.sources.storage import exists, path_in, store
-from casario.sources.tables import InputError
 
 Format = Literal["csv", "parquet"]
 

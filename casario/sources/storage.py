@@ -41,6 +41,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def mean_file_size(spark: SparkSession, path: str) -> float:
+    """The size in bytes of a file, or the mean of the files in a folder."""
+    file_system, location = _resolve(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the pattern."""
     file_system, location = _resolve(spark, pattern)

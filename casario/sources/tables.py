@@ -4,15 +4,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casario.errors import InputError
 from casario.schema import EXTRACT_TABLES, SCHEMAS, column_types
 from casario.sources.csv import UTF_8, read_raw_csv
 from casario.sources.storage import exists, path_in
 
 
-class InputError(Exception):
-    """An input is absent or incomplete, so the job cannot start."""
-
-
 def require_columns(rows: DataFrame, columns: Iterable[str], source: str) -> None:
     """Raise an `InputError` that names the source and all the columns it lacks, if any."""
     if absent := [name for name in columns if name not in rows.columns]:
@@ -29,12 +26,12 @@ def locate_table(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def read_as_supplied(
-    spark: SparkSession, data_dir: str, table: str, charset: str = UTF_8, multiline: bool = True
+    spark: SparkSession, data_dir: str, table: str, charset: str = UTF_8
 ) -> DataFrame:
     """The table with the columns it came with: unknown ones kept and absent ones left out."""
     path = locate_table(spark, data_dir, table)
     if path.endswith(".csv"):
-        return read_raw_csv(spark, path, column_types(table), charset, multiline)
+        return read_raw_csv(spark, path, column_types(table), charset)
     return spark.read.parquet(path)
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from casario.catalog import crosscheck_sql
+from casario.errors import InputError
 from casario.jobs import cleaning, full_run
 from casario.jobs.cleaning import clean_folder, read_cleaned, run_cleaning_job
 from casario.jobs.full_run import clean_and_publish, output_totals, run_full_run
@@ -13,7 +14,6 @@ from casario.jobs.indicators import publish_indicators
 from casario.jobs.repair import run_repair_garbled_text
 from casario.jobs.reports import run_sql_reports_job
 from casario.schema import EXTRACT_TABLES
-from casario.sources.tables import InputError
 from tests.plain_files import NOTHING
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, duck, read_rows, tuples
 from tests.untidy import garble

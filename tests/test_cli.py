@@ -47,6 +47,15 @@ def test_a_query_gets_its_options_and_saves_its_whole_result(spark, sample_dir,
     )
 
 
+def test_sql_sees_the_raw_tables_and_the_payments_view(untidy_dir, capsys):
+    statement = """
+        SELECT count(*) = (SELECT sum(total_pagamentos_pago) FROM vw_pagamentos_por_etapa) AS agree
+        FROM pagamentos WHERE status_pagamento = 'Pago'"""
+
+    assert cli.main(["sql", statement, untidy_dir]) == 0
+    assert "true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "arguments, message",
     [

@@ -2,10 +2,12 @@ from decimal import Decimal
 
 import pytest
 
+from casario.errors import InputError
 from casario.schema import SCHEMAS, column_types
+from casario.sources import csv
 from casario.sources.csv import read_raw_csv, read_written_csv, write_csv
 from casario.sources.tables import read_table
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, settings, tuples
 
 
 def read_projects(spark, path, content: bytes, **options):
@@ -13,21 +15,46 @@ def read_projects(spark, path, content: bytes, **options):
     return read_raw_csv(spark, str(path), column_types("projetos"), **options)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.fixture(params=["small", "large"])
+def any_file_size(request, monkeypatch):
+    """Run a test as it is, and again with its files counting as large."""
+    if request.param == "large":
+        monkeypatch.setattr(csv, "LARGE_FILE_BYTES", 0)
+
+
+@pytest.mark.usefixtures("any_file_size")
 @pytest.mark.parametrize(
     "encoding, charset", [("utf-8", "UTF-8"), ("utf-8-sig", "utf8"), ("latin1", "latin1")]
 )
-def test_columns_bind_by_tidied_name_in_any_charset(spark, tmp_path, encoding, charset, multiline):
+def test_columns_bind_by_tidied_name_in_any_charset(spark, tmp_path, encoding, charset):
     text = '"SITUACAO", Valor Total ,Obs. Técnica,Id Projeto\r\n'
     text += 'Concluído,1.005,"a ""b"", c\\",12.0\r\n'
-    rows = read_projects(
-        spark, tmp_path / "p.csv", text.encode(encoding), charset=charset, multiline=multiline
-    )
+    rows = read_projects(spark, tmp_path / "p.csv", text.encode(encoding), charset=charset)
 
     assert rows.columns == ["situacao", "valor_total", "obs._técnica", "id_projeto"]
     assert tuples(rows) == [("Concluído", Decimal("1.01"), 'a "b", c\\', 12)]
 
 
+@pytest.mark.parametrize("charset", ["cp037", "no-such-charset"])
+def test_a_charset_that_cannot_be_read_is_refused(spark, tmp_path, charset):
+    with pytest.raises(InputError, match=f"Cannot read {charset}"):
+        read_projects(spark, tmp_path / "p.csv", b"id_projeto\n", charset=charset)
+
+
+@pytest.mark.parametrize("last_name, is_split", [("x", True), ("x\ny", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(
+    spark, tmp_path, monkeypatch, last_name, is_split
+):
+    monkeypatch.setattr(csv, "LARGE_FILE_BYTES", 1000)
+    text = "programa,nome_projeto\n" + 'é 5" pipe,"a,""b"""\n' * 500 + f'5" pipe,"{last_name}"\n'
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = read_projects(spark, tmp_path / "p.csv", text.encode("latin1"), charset="latin1")
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert_same_rows(rows, [('é 5" pipe', 'a,"b"')] * 500 + [('5" pipe', last_name)])
+
+
+@pytest.mark.usefixtures("any_file_size")
 def test_null_tokens_and_unreadable_numbers_become_null(spark, tmp_path):
     lines = ["id_projeto,valor_total,programa", 'NA,NaN,"None"', "12.5,R$ 3,na", '"",1e3, NA', "7"]
     rows = read_projects(spark, tmp_path / "p.csv", "\n".join(lines).encode())
