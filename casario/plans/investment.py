@@ -108,6 +108,7 @@ def municipal_investment(
 def investment_inequality(projects: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Per state, the Gini index of its municipalities' investment and how few hold half of it."""
     amount, rank, count = F.col("investimento"), F.col("ordem"), F.count("*")
+    # The windows run over a state's municipalities, which are few however many projects there are.
     so_far = (
         Window.partitionBy("uf")
         .orderBy(amount.desc(), "id_municipio")

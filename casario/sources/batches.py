@@ -110,6 +110,11 @@ class KeyedTable:
         """The current rows, or the rows as they were before a batch."""
         return self._overlay(*self._layers(before)).where(~F.col(REMOVED)).drop(REMOVED, _BATCH)
 
+    def read_keys(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """`read` for the keys that occur in `rows`. If those are few, nothing is shuffled."""
+        wanted = rows.select(self._keys).distinct()
+        return join_groups(self.read(before), wanted, self._keys, "left_semi")
+
     def replace(self, batch: int, rows: DataFrame) -> DataFrame:
         """Put the rows in place of all stored rows of their keys. Returns them as stored."""
         written = self._changes.write(batch, _with_bookkeeping(rows, batch))
@@ -130,7 +135,8 @@ class KeyedTable:
         snapshot, earlier = self._layers(before=batch)
         stored = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(earlier))
         # Stored versions compete with the changes, and their batch number makes them win ties.
-        rivals = stored.where(F.isnotnull(version[-1])).select(key, *version, _BATCH)
+        versions = stored.where(F.isnotnull(version[-1])).select(key, *version, _BATCH)
+        rivals = versions.join(changes.select(key).distinct(), key, "left_semi")
         changes = changes.select([name for name in changes.columns if name in self._columns])
         winners = latest_rows(stack([changes, rivals]), key, [*version, _BATCH])
         return self.replace(batch, winners.where(F.isnull(_BATCH)))

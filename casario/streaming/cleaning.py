@@ -52,7 +52,8 @@ def run_stream_beneficiary_quality(
 
     def handle(rows: DataFrame, batch: int) -> None:
         added = beneficiary_quality(cleaned.write(batch, rows))
-        earlier = counts.read(before=batch).select("id_projeto", F.struct(counters).alias("antes"))
+        stored = counts.read_keys(added, before=batch)
+        earlier = stored.select("id_projeto", F.struct(counters).alias("antes"))
         totals = {name: F.col(name) + or_zero(F.col("antes")[name]) for name in counters}
         touched = join_groups(added, earlier, ["id_projeto"], "left")
         counts.replace(batch, touched.withColumns(totals))

@@ -12,7 +12,7 @@ from casario.operators.joins import lookup, stack
 from casario.schema import EVENT_ORDER, INSTANT, INTEGER, MONEY, TEXT, struct_of
 from casario.sources.batches import REMOVED, BatchLog, KeyedTable
 from casario.sources.storage import output_path, path_in
-from casario.streaming.runner import for_each_batch, read_stream
+from casario.streaming.runner import cached, for_each_batch, read_stream
 from casario.vocabulary import OPEN, PAID, RETURNED
 
 DEADLINE_HOURS = 30 * 24
@@ -78,18 +78,16 @@ class DeadlineWatch:
         due = hours_after(happened, self._hours)
         was_due = F.coalesce(due < earlier_clock.scalar(), F.lit(False))
         fell_due = history.where((F.col("status_pagamento") == OPEN) & (due < now) & ~was_due)
-        affected = fresh.union(fell_due).select("id_pagamento").distinct()
-
-        deadline = hours_after(F.col("aberto_em"), self._hours)
-        is_missed = F.coalesce("liquidado_em", now) > deadline
-        listed = self.missed.read(before=batch).select("id_pagamento", F.lit(True).alias("listado"))
-        verdicts = (
-            settlements(lookup(history, affected, "id_pagamento", "left_semi"))
-            .withColumn(REMOVED, ~is_missed)
-            .join(listed, "id_pagamento", "left")
-            .where(F.col("listado") | ~F.col(REMOVED))
-        )
-        self.missed.replace(batch, verdicts)
+        with cached(fresh.union(fell_due).select("id_pagamento").distinct()) as affected:
+            settled = settlements(lookup(history, affected, "id_pagamento", "left_semi"))
+            deadline = hours_after(F.col("aberto_em"), self._hours)
+            in_time = F.coalesce("liquidado_em", now) <= deadline
+            # A payment that is in time needs an entry only to take it off the list.
+            listed = self.missed.read_keys(affected, before=batch).select(
+                "id_pagamento", F.lit(True).alias("listado")
+            )
+            verdicts = settled.join(listed, "id_pagamento", "left").withColumn(REMOVED, in_time)
+            self.missed.replace(batch, verdicts.where(F.col("listado") | ~F.col(REMOVED)))
 
 
 def run_stream_unsettled_payments(

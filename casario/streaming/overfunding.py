@@ -58,26 +58,19 @@ class OverfundingWatch:
     def update(self, movements: DataFrame, batch: int) -> None:
         """Book a batch of movements, and raise, move or withdraw the alerts that they affect."""
         booked = self._ledger.read(before=batch)
-        unseen = movements.distinct().join(booked, "id_evento", "left_anti")
-        fresh = self._ledger.write(batch, unseen)
-        history = lookup(booked.union(fresh), self._reopened(fresh, batch), "id_projeto", "inner")
-
-        # What happened before a project's earliest new movement raised no alert and still does
-        # not. It is summed into one opening step, whose null position sorts first.
-        replayed = F.col("ocorrido_em") >= F.col("desde")
-        steps = history.groupBy(
-            "id_projeto",
-            "valor_total",
-            "saldo_inicial",
-            "alertado",
-            *(F.when(replayed, F.col(name)).alias(name) for name in (*EVENT_ORDER, "pago")),
-        ).agg(money_total("valor").alias("valor"))
-        with cached(steps):
-            self.alerts.replace(batch, _first_excess(steps))
+        # Going through the few resent ids spares shuffling the whole ledger for a small batch.
+        distinct = movements.distinct()
+        resent = booked.join(distinct, "id_evento", "left_semi")
+        fresh = self._ledger.write(batch, distinct.join(resent, "id_evento", "left_anti"))
+
+        with cached(self._reopened(fresh, batch)) as reopened:
+            history = lookup(booked.union(fresh), reopened, "id_projeto", "inner")
+            with cached(_steps_to_replay(history)) as steps:
+                self.alerts.replace(batch, _first_excess(steps))
 
     def _reopened(self, fresh: DataFrame, batch: int) -> DataFrame:
         """The contracts with new movements, unless an alert stands from before all of them."""
-        standing = self.alerts.read(before=batch).select("id_projeto", "ocorrido_em")
+        standing = self.alerts.read_keys(fresh, before=batch).select("id_projeto", "ocorrido_em")
         alerted_at = F.col("ocorrido_em")
         return (
             fresh.groupBy("id_projeto")
@@ -90,6 +83,22 @@ class OverfundingWatch:
         )
 
 
+def _steps_to_replay(history: DataFrame) -> DataFrame:
+    """The movements from each project's earliest new one on, after a single opening step.
+
+    What came earlier raised no alert and still does not, so it is summed into that step, whose
+    null position sorts first.
+    """
+    replayed = F.col("ocorrido_em") >= F.col("desde")
+    return history.groupBy(
+        "id_projeto",
+        "valor_total",
+        "saldo_inicial",
+        "alertado",
+        *(F.when(replayed, F.col(name)).alias(name) for name in (*EVENT_ORDER, "pago")),
+    ).agg(money_total("valor").alias("valor"))
+
+
 def _first_excess(steps: DataFrame) -> DataFrame:
     """Each project's alert, or the removal of its standing alert if there is none any more."""
     timeline = Sequences(steps, ["id_projeto"], EVENT_ORDER)

@@ -56,9 +56,13 @@ def append_to_table(stream: DataFrame, folder: str, every: str | None) -> DataFr
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for several uses. If an executor is lost, Spark computes its share again."""
+    """Compute the rows once for a micro-batch, which also lets joins know their size.
+
+    If an executor is lost, Spark computes its share again.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

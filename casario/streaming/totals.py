@@ -40,7 +40,7 @@ def run_stream_payments_by_stage(
 
     def handle(rows: DataFrame, batch: int) -> None:
         applied = states.merge(batch, rows, EVENT_ORDER)
-        replaced = states.read(before=batch).join(applied, "id_pagamento", "left_semi")
+        replaced = states.read_keys(applied, before=batch)
         changes = [_contributions(replaced, -1), _contributions(applied, +1)]
         totals.write(batch, _stage_totals([totals.read_latest(before=batch), *changes]))
 
