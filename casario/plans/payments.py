@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casario.functions.dates import month_number
-from casario.functions.numbers import money_total, or_zero, ratio, total
+from casario.functions.numbers import clamp, money_total, or_zero, ratio, total
 from casario.operators.cleaning import parse_dates
 from casario.operators.columns import where_present
 from casario.operators.joins import lookup
 from casario.operators.keys import known_projects, project_states
 from casario.operators.sequences import Sequences
-from casario.schema import MONEY_TOTAL
+from casario.schema import MONEY, MONEY_TOTAL
 from casario.sources.tables import read_table, read_tables
 from casario.vocabulary import EXTRACT_DAY, OPEN, PAID, STAGES
 
@@ -228,16 +228,21 @@ def run_open_payment_aging(
 
 def approx_payment_quantiles(payments: DataFrame) -> DataFrame:
     """Estimated quantiles of the paid amounts per stage and year."""
-    estimates = F.percentile_approx(
-        "valor_pago", list(PAYMENT_QUANTILES.values()), QUANTILE_ACCURACY
-    )
+    amount = F.col("valor_pago")
+    shares = list(PAYMENT_QUANTILES.values())
+    sketched = F.percentile_approx(amount.cast("double"), shares, QUANTILE_ACCURACY)
+
+    def estimate(index: int) -> Column:
+        # The sketch holds doubles, which can round a huge amount past the group's own range.
+        return clamp(sketched[index].cast(MONEY_TOTAL), F.min(amount), F.max(amount)).cast(MONEY)
+
     return (
         paid_instalments(payments)
         .where(F.isnotnull("valor_pago"))
         .groupBy("etapa", F.year("dt_pagamento").alias("ano"))
         .agg(
             F.count("*").alias("pagamentos"),
-            *(estimates[index].alias(name) for index, name in enumerate(PAYMENT_QUANTILES)),
+            *(estimate(index).alias(name) for index, name in enumerate(PAYMENT_QUANTILES)),
         )
     )
 

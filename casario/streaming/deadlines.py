@@ -58,7 +58,10 @@ def settlements(events: DataFrame) -> DataFrame:
 
 
 class DeadlineWatch:
-    """The stored missed deadlines, with the events and the clock behind them."""
+    """The stored missed deadlines, with the events and the clock behind them.
+
+    The clock is the latest instant of any event so far, restated by every batch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = DEADLINE_HOURS):
         self._hours = hours

@@ -1,6 +1,7 @@
 """Sketch-based queries stay within their stated error of the exact answers."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from casario.plans.beneficiaries import run_approx_people_served
 from casario.plans.identity import approx_frequent_cpfs, run_approx_frequent_cpfs
 from casario.plans.payments import run_approx_payment_quantiles
-from tests.support import sql_rows, tuples
+from tests.support import add_rows, sql_rows, tuples
 
 
 @pytest.fixture(params=["large_sample_dir", "untidy_dir"])
@@ -52,6 +53,13 @@ def test_payment_quantiles(spark, data_dir):
             assert bisect_right(amounts, estimate) >= (q - 0.002) * n - 1
 
 
+def test_quantiles_of_the_largest_possible_amount(spark, tmp_path):
+    largest = Decimal("9999999999999999.99")
+    data_dir = add_rows(tmp_path, pagamentos=[{"status_pagamento": "Pago", "valor_pago": largest}])
+
+    assert tuples(run_approx_payment_quantiles(spark, data_dir), "p50", "p99") == [(largest,) * 2]
+
+
 def test_frequent_cpfs(spark, data_dir):
     exact = sql_rows(
         data_dir,
