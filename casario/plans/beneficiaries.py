@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casario.functions.income import declared_band, income_band
 from casario.functions.numbers import percent
 from casario.functions.people import person_number
+from casario.operators.columns import where_present
 from casario.operators.joins import lookup
 from casario.operators.keys import known_projects, project_states
 from casario.operators.quantiles import exact_quantiles
@@ -62,18 +63,21 @@ def approx_people_served(
 ) -> DataFrame:
     """Registrations and estimated distinct people per state and programme, with subtotals.
 
-    nivel is 0 for both, 1 by state, 2 by programme and 3 overall. Subtotals merge the
-    HyperLogLog sketches of their cells, so someone in several cells counts once.
+    nivel is 0 for both, 1 by state, 2 by programme and 3 overall. Every figure merges the
+    HyperLogLog sketches of its projects, so someone in several of them counts once.
     """
-    people = beneficiaries.select("id_projeto", person_number(F.col("cpf")).alias("pessoa"))
-    return (
-        lookup(people, project_states(projects, municipalities, "programa"), "id_projeto")
-        .groupBy("uf", "programa")
+    per_project = (
+        where_present(beneficiaries, "pessoa", person_number(F.col("cpf")))
+        .groupBy("id_projeto")
         .agg(
-            F.count("pessoa").alias("registros"),
+            F.count("*").alias("registros"),
             F.hll_sketch_agg("pessoa", SKETCH_BUCKET_BITS).alias("esboco"),
         )
-        .where(F.col("registros") > 0)
+    )
+    return (
+        per_project.join(project_states(projects, municipalities, "programa"), "id_projeto", "left")
+        .groupBy("uf", "programa")
+        .agg(F.sum("registros").alias("registros"), F.hll_union_agg("esboco").alias("esboco"))
         .cube("uf", "programa")
         .agg(
             F.grouping_id().cast("int").alias("nivel"),

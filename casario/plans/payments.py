@@ -68,9 +68,12 @@ def monthly_totals(
 ) -> DataFrame:
     """The number and sum of dated paid instalments per state and month."""
     return (
-        lookup(dated_instalments(payments), project_states(projects, municipalities), "id_projeto")
-        .groupBy("uf", F.trunc("dt_pagamento", "month").alias("mes"))
-        .agg(F.count("*").alias("pagamentos"), money_total("valor_pago").alias("valor_pago"))
+        dated_instalments(payments)
+        .groupBy("id_projeto", F.trunc("dt_pagamento", "month").alias("mes"))
+        .agg(F.count("*").alias("pagamentos"), F.sum("valor_pago").alias("valor_pago"))
+        .join(project_states(projects, municipalities), "id_projeto", "left")
+        .groupBy("uf", "mes")
+        .agg(F.sum("pagamentos").alias("pagamentos"), money_total("valor_pago").alias("valor_pago"))
     )
 
 
