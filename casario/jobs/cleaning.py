@@ -17,7 +17,7 @@ from casario.operators.cleaning import (
 from casario.operators.quality import Check, all_checks, counters, log_lines
 from casario.schema import CLEANED_TYPES, EXTRACT_TABLES, column_types
 from casario.sources.csv import UTF_8
-from casario.sources.outputs import Format, is_complete, read_output, write_output, write_outputs
+from casario.sources.outputs import Format, is_complete, read_output, write_output
 from casario.sources.storage import (
     output_folder,
     output_path,
@@ -27,13 +27,7 @@ from casario.sources.storage import (
     store,
     write_note,
 )
-from casario.sources.tables import (
-    read_as_supplied,
-    read_extract,
-    read_table,
-    read_tables,
-    require_columns,
-)
+from casario.sources.tables import read_as_supplied, require_columns
 
 QUALITY_LOG = "log_qualidade"
 
@@ -101,9 +95,12 @@ def set_cleaning_stamp(spark: SparkSession, folder: str, stamp: str) -> None:
 
 
 def export_csv(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
-    """Lay the four tables of a data folder out as CSV inputs."""
-    tables = read_extract(spark, data_dir)
-    write_outputs({f"{table}.csv": rows for table, rows in tables.items()}, csv_dir, "csv")
+    """Lay the four tables of a data folder out as CSV inputs, with the columns that they have."""
+
+    def export(table: str) -> None:
+        write_output(read_as_supplied(spark, data_dir, table), csv_dir, f"{table}.csv", "csv")
+
+    concurrently(spark, (partial(export, table) for table in EXTRACT_TABLES))
 
 
 def run_cleaning_job(
@@ -119,7 +116,7 @@ def run_clean_projects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the projects with dates parsed, conflicts flagged and transfers capped."""
-    cleaned = clean_projects(read_table(spark, data_dir, "projetos"))
+    cleaned = clean_projects(_read_checked(spark, data_dir, "projetos"))
     return store(cleaned, output_path(spark, output_dir, cleaned_name("projetos")))
 
 
@@ -127,7 +124,7 @@ def run_clean_beneficiaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the beneficiaries with bad taxpayer numbers flagged and income bands recomputed."""
-    cleaned = clean_beneficiaries(read_table(spark, data_dir, "beneficiarios"))
+    cleaned = clean_beneficiaries(_read_checked(spark, data_dir, "beneficiarios"))
     return store(cleaned, output_path(spark, output_dir, cleaned_name("beneficiarios")))
 
 
@@ -135,11 +132,14 @@ def run_clean_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the payments with their project's start, flagging those dated before it."""
-    cleaned = clean_payments(*read_tables(spark, data_dir, "pagamentos", "projetos"))
+    payments = _read_checked(spark, data_dir, "pagamentos")
+    cleaned = clean_payments(payments, _read_checked(spark, data_dir, "projetos"))
     return store(cleaned, output_path(spark, output_dir, cleaned_name("pagamentos")))
 
 
-def _read_checked(spark: SparkSession, input_dir: str, table: str, charset: str) -> DataFrame:
+def _read_checked(
+    spark: SparkSession, input_dir: str, table: str, charset: str = UTF_8
+) -> DataFrame:
     rows = read_as_supplied(spark, input_dir, table, charset)
     require_columns(rows, REQUIRED_COLUMNS.get(table, ()), f"{table} in {input_dir}")
     return rows

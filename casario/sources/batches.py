@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from casario.operators.joins import join_groups, stack
 from casario.operators.keys import latest_rows
 from casario.schema import FLAG, INTEGER
-from casario.sources.storage import glob, path_in, size_in_bytes
+from casario.sources.storage import COMPLETE_MARKER, glob, path_in, size_in_bytes, store
 
 # The number under which a table's starting rows are stored, below that of any batch.
 START = -1
@@ -40,16 +40,13 @@ class BatchLog:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches in order, or of those below `before`."""
-        markers = glob(self._spark, path_in(self._folder, "batch=*", "_SUCCESS"))
-        numbers = (int(re.search(r"batch=(-?\d+)/_SUCCESS$", path)[1]) for path in markers)
+        markers = glob(self._spark, path_in(self._folder, "batch=*", COMPLETE_MARKER))
+        numbers = (int(re.search(r"batch=(-?\d+)/[^/]+$", path)[1]) for path in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the batch, replacing any earlier attempt at it, and return it as stored."""
-        writer = rows.select(self._schema.names).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._path(batch))
-        return self.read_batches([batch])
+        return store(rows.select(self._schema.names), self._path(batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those below `before`."""

@@ -12,7 +12,7 @@ from casario.errors import InputError
 from casario.functions.charsets import BYTE_ORDER_MARK, LATIN_1
 from casario.functions.fields import leaves_field_open, null_if_token, parse_field
 from casario.schema import TEXT
-from casario.sources.storage import is_file, mean_file_size
+from casario.sources.storage import MARK_COMPLETE, is_file, mean_file_size
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Text keeps its spaces, quotes and line breaks. Sorted rows stay sorted in file name order.
     """
-    rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
+    rows.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **MARK_COMPLETE).csv(
         path,
         mode="overwrite",
         ignoreLeadingWhiteSpace=False,

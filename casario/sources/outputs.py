@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType
 from casario.concurrency import concurrently
 from casario.errors import InputError
 from casario.sources.csv import read_written_csv, write_csv
-from casario.sources.storage import exists, path_in, store
+from casario.sources.storage import COMPLETE_MARKER, exists, path_in, store
 
 Format = Literal["csv", "parquet"]
 
@@ -32,7 +32,7 @@ def write_outputs(
 
 def is_complete(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the named table was written to its end."""
-    return exists(spark, path_in(folder, name, "_SUCCESS"))
+    return exists(spark, path_in(folder, name, COMPLETE_MARKER))
 
 
 def read_output(

@@ -12,6 +12,11 @@ logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The file that marks a table as complete, and the option that asks for it even on clusters that
+# leave it out by default.
+COMPLETE_MARKER = "_SUCCESS"
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def path_in(folder: str, *names: str) -> str:
     """Join a folder, which may be a URI, and the names below it."""
@@ -104,7 +109,7 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.options(**MARK_COMPLETE).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

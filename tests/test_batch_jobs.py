@@ -4,18 +4,27 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from casario.catalog import crosscheck_sql
 from casario.errors import InputError
 from casario.jobs import cleaning, full_run
-from casario.jobs.cleaning import clean_folder, read_cleaned, run_cleaning_job
+from casario.jobs.cleaning import clean_folder, read_cleaned, run_clean_projects, run_cleaning_job
 from casario.jobs.full_run import clean_and_publish, output_totals, run_full_run
 from casario.jobs.indicators import publish_indicators
 from casario.jobs.repair import run_repair_garbled_text
 from casario.jobs.reports import run_sql_reports_job
 from casario.schema import EXTRACT_TABLES
 from tests.plain_files import NOTHING
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, duck, read_rows, tuples
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    duck,
+    frame,
+    read_rows,
+    tuples,
+)
 from tests.untidy import garble
 
 TODAY = date(2026, 5, 1)
@@ -117,6 +126,18 @@ def test_latin_1_input_becomes_utf_8_with_unknown_columns_kept(spark, csv_dir, t
     assert project["valor_repassado"] == "100.00"
 
 
+def test_parquet_inputs_keep_unknown_columns_and_need_the_required_ones(spark, untidy, tmp_path):
+    data_dir = add_rows(tmp_path)
+    projects = frame(spark, "projetos", untidy["projetos"]).withColumn("agente", F.lit("x"))
+
+    projects.write.parquet(f"{data_dir}/projetos.parquet", mode="overwrite")
+    assert "agente" in run_clean_projects(spark, data_dir).columns
+
+    projects.drop("situacao").write.parquet(f"{data_dir}/projetos.parquet", mode="overwrite")
+    with pytest.raises(InputError, match="lacks required columns: situacao"):
+        run_full_run(spark, data_dir)
+
+
 def test_bad_input_stops_the_run_before_anything_is_written(spark, csv_dir, tmp_path):
     output = tmp_path / "out"
     with pytest.raises(InputError, match="neither municipios.parquet nor municipios.csv"):
