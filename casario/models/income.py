@@ -88,9 +88,7 @@ def _predict_cells(cells: DataFrame) -> DataFrame:
 
     scaling = Scaling.fit(examples, _NUMBERS)
     described = with_features(cells, scaling, _LABELS)
-    regression = LinearRegression(
-        weightCol="peso", solver="normal", regParam=RIDGE_PENALTY, standardization=False
-    )
+    regression = LinearRegression(weightCol="peso", solver="normal", regParam=RIDGE_PENALTY)
     model = regression.fit(described.where(F.col("peso") > 0))
     income = F.exp(clamp(F.col("prediction"), lowest, highest))
     return predict(model, described).withColumn("renda", income)

@@ -10,7 +10,7 @@ from casario.schema import SCHEMAS
 from casario.sources.storage import is_file, path_in
 
 # Late rows are never dropped, so no watermark lets state expire. RocksDB keeps such state on
-# disk instead of in the heap. These apply unless the session has chosen otherwise.
+# disk instead of in the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,15 +71,26 @@ def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", path_in(folder, "checkpoint")).trigger(**trigger)
     # A stream copies the session's settings as it starts, so they can be taken back at once.
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
+    with _state_defaults(spark):
         query = writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings for state that the session has not chosen itself."""
+    defaults = dict(STATE_SETTINGS)
+    # State partitions are never merged or split later, so fit them to a cluster of fixed size.
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
