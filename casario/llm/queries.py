@@ -1,16 +1,20 @@
 """The corpus operators with their production settings, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.llm.corpus import read_corpus_table
 from casario.llm.exact_dedup import ExactDedup
+from casario.llm.licenses import fit_license_model, scan_licenses
 from casario.llm.main_text import extract_main_text
 from casario.llm.mixing import Level, Recipe, mix_sources, translate_labels
+from casario.llm.near_dedup import NearDedup
 from casario.llm.packing import cut_pieces, pack_pieces
 from casario.llm.passages import remove_repeated_passages
 from casario.llm.quality import MAX_REPEATED_PERCENT, MIN_WORDS, check_quality
+from casario.llm.subwords import SubwordClassifier
 from casario.llm.token_counts import count_tokens
+from casario.llm.toxicity import fit_toxicity, score_toxicity
 
 TOKEN_LIMIT = 512
 
@@ -44,6 +48,17 @@ def with_domain(documents: DataFrame) -> DataFrame:
     return documents.withColumn("domain", translate_labels(F.col("source"), SOURCE_DOMAINS, "web"))
 
 
+def is_held_out() -> Column:
+    """The fifth of the ids whose labels are never learnt from, so that they can judge a model."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> SubwordClassifier:
+    """The model that the folder's labels give, but for the held-out ones."""
+    labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
+    return fit_toxicity(documents, labels.where(~is_held_out()))
+
+
 def packing_layout(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
     pieces = cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
@@ -62,6 +77,17 @@ def run_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the licence family of every document, with the paragraphs that state it."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return scan_licenses(documents, fit_license_model(documents))
+
+
+def run_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its near copies, and tell which of them stays."""
+    return NearDedup().mark(read_corpus_table(spark, data_dir, "documents"))
+
+
 def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the passages that occur earlier in the corpus."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -93,3 +119,10 @@ def run_html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into few training sequences."""
     return packing_layout(read_corpus_table(spark, data_dir, "documents"))
+
+
+def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(documents, toxicity_model(documents, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
