@@ -50,6 +50,10 @@ _FURNITURE_WORDS = frozenset(
     " signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# Furniture of these kinds stands within a block, and is cut out of its text. In highlighted code,
+# their classes mean something else.
+_INLINE_FURNITURE = frozenset("a ins small span".split())
+
 # Words in a class, id, role or item property that mark the article itself.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -73,6 +77,9 @@ class Element:
     block: "Element | None" = None
     """The nearest of itself and its ancestors that is a block."""
     has_blocks: bool = False
+    has_headline: bool = False
+    has_main: bool = False
+    paragraphs: int = 0
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -177,6 +184,7 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
             "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+            or (element.is_furniture and tag in _INLINE_FURNITURE and parent.block.tag != "pre")
         )
     if tag in BLOCKS and not element.is_unseen:
         element.block = element

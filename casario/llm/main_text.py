@@ -20,6 +20,7 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
 FULL_PARAGRAPH_CHARS = 25
 CONTENT_BONUS = 25
+HEADLINED_ARTICLE_FACTOR = 3
 MAX_LINK_DENSITY = 0.5
 
 # A sibling continues the article if it reaches this score, and this share of the best one.
@@ -53,6 +54,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     elements, blocks = parse(html)
+    _note_landmarks(elements)
     blocks = _without_furniture(elements, blocks)
     _pass_points(elements, blocks)
     best = max(elements, key=_score)
@@ -74,26 +76,21 @@ def _lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks that are not in menus, notices, comments and the like."""
-    # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
-    # Such a wrapper holds the main element, or both the headline and most of the paragraphs.
-    paragraphs = dict.fromkeys(elements, 0)
-    for block in blocks:
-        paragraphs[block.element] += block.element.tag == "p"
-    with_main = {element for element in elements if element.tag == "main"}
-    with_headline = {element for element in elements if element.tag == "h1"}
+def _note_landmarks(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
-        paragraphs[element.parent] += paragraphs[element]
-        for holders in (with_main, with_headline):
-            if element in holders:
-                holders.add(element.parent)
-    most = max(paragraphs[elements[0]] / 2, 1)
-    wrappers = with_main | {element for element in with_headline if paragraphs[element] > most}
+        element.parent.paragraphs += element.paragraphs + (element.tag == "p")
+        element.parent.has_headline |= element.has_headline or element.tag == "h1"
+        element.parent.has_main |= element.has_main or element.tag == "main"
+
 
+def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks that are not in menus, notices, comments and the like."""
+    most = max(elements[0].paragraphs / 2, 1)
     dropped, in_article = set(), set()
     for element in elements:
-        if element.parent in dropped or (element.is_furniture and element not in wrappers):
+        # Some sites wrap the whole page in a form, or in an element named after its sidebar.
+        is_wrapper = element.has_main or (element.has_headline and element.paragraphs > most)
+        if element.parent in dropped or (element.is_furniture and not is_wrapper):
             dropped.add(element)
         if element.parent in in_article or (element.tag == "article" and element not in dropped):
             in_article.add(element)
@@ -121,6 +118,8 @@ def _score(element: Element) -> float:
     if not element.points:
         return 0.0
     points = element.points + CONTENT_BONUS * element.is_content
+    if element.tag == "article" and element.has_headline:
+        points *= HEADLINED_ARTICLE_FACTOR
     return points * max(1 - element.link_chars / element.chars, 0)
 
 
@@ -132,7 +131,8 @@ def _whole_container(best: Element) -> Element:
     """Widen the best element from a list, a table or a section to the text that it is part of."""
     best = next((element for element in _lineage(best) if element.tag == "article"), best)
     while best.parent and best.tag != "article":
-        if best.tag not in _PARTS_OF_PROSE and best.block is best and best.parent.chars > best.chars:
+        is_container = best.block is best and best.tag not in _PARTS_OF_PROSE
+        if is_container and best.parent.chars > best.chars:
             break
         best = best.parent
     return best
@@ -141,13 +141,13 @@ def _whole_container(best: Element) -> Element:
 def _with_siblings(best: Element, elements: list[Element]) -> Iterator[Element]:
     yield best
     enough = max(SIBLING_SCORE, SIBLING_SHARE * _score(best))
+    # Where the markup says where the article ends, only more of the same continues it.
+    is_open_ended = best.tag not in ("article", "main")
     for element in elements:
         if element.parent is best.parent and element.chars and not _is_link_list(element):
             alike = (element.tag, element.classes) == (best.tag, best.classes)
-            if (
-                _score(element) >= enough
-                or (alike and (best.classes or best.tag == "section"))
-                or element.tag == "h1"
-                or (element.tag in _PROSE and best.tag not in ("article", "main"))
-            ):
+            weighty = _score(element) >= enough
+            in_flow = element.tag in _PROSE or (alike and (best.classes or best.tag == "section"))
+            continues = (weighty or in_flow) if is_open_ended else (weighty and alike)
+            if continues or element.tag == "h1":
                 yield element
