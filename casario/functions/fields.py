@@ -31,8 +31,8 @@ def first_record(text: Column) -> Column:
 def leaves_field_open(line: Column) -> Column:
     """Whether a line that starts a record ends inside a quoted field."""
     # Quoted parts are skipped only where they open a field, as in `_FIELD`.
-    closed_field = r'(?:"[^"]*+")*+(?!")[^,]*+'
-    return line.contains('"') & ~line.rlike(rf"\A{closed_field}(?:,{closed_field})*+\z")
+    closed_field = r'(?:"[^"]*+")*+(?!")[^,\r]*+'
+    return line.contains('"') & ~line.rlike(rf"\A{closed_field}(?:[,\r]{closed_field})*+\z")
 
 
 def split_fields(record: Column) -> Column:
@@ -43,11 +43,16 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def strip(text: Column) -> Column:
+    """The text without white space of any kind at its ends; ``trim`` knows only spaces."""
+    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s+\z", "")
+
+
 def header_names(header: Column) -> Column:
     """A header record's names: stripped, lower-cased and with an underscore for each space."""
 
     def tidy(name: Column) -> Column:
-        return F.translate(F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")), " ", "_")
+        return F.translate(F.lower(strip(name)), " ", "_")
 
     return F.coalesce(F.transform(split_fields(header), tidy), F.array())
 
@@ -70,7 +75,7 @@ def parse_field(field: Column, kind: DataType) -> Column:
     if isinstance(kind, DateType):
         return strict_date(field)
     if isinstance(kind, LongType):
-        whole = F.regexp_replace(field, r"\.0*\s*\z", "")
+        whole = F.regexp_replace(field, r"(?<=\d)\.0*\s*\z|\.(?=0+\s*\z)", "")
         return F.when(field.contains("."), whole).otherwise(field).try_cast(kind)
     return field.try_cast(kind)
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casario.errors import InputError
 from casario.functions.charsets import is_garbled, ungarble
 from casario.operators.joins import stack
 from casario.sources.outputs import write_outputs
-from casario.sources.storage import is_same_path, output_folder
+from casario.sources.storage import separate_output_folder
 from casario.sources.tables import read_extract
 
 
@@ -44,9 +43,7 @@ def run_repair_garbled_text(
 
     The copy is laid out as a data folder, so every other job can read it.
     """
-    folder = output_folder(spark, output_dir)
-    if is_same_path(spark, folder, data_dir):
-        raise InputError("The repaired copy would overwrite the tables that it is read from")
+    folder = separate_output_folder(spark, output_dir, data_dir)
     tables = read_extract(spark, data_dir)
     repaired = {f"{name}.parquet": repair_table(rows) for name, rows in tables.items()}
     write_outputs(repaired, folder, "parquet")

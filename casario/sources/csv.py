@@ -1,29 +1,25 @@
 """Headed CSV files. A path may be one file or a folder of files with the same header."""
 
 import codecs
-import logging
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from casario.errors import InputError
 from casario.functions.charsets import BYTE_ORDER_MARK, LATIN_1
-from casario.functions.fields import leaves_field_open, null_if_token, parse_field
+from casario.functions.fields import header_names, null_if_token, parse_field, split_fields
+from casario.operators.columns import computed_once
 from casario.schema import TEXT
-from casario.sources.storage import MARK_COMPLETE, is_file, mean_file_size
-
-logger = logging.getLogger(__name__)
+from casario.sources.records import join_parts, read_records
+from casario.sources.storage import MARK_COMPLETE, materialize
 
 UTF_8 = "UTF-8"
 
-# A file whose fields may hold line breaks is read by a single task, so files are kept small.
+# Written files are read back by one task each, so they are kept small.
 RECORDS_PER_FILE = 250_000
 
-# From this size on, input files are worth an extra pass to learn whether they can be split.
-LARGE_FILE_BYTES = 256 * 2**20
-
 # Quotes inside a field are doubled, and a backslash is an ordinary character.
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -40,20 +36,33 @@ def read_raw_csv(
 ) -> DataFrame:
     """Read CSV from outside: tidy the header, read null tokens as null and type columns by name.
 
-    Columns missing from `types` pass through as text.
+    Columns missing from `types` pass through as text, and missing trailing fields are null. The
+    files are parsed once, into the shared folder. Surplus fields, a quote that is never closed and
+    files with differing headers raise an `InputError`, since reading on would lose or mix up
+    values.
     """
-    text = normalize_headers(
-        spark.read.csv(
-            path,
-            encoding=_spark_charset(charset),
-            multiLine=not _should_split(spark, path),
-            # In a folder, fail on a file with another header instead of mixing up its columns.
-            enforceSchema=is_file(spark, path),
-            **_DIALECT,
-        )
-    )
-    nulled = text.select([null_if_token(_by_name(name)).alias(name) for name in text.columns])
-    return _with_types(nulled, types)
+    charset = _spark_charset(charset)
+    headed = spark.read.csv(path, encoding=charset, multiLine=True, **_DIALECT)
+    names = normalize_headers(headed).columns
+    headers = set()
+
+    def parse(records: DataFrame) -> tuple[DataFrame, int]:
+        stored, found = _store_fields(records, {name: types.get(name, TEXT) for name in names})
+        headers.update(found["headers"])
+        if len(headers) > 1:
+            raise InputError(f"A header does not conform to the others in {path}")
+        if found["surplus"]:
+            raise InputError(
+                f"{path} has {found['surplus']} record(s) with more fields than its header,"
+                f" such as {found['example']!r}"
+            )
+        return stored, found["parts"]
+
+    stored, parts = parse(read_records(spark, path, charset))
+    if parts:
+        stored = stored.union(parse(join_parts(stored.where(F.isnotnull("part"))))[0])
+    rows = stored.where(F.isnull("part") & ~F.col("is_header"))
+    return rows.drop("record", "is_header", "part").toDF(*names)
 
 
 def read_written_csv(spark: SparkSession, path: str, types: dict[str, DataType]) -> DataFrame:
@@ -61,12 +70,14 @@ def read_written_csv(spark: SparkSession, path: str, types: dict[str, DataType])
     return _with_types(_read_exactly(spark, path), types)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, marked: bool = True) -> DataFrame:
     """Overwrite a folder of headed UTF-8 CSV files and return the rows as stored.
 
     Text keeps its spaces, quotes and line breaks. Sorted rows stay sorted in file name order.
+    `marked` tells whether the folder also gets the file that marks it as complete.
     """
-    rows.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **MARK_COMPLETE).csv(
+    marking = dict.fromkeys(MARK_COMPLETE, marked)
+    rows.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **marking).csv(
         path,
         mode="overwrite",
         ignoreLeadingWhiteSpace=False,
@@ -90,14 +101,28 @@ def normalize_headers(table: DataFrame) -> DataFrame:
     return table.toDF(*names)
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether the files are large and each of their lines is a whole record."""
-    if mean_file_size(spark, path) < LARGE_FILE_BYTES:
-        return False
-    if spark.read.text(path).where(leaves_field_open(F.col("value"))).isEmpty():
-        return True
-    logger.warning("%s has line breaks inside fields, so each file is read by one task", path)
-    return False
+def _store_fields(records: DataFrame, types: dict[str, DataType]) -> tuple[DataFrame, dict]:
+    """Store whole records as typed fields and parts as text, and tell what was seen on the way."""
+    whole, text = F.isnull("part"), F.rtrim("record", F.lit("\r\n"))
+    surplus = whole & (F.size("fields") > len(types))
+    header = F.when(whole & F.col("is_header"), F.xxhash64(header_names(text)))
+    observation = Observation()
+    observed = computed_once(records, "fields", split_fields(text)).observe(
+        observation,
+        F.count("part").alias("parts"),
+        F.count_if(surplus).alias("surplus"),
+        F.min(F.when(surplus, F.left(text, F.lit(200)))).alias("example"),
+        F.min(header).alias("one_header"),
+        F.max(header).alias("other_header"),
+    )
+    fields = (
+        parse_field(null_if_token(F.get("fields", place)), kind).alias(f"field_{place}")
+        for place, kind in enumerate(types.values())
+    )
+    unparsed = F.when(~whole, F.col("record")).alias("record")
+    stored = materialize(observed.select(unparsed, "is_header", "part", *fields))
+    found = observation.get
+    return stored, found | {"headers": {found["one_header"], found["other_header"]} - {None}}
 
 
 def _spark_charset(charset: str) -> str:

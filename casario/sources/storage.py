@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casario.errors import InputError
+
 logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -35,22 +37,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two spellings, such as a relative path and a URI, name one place."""
-    return _resolve(spark, first)[1].equals(_resolve(spark, second)[1])
-
-
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which is the same for all its spellings."""
+    return _resolve(spark, path)[1].toString()
 
 
-def mean_file_size(spark: SparkSession, path: str) -> float:
-    """The size in bytes of a file, or the mean of the files in a folder."""
-    file_system, location = _resolve(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a plain read, as Spark noted it when it listed them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -102,6 +96,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir
 
 
+def separate_output_folder(spark: SparkSession, output_dir: str | None, data_dir: str) -> str:
+    """The `output_folder` of a job that writes tables under the names of its inputs."""
+    folder = output_folder(spark, output_dir)
+    if qualified(spark, folder) == qualified(spark, data_dir):
+        raise InputError("The output would overwrite the tables that it is read from")
+    return folder
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """The place of a job's only output in its `output_folder`."""
     return path_in(output_folder(spark, output_dir), name)

@@ -126,6 +126,17 @@ def test_latin_1_input_becomes_utf_8_with_unknown_columns_kept(spark, csv_dir, t
     assert project["valor_repassado"] == "100.00"
 
 
+def test_no_payment_is_lost_where_line_ends_change(spark, csv_dir, tmp_path):
+    records = "".join(f"{n},1,Pago" + ("\r\n" if n < 50 else "\n") for n in range(100))
+    header = "id_pagamento,id_projeto,status_pagamento\r\n"
+    (csv_dir / "pagamentos.csv").write_bytes((header + records).encode())
+
+    clean_folder(spark, str(csv_dir), str(tmp_path))
+
+    written = written_records(tmp_path / "pagamentos_tratados")
+    assert [payment["status_pagamento"] for payment in written] == ["Pago"] * 100
+
+
 def test_parquet_inputs_keep_unknown_columns_and_need_the_required_ones(spark, untidy, tmp_path):
     data_dir = add_rows(tmp_path)
     projects = frame(spark, "projetos", untidy["projetos"]).withColumn("agente", F.lit("x"))

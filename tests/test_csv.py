@@ -1,10 +1,12 @@
+import csv
+import io
+import random
 from decimal import Decimal
 
 import pytest
 
 from casario.errors import InputError
 from casario.schema import SCHEMAS, column_types
-from casario.sources import csv
 from casario.sources.csv import read_raw_csv, read_written_csv, write_csv
 from casario.sources.tables import read_table
 from tests.support import assert_same_rows, frame, settings, tuples
@@ -15,11 +17,12 @@ def read_projects(spark, path, content: bytes, **options):
     return read_raw_csv(spark, str(path), column_types("projetos"), **options)
 
 
-@pytest.fixture(params=["small", "large"])
-def any_file_size(request, monkeypatch):
-    """Run a test as it is, and again with its files counting as large."""
-    if request.param == "large":
-        monkeypatch.setattr(csv, "LARGE_FILE_BYTES", 0)
+@pytest.fixture(params=["whole", "in blocks"])
+def any_file_size(request, spark):
+    """Run a test as it is, and again with its files cut into blocks like large ones."""
+    blocks = {"spark.sql.files.maxPartitionBytes": "24"} if request.param == "in blocks" else {}
+    with settings(spark, blocks):
+        yield
 
 
 @pytest.mark.usefixtures("any_file_size")
@@ -41,26 +44,58 @@ def test_a_charset_that_cannot_be_read_is_refused(spark, tmp_path, charset):
         read_projects(spark, tmp_path / "p.csv", b"id_projeto\n", charset=charset)
 
 
-@pytest.mark.parametrize("last_name, is_split", [("x", True), ("x\ny", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(
-    spark, tmp_path, monkeypatch, last_name, is_split
-):
-    monkeypatch.setattr(csv, "LARGE_FILE_BYTES", 1000)
-    text = "programa,nome_projeto\n" + 'é 5" pipe,"a,""b"""\n' * 500 + f'5" pipe,"{last_name}"\n'
+@pytest.mark.usefixtures("any_file_size")
+def test_line_ends_mix_freely_and_quoted_ones_stay(spark, tmp_path):
+    text = b'\nid_projeto,situacao\r\n1,Pago\n2,Pago\r\n   \n\r\n3,"a\r\n\n  \nb"\r\n'
+    text += b'4,5" pipe\r5,"\r"\n6,"x\ny"'
+    rows = read_projects(spark, tmp_path / "p.csv", text)
+
+    expected = ["Pago", "Pago", "a\r\n\n  \nb", '5" pipe', "\r", "x\ny"]
+    assert_same_rows(rows, list(enumerate(expected, 1)))
+
+
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    dice, text = random.Random(0), io.StringIO(newline="")
+    pieces = ["é", '"', '""', ",", "\n", "\r\n", '\n7,"', '",x\n', " "]
+    records = [(n, "x" + "".join(dice.choices(pieces, k=n % 9)), "y") for n in range(600)]
+    records[300] = (300, "longer than a block\n" * 200, "y")
+    for record in [("id_projeto", "nome_projeto", "programa"), *records]:
+        csv.writer(text, lineterminator=dice.choice(["\n", "\r\n"])).writerow(record)
+    small_steps = {
+        "spark.sql.files.maxPartitionBytes": "900",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "25",
+    }
+
+    with settings(spark, small_steps):
+        content = text.getvalue().encode("latin1")
+        rows = read_projects(spark, tmp_path / "p.csv", content, charset="latin1")
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_projects(spark, tmp_path / "p.csv", text.encode("latin1"), charset="latin1")
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
-        assert_same_rows(rows, [('é 5" pipe', 'a,"b"')] * 500 + [('5" pipe', last_name)])
+    assert len(rows.inputFiles()) > 10
+    assert_same_rows(rows, records)
+
+
+@pytest.mark.usefixtures("any_file_size")
+@pytest.mark.parametrize(
+    "record, message",
+    [
+        ("1,Sao Jose, do Norte,RS", "1 record.* more fields than its header.*do Norte,RS"),
+        ('1,"over several\nlines and blocks\nof the file",RS,', "more fields than its header"),
+        ('1,"Sao Jose,RS', "never closed"),
+    ],
+)
+def test_a_record_that_would_lose_values_stops_the_job(spark, tmp_path, record, message):
+    with pytest.raises(InputError, match=message):
+        read_projects(spark, tmp_path / "p.csv", f"id,nome,uf\n{record}\n2,B,SC\n".encode())
 
 
 @pytest.mark.usefixtures("any_file_size")
 def test_null_tokens_and_unreadable_numbers_become_null(spark, tmp_path):
     lines = ["id_projeto,valor_total,programa", 'NA,NaN,"None"', "12.5,R$ 3,na", '"",1e3, NA', "7"]
+    lines += [".0", "."]
     rows = read_projects(spark, tmp_path / "p.csv", "\n".join(lines).encode())
 
     expected = [(None, None, None), (None, None, "na"), (None, 1000, " NA"), (7, None, None)]
-    assert tuples(rows) == expected
+    assert_same_rows(rows, [*expected, (0, None, None), (None, None, None)])
 
 
 def test_the_first_of_several_columns_with_one_name_keeps_it(spark, tmp_path):
@@ -74,7 +109,7 @@ def test_files_of_one_folder_may_not_differ_in_column_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id_projeto,id_municipio\n1,2\n")
     (tmp_path / "b.csv").write_text("id_municipio,id_projeto\n2,1\n")
 
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(InputError, match="header does not conform"):
         read_raw_csv(spark, str(tmp_path), column_types("projetos")).collect()
 
 
