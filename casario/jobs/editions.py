@@ -1,27 +1,36 @@
 """Monthly editions of the deficit coverage indicator.
 
-An edition shows what was known at its month's end. Revisions that arrive later go into later
-editions, even if they took effect earlier, so the figures of a past month never change.
+An edition shows what had been received by its month's end. Revisions that are received later go
+into later editions, even if they took effect earlier. Only if rows of a past month turn up
+afterwards are that month's edition and those after it made again.
 """
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.errors import InputError
+from casario.operators.joins import stack
 from casario.plans.indicators import deficit_coverage
 from casario.schema import REVISION_ORDER
-from casario.sources.batches import REMOVED, BatchLog, KeyedTable, unversioned
-from casario.sources.feeds import ArrivalPeriod, pending_periods
+from casario.sources.batches import REMOVED, START, BatchLog, KeyedTable, unversioned
+from casario.sources.feeds import ArrivalPeriod, Receipts, period_fingerprints
 from casario.sources.storage import output_path, path_in
 from casario.sources.tables import read_tables
 from casario.vocabulary import DELETE
 
-_PROJECT_COLUMNS = ("id_projeto", "id_municipio", "unidades_entregues")
+_HOMES = "unidades_entregues"
+_PROJECT_COLUMNS = ("id_projeto", "id_municipio", _HOMES)
 
 
 class CoverageEditions:
-    """The stored editions, and the narrow project table that they are computed from."""
+    """The stored editions, with the projects and the homes per municipality behind them.
+
+    A month adds the homes of its revised projects and takes away those of the rows they replace, so
+    it costs what it changes. The projects are summed only once, at the start.
+    """
 
     def __init__(
         self, projects: DataFrame, revisions: DataFrame, municipalities: DataFrame, folder: str
@@ -29,35 +38,49 @@ class CoverageEditions:
         spark = projects.sparkSession
         self._revisions = revisions
         self._municipalities = municipalities
+        self._months = period_fingerprints(revisions, "id_revisao")
         self._extract = unversioned(projects.select(*_PROJECT_COLUMNS), revisions, REVISION_ORDER)
         self._projects = KeyedTable(
             spark, path_in(folder, "projetos"), self._extract.schema, ["id_projeto"]
         )
+        self._homes = BatchLog(spark, path_in(folder, "entregas"), _sum_homes(projects).schema)
         layout = self._coverage(self._extract, None).schema
         self._editions = BatchLog(spark, path_in(folder, "edicoes"), layout)
+        self._receipts = Receipts(spark, folder)
 
     def refresh(self) -> DataFrame:
-        """Go on from the last complete edition, month by month, and return all editions."""
+        """Make the editions that are missing or whose input has changed, and return them all."""
+        published = self._receipts.latest()
+        if gone := published.keys() - {month.number for month in self._months}:
+            raise InputError(f"The feed no longer has the published months {sorted(gone)}")
         self._projects.start(self._extract)
-        for month in pending_periods(self._revisions, self._editions.batches()):
-            self._apply(month)
-            self.publish(month)
+        if not self._homes.has(START):
+            self._homes.write(START, _sum_homes(self._projects.read(before=0)))
+        # An edition rests on its month and all before it, and so does its fingerprint.
+        fingerprints = accumulate(self._months.values())
+        for batch, (month, fingerprint) in enumerate(zip(self._months, fingerprints)):
+            if published.get(month.number) != fingerprint:
+                self._apply(batch, month)
+                self.publish(month)
+                self._receipts.issue(month, fingerprint)
         return self._editions.read()
 
     def publish(self, month: ArrivalPeriod) -> None:
         """Write or replace the edition of one month whose revisions have been applied."""
-        projects = self._projects.read(before=month.batch + 1)
-        self._editions.write(month.batch, self._coverage(projects, month.first_day))
+        homes = self._homes.read_batches([list(self._months).index(month)])
+        self._editions.write(month.number, self._coverage(homes, month.first_day))
 
-    def _apply(self, month: ArrivalPeriod) -> None:
+    def _apply(self, batch: int, month: ArrivalPeriod) -> None:
         changes = month.rows(self._revisions).select(
             *_PROJECT_COLUMNS, *REVISION_ORDER, (F.col("operacao") == DELETE).alias(REMOVED)
         )
-        self._projects.merge(month.batch, changes, REVISION_ORDER)
+        applied, replaced = self._projects.merge(batch, changes, REVISION_ORDER)
+        added, taken = applied.where(~F.col(REMOVED)), replaced.withColumn(_HOMES, -F.col(_HOMES))
+        self._homes.write(batch, _sum_homes(self._homes.read_batches([batch - 1]), added, taken))
 
-    def _coverage(self, projects: DataFrame, first_day: date | None) -> DataFrame:
+    def _coverage(self, homes: DataFrame, first_day: date | None) -> DataFrame:
         month = F.lit(first_day).cast("date").alias("mes")
-        return deficit_coverage(projects, self._municipalities).select(month, "*")
+        return deficit_coverage(homes, self._municipalities).select(month, "*")
 
 
 def run_refresh_deficit_coverage(
@@ -66,3 +89,7 @@ def run_refresh_deficit_coverage(
     """Publish deficit coverage anew after each month's project changes, keeping every edition."""
     tables = read_tables(spark, data_dir, "projetos", "projetos_revisoes", "municipios")
     return CoverageEditions(*tables, output_path(spark, output_dir, "cobertura_mensal")).refresh()
+
+
+def _sum_homes(*parts: DataFrame) -> DataFrame:
+    return stack(parts).groupBy("id_municipio").agg(F.sum(_HOMES).alias(_HOMES))

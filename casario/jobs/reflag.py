@@ -22,13 +22,13 @@ def open_flagged_payments(payments: DataFrame, projects: DataFrame, folder: str)
     """The stored table of flagged payments, started from the extract if it is new.
 
     Each payment appears once and is judged by the earliest start among its project's rows. Two
-    further columns hold its start and flag from before its last correction.
+    further columns keep that start and flag, and no correction changes them.
     """
     earliest = F.min("dt_inicio").alias("dt_inicio")
     flagged = (
         flag_early_payments(payments, project_starts(projects).groupBy("id_projeto").agg(earliest))
-        .withColumn("dt_inicio_anterior", F.lit(None).cast("date"))
-        .withColumn("flag_anterior", F.lit(None).cast("string"))
+        .withColumn("dt_inicio_anterior", F.col("dt_inicio"))
+        .withColumn("flag_anterior", F.col("flag_data_invalida"))
     )
     table = KeyedTable(payments.sparkSession, folder, flagged.schema, ["id_projeto"])
     table.start(flagged)
@@ -49,16 +49,10 @@ def apply_revised_starts(table: KeyedTable, revisions: DataFrame) -> None:
     corrected = (
         lookup(table.read(), starts, "id_projeto", "inner")
         .where(~new_start.eqNullSafe(F.col("dt_inicio")))
-        .withColumns(
-            {
-                "dt_inicio_anterior": F.col("dt_inicio"),
-                "flag_anterior": F.col("flag_data_invalida"),
-                "dt_inicio": new_start,
-                "flag_data_invalida": payment_date_label(F.col("dt_pagamento"), new_start),
-            }
-        )
+        .withColumn("dt_inicio", new_start)
+        .withColumn("flag_data_invalida", payment_date_label(F.col("dt_pagamento"), new_start))
     )
-    table.replace(len(table.batches()), corrected)
+    table.replace(table.next_batch(), corrected)
 
 
 def run_reflag_payments(

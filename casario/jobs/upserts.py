@@ -1,7 +1,7 @@
 """Keeping the stored project and payment tables current from their change feeds.
 
 The change that happened last wins, whenever it arrived. Given the same `output_dir` again, a job
-goes on from the last batch that it completed.
+merges only the periods of the feed that it has not seen yet or that have gained rows since.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +14,7 @@ from casario.concurrency import concurrently
 from casario.operators.cleaning import clean_projects, parse_dates
 from casario.schema import EVENT_ORDER, REVISION_ORDER
 from casario.sources.batches import REMOVED, BatchLog, KeyedTable, unversioned
-from casario.sources.feeds import pending_periods
+from casario.sources.feeds import Receipts, period_fingerprints
 from casario.sources.storage import output_path, path_in
 from casario.sources.tables import read_tables
 from casario.vocabulary import DELETE
@@ -42,12 +42,15 @@ def merge_feed(
     quarantine = BatchLog(spark, path_in(folder, "quarentena"), feed.schema)
     table.start(starting_rows)
     changes, keyless = prepare(feed), feed.where(F.isnull(key))
-    for period in pending_periods(feed, table.batches(), months_per_batch):
-        steps = [
-            partial(table.merge, period.batch, period.rows(changes), version),
-            partial(quarantine.write, period.batch, period.rows(keyless)),
-        ]
-        concurrently(spark, steps)
+    receipts = Receipts(spark, folder)
+    for period, fingerprint in period_fingerprints(feed, version[-1], months_per_batch).items():
+        if receipts.latest().get(period.number) != fingerprint:
+            steps = [
+                partial(table.merge, len(receipts), period.rows(changes), version),
+                partial(quarantine.write, period.number, period.rows(keyless)),
+            ]
+            concurrently(spark, steps)
+            receipts.issue(period, fingerprint)
     return table.read()
 
 

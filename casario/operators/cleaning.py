@@ -112,20 +112,30 @@ def project_starts(projects: DataFrame) -> DataFrame:
     return parse_dates(projects.select("id_projeto", "dt_inicio"))
 
 
+def counted_starts(projects: DataFrame) -> DataFrame:
+    """Each distinct row of `project_starts` once, with its number of `COPIES`.
+
+    The copies of a project are joined as one row, since a left join cannot split its right side.
+    """
+    starts = project_starts(projects).groupBy("id_projeto", "dt_inicio")
+    return starts.agg(F.count("*").alias(COPIES))
+
+
 def weighted_clean_payments(payments: DataFrame, projects: DataFrame) -> DataFrame:
     """`clean_payments` for counting: a row stands for `COPIES` equal rows instead of repeating."""
-    starts = project_starts(projects).groupBy("id_projeto", "dt_inicio")
-    flagged = flag_early_payments(payments, starts.agg(F.count("*").alias(COPIES)))
+    flagged = flag_early_payments(payments, counted_starts(projects))
     return flagged.withColumn(COPIES, F.coalesce(COPIES, F.lit(1)))
 
 
-def clean_payments(payments: DataFrame, projects: DataFrame) -> DataFrame:
-    """Apply all payment rules. Repeated project ids multiply their payments.
+def clean_payments_against(payments: DataFrame, starts: DataFrame) -> DataFrame:
+    """`clean_payments`, given the projects' `counted_starts`."""
+    repeats = F.explode_outer(F.sequence(F.lit(1), COPIES))
+    return flag_early_payments(payments, starts).withColumn(COPIES, repeats).drop(COPIES)
 
-    The copies of a project are joined as one row, since a left join cannot split its right side.
-    """
-    repeats = F.explode(F.sequence(F.lit(1), COPIES))
-    return weighted_clean_payments(payments, projects).withColumn(COPIES, repeats).drop(COPIES)
+
+def clean_payments(payments: DataFrame, projects: DataFrame) -> DataFrame:
+    """Apply all payment rules. Repeated project ids multiply their payments."""
+    return clean_payments_against(payments, counted_starts(projects))
 
 
 def clean_extract(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:

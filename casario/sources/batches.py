@@ -6,7 +6,8 @@ the same folder with the same rows. That is all it takes to apply every batch ex
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql.types import StructField, StructType
 from casario.operators.joins import join_groups, stack
 from casario.operators.keys import latest_rows
 from casario.schema import FLAG, INTEGER
-from casario.sources.storage import COMPLETE_MARKER, glob, path_in, size_in_bytes, store
+from casario.sources.ranges import in_key_order, restrict_to_keys
+from casario.sources.storage import COMPLETE_MARKER, exists, glob, path_in, store
 
 # The number under which a table's starting rows are stored, below that of any batch.
 START = -1
@@ -23,9 +25,8 @@ START = -1
 # In a batch for a `KeyedTable`, this optional column marks a key that leaves the table.
 REMOVED = "_removed"
 
-# A table is rewritten only once its batches reach this share of its size, so that all rewriting
-# stays in proportion to the changes however large the table is.
-FOLD_SHARE = 0.25
+# A `Ledger` merges this many folders into one.
+FAN_IN = 8
 
 _BATCH = "_batch"
 
@@ -38,45 +39,39 @@ class BatchLog:
         self._folder = folder
         self._schema = schema
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches in order, or of those below `before`."""
+    def batches(self) -> list[int]:
+        """The numbers of the complete batches in order. This lists every folder."""
         markers = glob(self._spark, path_in(self._folder, "batch=*", COMPLETE_MARKER))
-        numbers = (int(re.search(r"batch=(-?\d+)/[^/]+$", path)[1]) for path in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        return sorted(int(re.search(r"batch=(-?\d+)/[^/]+$", path)[1]) for path in markers)
+
+    def has(self, batch: int) -> bool:
+        """Whether the batch is complete."""
+        return exists(self._spark, path_in(self.path(batch), COMPLETE_MARKER))
+
+    def path(self, batch: int) -> str:
+        """The folder of a batch."""
+        return path_in(self._folder, f"batch={batch}")
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the batch, replacing any earlier attempt at it, and return it as stored."""
-        return store(rows.select(self._schema.names), self._path(batch))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those below `before`."""
-        return self.read_batches(self.batches(before))
+        return store(rows.select(self._schema.names), self.path(batch))
 
-    def read_latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last complete batch, for a table that every batch restates in full."""
-        return self.read_batches(self.batches(before)[-1:])
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self.read_batches(self.batches())
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""
-        if not batches:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self._spark.range(1).select(*nulls).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*map(self._path, batches))
+        return _read_folders(self._spark, self._schema, list(map(self.path, batches)))
 
-    def size(self, batches: Sequence[int]) -> int:
-        """The bytes that the given batches take up."""
-        return sum(size_in_bytes(self._spark, self._path(batch)) for batch in batches)
 
-    def _path(self, batch: int) -> str:
-        return path_in(self._folder, f"batch={batch}")
-
-
-class KeyedTable:
-    """A table in which each batch replaces all rows of the keys that it holds.
+class Ledger:
+    """A history that later batches look things up in. Batches are numbered from 0 without gaps.
 
-    A batch stores only its own rows instead of rewriting the table, and reading lays the batches
-    over the last full snapshot. Every `compact_every` batches they are folded into a new snapshot
-    if they have grown enough. Nothing is deleted, so the table can be read as of any batch.
+    Rows are stored sorted by `order`, so that a look-up by its first column reads little else.
+    Every `FAN_IN` folders are merged into one, and those in turn, so a million batches are read
+    from at most 45 folders, whose names follow from the batch number. `condense` may shrink what is
+    merged.
     """
 
     def __init__(
@@ -84,79 +79,121 @@ class KeyedTable:
         spark: SparkSession,
         folder: str,
         schema: StructType,
-        keys: Sequence[str],
-        compact_every: int = 32,
+        order: Sequence[str],
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+        self._order = list(order)
+        self._condense = condense
+
+    def start(self, rows: DataFrame) -> None:
+        """Store the rows that come before all batches, unless an earlier run has done so."""
+        if not self._level(1).has(START):
+            self._level(1).write(START, in_key_order(rows, self._order))
+
+    def next_batch(self) -> int:
+        """The number after that of the last batch that is complete with its merges."""
+        last = max(self._level(1).batches(), default=START)
+        return last + all(self._level(span).has(last) for span in _merged_spans(last))
+
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store the batch, replacing any earlier attempt at it, and return it as stored."""
+        written = self._level(1).write(batch, rows.sortWithinPartitions(self._order))
+        for span in _merged_spans(batch):
+            part = span // FAN_IN
+            parts = self._level(part).read_batches(range(batch, batch - span, -part))
+            self._level(span).write(batch, in_key_order(self._condense(parts), self._order))
+        return written
+
+    def read(self, before: int) -> DataFrame:
+        """The starting rows and those of all batches below `before`."""
+        folders = [self._level(1).path(START)] * self._level(1).has(START)
+        while before:
+            span = max(_merged_spans(before - 1), default=1)
+            folders.append(self._level(span).path(before - 1))
+            before -= span
+        return _read_folders(self._spark, self._schema, folders)
+
+    def read_near(self, wanted: DataFrame, before: int, since: str | None = None) -> DataFrame:
+        """`read`, cut down by `restrict_to_keys` to little more than the wanted keys."""
+        return restrict_to_keys(self.read(before), wanted, self._order[0], since)
+
+    def _level(self, span: int) -> BatchLog:
+        """The folders that hold `span` batches each, numbered by the last of them."""
+        return BatchLog(self._spark, path_in(self._folder, f"span={span}"), self._schema)
+
+
+class Merged(NamedTuple):
+    """The changes that a merge applied, and the rows that they took the place of."""
+
+    applied: DataFrame
+    replaced: DataFrame
+
+
+class KeyedTable:
+    """A table in which each batch replaces all rows of the keys that it holds.
+
+    A batch stores only its own rows, in a `Ledger`, and reading takes each key's last batch.
+    Nothing is deleted, so the table can be read as of any batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
         stored = StructType([*schema, StructField(REMOVED, FLAG), StructField(_BATCH, INTEGER)])
-        self._snapshots = BatchLog(spark, path_in(folder, "snapshots"), stored)
-        self._changes = BatchLog(spark, path_in(folder, "changes"), stored)
+        self._ledger = Ledger(spark, folder, stored, keys, self._overlay)
         self._columns = stored.names
         self._keys = list(keys)
-        self._compact_every = compact_every
 
     def start(self, rows: DataFrame) -> None:
         """Store the starting rows, unless an earlier run has done so."""
-        if not self._snapshots.batches():
-            self._snapshots.write(START, _with_bookkeeping(rows, START))
+        self._ledger.start(_with_bookkeeping(rows, START))
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches applied so far, in order."""
-        return self._changes.batches()
+    def next_batch(self) -> int:
+        """The number of batches applied so far."""
+        return self._ledger.next_batch()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
-        return self._overlay(*self._layers(before)).where(~F.col(REMOVED)).drop(REMOVED, _BATCH)
+        before = self.next_batch() if before is None else before
+        return self._visible(self._ledger.read(before), before)
 
-    def read_keys(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """`read` for the keys that occur in `rows`. If those are few, nothing is shuffled."""
-        wanted = rows.select(self._keys).distinct()
-        return join_groups(self.read(before), wanted, self._keys, "left_semi")
+    def read_keys(self, rows: DataFrame, before: int) -> DataFrame:
+        """`read` for the keys that occur in `rows`. The first key column must be an integer."""
+        return self._visible(self._of_keys(self._ledger.read_near(rows, before), rows), before)
 
     def replace(self, batch: int, rows: DataFrame) -> DataFrame:
         """Put the rows in place of all stored rows of their keys. Returns them as stored."""
-        written = self._changes.write(batch, _with_bookkeeping(rows, batch))
-        snapshot, earlier = self._layers(before=batch)
-        pending = [*earlier, batch]
-        # If an earlier attempt at this batch made a snapshot, that is out of date now.
-        if self._worth_folding(snapshot, pending) or batch in self._snapshots.batches():
-            self._snapshots.write(batch, self._overlay(snapshot, pending))
-        return written.drop(_BATCH)
+        return self._ledger.write(batch, _with_bookkeeping(rows, batch)).drop(_BATCH)
 
-    def merge(self, batch: int, changes: DataFrame, version: Sequence[str]) -> DataFrame:
-        """Apply each key's newest change, unless the table has one as new. Returns those applied.
+    def merge(self, batch: int, changes: DataFrame, version: Sequence[str]) -> Merged:
+        """Apply each key's newest change, unless the table has one as new.
 
         `version` names the columns that order a key's changes; they are null on starting rows.
         A removed key keeps its version, so that a late older change cannot bring it back.
         """
         (key,) = self._keys
-        snapshot, earlier = self._layers(before=batch)
-        stored = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(earlier))
+        stored = self._ledger.read_near(changes.where(F.isnotnull(key)), batch)
         # Stored versions compete with the changes, and their batch number makes them win ties.
-        versions = stored.where(F.isnotnull(version[-1])).select(key, *version, _BATCH)
-        rivals = versions.join(changes.select(key).distinct(), key, "left_semi")
+        versions = stored.where(F.col(_BATCH) > START).select(key, *version, _BATCH)
+        rivals = self._of_keys(versions, changes)
         changes = changes.select([name for name in changes.columns if name in self._columns])
         winners = latest_rows(stack([changes, rivals]), key, [*version, _BATCH])
-        return self.replace(batch, winners.where(F.isnull(_BATCH)))
-
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the batches that followed it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        folded = max(snapshot, default=START)
-        return snapshot, [batch for batch in self._changes.batches(before) if batch > folded]
-
-    def _worth_folding(self, snapshot: list[int], batches: list[int]) -> bool:
-        if len(batches) % self._compact_every:
-            return False
-        return self._changes.size(batches) >= FOLD_SHARE * self._snapshots.size(snapshot)
-
-    def _overlay(self, snapshot: list[int], batches: list[int]) -> DataFrame:
-        base = self._snapshots.read_batches(snapshot)
-        if not batches:
-            return base
-        changes = self._changes.read_batches(batches)
+        applied = self.replace(batch, winners.where(F.isnull(_BATCH)))
+        return Merged(applied, self._visible(self._of_keys(stored, applied), batch))
+
+    def _of_keys(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return join_groups(stored, rows.select(self._keys).distinct(), self._keys, "left_semi")
+
+    def _visible(self, stored: DataFrame, before: int) -> DataFrame:
+        latest = self._overlay(stored) if before else stored
+        return latest.where(~F.col(REMOVED)).drop(REMOVED, _BATCH)
+
+    def _overlay(self, stored: DataFrame) -> DataFrame:
+        changes = stored.where(F.col(_BATCH) > START)
         last_change = changes.groupBy(*self._keys).agg(F.max(_BATCH).alias("_last"))
         return (
-            join_groups(base.union(changes), last_change, self._keys, "left")
+            join_groups(stored, last_change, self._keys, "left")
             .where(F.isnull("_last") | (F.col(_BATCH) == F.col("_last")))
             .drop("_last")
         )
@@ -172,3 +209,19 @@ def unversioned(rows: DataFrame, feed: DataFrame, version: Sequence[str]) -> Dat
 def _with_bookkeeping(rows: DataFrame, batch: int) -> DataFrame:
     removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
     return rows.withColumns({REMOVED: removed, _BATCH: F.lit(batch).cast("bigint")})
+
+
+def _merged_spans(batch: int) -> list[int]:
+    """The numbers of batches in the merged folders that end with this batch, ascending."""
+    spans, span = [], FAN_IN
+    while batch >= 0 and (batch + 1) % span == 0:
+        spans.append(span)
+        span *= FAN_IN
+    return spans
+
+
+def _read_folders(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+    if not folders:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return spark.range(1).select(*nulls).limit(0)
+    return spark.read.schema(schema).parquet(*folders)

@@ -1,12 +1,19 @@
-"""Taking a change feed in batches, by when its rows arrived."""
+"""Taking a change feed in batches, by when its rows arrived.
 
+No period is ever closed: a file may land long after the rows in it were received. A job therefore
+keeps a receipt with a fingerprint of each period that it took, and takes it again once that
+differs.
+"""
+
+import posixpath
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.functions.dates import month_number, utc_day
+from casario.sources.storage import glob, path_in, write_note
 
 
 @dataclass(frozen=True)
@@ -17,8 +24,8 @@ class ArrivalPeriod:
     months: int = 1
 
     @property
-    def batch(self) -> int:
-        """The period's batch number, such as 202605."""
+    def number(self) -> int:
+        """The period's first month as a number, such as 202605."""
         return self.first_day.year * 100 + self.first_day.month
 
     def rows(self, feed: DataFrame) -> DataFrame:
@@ -30,15 +37,35 @@ class ArrivalPeriod:
         )
 
 
-def pending_periods(feed: DataFrame, done: list[int], months: int = 1) -> list[ArrivalPeriod]:
-    """The periods with arrivals, in order, from the last of the `done` batches on.
-
-    That batch is taken again because its period may still have been open at the time.
-    """
+def period_fingerprints(feed: DataFrame, row_id: str, months: int = 1) -> dict[ArrivalPeriod, int]:
+    """The periods with arrivals, in order, each with the sum of the hashes of its rows' ids."""
     month = month_number(utc_day(F.col("recebido_em")))
-    firsts = feed.select(month - (month - 1) % months).distinct().collect()
-    periods = (ArrivalPeriod(_month_start(first).date(), months) for (first,) in sorted(firsts))
-    return [period for period in periods if period.batch >= max(done, default=0)]
+    hashes = F.sum(F.xxhash64(row_id).cast("decimal(28,0)"))
+    periods = sorted(feed.groupBy(month - (month - 1) % months).agg(hashes).collect())
+    return {ArrivalPeriod(_month_start(first).date(), months): int(mark) for first, mark in periods}
+
+
+class Receipts:
+    """What a job has taken of a feed. A receipt is an empty file, so it cannot be half written."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = path_in(folder, "recibos")
+        names = map(posixpath.basename, glob(spark, path_in(self._folder, "[0-9]*")))
+        self._issued = sorted(tuple(map(int, name.split("_"))) for name in names)
+
+    def __len__(self) -> int:
+        return len(self._issued)
+
+    def latest(self) -> dict[int, int]:
+        """By the number of each period that was taken, its fingerprint when that last happened."""
+        return {period: fingerprint for _, period, fingerprint in self._issued}
+
+    def issue(self, period: ArrivalPeriod, fingerprint: int) -> None:
+        """Record that everything which follows from the period has been stored."""
+        receipt = (len(self), period.number, fingerprint)
+        write_note(self._spark, path_in(self._folder, "_".join(map(str, receipt))), "")
+        self._issued.append(receipt)
 
 
 def _month_start(number: int) -> datetime:

@@ -7,22 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.functions.numbers import or_zero
-from casario.operators.cleaning import clean_beneficiaries, clean_payments
+from casario.operators.cleaning import clean_beneficiaries, clean_payments_against, counted_starts
 from casario.operators.joins import join_groups
 from casario.operators.quality import KEY_COLUMNS
-from casario.sources.batches import BatchLog, KeyedTable
+from casario.sources.batches import BatchLog, KeyedTable, Ledger
 from casario.sources.storage import output_path, path_in
 from casario.sources.tables import read_table
-from casario.streaming.runner import append_to_table, for_each_batch, read_stream
+from casario.streaming.runner import for_each_batch, read_stream
 
 
 def run_stream_clean_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Flag early payments as they arrive and append them to the cleaned table."""
+    """Flag early payments as they arrive and append them to the cleaned table.
+
+    The projects' starts are stored once, on the first run, and a batch reads those it needs.
+    """
+    folder = output_path(spark, output_dir, "fluxo_pagamentos")
     payments = read_stream(spark, data_dir, "pagamentos")
-    cleaned = clean_payments(payments, read_table(spark, data_dir, "projetos"))
-    return append_to_table(cleaned, output_path(spark, output_dir, "fluxo_pagamentos"), every)
+    counted = counted_starts(read_table(spark, data_dir, "projetos"))
+    starts = Ledger(spark, path_in(folder, "inicios"), counted.schema, ["id_projeto"])
+    starts.start(counted)
+    layout = clean_payments_against(payments, counted).schema
+    cleaned = BatchLog(spark, path_in(folder, "linhas"), layout)
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        cleaned.write(batch, clean_payments_against(rows, starts.read_near(rows, before=0)))
+
+    for_each_batch(payments, handle, folder, every)
+    return cleaned.read()
 
 
 def beneficiary_quality(cleaned: DataFrame) -> DataFrame:

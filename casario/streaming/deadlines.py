@@ -4,13 +4,13 @@ Time is the feed's own: a deadline has passed once any event has happened after
 can still clear a payment or move its opening, so findings are corrected rather than final.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from casario.functions.dates import hours_after
-from casario.operators.joins import lookup, stack
+from casario.functions.dates import MICROS_PER_HOUR, hours_after
+from casario.operators.joins import lookup
 from casario.schema import EVENT_ORDER, INSTANT, INTEGER, MONEY, TEXT, struct_of
-from casario.sources.batches import REMOVED, BatchLog, KeyedTable
+from casario.sources.batches import REMOVED, BatchLog, KeyedTable, Ledger
 from casario.sources.storage import output_path, path_in
 from casario.streaming.runner import cached, for_each_batch, read_stream
 from casario.vocabulary import OPEN, PAID, RETURNED
@@ -33,7 +33,10 @@ _EVENTS = struct_of(
     id_projeto=INTEGER,
     valor_pago=MONEY,
 )
-_CLOCK = struct_of(ocorrido_em=INSTANT)
+
+# Instants are kept as microseconds where scans should skip by them.
+_OPENINGS = struct_of(prazo=INTEGER, id_pagamento=INTEGER)
+_CLOCK = struct_of(antes=INTEGER, agora=INTEGER)
 
 
 def settlements(events: DataFrame) -> DataFrame:
@@ -60,31 +63,33 @@ def settlements(events: DataFrame) -> DataFrame:
 class DeadlineWatch:
     """The stored missed deadlines, with the events and the clock behind them.
 
-    The clock is the latest instant of any event so far, restated by every batch.
+    The clock is the latest instant of any event so far. Events are kept by payment and openings by
+    deadline, so a batch reads only the payments it names and those that fell due meanwhile.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = DEADLINE_HOURS):
         self._hours = hours
-        self._events = BatchLog(spark, path_in(folder, "eventos"), _EVENTS)
+        self._events = Ledger(spark, path_in(folder, "eventos"), _EVENTS, ["id_pagamento"])
+        self._openings = Ledger(spark, path_in(folder, "aberturas"), _OPENINGS, ["prazo"])
         self._clock = BatchLog(spark, path_in(folder, "relogio"), _CLOCK)
         self.missed = KeyedTable(spark, path_in(folder, "vencidos"), MISSED, ["id_pagamento"])
 
     def update(self, events: DataFrame, batch: int) -> None:
         """Take in a batch, then judge the payments it names and those that fell due meanwhile."""
-        happened = F.col("ocorrido_em")
         fresh = self._events.write(batch, events)
-        history = self._events.read(before=batch + 1)
-        earlier_clock = self._clock.read_latest(before=batch)
-        latest = stack([earlier_clock, fresh]).select(F.max(happened).alias("ocorrido_em"))
-        now = self._clock.write(batch, latest).scalar()
-
-        due = hours_after(happened, self._hours)
-        was_due = F.coalesce(due < earlier_clock.scalar(), F.lit(False))
-        fell_due = history.where((F.col("status_pagamento") == OPEN) & (due < now) & ~was_due)
-        with cached(fresh.union(fell_due).select("id_pagamento").distinct()) as affected:
+        due = (F.unix_micros("ocorrido_em") + self._hours * MICROS_PER_HOUR).alias("prazo")
+        opened = fresh.where(F.col("status_pagamento") == OPEN)
+        self._openings.write(batch, opened.select(due, "id_pagamento"))
+
+        before, now = map(F.lit, self._advance_clock(fresh, batch))
+        passed = (F.col("prazo") >= before) & (F.col("prazo") < now)
+        fell_due = self._openings.read(batch).where(passed)
+        named = fresh.select("id_pagamento").union(fell_due.select("id_pagamento"))
+        with cached(named.dropna().distinct()) as affected:
+            history = self._events.read_near(affected, batch).union(fresh)
             settled = settlements(lookup(history, affected, "id_pagamento", "left_semi"))
             deadline = hours_after(F.col("aberto_em"), self._hours)
-            in_time = F.coalesce("liquidado_em", now) <= deadline
+            in_time = F.coalesce("liquidado_em", F.timestamp_micros(now.cast("long"))) <= deadline
             # A payment that is in time needs an entry only to take it off the list.
             listed = self.missed.read_keys(affected, before=batch).select(
                 "id_pagamento", F.lit(True).alias("listado")
@@ -92,6 +97,14 @@ class DeadlineWatch:
             verdicts = settled.join(listed, "id_pagamento", "left").withColumn(REMOVED, in_time)
             self.missed.replace(batch, verdicts.where(F.col("listado") | ~F.col(REMOVED)))
 
+    def _advance_clock(self, fresh: DataFrame, batch: int) -> Row:
+        """Store and return what the clock showed before the batch and what it shows now."""
+        earlier = self._clock.read_batches([batch - 1] if batch else [])
+        before = earlier.select("agora").scalar()
+        latest = fresh.select(F.max(F.unix_micros("ocorrido_em")).alias("ultimo"))
+        clock = latest.select(before.alias("antes"), F.greatest(before, "ultimo").alias("agora"))
+        return self._clock.write(batch, clock).first()
+
 
 def run_stream_unsettled_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None

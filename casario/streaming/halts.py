@@ -1,60 +1,98 @@
 """Catching payments made soon after their project was reported halted or cancelled.
 
 Either side of a pair may arrive at any time, so a stream-stream join could never drop a row from
-its state, and could not split a hot project. Both feeds go to a stored ledger instead, of which
-a batch reads only the periods next to its own.
+its state, and could not split a hot project. Each feed goes to a stored ledger instead, of which a
+batch reads only its own projects, and only as far back as its rows can have partners.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casario.functions.dates import hours_after, period_number
-from casario.operators.joins import join_groups, stack
-from casario.sources.batches import BatchLog
+from casario.functions.dates import MICROS_PER_HOUR, hours_after, period_number
+from casario.operators.joins import lookup, stack
+from casario.sources.batches import BatchLog, Ledger
 from casario.sources.storage import output_path, path_in
-from casario.streaming.runner import for_each_batch, read_stream
+from casario.streaming.runner import cached, for_each_batch, read_stream
 from casario.vocabulary import DELETE, PAID, STOPPED_STATUSES
 
 WATCH_HOURS = 30 * 24
 
+# A project's day is shared among several tasks once it takes more comparisons than this.
+COMPARISONS_PER_SALT = 1_000_000
+
 _EVENT_COLUMNS = ("id_evento", "ocorrido_em", "valor_pago")
 _HALT_COLUMNS = ("id_revisao", "revisado_em", "situacao")
+_CELL = ["id_projeto", "dia"]
 
 
 def watched_entries(events: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Paid events and halting revisions as one table, numbered by periods of `WATCH_HOURS`."""
+    """Paid events and halting revisions as one table, with their `instante` in microseconds."""
     is_halt = F.col("situacao").isin(*STOPPED_STATUSES) & (F.col("operacao") != DELETE)
     paid = events.where(F.col("status_pagamento") == PAID).select("id_projeto", *_EVENT_COLUMNS)
     halts = revisions.where(is_halt).select("id_projeto", *_HALT_COLUMNS)
     return (
         stack([paid, halts])
         .where(F.isnotnull("id_projeto"))
-        .withColumn("periodo", period_number(F.coalesce("ocorrido_em", "revisado_em"), WATCH_HOURS))
+        .withColumn("instante", F.unix_micros(F.coalesce("ocorrido_em", "revisado_em")))
     )
 
 
-def payments_after_halt(payments_from: DataFrame, halts_from: DataFrame) -> DataFrame:
-    """Pair the paid events of some `watched_entries` with the recent halts among others.
+def payments_after_halt(payments: DataFrame, halts: DataFrame) -> DataFrame:
+    """Pair paid events with the halts of their project in the `WATCH_HOURS` before them.
 
-    An event is compared with the halts of its own period and the one before, not with its
-    project's whole history.
+    They meet in cells of one project and day. The payments of a busy cell are spread over salts,
+    and each of its halts is copied to all of them.
     """
-    period, halted = F.col("periodo"), F.col("revisado_em")
-    paid = payments_from.where(F.isnotnull("id_evento")).drop(*_HALT_COLUMNS)
-    halts = (
-        halts_from.where(F.isnotnull("id_revisao"))
-        .drop(*_EVENT_COLUMNS)
-        .withColumn("periodo", F.explode(F.array(period, period + 1)))
+    paid_at, halted = F.col("ocorrido_em"), F.col("revisado_em")
+    until = hours_after(halted, WATCH_HOURS)
+    payments = payments.select("id_projeto", *_EVENT_COLUMNS, _day(paid_at).alias("dia"))
+    watched_days = F.explode(F.sequence(_day(halted), _day(until))).alias("dia")
+    cells = payments.groupBy(_CELL).agg(
+        F.count("*").alias("pagos"), F.min(paid_at).alias("de"), F.max(paid_at).alias("ate")
     )
+    halts = lookup(halts.select("id_projeto", *_HALT_COLUMNS, watched_days), cells, _CELL, "inner")
+    halts = halts.where((halted <= F.col("ate")) & (until >= F.col("de")))
+    needed = F.least(F.ceil(F.sum("pagos") / COMPARISONS_PER_SALT), F.max("pagos"))
+    salts = halts.groupBy(_CELL).agg(needed.alias("sais"))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        # Adaptive execution sees few bytes here, not much work, and would merge the salts again.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = lookup(rows, salts, _CELL, "inner").withColumn("sal", salt)
+        return rows.drop("sais").repartition(tasks, *_CELL, "sal")
+
     return (
-        paid.join(halts, ["id_projeto", "periodo"])
-        .where(F.col("ocorrido_em").between(halted, hours_after(halted, WATCH_HOURS)))
-        .select(
-            "id_evento", "id_revisao", "id_projeto", "situacao", halted, "ocorrido_em", "valor_pago"
-        )
+        salted(payments, F.pmod(F.xxhash64("id_evento"), "sais"))
+        .join(salted(halts, F.explode(F.sequence(F.lit(0), F.col("sais") - 1))), [*_CELL, "sal"])
+        .where(paid_at.between(halted, until))
+        .select("id_evento", "id_revisao", "id_projeto", "situacao", halted, paid_at, "valor_pago")
     )
 
 
+class HaltWatch:
+    """The stored pairs, with the ledgers of payments and of halts behind them."""
+
+    def __init__(self, entries: DataFrame, folder: str):
+        spark, order = entries.sparkSession, ["id_projeto", "instante"]
+        payments, halts = _sides(entries)
+        self._payments = Ledger(spark, path_in(folder, "pagamentos"), payments.schema, order)
+        self._halts = Ledger(spark, path_in(folder, "paralisacoes"), halts.schema, order)
+        layout = payments_after_halt(self._payments.read(0), self._halts.read(0)).schema
+        self.pairs = BatchLog(spark, path_in(folder, "pares"), layout)
+
+    def update(self, entries: DataFrame, batch: int) -> None:
+        """Book a batch of `watched_entries`. A pair is found when its later side arrives."""
+        with cached(entries.distinct()) as arrived:
+            payments, halts = _sides(arrived)
+            payments = _book_unseen(self._payments, payments, "id_evento", batch)
+            halts = _book_unseen(self._halts, halts, "id_revisao", batch)
+        reach = payments.withColumn("instante", F.col("instante") - WATCH_HOURS * MICROS_PER_HOUR)
+        earlier_halts = self._halts.read_near(reach, batch, since="instante")
+        earlier_payments = self._payments.read_near(halts, batch, since="instante")
+        of_new_payments = payments_after_halt(payments, halts.union(earlier_halts))
+        self.pairs.write(batch, of_new_payments.union(payments_after_halt(earlier_payments, halts)))
+
+
 def run_stream_payments_after_halt(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -64,22 +102,21 @@ def run_stream_payments_after_halt(
         read_stream(spark, data_dir, "pagamentos_eventos"),
         read_stream(spark, data_dir, "projetos_revisoes"),
     )
-    ledger = BatchLog(spark, path_in(folder, "registros"), entries.schema)
-    nothing = ledger.read_batches([])
-    pairs = BatchLog(spark, path_in(folder, "pares"), payments_after_halt(nothing, nothing).schema)
-
-    def handle(arrived: DataFrame, batch: int) -> None:
-        earlier = nothing
-        if ledger.batches(before=batch):
-            # A year has about twelve periods, however many rows there are.
-            periods = [period for (period,) in arrived.select("periodo").distinct().collect()]
-            nearby = {period + step for period in periods for step in (-1, 0, 1)}
-            earlier = ledger.read(before=batch).where(F.col("periodo").isin(nearby))
-        unseen = join_groups(arrived.distinct(), earlier, ["id_evento", "id_revisao"], "left_anti")
-        fresh = ledger.write(batch, unseen)
-        # Each pair is found in the batch that brings the later of its two sides.
-        new_payments = payments_after_halt(fresh, earlier.union(fresh))
-        pairs.write(batch, new_payments.union(payments_after_halt(earlier, fresh)))
-
-    for_each_batch(entries, handle, folder, every)
-    return pairs.read()
+    watch = HaltWatch(entries, folder)
+    for_each_batch(entries, watch.update, folder, every)
+    return watch.pairs.read()
+
+
+def _day(instant: Column) -> Column:
+    return period_number(instant, 24)
+
+
+def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    payments = entries.where(F.isnotnull("id_evento")).drop(*_HALT_COLUMNS)
+    return payments, entries.where(F.isnotnull("id_revisao")).drop(*_EVENT_COLUMNS)
+
+
+def _book_unseen(ledger: Ledger, rows: DataFrame, row_id: str, batch: int) -> DataFrame:
+    """A row that is sent again has the project and instant of its first copy, which finds that."""
+    booked = ledger.read_near(rows, batch, since="instante")
+    return ledger.write(batch, rows.join(booked, row_id, "left_anti"))

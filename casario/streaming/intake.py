@@ -9,7 +9,7 @@ from casario.concurrency import concurrently
 from casario.functions.numbers import total
 from casario.operators.joins import join_groups, stack
 from casario.schema import DELIVERED_TABLES, FLAG, INTEGER, TEXT, id_column, struct_of
-from casario.sources.batches import BatchLog
+from casario.sources.batches import BatchLog, Ledger
 from casario.sources.deliveries import surplus_records, typed_records
 from casario.sources.storage import output_path, path_in
 from casario.streaming.runner import cached, for_each_batch, read_stream
@@ -18,8 +18,15 @@ from casario.streaming.runner import cached, for_each_batch, read_stream
 _IDENTITY = ("tabela", "codificacao", "resumo")
 
 # One row per batch and distinct file: its first copy, its number of copies and whether it was new.
+# indice is a short form of the digest, by which the register is sorted and searched.
 _REGISTER = struct_of(
-    tabela=TEXT, codificacao=TEXT, resumo=TEXT, id_remessa=INTEGER, copias=INTEGER, novo=FLAG
+    indice=INTEGER,
+    tabela=TEXT,
+    codificacao=TEXT,
+    resumo=TEXT,
+    id_remessa=INTEGER,
+    copias=INTEGER,
+    novo=FLAG,
 )
 
 
@@ -29,7 +36,7 @@ class FileIntake:
     def __init__(self, deliveries: DataFrame, folder: str):
         spark = deliveries.sparkSession
         rejected = surplus_records(deliveries).schema
-        self._register = BatchLog(spark, path_in(folder, "arquivos"), _REGISTER)
+        self._register = Ledger(spark, path_in(folder, "arquivos"), _REGISTER, ["indice"])
         self.quarantine = BatchLog(spark, path_in(folder, "quarentena"), rejected)
         self.tables = {
             name: BatchLog(spark, path_in(folder, name), _records(deliveries, name).schema)
@@ -38,9 +45,10 @@ class FileIntake:
 
     def load(self, deliveries: DataFrame, batch: int) -> None:
         """Register a batch of files and load those that no earlier batch held."""
-        loaded = self._register.read(before=batch).where("novo").select(*_IDENTITY, "novo")
-        seen = join_groups(_distinct_files(deliveries), loaded, _IDENTITY, "left")
-        entries = self._register.write(batch, seen.withColumn("novo", F.isnull("novo")))
+        with cached(_distinct_files(deliveries)) as arrived:
+            loaded = self._register.read_near(arrived, batch).where("novo")
+            seen = join_groups(arrived, loaded.select(*_IDENTITY, "novo"), _IDENTITY, "left")
+            entries = self._register.write(batch, seen.withColumn("novo", F.isnull("novo")))
 
         spark = deliveries.sparkSession
         fresh = deliveries.join(entries.where("novo"), "id_remessa", "left_semi")
@@ -54,7 +62,7 @@ class FileIntake:
     def summary(self) -> DataFrame:
         """Per layout: files loaded and skipped, records loaded and rejected, and distinct ids."""
         is_new = F.col("novo").cast("bigint")
-        files = self._register.read().select(
+        files = self._register.read(self._register.next_batch()).select(
             "tabela", is_new.alias("arquivos"), (F.col("copias") - is_new).alias("reenvios")
         )
         ids = stack(
@@ -85,6 +93,7 @@ def _distinct_files(deliveries: DataFrame) -> DataFrame:
         deliveries.withColumn("resumo", F.sha2("conteudo", 256))
         .groupBy(*_IDENTITY)
         .agg(F.min("id_remessa").alias("id_remessa"), F.count("*").alias("copias"))
+        .withColumn("indice", F.xxhash64("resumo"))
     )
 
 

@@ -2,6 +2,8 @@
 
 A late event changes every balance after it, so a project's movements must be kept. They go to a
 stored ledger rather than to the stream's state, where one task would hold all of a hot project.
+With each project's latest balance at hand, a batch reads that ledger only as far back as it
+reaches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casario.functions.numbers import money_total, or_zero
-from casario.operators.joins import lookup
+from casario.operators.joins import lookup, stack
 from casario.operators.keys import known_projects
 from casario.operators.sequences import Sequences
 from casario.schema import EVENT_ORDER, INSTANT, INTEGER, MONEY, MONEY_TOTAL, struct_of
-from casario.sources.batches import REMOVED, START, BatchLog, KeyedTable
+from casario.sources.batches import REMOVED, KeyedTable, Ledger
 from casario.sources.storage import output_path, path_in
 from casario.sources.tables import read_table
 from casario.streaming.runner import cached, for_each_batch, read_stream
@@ -35,48 +37,52 @@ def balance_movements(events: DataFrame) -> DataFrame:
             *EVENT_ORDER,
             F.when(paid, amount).otherwise(-amount).alias("valor"),
             paid.alias("pago"),
+            F.unix_micros("ocorrido_em").alias("instante"),
         )
     )
 
 
 class OverfundingWatch:
-    """The stored alerts, with the contracts and the ledger of movements behind them."""
+    """The stored alerts, with the projects' balances and the ledger of movements behind them."""
 
     def __init__(self, projects: DataFrame, movements: StructType, folder: str):
-        spark = projects.sparkSession
-        contracts = (
+        spark, key = projects.sparkSession, "id_projeto"
+        opening = or_zero("valor_repassado").cast(MONEY_TOTAL)
+        accounts = (
             known_projects(projects, "valor_total", "valor_repassado")
             .where(F.isnotnull("valor_total"))
-            .select("id_projeto", "valor_total", or_zero("valor_repassado").alias("saldo_inicial"))
+            .select(key, "valor_total", opening.alias("saldo_final"))
         )
-        self._contracts = BatchLog(spark, path_in(folder, "contratos"), contracts.schema)
-        self._ledger = BatchLog(spark, path_in(folder, "movimentos"), movements)
-        self.alerts = KeyedTable(spark, path_in(folder, "alertas"), ALERTS, ["id_projeto"])
-        if not self._contracts.batches():
-            self._contracts.write(START, contracts)
+        self._accounts = KeyedTable(spark, path_in(folder, "contas"), accounts.schema, [key])
+        self._ledger = Ledger(spark, path_in(folder, "movimentos"), movements, [key, "instante"])
+        self.alerts = KeyedTable(spark, path_in(folder, "alertas"), ALERTS, [key])
+        self._accounts.start(accounts)
 
     def update(self, movements: DataFrame, batch: int) -> None:
         """Book a batch of movements, and raise, move or withdraw the alerts that they affect."""
-        booked = self._ledger.read(before=batch)
-        # Going through the few resent ids spares shuffling the whole ledger for a small batch.
-        distinct = movements.distinct()
-        resent = booked.join(distinct, "id_evento", "left_semi")
-        fresh = self._ledger.write(batch, distinct.join(resent, "id_evento", "left_anti"))
-
-        with cached(self._reopened(fresh, batch)) as reopened:
-            history = lookup(booked.union(fresh), reopened, "id_projeto", "inner")
+        recent = self._ledger.read_near(movements, batch, since="instante")
+        fresh = self._ledger.write(
+            batch, movements.distinct().join(recent, "id_evento", "left_anti")
+        )
+
+        moved = fresh.groupBy("id_projeto").agg(
+            F.min("ocorrido_em").alias("desde"), money_total("valor").alias("novo")
+        )
+        balance = (F.col("saldo_final") + F.col("novo")).cast(MONEY_TOTAL)
+        touched = self._accounts.read_keys(fresh, before=batch).join(moved, "id_projeto")
+        with cached(touched.withColumn("saldo_final", balance)) as accounts:
+            self._accounts.replace(batch, accounts)
+            reopened = self._reopened(accounts, batch)
+            history = lookup(recent.union(fresh), reopened, "id_projeto", "inner")
             with cached(_steps_to_replay(history)) as steps:
                 self.alerts.replace(batch, _first_excess(steps))
 
-    def _reopened(self, fresh: DataFrame, batch: int) -> DataFrame:
-        """The contracts with new movements, unless an alert stands from before all of them."""
-        standing = self.alerts.read_keys(fresh, before=batch).select("id_projeto", "ocorrido_em")
+    def _reopened(self, accounts: DataFrame, batch: int) -> DataFrame:
+        """The accounts with new movements, unless an alert stands from before all of them."""
+        standing = self.alerts.read_keys(accounts, before=batch).select("id_projeto", "ocorrido_em")
         alerted_at = F.col("ocorrido_em")
         return (
-            fresh.groupBy("id_projeto")
-            .agg(F.min("ocorrido_em").alias("desde"))
-            .join(self._contracts.read(), "id_projeto")
-            .join(standing, "id_projeto", "left")
+            accounts.join(standing, "id_projeto", "left")
             .where(alerted_at.isNull() | (alerted_at >= F.col("desde")))
             .withColumn("alertado", alerted_at.isNotNull())
             .drop("ocorrido_em")
@@ -86,23 +92,19 @@ class OverfundingWatch:
 def _steps_to_replay(history: DataFrame) -> DataFrame:
     """The movements from each project's earliest new one on, after a single opening step.
 
-    What came earlier raised no alert and still does not, so it is summed into that step, whose
-    null position sorts first.
+    What came earlier raised no alert and still does not. The opening step, whose null position
+    sorts first, takes the latest balance back to where it stood before these movements.
     """
-    replayed = F.col("ocorrido_em") >= F.col("desde")
-    return history.groupBy(
-        "id_projeto",
-        "valor_total",
-        "saldo_inicial",
-        "alertado",
-        *(F.when(replayed, F.col(name)).alias(name) for name in (*EVENT_ORDER, "pago")),
-    ).agg(money_total("valor").alias("valor"))
+    account = ["id_projeto", "valor_total", "saldo_final", "alertado"]
+    replayed = history.where(F.col("ocorrido_em") >= F.col("desde"))
+    openings = replayed.groupBy(account).agg((-money_total("valor")).alias("valor"))
+    return stack([replayed.select(*account, *EVENT_ORDER, "pago", "valor"), openings])
 
 
 def _first_excess(steps: DataFrame) -> DataFrame:
     """Each project's alert, or the removal of its standing alert if there is none any more."""
     timeline = Sequences(steps, ["id_projeto"], EVENT_ORDER)
-    balance = (F.col("saldo_inicial") + F.col("movimentado")).cast(MONEY_TOTAL)
+    balance = (F.col("saldo_final") + F.col("movimentado")).cast(MONEY_TOTAL)
     exceeds = F.col("pago") & (balance > F.col("valor_total"))
     return (
         timeline.running_total(steps, F.col("valor"), "movimentado")

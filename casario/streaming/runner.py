@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from casario.schema import SCHEMAS
 from casario.sources.storage import is_file, path_in
@@ -43,15 +42,15 @@ def for_each_batch(
 ) -> None:
     """Pass each micro-batch and its number to `handle`, which may be given one again."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    _run(stream.sparkSession, writer, folder, every)
-
-
-def append_to_table(stream: DataFrame, folder: str, every: str | None) -> DataFrame:
-    """Append every row exactly once to the Parquet table ``linhas`` and return that table."""
-    path = path_in(folder, "linhas")
-    spark = stream.sparkSession
-    _run(spark, stream.writeStream.format("parquet").option("path", path), folder, every)
-    return spark.read.schema(stream.schema).parquet(path)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = writer.option("checkpointLocation", path_in(folder, "checkpoint")).trigger(**trigger)
+    # A stream copies the session's settings as it starts, so they can be taken back at once.
+    with _state_defaults(stream.sparkSession):
+        query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @contextmanager
@@ -67,18 +66,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", path_in(folder, "checkpoint")).trigger(**trigger)
-    # A stream copies the session's settings as it starts, so they can be taken back at once.
-    with _state_defaults(spark):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings for state that the session has not chosen itself."""

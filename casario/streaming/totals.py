@@ -35,17 +35,16 @@ def run_stream_payments_by_stage(
     states = KeyedTable(spark, path_in(folder, "pagamentos"), events.schema, ["id_pagamento"])
     totals = BatchLog(spark, path_in(folder, "totais"), opening_totals.schema)
     states.start(unversioned(extract, events, EVENT_ORDER))
-    if not totals.batches():
+    if not totals.has(START):
         totals.write(START, _stage_totals([_contributions(states.read(before=0), +1)]))
 
     def handle(rows: DataFrame, batch: int) -> None:
-        applied = states.merge(batch, rows, EVENT_ORDER)
-        replaced = states.read_keys(applied, before=batch)
+        applied, replaced = states.merge(batch, rows, EVENT_ORDER)
         changes = [_contributions(replaced, -1), _contributions(applied, +1)]
-        totals.write(batch, _stage_totals([totals.read_latest(before=batch), *changes]))
+        totals.write(batch, _stage_totals([totals.read_batches([batch - 1]), *changes]))
 
     for_each_batch(events, handle, folder, every)
-    return totals.read_latest().drop("com_valor")
+    return totals.read_batches(totals.batches()[-1:]).drop("com_valor")
 
 
 def _contributions(payments: DataFrame, sign: int) -> DataFrame:

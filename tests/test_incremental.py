@@ -13,6 +13,7 @@ from casario.catalog import all_queries
 from casario.jobs.editions import CoverageEditions
 from casario.jobs.reflag import apply_revised_starts, open_flagged_payments
 from casario.schema import DELIVERED_TABLES, INTEGER, TEXT, id_column, struct_of
+from casario.sources import batches, ranges
 from casario.sources.batches import REMOVED, BatchLog, KeyedTable
 from casario.sources.feeds import ArrivalPeriod
 from casario.sources.tables import read_tables
@@ -35,6 +36,13 @@ STREAM_INPUTS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def like_large_histories(monkeypatch):
+    """Make small tables take the paths of large ones: look-ups by key range, and merged batches."""
+    monkeypatch.setattr(ranges, "RESTRICT_FROM_BYTES", 100)
+    monkeypatch.setattr(batches, "FAN_IN", 2)
+
+
 def forget_last_commit(output_dir) -> None:
     """Leave a stream as if it had died after writing its last batch but before recording that."""
     (commits,) = output_dir.glob("*/checkpoint/commits")
@@ -177,12 +185,16 @@ def test_feed_jobs_resume_after_a_failed_write(
         ("refresh_deficit_coverage", "projetos_revisoes", None),
     ],
 )
-def test_feed_jobs_pick_up_rows_that_arrive_within_an_open_period(
+def test_feed_jobs_pick_up_rows_of_open_and_of_passed_periods(
     spark, untidy, tmp_path, name, feed, key
 ):
-    middle, output = hour(1700), tmp_path / "out"
-    early = [row for row in untidy[feed] if row["recebido_em"] < middle]
-    late = [row for row in untidy[feed] if row["recebido_em"] >= middle]
+    def lands_late(number: int, row: dict) -> bool:
+        received = row["recebido_em"]
+        return received >= hour(1700) or received.month == 6 or number % 7 == 0
+
+    output, rows = tmp_path / "out", list(enumerate(untidy[feed]))
+    early = [row for number, row in rows if not lands_late(number, row)]
+    late = [row for number, row in rows if lands_late(number, row)]
     QUERIES[name](spark, add_rows(tmp_path, **untidy | {feed: early}), str(output))
     data_dir = add_rows(tmp_path, **{feed: late})
 
@@ -222,9 +234,31 @@ def test_reflagging_keeps_every_payment_and_is_idempotent(spark, untidy, untidy_
     assert_same_rows(*([row for row in rows if row[1] not in revised] for rows in (after, before)))
 
 
-def test_keyed_table_across_replays_and_snapshots(spark, tmp_path):
+def test_reflagging_in_several_runs_gives_the_result_of_one(spark, tmp_path):
+    add_rows(
+        tmp_path,
+        projetos=[{"id_projeto": n, "dt_inicio": "2020-01-01"} for n in (1, 2, 3)],
+        pagamentos=[{"id_projeto": n, "dt_pagamento": "2020-06-01"} for n in (1, 2, 3)],
+    )
+    # The first project is revised twice, the second is revised back, and the third is revised last.
+    parts = [
+        {1: "2021-01-01", 2: "2021-01-01"}, {1: "2021-02-01", 2: "2020-01-01"}, {3: "2022-01-01"}
+    ]
+    for part, starts in enumerate(parts):
+        header = {"operacao": "U", "revisado_em": hour(part), "recebido_em": hour(part)}
+        revisions = [
+            header | {"id_revisao": 10 * part + project, "id_projeto": project, "dt_inicio": start}
+            for project, start in starts.items()
+        ]
+        data_dir = add_rows(tmp_path, projetos_revisoes=revisions)
+        changed = QUERIES["reflag_payments"](spark, data_dir, str(tmp_path / "out"))
+        assert_matches_sql(changed, "reflag_payments", data_dir)
+    assert sorted(tuples(changed, "id_projeto")) == [(1,), (3,)]
+
+
+def test_keyed_table_across_replays_and_merges(spark, tmp_path):
     layout = struct_of(key=INTEGER, version=INTEGER, value=TEXT)
-    table = KeyedTable(spark, str(tmp_path), layout, ["key"], compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), layout, ["key"])
     start = [(None, None, "no key")] * 2 + [(key, None, "start") for key in [*range(20), 3, 19]]
     table.start(spark.createDataFrame(start, layout))
     dice, newest = random.Random(0), {}
@@ -244,19 +278,20 @@ def test_keyed_table_across_replays_and_snapshots(spark, tmp_path):
         changed = [tuple(row) for *row, removed in newest.values() if not removed]
         assert_same_rows(table.read(), untouched + changed)
 
-    assert table.merge(5, rows, ["version"]).isEmpty()
+    assert table.merge(5, rows, ["version"]).applied.isEmpty()
     assert_same_rows(table.read(before=0), start)
-    assert (tmp_path / "snapshots" / "batch=1").exists()
+    assert (tmp_path / "span=4" / "batch=3").exists()
 
 
-def test_a_table_is_rewritten_only_once_its_changes_are_large(spark, tmp_path):
+def test_changes_are_merged_without_rewriting_the_table(spark, tmp_path):
     rows = spark.range(100_000, numPartitions=1).withColumn("value", F.xxhash64("id"))
-    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], compact_every=1)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
     table.start(rows)
     for batch, changed in enumerate([10, 10, 50_000, 10]):
         table.replace(batch, rows.where(F.col("id") < changed))
 
-    assert {path.name for path in tmp_path.glob("snapshots/*")} == {"batch=-1", "batch=2"}
+    assert spark.read.parquet(str(tmp_path / "span=2" / "batch=1")).count() == 10
+    assert spark.read.parquet(str(tmp_path / "span=4" / "batch=3")).count() == 50_000
     assert table.read().count() == 100_000
 
 
