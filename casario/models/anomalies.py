@@ -3,8 +3,9 @@
 Each instalment is described by three measures, and each building stage learns their median and
 spread, which the very outliers being sought cannot distort. A surprise is -2 ln of how likely
 something is compared with the usual case: a measure's distance from its median, a measure that
-cannot be taken, or a rare stage label. The score is the square root of the summed surprises, so
-for mild cases it reads like a number of standard deviations.
+cannot be taken, an amount that is missing or not positive, or a rare stage label. The score is the
+square root of the summed surprises, so for mild cases it reads like a number of standard
+deviations.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,9 +34,13 @@ NORMAL_QUARTILE_RANGE = 1.349
 LEAST_SPREAD = 0.05
 
 # What is measured, by the name under which it is given as the main reason (motivo).
-MEASURES = ("valor_no_contrato", "valor_no_projeto", "momento")
+AMOUNT_MEASURES = ("valor_no_contrato", "valor_no_projeto")
+MEASURES = (*AMOUNT_MEASURES, "momento")
 RARE_STAGE = "etapa_rara"
 
+# Amounts that cannot be measured. Each is one surprise, in place of both `AMOUNT_MEASURES`.
+UNUSABLE_AMOUNTS = {"valor_ausente": "valor_pago IS NULL", "valor_nao_positivo": "valor_pago <= 0"}
+
 
 def payment_measures(payments: DataFrame, projects: DataFrame) -> DataFrame:
     """Every instalment with its three measures, null where one cannot be taken.
@@ -79,14 +84,16 @@ def stage_norms(measured: DataFrame) -> DataFrame:
     def norm(measure: str) -> Column:
         quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000)
         spread = (quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE
+        is_gap = F.when(_applies(measure), F.isnull(measure))
         return F.struct(
             quartiles[1].alias("mediana"),
             F.greatest(spread, F.lit(LEAST_SPREAD)).alias("desvio"),
-            F.avg(F.isnull(measure).cast("double")).alias("lacunas"),
+            F.avg(is_gap.cast("double")).alias("lacunas"),
         ).alias(f"norma_{measure}")
 
-    stages = measured.groupBy("etapa").agg(F.count("*").alias("linhas"), *map(norm, MEASURES))
-    norms = materialize(stages)
+    unusable = (F.count_if(F.expr(holds)).alias(name) for name, holds in UNUSABLE_AMOUNTS.items())
+    stages = measured.groupBy("etapa")
+    norms = materialize(stages.agg(F.count("*").alias("linhas"), *unusable, *map(norm, MEASURES)))
     return norms.withColumn("frequencia", ratio("linhas", norms.select(F.max("linhas")).scalar()))
 
 
@@ -97,9 +104,12 @@ def score_payments(measured: DataFrame, norms: DataFrame) -> DataFrame:
         norm = F.col(f"norma_{measure}")
         distance = (F.col(measure) - norm["mediana"]) / norm["desvio"]
         of_distance = (DEGREES_OF_FREEDOM + 1) * F.log1p(distance * distance / DEGREES_OF_FREEDOM)
-        return F.coalesce(of_distance, -2 * F.log(norm["lacunas"]))
+        of_gap = -2 * F.log(norm["lacunas"])
+        return F.when(_applies(measure), F.coalesce(of_distance, of_gap)).otherwise(0.0)
 
     surprises = {name: surprise(name) for name in MEASURES} | {RARE_STAGE: -2 * F.log("frequencia")}
+    for name, holds in UNUSABLE_AMOUNTS.items():
+        surprises[name] = F.when(F.expr(holds), -2 * F.log(ratio(name, "linhas"))).otherwise(0.0)
     reasons = (
         F.struct(value.alias("peso"), F.lit(name).alias("nome"))
         for name, value in surprises.items()
@@ -131,3 +141,7 @@ def run_payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     payments, projects = read_tables(spark, data_dir, "pagamentos", "projetos")
     measured = materialize(payment_measures(payments, projects))
     return rank_unusual(score_payments(measured, stage_norms(measured)))
+
+
+def _applies(measure: str) -> Column:
+    return F.col("valor_pago") > 0 if measure in AMOUNT_MEASURES else F.lit(True)

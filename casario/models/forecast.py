@@ -21,8 +21,7 @@ from casario.vocabulary import EXTRACT_DAY
 HELD_OUT_MONTHS = 3
 FORECAST_MONTHS = 6
 
-# The first months of the history set the starting level, and the others are smoothed.
-HISTORY_MONTHS = 36
+# A state's first months set its starting level, and all later ones are smoothed.
 WARM_UP_MONTHS = 12
 SMOOTHING_FACTORS = (0.1, 0.15, 0.2, 0.3, 0.4, 0.5)
 
@@ -39,9 +38,8 @@ def disbursement_forecast(monthly: DataFrame, today: date) -> DataFrame:
     # Months are counted from the first hidden one, so the history has negative numbers.
     cutoff = F.add_months(F.lit(today.replace(day=1)), -HELD_OUT_MONTHS)
     number = month_number(F.col("mes")) - month_number(cutoff)
-    in_view = number.between(-HISTORY_MONTHS, HELD_OUT_MONTHS - 1)
-    # A state's list has at most one entry for each of the months in view.
-    entries = F.collect_list(F.when(in_view, F.struct(number, "valor_pago")))
+    # A state's list has at most one entry for each calendar month.
+    entries = F.collect_list(F.when(number < HELD_OUT_MONTHS, F.struct(number, "valor_pago")))
     series = (
         monthly.dropna(subset="uf")
         .groupBy("uf")
@@ -56,7 +54,7 @@ def disbursement_forecast(monthly: DataFrame, today: date) -> DataFrame:
         return F.dayofmonth(F.last_day(F.add_months(cutoff, month)))
 
     ahead = F.col("adiante")
-    daily = F.transform(_months(-HISTORY_MONTHS, -1), lambda past: ratio(paid(past), days(past)))
+    daily = F.transform(_months(F.col("primeiro"), -1), lambda past: ratio(paid(past), days(past)))
     return (
         _with_smoothed_level(series.withColumn("historico", daily))
         .withColumn("adiante", F.explode(_months(0, FORECAST_MONTHS - 1)))
@@ -94,7 +92,8 @@ def run_disbursement_forecast(
 def _with_smoothed_level(series: DataFrame) -> DataFrame:
     """Add `nivel`: where the array `historico` ends up under its best smoothing factor."""
     history, cap = F.col("historico"), F.col("limite")
-    changes = F.zip_with(history, F.slice(history, 2, HISTORY_MONTHS), lambda a, b: F.abs(b - a))
+    months = F.size(history)
+    changes = F.zip_with(history, F.slice(history, 2, months), lambda a, b: F.abs(b - a))
     moves = F.sort_array(F.filter(changes, lambda change: change > 0))
     median_move = F.get(moves, F.shiftright(F.size(moves), 1))
 
@@ -108,13 +107,13 @@ def _with_smoothed_level(series: DataFrame) -> DataFrame:
             return state(so_far["erro"] + F.abs(error), level)
 
         start = state(F.lit(0.0), _mean(F.slice(history, 1, WARM_UP_MONTHS)))
-        return F.aggregate(F.slice(history, WARM_UP_MONTHS + 1, HISTORY_MONTHS), start, step)
+        return F.aggregate(F.slice(history, WARM_UP_MONTHS + 1, months), start, step)
 
     best = F.array_min(F.transform(F.lit(list(SMOOTHING_FACTORS)), smooth))
     return series.withColumn("limite", ERROR_CAP * median_move).withColumn("nivel", best["nivel"])
 
 
-def _months(first: int, last: int) -> Column:
+def _months(first: Column | int, last: int) -> Column:
     return F.sequence(F.lit(first), F.lit(last))
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from casario.models.anomalies import run_payment_anomaly_scores
-from casario.models.forecast import run_disbursement_forecast
+from casario.models.forecast import disbursement_forecast, run_disbursement_forecast
 from casario.models.income import run_income_imputation
 from casario.models.lateness import run_late_completion_model
 from casario.models.segments import run_municipality_segments
@@ -253,6 +253,38 @@ def test_forecast_follows_a_lasting_change_but_not_a_freak_or_a_hidden_month(spa
     assert dict(tuples(june, "uf", "valor_previsto")) == pytest.approx(expected, rel=0.02)
 
 
+def test_forecast_learns_from_a_states_first_month_on(spark):
+    months = [date(year, month, 1) for year in range(2020, 2027) for month in range(1, 13)][:73]
+    rows = [("long", month, 1000 + 100 * (month.month % 3)) for month in months]
+    rows += [
+        ("rich past", month, amount * (50 if month.year < 2022 else 1)) for _, month, amount in rows
+    ]
+    rows += [("new", date(2026, 1, 1), 3100)]
+    monthly = spark.createDataFrame(rows, "uf string, mes date, valor_pago long")
+
+    june = disbursement_forecast(monthly, date(2026, 5, 1)).where("mes = '2026-06-01'")
+
+    forecasts = dict(tuples(june, "uf", "valor_previsto"))
+    assert forecasts["rich past"] != forecasts["long"]
+    assert forecasts["new"] == pytest.approx(3000)
+
+
+def test_an_unusable_amount_is_one_surprise_with_a_reason_of_its_own(spark, tmp_path):
+    amounts = [None] * 20 + [0, -5] + [100] * 978
+    payments = [
+        {"id_pagamento": n, "id_projeto": n, "etapa": "a", "valor_pago": amount}
+        for n, amount in enumerate(amounts)
+    ]
+    projects = [{"id_projeto": n, "valor_total": 500} for n in range(len(amounts))]
+    data_dir = add_rows(tmp_path, pagamentos=payments, projetos=projects)
+
+    scores = run_payment_anomaly_scores(spark, data_dir).where("id_pagamento BETWEEN 19 AND 21")
+
+    expected = [("valor_ausente", math.sqrt(-2 * math.log(0.02)))]
+    expected += [("valor_nao_positivo", math.sqrt(-2 * math.log(0.002)))] * 2
+    assert_same_rows(tuples(scores, "motivo", "pontuacao"), expected)
+
+
 def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
     dice = random.Random(0)
     schedule = {"dt_inicio": "2020-01-01", "dt_conclusao_prevista": "2022-01-01"}
