@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casario.functions.numbers import total
+from casario.operators.cleaning import COPIES
 from casario.operators.joins import stack
 from casario.vocabulary import AMOUNT_INCONSISTENT, DATE_INVALID
 
@@ -64,12 +66,15 @@ def counters(checks: list[Check], columns: list[str]) -> dict[Check, Column]:
     """One aggregate per check, named after its field, for a cleaned table with these columns.
 
     An absent key column counts no nulls, a flag that cleaning skipped has no counter, and the
-    number of early payments is null when the table has no payment dates.
+    number of early payments is null when the table has no payment dates. Where the table has the
+    column `COPIES`, a row counts that many times.
     """
     counts = {}
     for check in checks:
         if check.field == "flag_data_invalida" and "dt_pagamento" not in columns:
             counts[check] = F.lit(None)
+        elif check.field in columns and COPIES in columns:
+            counts[check] = total(F.when(check.failed, F.col(COPIES)))
         elif check.field in columns:
             counts[check] = F.count_if(check.failed)
         elif check.rule == NULL_RULE:

@@ -9,26 +9,30 @@ from pyspark.sql.types import StructField
 
 from casario.concurrency import concurrently
 from casario.functions.numbers import or_zero, percent, total
-from casario.operators.cleaning import COPIES, clean_extract, weighted_clean_payments
+from casario.operators.cleaning import COPIES, clean_extract, parse_dates, weighted_clean_payments
 from casario.operators.joins import lookup, stack
 from casario.operators.keys import known_projects, with_place
 from casario.operators.quality import flag_checks, key_checks, quality_log
-from casario.schema import TEXT, id_column
+from casario.schema import PARENTS, TEXT, id_column
 from casario.sources.storage import materialize
 from casario.sources.tables import read_extract
 
-# The table that each table links to, by that table's id column.
-PARENTS = {"projetos": "municipios", "beneficiarios": "projetos", "pagamentos": "projetos"}
-
 
 def run_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what cleaning would flag and which keys are empty, without writing any table."""
-    return quality_log(clean_extract(read_extract(spark, data_dir)))
+    raw = read_extract(spark, data_dir)
+    payments = weighted_clean_payments(raw["pagamentos"], raw["projetos"])
+    return quality_log(clean_extract(raw) | {"pagamentos": payments})
 
 
 def run_null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the empty key fields of the cleaned tables, reading no other columns."""
-    return quality_log(clean_extract(read_extract(spark, data_dir)), key_checks)
+    raw = read_extract(spark, data_dir)
+    # All that cleaning does to keys is to parse a payment's date and repeat it with its project.
+    copies = raw["projetos"].groupBy("id_projeto").agg(F.count("*").alias(COPIES))
+    payments = lookup(parse_dates(raw["pagamentos"]), copies.where(F.col(COPIES) > 1), "id_projeto")
+    weighted = payments.withColumn(COPIES, F.coalesce(COPIES, F.lit(1)))
+    return quality_log(raw | {"pagamentos": weighted}, key_checks)
 
 
 def orphan_audit(tables: dict[str, DataFrame]) -> DataFrame:

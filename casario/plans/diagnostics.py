@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from casario.functions.charsets import ungarble
 from casario.functions.dates import MICROS_PER_HOUR, strict_date, utc_day
+from casario.functions.fields import strip
 from casario.operators.cleaning import parse_dates
 from casario.operators.columns import computed_once
-from casario.operators.joins import stack
+from casario.operators.joins import lookup, stack
 from casario.sources.tables import read_extract, read_table, read_tables
 from casario.vocabulary import COMPLETED
 
@@ -35,7 +36,7 @@ def label_variants(tables: dict[str, DataFrame]) -> DataFrame:
     Reports treat each as a group of its own, and a filter on the usual label misses its rows.
     """
     spellings = _value_counts(tables, lambda name: name in LABEL_COLUMNS)
-    meaning = F.collate(F.trim(ungarble(F.col("valor"))), "UNICODE_CI_AI")
+    meaning = F.collate(strip(ungarble(F.col("valor"))), "UNICODE_CI_AI")
     # Each window holds the distinct spellings of one label, not its rows.
     commonest_first = Window.partitionBy("tabela", "campo", "sentido").orderBy(
         F.desc("linhas"), "valor"
@@ -48,6 +49,15 @@ def label_variants(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def with_usual_labels(rows: DataFrame, table: str, variants: DataFrame) -> DataFrame:
+    """The table with each of its `label_variants` replaced by the usual spelling."""
+    for name in filter(LABEL_COLUMNS.__contains__, rows.columns):
+        own = variants.where((F.col("tabela") == table) & (F.col("campo") == name))
+        rows = lookup(rows, own.select(F.col("valor").alias(name), "valor_usual"), name)
+        rows = rows.withColumn(name, F.coalesce("valor_usual", name)).drop("valor_usual")
+    return rows
+
+
 def run_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List misspelt labels with their usual spelling and the rows that reports miss over them."""
     return label_variants(read_extract(spark, data_dir))

@@ -1,7 +1,10 @@
+import re
 import unicodedata
 
+from casario.operators.quality import KEY_COLUMNS
+from casario.plans.audits import run_null_key_audit, run_quality_log
 from casario.plans.diagnostics import run_label_variants
-from tests.support import add_rows, assert_same_rows
+from tests.support import add_rows, assert_same_rows, final_plan
 from tests.untidy import garble
 
 
@@ -9,7 +12,7 @@ def test_label_variants_point_to_the_commonest_spelling_in_their_column(spark, t
     # Misspelt and corrupted on purpose for the test.
     usual = "Concluído"
     variants = ["CONCLUÍDO", " Concluído ", "Concluido", unicodedata.normalize("NFD", usual)]
-    variants += [garble(usual), garble(garble(usual))]
+    variants += [garble(usual), garble(garble(usual)), f"{usual}\t", f"{usual}\r", f"\xa0{usual}"]
     statuses = [usual] * 3 + variants * 2 + ["Concluída", "Cancelado", None]
     data_dir = add_rows(
         tmp_path,
@@ -22,3 +25,15 @@ def test_label_variants_point_to_the_commonest_spelling_in_their_column(spark, t
         [("projetos", "situacao", variant, usual, 2) for variant in variants]
         + [("beneficiarios", "sexo", "f", "F", 1)],
     )
+
+
+def test_the_null_key_audit_reads_only_key_columns(spark, untidy_dir):
+    scans = re.findall(
+        r"FileScan parquet \[(.*?)\]", final_plan(run_null_key_audit(spark, untidy_dir))
+    )
+
+    assert set(re.findall(r"(\w+)#", ",".join(scans))) == set(sum(KEY_COLUMNS.values(), ()))
+
+
+def test_the_quality_log_counts_repeated_payments_without_building_them(spark, untidy_dir):
+    assert "sequence(" not in final_plan(run_quality_log(spark, untidy_dir))
