@@ -4,21 +4,25 @@ Each job stores one typed table. Records with more fields than their header go t
 table beside it, with their file's id and their text, so that the office can be asked.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.operators.cleaning import clean_payments
-from casario.sources.deliveries import read_deliveries, surplus_records, typed_records
+from casario.schema import cleaned_column_types
+from casario.sources.deliveries import parsed_records, read_deliveries, surplus_among, typed_among
 from casario.sources.outputs import write_outputs
-from casario.sources.storage import output_folder
+from casario.sources.storage import materialize, output_folder
 from casario.sources.tables import read_table
 from casario.vocabulary import DATE_NOT_GIVEN
 
 
-def clean_payment_files(deliveries: DataFrame, projects: DataFrame) -> DataFrame:
+def clean_delivered_payments(records: DataFrame, projects: DataFrame) -> DataFrame:
     """Delivered payments, cleaned. All rows of a file without a date column are flagged as such."""
     has_dates = F.array_contains("colunas", "dt_pagamento")
-    payments = typed_records(deliveries, "pagamentos").withColumn("com_datas", has_dates)
+    payments = records.withColumn("com_datas", has_dates)
     label = F.when(F.col("com_datas"), F.col("flag_data_invalida")).otherwise(DATE_NOT_GIVEN)
     return (
         clean_payments(payments, projects)
@@ -31,35 +35,38 @@ def run_load_project_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered project files, whatever their charset and layout, into one table."""
-    deliveries = read_deliveries(spark, data_dir)
-    projects = typed_records(deliveries, "projetos").drop("extras", "colunas")
-    return _store_with_quarantine(projects, deliveries, "projetos", output_dir)
+    return _load(
+        spark, data_dir, output_dir, "projetos", lambda rows: rows.drop("extras", "colunas")
+    )
 
 
 def run_load_beneficiary_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered beneficiary files into one table, keeping fields of unknown columns."""
-    deliveries = read_deliveries(spark, data_dir)
-    beneficiaries = typed_records(deliveries, "beneficiarios").drop("colunas")
-    return _store_with_quarantine(beneficiaries, deliveries, "beneficiarios", output_dir)
+    return _load(spark, data_dir, output_dir, "beneficiarios", lambda rows: rows.drop("colunas"))
 
 
 def run_clean_payment_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered payment files and flag payments dated before their project's start."""
-    deliveries = read_deliveries(spark, data_dir)
-    payments = clean_payment_files(deliveries, read_table(spark, data_dir, "projetos"))
-    return _store_with_quarantine(payments, deliveries, "pagamentos", output_dir)
+    clean = partial(clean_delivered_payments, projects=read_table(spark, data_dir, "projetos"))
+    return _load(spark, data_dir, output_dir, "pagamentos", clean)
 
 
-def _store_with_quarantine(
-    records: DataFrame, deliveries: DataFrame, table: str, output_dir: str | None
+def _load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    table: str,
+    finish: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    folder = output_folder(records.sparkSession, output_dir)
+    """Split the table's files once, and store their finished records and their quarantine."""
+    deliveries = read_deliveries(spark, data_dir)
+    parsed = materialize(parsed_records(deliveries, table, cleaned_column_types(table)))
     outputs = {
-        f"{table}_recebidos": records,
-        f"{table}_quarentena": surplus_records(deliveries.where(F.col("tabela") == table)),
+        f"{table}_recebidos": finish(typed_among(parsed)),
+        f"{table}_quarentena": surplus_among(parsed),
     }
-    return write_outputs(outputs, folder, "parquet")[f"{table}_recebidos"]
+    return write_outputs(outputs, output_folder(spark, output_dir), "parquet")[f"{table}_recebidos"]

@@ -20,18 +20,22 @@ from casario.functions.fields import (
 )
 from casario.operators.columns import computed_once
 from casario.schema import cleaned_column_types
+from casario.sources.storage import scanned_bytes
 from casario.sources.tables import read_table
 
+# With less input than this for each core, a scan leaves some of them idle.
+_BYTES_PER_CORE = 128 * 2**20
+
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files of a data folder.
 
-    Splitting them costs far more than reading them. If the table is stored in too few parts to
-    keep all cores busy, its rows are therefore dealt out first.
+    Splitting them costs far more than reading them. If the table is too small to keep all cores
+    busy, its rows are therefore dealt out first.
     """
     deliveries = read_table(spark, data_dir, "remessas")
     cores = spark.sparkContext.defaultParallelism
-    if len(deliveries.inputFiles()) < cores:
+    if scanned_bytes(deliveries) < cores * _BYTES_PER_CORE:
         return deliveries.repartition(cores, "id_remessa")
     return deliveries
 
@@ -63,7 +67,26 @@ def typed_records(deliveries: DataFrame, table: str) -> DataFrame:
     come two that cost nothing when dropped: `extras`, the other fields as sorted ``name=value``
     entries, and `colunas`, the file's header.
     """
-    types = cleaned_column_types(table)
+    return typed_among(parsed_records(deliveries, table, cleaned_column_types(table)))
+
+
+def typed_among(parsed: DataFrame) -> DataFrame:
+    """The `typed_records` among `parsed_records`."""
+    return parsed.where(F.isnull("registro")).drop("tabela", "numero", "registro")
+
+
+def surplus_among(parsed: DataFrame) -> DataFrame:
+    """The `surplus_records` among `parsed_records`."""
+    return parsed.where(F.isnotnull("registro")).select(
+        "id_remessa", "tabela", "numero", "registro"
+    )
+
+
+def parsed_records(deliveries: DataFrame, table: str, types: dict[str, DataType]) -> DataFrame:
+    """Typed and surplus records together, so that a job that needs both splits each file once.
+
+    Each has its numero in the file, and a surplus one also its text as registro.
+    """
     # Looked up once per file. An absent column gets place -1, where every record has null.
     places = F.transform(F.lit(list(types)), lambda name: F.array_position("colunas", name) - 1)
     files = open_files(deliveries.where(F.col("tabela") == table))
@@ -74,15 +97,14 @@ def typed_records(deliveries: DataFrame, table: str) -> DataFrame:
         text = F.get("valores", index)
         return parse_field(plain_number(text) if isinstance(kind, NumericType) else text, kind)
 
-    return (
-        records.where(~_has_surplus())
-        .withColumn("valores", values)
-        .select(
-            "id_remessa",
-            *(typed(index, kind).alias(name) for index, (name, kind) in enumerate(types.items())),
-            _extras(list(types)).alias("extras"),
-            "colunas",
-        )
+    return records.withColumn("valores", values).select(
+        "id_remessa",
+        *(typed(index, kind).alias(name) for index, (name, kind) in enumerate(types.items())),
+        _extras(list(types)).alias("extras"),
+        "colunas",
+        "tabela",
+        "numero",
+        F.when(_has_surplus(), F.col("registro")).alias("registro"),
     )
 
 
