@@ -13,12 +13,15 @@ from casario.catalog import all_queries, purpose
 from casario.errors import InputError
 from casario.jobs.cleaning import QUALITY_LOG, clean_folder
 from casario.jobs.full_run import clean_and_publish
-from casario.jobs.indicators import publish_indicators
+from casario.jobs.indicators import publish_indicators, publish_indicators_from_files
+from casario.jobs.publishing import publish_extract
 from casario.jobs.reports import run_sql_reports_job
+from casario.jobs.scripts import execute_script
 from casario.plans.reports import publish_payments_view
 from casario.session import build_session
 from casario.sources.csv import UTF_8
 from casario.sources.outputs import Format, read_output, write_output
+from casario.sources.storage import read_note
 from casario.sources.tables import read_extract, register_tables
 
 SHOWN_ROWS = 30
@@ -50,7 +53,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("casario").setLevel(logging.INFO)
     try:
-        action(build_session(), **arguments).show(SHOWN_ROWS, truncate=40)
+        results = action(build_session(), **arguments)
+        for rows in results if isinstance(results, list) else [results]:
+            rows.show(SHOWN_ROWS, truncate=40)
     except InputError as error:
         print(f"casario: {error}", file=sys.stderr)
         return 1
@@ -83,6 +88,13 @@ def _parser() -> argparse.ArgumentParser:
         ["folder"],
         ["today", "file_format"],
     )
+    add(
+        "indicators-from-files",
+        publish_indicators_from_files,
+        "write the indicators of CSV files that were cleaned elsewhere",
+        ["projects_path", "municipalities_path", "output_dir"],
+        ["today", "file_format"],
+    )
     add(
         "full-run",
         _full_run,
@@ -111,6 +123,20 @@ def _parser() -> argparse.ArgumentParser:
         ["statement", "data_dir"],
         ["charset", "save_in", "file_format"],
     )
+    add(
+        "script",
+        _script,
+        "run a file of Spark SQL statements on the four raw tables and write every result",
+        ["script_path", "data_dir", "output_dir"],
+        ["today", *csv_options],
+    )
+    add(
+        "publish",
+        publish_extract,
+        "store the four raw tables and the payments view in a namespace of the catalog",
+        ["data_dir", "namespace"],
+        ["output_dir"],
+    )
     add("list", None, "list the queries and what they are for", [], [])
     return parser
 
@@ -155,3 +181,10 @@ def _sql(
     publish_payments_view(spark.table("pagamentos"))
     result = spark.sql(statement)
     return write_output(result, save_in, "consulta", file_format) if save_in else result
+
+
+def _script(spark: SparkSession, script_path: str, **options) -> list[DataFrame]:
+    script = read_note(spark, script_path)
+    if script is None:
+        raise InputError(f"{script_path} is absent")
+    return list(execute_script(spark, script, **options).values())

@@ -6,12 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from casario.concurrency import concurrently
+from casario.errors import InputError
 from casario.jobs.cleaning import cleaned_name, read_cleaned
 from casario.operators.cleaning import clean_projects
 from casario.plans.indicators import consolidated_report, indicator_tables
+from casario.schema import cleaned_column_types
+from casario.sources.csv import read_raw_csv, write_csv
 from casario.sources.outputs import Format, write_output, write_outputs
-from casario.sources.storage import materialize, output_folder
-from casario.sources.tables import read_tables, require_columns
+from casario.sources.storage import exists, materialize, output_folder, path_in, scratch_folder
+from casario.sources.tables import read_table, read_tables, require_columns
 from casario.vocabulary import EXTRACT_DAY
 
 FINAL_REPORT = "relatorio_final"
@@ -35,14 +38,18 @@ INPUT_COLUMNS = {
     "municipios": ("id_municipio", "nome_municipio", "uf", "deficit_habitacional"),
 }
 
+# The tables of one row per group are published in the order of their groups.
+_SORTED_BY = {
+    "indicador_a_eficiencia_uf": "uf",
+    "indicador_b_modalidade": "modalidade",
+    "indicador_c_deficit_vs_entregas": "uf",
+}
+
 
 def publish_indicators(
     spark: SparkSession, folder: str, today: date, file_format: Format = "csv"
 ) -> DataFrame:
-    """Write the indicator tables beside the folder's cleaned tables; return the stored report.
-
-    The report is stacked from the tables as they were written, so the two cannot disagree.
-    """
+    """Write the indicator tables beside the folder's cleaned tables; return the stored report."""
 
     def read_input(table: str) -> DataFrame:
         rows = read_cleaned(spark, folder, table, file_format)
@@ -52,8 +59,32 @@ def publish_indicators(
         return materialize(needed) if file_format == "csv" else needed
 
     inputs = concurrently(spark, (partial(read_input, table) for table in INPUT_COLUMNS))
-    written = write_outputs(indicator_tables(*inputs, today), folder, file_format)
-    return write_output(consolidated_report(written), folder, FINAL_REPORT, file_format)
+    return _write_indicators(*inputs, folder, today, file_format)
+
+
+def publish_indicators_from_files(
+    spark: SparkSession,
+    projects_path: str,
+    municipalities_path: str,
+    output_dir: str,
+    today: date,
+    file_format: Format = "csv",
+) -> DataFrame:
+    """`publish_indicators` for CSV that was cleaned elsewhere, each input a file or a folder.
+
+    Values are taken as they stand, so a transfer above its contract is not lowered.
+    """
+
+    def read_input(table: str, path: str) -> DataFrame:
+        if not exists(spark, path):
+            raise InputError(f"{path} is absent")
+        rows = read_raw_csv(spark, path, cleaned_column_types(table))
+        require_columns(rows, INPUT_COLUMNS[table], path)
+        return rows.select(*INPUT_COLUMNS[table])
+
+    paths = {"projetos": projects_path, "municipios": municipalities_path}
+    inputs = concurrently(spark, (partial(read_input, *entry) for entry in paths.items()))
+    return _write_indicators(*inputs, output_dir, today, file_format)
 
 
 def run_indicators_job(
@@ -65,3 +96,28 @@ def run_indicators_job(
     cleaned = {"projetos": clean_projects(projects), "municipios": municipalities}
     write_outputs({cleaned_name(table): rows for table, rows in cleaned.items()}, folder, "csv")
     return publish_indicators(spark, folder, today)
+
+
+def run_indicators_from_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = EXTRACT_DAY
+) -> DataFrame:
+    """Export projects and municipalities as plain CSV, and publish all indicators from that."""
+    csv_dir = scratch_folder(spark)
+
+    def export(table: str) -> str:
+        path = path_in(csv_dir, f"{cleaned_name(table)}.csv")
+        write_csv(read_table(spark, data_dir, table), path, marked=False)
+        return path
+
+    paths = concurrently(spark, (partial(export, table) for table in INPUT_COLUMNS))
+    return publish_indicators_from_files(spark, *paths, output_folder(spark, output_dir), today)
+
+
+def _write_indicators(
+    projects: DataFrame, municipalities: DataFrame, folder: str, today: date, file_format: Format
+) -> DataFrame:
+    """The report is stacked from the tables as they were written, so the two cannot disagree."""
+    tables = indicator_tables(projects, municipalities, today)
+    tables |= {name: tables[name].orderBy(column) for name, column in _SORTED_BY.items()}
+    written = write_outputs(tables, folder, file_format)
+    return write_output(consolidated_report(written), folder, FINAL_REPORT, file_format)

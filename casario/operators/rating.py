@@ -32,14 +32,22 @@ def rate_projects(
     funded_percent: int = FUNDED_PERCENT,
     large_contract: int = LARGE_CONTRACT,
 ) -> DataFrame:
-    """Add percentual_repasse, atrasado and risco to raw or cleaned projects.
+    """`rate_as_given`, with dates parsed and transfers capped first, as cleaning does."""
+    cleaned = cap_transfers(parse_dates(projects))
+    return rate_as_given(cleaned, today, funded_percent, large_contract)
 
-    Dates are parsed and transfers capped first, as cleaning does.
-    """
+
+def rate_as_given(
+    projects: DataFrame,
+    today: date,
+    funded_percent: int = FUNDED_PERCENT,
+    large_contract: int = LARGE_CONTRACT,
+) -> DataFrame:
+    """Add percentual_repasse, atrasado and risco to cleaned projects, whose values stay."""
     value, transferred = F.col("valor_total"), F.col("valor_repassado")
     late = is_late(F.col("dt_conclusao_prevista"), today)
     underfunded = is_underfunded(value, transferred, funded_percent)
-    return cap_transfers(parse_dates(projects)).withColumns(
+    return projects.withColumns(
         {
             "percentual_repasse": percent(transferred, value),
             "atrasado": late,

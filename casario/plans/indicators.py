@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.functions.numbers import money_total, or_zero, percent, ratio, total
-from casario.operators.cleaning import clean_projects
+from casario.operators.cleaning import clean_projects, parse_dates
 from casario.operators.columns import where_present
 from casario.operators.joins import stack
-from casario.operators.rating import is_active, rate_projects
+from casario.operators.rating import is_active, rate_as_given
 from casario.sources.tables import read_tables
 from casario.vocabulary import COMPLETED, EXTRACT_DAY, RUNNING
 
@@ -146,7 +146,7 @@ def run_deficit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_risk(projects: DataFrame, municipalities: DataFrame, today: date) -> DataFrame:
     """Every active project with its risk class. Projects without a municipality stay."""
     return (
-        rate_projects(projects.where(is_active()), today)
+        rate_as_given(parse_dates(projects.where(is_active())), today)
         .drop("nome_municipio", "uf")
         .join(_places(municipalities), "id_municipio", "left")
         .select(
@@ -175,14 +175,14 @@ def run_project_risk(spark: SparkSession, data_dir: str, today: date = EXTRACT_D
 def indicator_tables(
     projects: DataFrame, municipalities: DataFrame, today: date
 ) -> dict[str, DataFrame]:
-    """The six indicator tables as they are published, by name."""
+    """The six indicator tables by the names that they are published under."""
     inputs = (projects, municipalities)
     return {
-        "indicador_a_eficiencia_uf": delivery_efficiency(*inputs).orderBy("uf"),
+        "indicador_a_eficiencia_uf": delivery_efficiency(*inputs),
         "indicador_b_top10_municipios": top_municipalities(*inputs),
-        "indicador_b_modalidade": investment_by_modality(*inputs).orderBy("modalidade"),
+        "indicador_b_modalidade": investment_by_modality(*inputs),
         "indicador_b_resumo": investment_concentration(*inputs),
-        "indicador_c_deficit_vs_entregas": deficit_coverage(*inputs).orderBy("uf"),
+        "indicador_c_deficit_vs_entregas": deficit_coverage(*inputs),
         "indicador_d_risco_projetos": project_risk(*inputs, today),
     }
 

@@ -67,3 +67,15 @@ def test_sql_sees_the_raw_tables_and_the_payments_view(untidy_dir, capsys):
 def test_mistakes_end_with_a_message(tmp_path, capsys, arguments, message):
     assert cli.main(["query", *arguments, str(tmp_path)]) == 1
     assert message in capsys.readouterr().err
+
+
+def test_a_script_shows_and_writes_every_result(untidy_dir, tmp_path, capsys):
+    script = tmp_path / "consultas.sql"
+    script.write_text(
+        "SELECT 'primeira'; SELECT count(*) AS linhas FROM projetos", encoding="utf-8"
+    )
+
+    assert cli.main(["script", str(script), untidy_dir, str(tmp_path / "out")]) == 0
+    shown = capsys.readouterr().out
+    assert shown.index("primeira") < shown.index("linhas")
+    assert (tmp_path / "out" / "comando_2" / "_SUCCESS").exists()
