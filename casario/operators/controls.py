@@ -7,6 +7,14 @@ from casario.functions.numbers import money_total
 from casario.operators.joins import stack
 from casario.schema import MONEY_TOTAL
 
+# The column of each raw table whose sum serves as its control total.
+_SUMMED = {
+    "municipios": "deficit_habitacional",
+    "projetos": "valor_total",
+    "beneficiarios": "renda_mensal",
+    "pagamentos": "valor_pago",
+}
+
 
 def control_totals(
     outputs: dict[str, DataFrame], summed: dict[str, str | None], name_column: str
@@ -21,3 +29,10 @@ def control_totals(
         )
         for name, column in summed.items()
     )
+
+
+def totals_by_fate(rows: DataFrame, table: str) -> DataFrame:
+    """The number and control sum of a raw table's rows for each destino that a job gave them."""
+    return rows.groupBy(F.lit(table).alias("tabela"), "destino").agg(
+        F.count("*").alias("linhas"), money_total(_SUMMED[table]).alias("soma_controle")
+    )

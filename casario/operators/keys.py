@@ -6,12 +6,18 @@ read and only one per task is shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casario.operators.joins import lookup
 
 
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row's values."""
+    # The hash skips nulls, so their places are hashed too: (null, 1) must differ from (1, null).
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def known_rows(table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The key and `columns` of each *known* id: one that is not null and whose rows all agree.
 
@@ -20,11 +26,9 @@ def known_rows(table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     unwanted columns out of the shuffle. Only rows of one id are compared with each other, so the
     chance of missing a conflict is 2**-64 whatever the size of the table.
     """
-    # The hash skips nulls, so their places are hashed too: (null, 1) must differ from (1, null).
-    fingerprint = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
     return (
         table.where(F.col(key).isNotNull())
-        .select(key, *columns, fingerprint.alias("_fingerprint"))
+        .select(key, *columns, row_fingerprint(table.columns).alias("_fingerprint"))
         .groupBy(key)
         .agg(
             (F.min("_fingerprint") == F.max("_fingerprint")).alias("_agree"),
