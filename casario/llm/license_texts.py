@@ -166,7 +166,8 @@ def labelled_paragraphs(families: Mapping[str, Family]) -> Iterator[tuple[str, s
     def vary(text: str) -> str:
         return f"{chance.choice(_ORDINARY)} {text}" if chance.random() < 0.5 else text
 
-    for family, (names, notices) in {**families, UNKNOWN: Family(_OTHER_LICENCES, _ORDINARY)}.items():
+    classes = {**families, UNKNOWN: Family(_OTHER_LICENCES, _ORDINARY)}
+    for family, (names, notices) in classes.items():
         for name in names:
             for citation in _CITATIONS:
                 yield family, vary(citation.format(name))

@@ -78,7 +78,9 @@ def fit_license_model(
     The corpus may be empty.
     """
     spark, classes = documents.sparkSession, [UNKNOWN, *families]
-    wording = [(family, text) for family, parts in families.items() for part in parts for text in part]
+    wording = [
+        (name, text) for name, own in families.items() for text in (*own.names, *own.notices)
+    ]
     wording, made = _labelled(spark, wording), _labelled(spark, labelled_paragraphs(families))
     templates = {family: [] for family in families}
     for family, ngrams in wording.select("family", _ngrams(F.col("words"))).collect():

@@ -53,8 +53,10 @@ class Recipe:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not self.levels or min(self.max_epochs - 1, self.corpus_share, self.total_tokens or 0) < 0:
-            raise ValueError("A recipe needs a level, an epoch and a budget that is not negative")
+        if not self.levels or self.max_epochs < 1:
+            raise ValueError("A recipe needs at least one level and one epoch")
+        if min(self.corpus_share, self.total_tokens or 0) < 0:
+            raise ValueError("A budget cannot be negative")
 
 
 def translate_labels(label: Column, table: Mapping, default: str | float) -> Column:
@@ -144,7 +146,8 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
             .withColumns({"weight": weight(depth), "supply": F.col("tokens") * recipe.max_epochs})
             .withColumn("parent", ancestor(depth - 1, "parent"))
         )
-        budgets = _divide(children.join(budgets.select(F.col("path").alias("parent"), "budget"), "parent"))
+        parents = budgets.select(F.col("path").alias("parent"), "budget")
+        budgets = _divide(children.join(parents, "parent"))
     return budgets.select("path", "tokens", "budget")
 
 

@@ -89,7 +89,7 @@ class NearDedup:
         )
 
     def _components(self, documents: DataFrame, bags: DataFrame) -> DataFrame:
-        """The `component` of each `node` that is linked to another; a bag's node is its first row."""
+        """The `component` of each `node` that has a link. A bag's node is its first row."""
         entries = bags.select("first.node", "weight", F.explode("buckets").alias("bucket"))
         shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
         members = materialize(join_salted(entries, materialize(shared), ["bucket"], ["node"]))

@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, applied to the tables of a data folder."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ MIX_LEVELS = (
 TRAINING_MIX = Recipe(MIX_LEVELS, corpus_share=1.0, max_epochs=4)
 
 
+def crosscheck_sql(name: str) -> str:
+    """The DuckDB statement ``sql/<name>.sql``, which the tests hold a query to."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def with_domain(documents: DataFrame) -> DataFrame:
     """Add the `domain` of each document's source."""
     return documents.withColumn("domain", translate_labels(F.col("source"), SOURCE_DOMAINS, "web"))

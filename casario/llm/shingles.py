@@ -76,8 +76,10 @@ class Similarity:
     """One of `WEIGHTINGS`. With the default a much repeated line cannot outweigh all the rest."""
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1 or self.weighting not in WEIGHTINGS:
-            raise ValueError(f"{self} needs a threshold up to 1, a word and a known weighting")
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise ValueError("The threshold must be above 0 and at most 1, and shingles not empty")
+        if self.weighting not in WEIGHTINGS:
+            raise ValueError(f"weighting must be one of {', '.join(WEIGHTINGS)}")
 
     def bags(self, texts: pa.Array) -> Bags:
         """The weighted shingles of the texts."""
