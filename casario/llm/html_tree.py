@@ -42,12 +42,13 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation"
     " search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb"
-    " breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer disqus"
-    " foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo recommended related replies reply respond share sharing sidebar"
-    " signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_FURNITURE_WORD = re.compile(
+    r"ads?|alert|aside|consent|copyright|disclaimer|discussion|foot|gdpr|legal|login|masthead|modal"
+    r"|nav|overlay|pager|pagination|popup|promos?|rail|repl(?:y|ies)|respond|share|sharing|side"
+    r"|signup|social|toolbar|topbar"
+    r"|(?:adsby|advert|banner|breadcrumb|comment(?!ary)|cookie|disqus|footer|header|menu|navbar"
+    r"|navigation|newsletter|notice|notification|recommend|related|sidebar|sponsor|subscri"
+    r"|widget)\w*"
 )
 
 # Furniture of these kinds stands within a block, and is cut out of its text. In highlighted code,
@@ -60,7 +61,7 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Classes that say what an element has or is filed under, not what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
 
 @dataclass(eq=False, slots=True)
@@ -69,7 +70,8 @@ class Element:
 
     tag: str
     parent: "Element | None"
-    classes: str = ""
+    names: frozenset[str] = frozenset()
+    """The words of its class, id and item property."""
     is_furniture: bool = False
     is_content: bool = False
     is_unseen: bool = False
@@ -83,6 +85,8 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
+    """The part of its points that comes from paragraphs directly in it."""
 
 
 class Block(NamedTuple):
@@ -161,7 +165,7 @@ class _Reader(HTMLParser):
                 self._close_through(element)
 
     def _close_through(self, element: Element) -> None:
-        if self._current.block is not element.parent.block and not element.is_unseen:
+        if self._current.block is not element.parent.block:
             self.end_block()
         while self._current is not element.parent:
             self._open[self._current.tag] -= 1
@@ -169,16 +173,18 @@ class _Reader(HTMLParser):
 
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
-    element = Element(tag, parent, attributes.get("class") or "")
+    element = Element(tag, parent)
     element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
     element.is_unseen = parent.is_unseen or tag in _UNSEEN
     element.is_furniture = tag in _FURNITURE_TAGS
     element.is_content = tag in ("article", "main")
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop"))
-        words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
+        words = frozenset(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names))))
+        element.names = words
         role = attributes.get("role")
-        element.is_furniture |= role in _FURNITURE_ROLES or bool(words & _FURNITURE_WORDS)
+        element.is_furniture |= role in _FURNITURE_ROLES
+        element.is_furniture |= any(map(_FURNITURE_WORD.fullmatch, words))
         element.is_content |= role in _CONTENT_WORDS or bool(words & _CONTENT_WORDS)
         element.is_unseen |= (
             "hidden" in attributes

@@ -5,6 +5,7 @@ the more distant ones. An element's points are discounted by the share of its te
 The best container is the article, together with those of its siblings that continue it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,18 +19,25 @@ from casario.llm.html_tree import HEADINGS, Block, Element, parse
 # What a paragraph's parent, grandparent and so on get of its points.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
+# A paragraph gets one point from this length on, and up to three more for each hundred characters.
 FULL_PARAGRAPH_CHARS = 25
+
+# Added for markup that names an element as content, and the factor for text under the headline.
 CONTENT_BONUS = 25
-HEADLINED_ARTICLE_FACTOR = 3
+HEADLINE_FACTOR = 3
+
 MAX_LINK_DENSITY = 0.5
+MAX_BYLINE_CHARS = 60
 
-# A sibling continues the article if it reaches this score, and this share of the best one.
-SIBLING_SCORE = 10
+# A sibling continues the article if its own paragraphs reach these points, and this share of the
+# best container's.
+SIBLING_POINTS = 10
 SIBLING_SHARE = 0.2
 
 # Elements that are part of a text, not containers of one.
 _PROSE = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
-_PARTS_OF_PROSE = _PROSE | frozenset("dd dt li tbody thead tr".split())
+_ITEMS = frozenset("dd dt figcaption li tbody thead tr".split())
+_CELLS = frozenset(("td", "th"))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -37,8 +45,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
     Character references are decoded and white space within a block becomes one space. Null or
     empty HTML and pages without an article give an empty text; broken, deeply nested and very long
-    pages are read whole. Each row is handled by itself, without a shuffle, so ids and repeated rows
-    play no part. An empty table gives no rows.
+    pages are read whole, and of containers that tie the first wins. Each row is handled by itself,
+    without a shuffle, so ids and repeated rows play no part. An empty table gives no rows.
     """
 
     def extract_slice(sources: pa.Array) -> pa.Array:
@@ -63,9 +71,7 @@ def main_text(html: str) -> str:
 
     kept = set(_with_siblings(_whole_container(best), elements))
     for element in elements:
-        is_text = element.tag == "p" or element.tag in HEADINGS or element.block is not element
-        is_item = element.tag in _PARTS_OF_PROSE - _PROSE or element.tag in ("td", "th")
-        if element.parent in kept and (is_text or is_item or not _is_link_list(element)):
+        if element.parent in kept and not _is_link_list(element):
             kept.add(element)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
@@ -86,7 +92,7 @@ def _note_landmarks(elements: list[Element]) -> None:
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks that are not in menus, notices, comments and the like."""
     most = max(elements[0].paragraphs / 2, 1)
-    dropped, in_article = set(), set()
+    dropped, in_article = set(_posts(elements, blocks)), set()
     for element in elements:
         # Some sites wrap the whole page in a form, or in an element named after its sidebar.
         is_wrapper = element.has_main or (element.has_headline and element.paragraphs > most)
@@ -99,14 +105,35 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     return [block for block in blocks if block.element not in dropped]
 
 
+def _posts(elements: list[Element], blocks: list[Block]) -> Iterator[Element]:
+    """Comments and teasers that nothing names as such: like boxes in a row, each with a byline."""
+    signed = set()
+    for element, text, link_chars in blocks:
+        is_prose = element.tag in _PROSE or element.tag in _ITEMS or element.tag in _CELLS
+        if len(text) <= MAX_BYLINE_CHARS and (link_chars == len(text) or not is_prose):
+            signed.add(element if element.has_blocks else element.parent.block)
+    rows = defaultdict(list)
+    for element in elements:
+        if element.paragraphs and element.tag in ("article", "div", "li"):
+            rows[element.parent, element.tag, element.names].append(element)
+    for row in rows.values():
+        is_post = (box in signed and box.paragraphs <= 3 and not box.has_headline for box in row)
+        if len(row) > 1 and all(is_post):
+            yield from row
+
+
 def _pass_points(elements: list[Element], blocks: list[Block]) -> None:
     for element, text, link_chars in blocks:
         element.chars += len(text)
         element.link_chars += link_chars
         commas = sum(map(text.count, ",，、،"))
-        points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
+        points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) / 100, 3) + commas
         # Loose text among blocks is a paragraph of the element that it stands in.
-        container = element if element.has_blocks or element.is_content else element.parent
+        is_container = element.has_blocks or (element.is_content and element.tag not in _PROSE)
+        container = element if is_container else element.parent
+        if container.has_headline:
+            points *= HEADLINE_FACTOR
+        container.own_points += points
         for share, ancestor in zip(ANCESTOR_SHARES, _lineage(container)):
             ancestor.points += share * points
     for element in reversed(elements[1:]):
@@ -117,13 +144,20 @@ def _pass_points(elements: list[Element], blocks: list[Block]) -> None:
 def _score(element: Element) -> float:
     if not element.points:
         return 0.0
-    points = element.points + CONTENT_BONUS * element.is_content
+    bonus = CONTENT_BONUS * element.is_content
     if element.tag == "article" and element.has_headline:
-        points *= HEADLINED_ARTICLE_FACTOR
-    return points * max(1 - element.link_chars / element.chars, 0)
+        bonus *= HEADLINE_FACTOR
+    elif element.tag != "article":
+        # Wrappers of the whole page have such names too, but no paragraphs of their own.
+        bonus *= element.own_points / element.points
+    return (element.points + bonus) * max(1 - element.link_chars / element.chars, 0)
 
 
 def _is_link_list(element: Element) -> bool:
+    """Whether a container is mostly links. A single paragraph or item may well be one link."""
+    tag = element.tag
+    if element.block is not element or tag == "p" or tag in HEADINGS | _ITEMS | _CELLS:
+        return False
     return element.link_chars > MAX_LINK_DENSITY * element.chars
 
 
@@ -131,7 +165,7 @@ def _whole_container(best: Element) -> Element:
     """Widen the best element from a list, a table or a section to the text that it is part of."""
     best = next((element for element in _lineage(best) if element.tag == "article"), best)
     while best.parent and best.tag != "article":
-        is_container = best.block is best and best.tag not in _PARTS_OF_PROSE
+        is_container = best.block is best and best.tag not in _PROSE and best.tag not in _ITEMS
         if is_container and best.parent.chars > best.chars:
             break
         best = best.parent
@@ -140,14 +174,14 @@ def _whole_container(best: Element) -> Element:
 
 def _with_siblings(best: Element, elements: list[Element]) -> Iterator[Element]:
     yield best
-    enough = max(SIBLING_SCORE, SIBLING_SHARE * _score(best))
+    enough = max(SIBLING_POINTS, SIBLING_SHARE * best.points)
     # Where the markup says where the article ends, only more of the same continues it.
     is_open_ended = best.tag not in ("article", "main")
     for element in elements:
-        if element.parent is best.parent and element.chars and not _is_link_list(element):
-            alike = (element.tag, element.classes) == (best.tag, best.classes)
-            weighty = _score(element) >= enough
-            in_flow = element.tag in _PROSE or (alike and (best.classes or best.tag == "section"))
+        if element.parent is best.parent and element.link_chars < MAX_LINK_DENSITY * element.chars:
+            alike = (element.tag, element.names) == (best.tag, best.names)
+            weighty = element.own_points >= enough
+            in_flow = element.tag in _PROSE or (alike and (best.names or best.tag == "section"))
             continues = (weighty or in_flow) if is_open_ended else (weighty and alike)
-            if continues or element.tag == "h1":
+            if continues or (element.tag == "h1" and not best.has_headline):
                 yield element

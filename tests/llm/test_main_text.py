@@ -11,9 +11,17 @@ from tests.support import assert_same_rows, tuples
 A, B, C, NOISE = (prose(seed, 40).replace(". ", ", ") for seed in range(4))
 BODY = f"<p>{A}</p><p>Yes.</p><p>{B}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 8)}</a>' for n in range(9))
-THREAD = f"<div><p>{NOISE}</p><p>{NOISE}</p></div>" * 8
+POST = f"<div><p>{NOISE}</p><p>{NOISE}</p></div>"
+THREAD = POST * 8
+SIGNED = f'<div class="c"><b>reader</b> 2 May<p>{NOISE}</p><a href="#">Reply</a></div>' * 30
 
 LAYOUTS = {
+    "meaningless names": f'<div class="a"><div class="b"><p>{NOISE}</p></div><div class="x">'
+    f'<h1>Title</h1><div class="y">{BODY}</div><div class="z">{SIGNED}</div></div></div>',
+    "comments within": f"<div><h1>Title</h1>{BODY}{SIGNED}</div>",
+    "more text beside": f"<div><div><h1>Title</h1>{BODY}</div><div>{POST * 5}</div></div>",
+    "a wrapper named content": f'<div id="content"><div><h1>Title</h1>{BODY}</div>'
+    f'<div class="q"><p>{NOISE}</p></div><div class="commentbox">{NOISE}</div></div>',
     "semantic tags": f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>"
     f"<h1>Title</h1>{BODY}</article><aside><p>{NOISE}</p></aside></main><footer>{NOISE}</footer>",
     "named divisions": f'<div id="topMenu">{NOISE}</div><div class="cookie-notice">{NOISE}</div>'
