@@ -1,5 +1,6 @@
 """The corpus operators with their production settings, applied to the tables of a data folder."""
 
+from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,12 @@ MIX_LEVELS = (
 TRAINING_MIX = Recipe(MIX_LEVELS, corpus_share=1.0, max_epochs=4)
 
 
+def all_corpus_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function ``run_<name>`` of this module, by name."""
+    found = filter(lambda name: name.startswith("run_"), globals())
+    return {name.removeprefix("run_"): globals()[name] for name in found}
+
+
 def crosscheck_sql(name: str) -> str:
     """The DuckDB statement ``sql/<name>.sql``, which the tests hold a query to."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")

@@ -4,8 +4,10 @@ import html
 import re
 import zlib
 from collections import Counter
+from functools import partial
 from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -20,7 +22,7 @@ from tests.llm.test_near_dedup import plain_classes
 from tests.llm.test_packing import assert_gapless, token_ids
 from tests.support import assert_same_rows, read_rows, tuples
 
-QUERIES = [query for name, query in vars(queries).items() if name.startswith("run_")]
+QUERIES = {"pipeline": corpus_pipeline.run, **queries.all_corpus_queries()}
 
 NOTICES = {
     "MIT License": "mit",
@@ -50,12 +52,19 @@ def without_python():
         yield
 
 
-def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("rows", [0, 3])
+def test_empty_tables_and_tables_of_nothing_but_nulls(spark, sample_dir, tmp_path, rows):
     for name in ("documents.parquet", "labels.parquet", "pages.parquet"):
-        pq.write_table(pq.read_schema(f"{sample_dir}/{name}").empty_table(), tmp_path / name)
-    everything = [corpus_pipeline.run, *QUERIES]
-    runs = [lambda query=query: query(spark, str(tmp_path)).collect() for query in everything]
-    assert concurrently(spark, runs) == [[]] * 11
+        schema = pq.read_schema(f"{sample_dir}/{name}")
+        pq.write_table(pa.Table.from_pylist([{}] * rows, schema), tmp_path / name)
+
+    def count(query) -> int:
+        return len(query(spark, str(tmp_path)).collect())
+
+    counts = concurrently(spark, (partial(count, query) for query in QUERIES.values()))
+    # Without tokens there is no budget to mix.
+    expected = dict.fromkeys(QUERIES, rows) | {"source_mixing": 0, "pipeline": 0}
+    assert dict(zip(QUERIES, counts)) == expected
 
 
 def test_exact_dedup(spark, sample_dir):
