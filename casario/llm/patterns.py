@@ -31,16 +31,10 @@ def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
     repeats = fit_repeats(candidates, histogram)
 
     # Rounding the running total keeps the many small fractions from all rounding to nothing.
-    rounded = np.diff(np.round(np.cumsum(repeats)), prepend=0).astype(np.int64)
-    left, fitted = histogram.tolist(), []
-    for row, wanted in zip(candidates[rounded > 0].tolist(), rounded[rounded > 0].tolist()):
-        lengths = tuple(filter(None, row))
-        possible = min(wanted, *(left[n] // uses for n, uses in Counter(lengths).items()))
-        if possible:
-            fitted.append(Pattern(lengths, possible))
-            for length in lengths:
-                left[length] -= possible
-    return fitted + best_fit(left)
+    # Rounding down leaves more pieces to fill gaps with, which is better when there are few.
+    roundings = (np.diff(np.round(np.cumsum(repeats)), prepend=0), np.floor(repeats))
+    plans = (_completed(candidates, whole.astype(np.int64), histogram) for whole in roundings)
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
 
 
 def full_patterns(capacity: int) -> np.ndarray:
@@ -93,3 +87,16 @@ def best_fit(histogram: list[int]) -> list[Pattern]:
                 insort(groups, (room, lengths, repeats - filled))
             left -= filled * each
     return [Pattern(lengths, repeats) for _, lengths, repeats in groups]
+
+
+def _completed(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> list[Pattern]:
+    """The patterns as often as there are pieces for them, and a best fit of the pieces left."""
+    left, fitted = histogram.tolist(), []
+    for row, wanted in zip(patterns[repeats > 0].tolist(), repeats[repeats > 0].tolist()):
+        lengths = tuple(filter(None, row))
+        possible = min(wanted, *(left[n] // uses for n, uses in Counter(lengths).items()))
+        if possible:
+            fitted.append(Pattern(lengths, possible))
+            for length in lengths:
+                left[length] -= possible
+    return fitted + best_fit(left)
