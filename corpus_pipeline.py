@@ -6,6 +6,8 @@ empty text, of which a single row survives deduplication; so does one of any rep
 ids and labels are values like any other, and an empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casario.llm.corpus import read_corpus_table, whole_row
@@ -13,6 +15,7 @@ from casario.llm.mixing import Recipe, mix_sources
 from casario.llm.near_dedup import NearDedup
 from casario.llm.queries import EXACT_DEDUP, MIX_LEVELS, packing_layout, toxicity_model, with_domain
 from casario.llm.toxicity import drop_toxic
+from casario.session import build_session
 from casario.sources.storage import materialize
 
 # Copies were just removed, so the weights are approached by leaving out and not by repeating.
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir")
+    parser.add_argument("output_path")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output_path)
