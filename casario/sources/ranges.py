@@ -22,6 +22,8 @@ MAX_RANGES = 128
 
 def in_key_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows for storing. The last key lets a mass of tied rows spread over several tasks."""
+    if scanned_bytes(rows) <= RESTRICT_FROM_BYTES:
+        return rows.sortWithinPartitions(*order)
     spread = rows.withColumn("_source", F.spark_partition_id())
     return spread.orderBy(*order, "_source").drop("_source")
 

@@ -37,9 +37,9 @@ def read_records(spark: SparkSession, path: str, charset: str) -> DataFrame:
     LF, CRLF and CR end a record in any mix, and blank lines between records are skipped. Where
     `part` is not null, a row is only a part of a record; see `join_parts`.
     """
-    lines = _lines(spark, path, charset)
-    flips = _state_flips(lines, path)
-    records = lines.mapInArrow(lambda batches: _assemble(batches, flips), _RECORDS)
+    text = spark.read.text(path, lineSep="\n")
+    flips = _state_flips(_lines(text.where(F.col("value").contains('"')), charset), path)
+    records = _lines(text, charset).mapInArrow(lambda batches: _assemble(batches, flips), _RECORDS)
     part = F.when(~(F.col("opens") & F.col("closes")), F.struct("file", "block", "number", "opens"))
     return records.select("record", "is_header", part.alias("part"))
 
@@ -61,7 +61,7 @@ def join_parts(parts: DataFrame) -> DataFrame:
     )
 
 
-def _lines(spark: SparkSession, path: str, charset: str) -> DataFrame:
+def _lines(text: DataFrame, charset: str) -> DataFrame:
     """Each line with its end, and whether a quoted field is open after it, by the state before."""
     value, line = F.col("value"), F.col("line")
     decoded = F.decode(value.cast("binary"), LATIN_1) if charset == LATIN_1 else value
@@ -70,8 +70,7 @@ def _lines(spark: SparkSession, path: str, charset: str) -> DataFrame:
     split = F.when(has_lone_return, F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
     stays_inside = ~line.contains('"') | leaves_field_open(F.concat(F.lit('"'), line))
     return (
-        spark.read.text(path, lineSep="\n")
-        .select(
+        text.select(
             F.xxhash64("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.make_valid_utf8(decoded).alias("value"),

@@ -43,7 +43,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def scanned_bytes(rows: DataFrame) -> int:
-    """The size of the files behind a plain read, as Spark noted it when it listed them."""
+    """Spark's estimate of the rows' size, which for a plain read is the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
