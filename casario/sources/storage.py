@@ -133,6 +133,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession))
 
 
+class ScratchTable:
+    """Like `materialize`, for `rows` that are too large to keep until the application ends."""
+
+    def __init__(self, rows: DataFrame):
+        self._folder = scratch_folder(rows.sparkSession)
+        self.rows = store(rows, self._folder)
+
+    def remove(self) -> None:
+        """Remove the folder that this table made for itself."""
+        file_system, location = _resolve(self.rows.sparkSession, self._folder)
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from casario.sources.storage import new_folder
+from casario.sources.storage import ScratchTable, exists, new_folder
 
 
 def session_on(master: str, **settings: str) -> SimpleNamespace:
@@ -26,3 +26,12 @@ def test_a_cluster_must_name_a_shared_folder(master):
 
 def test_a_single_machine_needs_no_shared_folder():
     assert "/casario/job-" in new_folder(session_on("local[2]"), "job")
+
+
+def test_a_scratch_table_removes_only_itself(spark):
+    first = ScratchTable(spark.range(5))
+    second, files = ScratchTable(first.rows), first.rows.inputFiles()
+    first.remove()
+
+    assert not any(exists(spark, path) for path in files)
+    assert second.rows.count() == 5
