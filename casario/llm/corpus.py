@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from casario.operators.columns import computed_once
 from casario.sources.storage import path_in
 
+KEY_TYPE = "struct<doc_id: long, fingerprint: long>"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The Parquet table `documents`, `labels` or `pages` of a data folder."""
@@ -25,8 +27,8 @@ def document_key() -> Column:
     Unlike a row number it is the same whenever a lost task is run again. Unlike the id alone it
     joins when the id is null, and it tells different texts under one id apart.
     """
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("fingerprint")).alias("key")
+    # The cast gives it the very type of a stored key; joining another type would shuffle twice.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def whole_row() -> Column:

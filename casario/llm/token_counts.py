@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casario.llm.arrays import Tokens, slices, to_numpy
-from casario.llm.corpus import document_key, whole_text
+from casario.llm.corpus import KEY_TYPE, document_key, whole_text
 from casario.llm.tokenizer import PreTokenizer, read_definition
 from casario.operators.joins import lookup
 from casario.sources.storage import materialize
@@ -124,7 +124,7 @@ def _sum_common(texts: DataFrame, definition: Broadcast, common: Broadcast) -> D
 
     return texts.mapInArrow(
         sum_batches,
-        f"key {texts.schema['key'].dataType.simpleString()}, n_bytes long, common_tokens long,"
+        f"key {KEY_TYPE}, n_bytes long, common_tokens long,"
         " rare array<struct<pre_token: string, frequency: long>>",
     )
 
