@@ -1,10 +1,11 @@
 """Connecting all similar texts that share a bucket, without listing a bucket's pairs.
 
 First every member is compared with the hub of its bucket only, which settles a family of copies at
-one comparison each. After that, a pair still matters only if its texts are in different components.
-Buckets that have such pairs are cut into blocks of bounded weight, and a task compares two blocks
-through an inverted index and reports one link for each merge of components. Nothing is capped, so
-the components are those that comparing all pairs of every bucket would give.
+one comparison each. After that, a pair still matters only if its texts are in different components
+and both have enough shingles that occur in another component. The members that are left are cut
+into blocks of bounded weight, and a task compares two blocks through an inverted index and reports
+one link for each merge of components. Nothing is capped, so the components are those that comparing
+all pairs of every bucket would give.
 """
 
 from functools import partial
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casario.functions.numbers import clamp
 from casario.llm.arrays import expand, map_slices, to_numpy
 from casario.llm.shingles import Similarity
 from casario.operators.components import connected_components
@@ -21,6 +23,7 @@ from casario.operators.joins import lookup
 from casario.sources.storage import materialize
 
 BLOCK_WEIGHT = 250_000
+_SMALLEST_BLOCK_SHARE = 0.1
 
 # What a text counts for in a block on top of its shingles, so that short ones fill it too.
 _WEIGHT_PER_TEXT = 100
@@ -41,11 +44,8 @@ def connect_within_buckets(
     labelled = spokes.join(settled, "node", "left").select(
         "bucket", "node", "weight", F.coalesce("component", "node").alias("component")
     )
-    blocks = materialize(_blocks(labelled, block_weight))
-    crowded = F.col("side_blocks") > 1
-    if not blocks.where(crowded).isEmpty():
-        hopeful = _with_enough_in_common(blocks.where(crowded), texts, similarity)
-        blocks = blocks.where(~crowded).unionByName(_blocks(materialize(hopeful), block_weight))
+    hopeful = _with_enough_in_common(materialize(_in_open_buckets(labelled)), texts, similarity)
+    blocks = _blocks(materialize(hopeful), block_weight)
 
     tiles = _tiles(blocks.join(texts, "node")).groupBy("bucket", "low", "high")
     links = tiles.applyInArrow(lambda tile: _merges(similarity, tile), "a long, b long")
@@ -83,22 +83,36 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return both.where(is_similar("text", "hub_text")).select("node", "hub")
 
 
+def _in_open_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, with the weight of the `lightest` one."""
+    buckets = members.groupBy("bucket").agg(
+        _spans_components().alias("open"), F.min("weight").alias("lightest")
+    )
+    return lookup(members, buckets.where("open").drop("open"), "bucket", "inner")
+
+
+def _spans_components() -> Column:
+    return F.min("component") < F.max("component")
+
+
 def _blocks(members: DataFrame, block_weight: int) -> DataFrame:
     """Deal the members of each bucket that has several components into `blocks` blocks.
 
     The bucket's heaviest component needs no comparing with itself. It gets blocks of its own, after
-    the `side_blocks` of all others.
+    the `side_blocks` of all others and about as large, so that a big family with a few outsiders
+    is spread over many tasks.
     """
     loads = members.groupBy("bucket", "component").agg(
         F.sum(F.ceil("weight") + _WEIGHT_PER_TEXT).alias("load")
     )
-    side_blocks = F.ceil((F.sum("load") - F.max("load")) / block_weight)
+    side_load = F.sum("load") - F.max("load")
+    main_block_load = clamp(side_load, _SMALLEST_BLOCK_SHARE * block_weight, block_weight)
     layouts = (
         loads.groupBy("bucket")
         .agg(
             F.max(F.struct("load", "component")).component.alias("heaviest"),
-            side_blocks.alias("side_blocks"),
-            F.ceil(F.max("load") / block_weight).alias("main_blocks"),
+            F.ceil(side_load / block_weight).alias("side_blocks"),
+            F.ceil(F.max("load") / main_block_load).alias("main_blocks"),
         )
         .where(F.col("side_blocks") > 0)
     )
@@ -161,17 +175,11 @@ def _with_enough_in_common(
     """
     nodes = members.select("node", "component").distinct().join(texts, "node")
     shingles = nodes.select("node", "component", F.inline(_bag(similarity, F.col("text"))))
-    widespread = (
-        shingles.groupBy("shingle")
-        .agg((F.min("component") < F.max("component")).alias("widespread"))
-        .where("widespread")
-    )
+    widespread = shingles.groupBy("shingle").agg(_spans_components().alias("spans")).where("spans")
     common = lookup(shingles, widespread, "shingle", "inner").groupBy("node")
-    common = common.agg(F.sum("weight").alias("common"))
-    lightest = members.groupBy("bucket").agg(F.min("weight").alias("lightest"))
     partner = F.greatest("lightest", "common")
     return (
-        lookup(members.join(common, "node"), lightest, "bucket", "inner")
+        members.join(common.agg(F.sum("weight").alias("common")), "node")
         .where(similarity.is_met(F.col("common"), F.col("weight"), partner))
         .select("bucket", "node", "weight", "component")
     )
