@@ -5,13 +5,11 @@ sequence, and every piece then finds its place from its rank among the pieces of
 """
 
 import math
-import struct
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +27,6 @@ END_OF_DOCUMENT = 2
 # steps of several tokens.
 MAX_PLANNED_LENGTHS = 1024
 
-MAX_REMEMBERED_PRE_TOKENS = 600_000
-
 
 def cut_pieces(
     documents: DataFrame,
@@ -48,12 +44,10 @@ def cut_pieces(
     definition = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        tokenizer = None
         for batch in batches:
-            if encoder is None:
-                encoder = _Encoder(definition.value)
-            for rows in slices(batch["text"]):
-                ids, totals = encoder.encode_texts(batch["text"][rows], end_id)
+            tokenizer = tokenizer or PreTokenizer(definition.value)
+            for rows, ids, totals in _encoded(tokenizer, batch["text"], end_id):
                 owners, numbers = expand((totals - 1) // max_length + 1)
                 ends = (totals[owners] - 1) % max_length + 1 + numbers * max_length
                 lengths = np.minimum(ends, max_length)
@@ -151,25 +145,21 @@ def _place(patterns: list[Pattern], size: Column, rank: Column) -> Column:
     return find_place(size, rank)
 
 
-class _Encoder(dict):
-    """The packed ids of the pre-tokens that a task has met lately."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = PreTokenizer(definition)
-
-    def __missing__(self, pre_token: str) -> bytes:
-        if len(self) >= MAX_REMEMBERED_PRE_TOKENS:
-            self.clear()
-        ids = self._tokenizer.encode(pre_token)
-        packed = self[pre_token] = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
-
-    def encode_texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by `end_id`, and how many belong to each."""
-        tokens = self._tokenizer.split(texts)
-        encoded = pa.array([self[word] for word in to_numpy(tokens.vocabulary)], pa.binary())
-        in_order = encoded.take(tokens.ids)
-        pieces = to_numpy(pc.binary_length(in_order)) // 4
-        totals = np.bincount(tokens.owners, pieces, len(texts)).astype(np.int64)
-        ids = np.frombuffer(in_order.buffers()[2], "<u4", totals.sum())
-        return np.insert(ids, np.cumsum(totals), end_id), totals + 1
+def _encoded(
+    tokenizer: PreTokenizer, texts: pa.Array, end_id: int
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Slices of the texts with their ids, each text's followed by `end_id`, and their numbers.
+
+    Every pre-token is encoded once for all slices.
+    """
+    vocabularies, parts = [], []
+    for rows in slices(texts):
+        vocabulary, ids, owners = tokenizer.split(texts[rows])
+        vocabularies.append(vocabulary)
+        parts.append((rows, ids, np.searchsorted(owners, np.arange(rows.stop - rows.start + 1))))
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    encoded = tokenizer.encode(merged.dictionary)
+    for (rows, ids, bounds), first in zip(parts, offsets_of(list(map(len, vocabularies)))):
+        in_order = encoded.take(merged.indices[first:].take(ids))
+        bounds = to_numpy(in_order.offsets)[bounds].astype(np.int64)
+        yield rows, np.insert(to_numpy(in_order.flatten()), bounds[1:], end_id), np.diff(bounds) + 1

@@ -71,7 +71,7 @@ def _piece_counts(texts: DataFrame, definition: Broadcast) -> DataFrame:
         tokenizer = None
         for pre_tokens in batches:
             tokenizer = tokenizer or PreTokenizer(definition.value)
-            yield pa.array(map(tokenizer.count, to_numpy(pre_tokens)), pa.int64())
+            yield tokenizer.count(pre_tokens)
 
     return (
         texts.mapInArrow(tally, "pre_token string, seen long")

@@ -1,18 +1,21 @@
-"""A tokenizer in its two halves: cutting texts into pre-tokens, and encoding one pre-token.
+"""A tokenizer in its two halves: cutting texts into pre-tokens, and encoding those.
 
 No token spans two pre-tokens, so the costly second half has to run only once for each distinct
 pre-token. Together the halves give what the tokenizers library gives for whole texts, without
 added special tokens, truncation or padding.
 """
 
+import codecs
 import json
 import os
 import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Token, Tokenizer
 
 from casario.errors import InputError
 from casario.llm.arrays import Tokens, offsets_of, to_numpy
@@ -57,9 +60,8 @@ class PreTokenizer:
         self._model = tokenizer.model
         self._normalizer = tokenizer.normalizer
         self._splitter = tokenizer.pre_tokenizer
-        self._added = {
-            token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()
-        }
+        added = tokenizer.get_added_tokens_decoder().items()
+        self._added = {token.content: [Token(n, token.content, (0, 0))] for n, token in added}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._is_byte_level = (
@@ -71,9 +73,8 @@ class PreTokenizer:
         self._kinds = np.full(0x110000, _UNSEEN, np.uint8)
         # Byte-level vocabularies spell the bytes that are not visible as the letters from U+0100.
         hidden = (byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable())
-        self._spelling = list(range(256))
-        for number, byte in enumerate(hidden):
-            self._spelling[byte] = 0x100 + number
+        stand_ins = {byte: 0x100 + number for number, byte in enumerate(hidden)}
+        self._spelling = "".join(chr(stand_ins.get(byte, byte)) for byte in range(256))
 
     def split(self, texts: pa.Array) -> Tokens:
         """The pre-tokens of the texts. The string of an added token is one pre-token."""
@@ -84,20 +85,26 @@ class PreTokenizer:
         pre_tokens, counts = split(parts)
         return Tokens.of(pre_tokens, np.repeat(owners, counts))
 
-    def count(self, pre_token: str) -> int:
-        """The number of pieces of one result of `split`."""
-        return 1 if pre_token in self._added else len(self._pieces(pre_token))
-
-    def encode(self, pre_token: str) -> list[int]:
-        """The token ids of one result of `split`."""
-        if pre_token in self._added:
-            return [self._added[pre_token]]
-        return [piece.id for piece in self._pieces(pre_token)]
-
-    def _pieces(self, pre_token: str) -> list:
+    def count(self, pre_tokens: pa.Array) -> pa.Array:
+        """The number of pieces of each result of `split`."""
+        return pa.array(map(len, self._pieces(pre_tokens)), pa.int64())
+
+    def encode(self, pre_tokens: pa.Array) -> pa.ListArray:
+        """The token ids of each result of `split`."""
+        ids, ends = array("I"), [0]
+        for pieces in self._pieces(pre_tokens):
+            for piece in pieces:
+                ids.append(piece.id)
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(ends, np.frombuffer(ids, np.uint32))
+
+    def _pieces(self, pre_tokens: pa.Array) -> Iterator[list[Token]]:
+        words = spelt = to_numpy(pre_tokens)
         if self._is_byte_level:
-            pre_token = pre_token.encode().decode("latin-1").translate(self._spelling)
-        return self._model.tokenize(pre_token)
+            spelt = (
+                codecs.charmap_decode(word.encode(), None, self._spelling)[0] for word in words
+            )
+        return map(self._added.get, words, map(self._model.tokenize, spelt))
 
     def _split_one_by_one(self, parts: list[str]) -> tuple[pa.Array, list[int]]:
         def split(part: str) -> list[str]:

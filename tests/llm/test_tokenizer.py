@@ -31,7 +31,7 @@ def both(name: str) -> tuple[PreTokenizer, Tokenizer]:
 def assert_encodes_like_the_library(name: str, texts: list[str]) -> None:
     ours, library = both(name)
     vocabulary, ids, owners = ours.split(pa.array(texts, pa.string()))
-    encoded, found = [ours.encode(word) for word in vocabulary.to_pylist()], [[] for _ in texts]
+    encoded, found = ours.encode(vocabulary).to_pylist(), [[] for _ in texts]
     for number, owner in zip(ids, owners):
         found[owner] += encoded[number]
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
