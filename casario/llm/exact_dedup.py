@@ -123,7 +123,8 @@ class ExactDedup:
     def _tree_for(self, rows: DataFrame) -> "_MergeTree":
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         nodes = max(math.ceil(rows.count() / self.entries_per_node), partitions, 2)
-        levels = math.ceil(math.log(nodes, self.fan_in))
+        # With two levels at least, small inputs take every step that large ones do.
+        levels = max(math.ceil(math.log(nodes, self.fan_in)), 2)
         return _MergeTree(math.ceil(nodes ** (1 / levels)), levels, _RANK_MASKS[self.keep])
 
 
