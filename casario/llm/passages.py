@@ -7,7 +7,7 @@ their documents.
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from casario.llm.arrays import map_slices, offsets_of, slices, to_numpy
 from casario.llm.corpus import document_key, unpack_row, whole_row, whole_text
@@ -24,14 +25,16 @@ from casario.operators.columns import computed_once
 from casario.operators.joins import lookup
 from casario.sources.storage import materialize
 
-# What ends a unit. The group is what separates it from the next.
-_BREAKS = {"line": re.compile(r"(\n\s*)"), "paragraph": re.compile(r"(\n[^\S\n]*\n\s*)")}
-_SENTENCE_BREAK = re.compile(r"[.!?](\s+)")
+_BREAKS = {"line": re.compile(r"\n\s*"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
+
+# The ends of sentences, then of clauses. A very short sentence, which would match by chance, stays
+# with the next one.
+_INNER_BREAKS = (re.compile(r"[.!?](?<=[^.!?]{12}.)\s+"), re.compile(r"[,;:]\s+"))
 
 _DIGEST = ["digest_high", "digest_low"]
 _UNITS = "array<struct<digest_high: long, digest_low: long, start: int, end: int>>"
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_doc_id", pa.int64())])
-_CLEANED = "text string, removed array<struct<start: int, end: int, first_doc_id: long>>"
+_CLEANED = pa.struct([("text", pa.string()), ("removed", pa.list_(_SPAN))])
 
 
 @dataclass(frozen=True)
@@ -39,9 +42,9 @@ class Units:
     """How texts are cut. Units are equal if they differ only in case, spacing or Unicode form."""
 
     kind: Literal["line", "paragraph"] = "line"
-    split_over_words: int | None = 30
-    """Longer units are cut again at sentence ends, so that a passage is also found where it was
-    pasted into the middle of one. None keeps all units whole."""
+    split_over_words: int | None = 20
+    """Longer units are cut again into sentences, and longer sentences into clauses, so that a
+    passage is also found where it was pasted into the middle of one. None keeps all units whole."""
 
     def __post_init__(self) -> None:
         if self.kind not in _BREAKS:
@@ -49,17 +52,22 @@ class Units:
 
     def of(self, text: str) -> Iterator[tuple[int, int, str]]:
         """The start, end and normal form of each unit that has a word."""
-        for start, end in _between(_BREAKS[self.kind], text, 0, len(text)):
-            spans, most = [(start, end)], self.split_over_words
-            if most is not None and len(text[start:end].split(None, most)) > most:
-                spans = _between(_SENTENCE_BREAK, text, start, end)
-            for first, last in spans:
-                if words := unicodedata.normalize("NFKC", text[first:last]).lower().split():
-                    yield first, last, " ".join(words)
+        for whole in _between(_BREAKS[self.kind], text, 0, len(text)):
+            yield from self._cut(text, *whole, _INNER_BREAKS if self.split_over_words else ())
+
+    def _cut(
+        self, text: str, start: int, end: int, breaks: Sequence[re.Pattern]
+    ) -> Iterator[tuple[int, int, str]]:
+        unit, most = text[start:end], self.split_over_words
+        if breaks and len(unit.split(None, most)) > most:
+            for part in _between(breaks[0], text, start, end):
+                yield from self._cut(text, *part, breaks[1:])
+        elif words := unicodedata.normalize("NFKC", unit).lower().split():
+            yield start, end, " ".join(words)
 
 
 def remove_repeated_passages(
-    documents: DataFrame, units: Units = Units(), min_words: int = 20, rank: Column | None = None
+    documents: DataFrame, units: Units = Units(), min_words: int = 25, rank: Column | None = None
 ) -> DataFrame:
     """Cut every unit but its earliest occurrence out of `text`.
 
@@ -141,35 +149,35 @@ def _hashed(units: Units, text: Column) -> Column:
 
 
 def _cut_out(text: Column, repeats: Column, min_words: int) -> Column:
-    """Join adjacent repeats into passages and remove those that are long enough."""
-
-    def clean(text: str, repeats: list[dict] | None) -> dict:
-        passages = []
-        for repeat in repeats or ():
-            if passages and passages[-1]["end"] == repeat["start"]:
-                passages[-1]["end"] = repeat["end"]
-            else:
-                passages.append(repeat)
-        removed, parts, position = [], [], 0
-        for passage in passages:
-            if len(text[passage["start"] : passage["end"]].split()) >= min_words:
-                removed.append(passage)
-                parts.append(text[position : passage["start"]])
-                position = passage["end"]
-                # A passage that began inside a line must not take the end of that line with it.
-                gap = re.search(r"\n\s*\Z", text[passage["start"] : position])
-                if gap and not re.search(r"(\A|\n)[^\S\n]*\Z", parts[-1]):
-                    position = passage["end"] = passage["start"] + gap.start()
-        return {"text": "".join(parts) + text[position:] if removed else None, "removed": removed}
-
-    @F.arrow_udf(_CLEANED)
+    @F.arrow_udf(from_arrow_type(_CLEANED))
     def cut_passages(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kind = pa.struct([("text", pa.string()), ("removed", pa.list_(_SPAN))])
-        return pa.concat_arrays(
-            [
-                pa.array(list(map(clean, to_numpy(texts[rows]), spans[rows].to_pylist())), kind)
-                for rows in slices(texts)
-            ]
-        )
+        parts = []
+        for rows in slices(texts):
+            pairs = zip(to_numpy(texts[rows]), spans[rows].to_pylist())
+            parts.append(pa.array([_without(*pair, min_words) for pair in pairs], _CLEANED))
+        return pa.concat_arrays(parts)
 
     return cut_passages(text, repeats)
+
+
+def _without(text: str, repeats: list[dict] | None, min_words: int) -> dict:
+    """Join adjacent repeats into passages and remove those that are long enough."""
+    passages = []
+    for repeat in repeats or ():
+        if passages and passages[-1]["end"] == repeat["start"]:
+            passages[-1]["end"] = repeat["end"]
+        else:
+            passages.append(repeat)
+
+    removed, kept, position = [], [], 0
+    for passage in passages:
+        wording = text[passage["start"] : passage["end"]].rstrip()
+        if len(wording.split()) >= min_words:
+            kept.append(text[position : passage["start"]])
+            # A passage that began inside a line must not take the end of that line with it.
+            line_end = text.find("\n", passage["start"] + len(wording), passage["end"])
+            if line_end >= 0 and kept[-1].rpartition("\n")[2].strip():
+                passage["end"] = line_end
+            removed.append(passage)
+            position = passage["end"]
+    return {"text": "".join(kept) + text[position:] if removed else None, "removed": removed}
