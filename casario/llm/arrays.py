@@ -42,10 +42,10 @@ def split_words(texts: pa.Array) -> Tokens:
     return Tokens.of(words.filter(filled), pc.list_parent_indices(lists).filter(filled).to_numpy())
 
 
-def slices(*texts: pa.Array) -> Iterator[slice]:
-    """Consecutive row ranges with about `SLICE_BYTES` of text. No text is ever cut."""
+def slices(*texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive row ranges with about `size` bytes of text. No text is ever cut."""
     ends = np.cumsum(sum(pc.binary_length(column).to_numpy() for column in texts))
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(ends)]):
         yield slice(start, stop)
 

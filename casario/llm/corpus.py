@@ -10,9 +10,18 @@ from casario.sources.storage import path_in
 
 KEY_TYPE = "struct<doc_id: long, fingerprint: long>"
 
+# A batch is held several times over, in the JVM and in Python, so batches of texts are kept small.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 16 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The Parquet table `documents`, `labels` or `pages` of a data folder."""
+    """The Parquet table `documents`, `labels` or `pages` of a data folder.
+
+    Unless the session has chosen a size for Arrow batches, this sets it to `BATCH_BYTES`.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return spark.read.parquet(path_in(data_dir, f"{table}.parquet"))
 
 

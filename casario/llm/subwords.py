@@ -37,6 +37,9 @@ _MIN_EVIDENCE = 10.83
 # Subwords are averaged in percent, which keeps the embeddings near the size of Adam's steps.
 _SCALE = 100
 
+# A fit lists every subword of every word, so it takes its texts in smaller slices.
+_FIT_BYTES = 1 << 18
+
 _UNKNOWN = -1
 
 
@@ -54,6 +57,8 @@ class Training:
 
     subwords: int = 20_000
     """The most subwords that get a vector of their own. All others have the zero vector."""
+    entries: int = 3_000_000
+    """The most pairs of training text and such a subword. It bounds the cost of a fit."""
     dimensions: int = 16
     steps: int = 300
     learning_rate: float = 0.05
@@ -99,7 +104,7 @@ def fit_classifier(
     there is nothing to learn, and the model gives every text a score just below one half.
     """
     sizes = np.bincount(labels, minlength=2)
-    buckets = _telling_buckets(texts, labels, training.subwords if sizes.all() else 0)
+    buckets = _telling_buckets(texts, labels, training)
     random = np.random.default_rng(training.seed)
     embeddings = random.normal(0, 0.01, (len(buckets), training.dimensions))
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
@@ -108,7 +113,7 @@ def fit_classifier(
         return model
 
     table = model.rows_by_bucket()
-    parts = [(_bags(texts[rows], table), rows.start) for rows in slices(texts)]
+    parts = [(_bags(texts[rows], table), rows.start) for rows in slices(texts, size=_FIT_BYTES)]
     parts = [bags._replace(texts=bags.texts + start) for bags, start in parts]
     bags = _Bags(*map(np.concatenate, zip(*parts)))
     weights = (class_weights / class_weights.sum() / sizes)[labels]
@@ -174,19 +179,20 @@ def _bags(texts: pa.Array, rows_by_bucket: np.ndarray) -> _Bags:
     return counted._replace(amounts=_SCALE * counted.amounts / totals[counted.texts])
 
 
-def _telling_buckets(texts: pa.Array, labels: np.ndarray, limit: int) -> np.ndarray:
+def _telling_buckets(texts: pa.Array, labels: np.ndarray, training: Training) -> np.ndarray:
     """The subwords whose presence in a text depends most on its class.
 
     Vectors for the others would only add noise, which drowns a few telling words in a long text.
     """
     seen = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-    for rows in slices(texts):
+    for rows in slices(texts, size=_FIT_BYTES):
         tokens = _words(texts[rows])
         owners, buckets, _ = _counts(tokens, *_subwords(tokens.vocabulary))
         np.add.at(seen.ravel(), labels[rows][owners] << BUCKET_BITS | buckets, np.int32(1))
-    buckets = np.flatnonzero(seen.sum(axis=0, dtype=np.int32) > 1)
+    buckets = np.flatnonzero((seen > 1).any(axis=0))
     seen = seen[:, buckets]
     expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / max(seen.sum(), 1)
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:limit]
-    return buckets[best[evidence[best] >= _MIN_EVIDENCE]]
+    best = np.argsort(-evidence, kind="stable")[: training.subwords]
+    affordable = np.cumsum(seen[:, best].sum(axis=0)) <= training.entries
+    return buckets[best[affordable & (evidence[best] >= _MIN_EVIDENCE)]]
