@@ -31,8 +31,11 @@ BUCKET_BITS = 23
 # Stripped from the ends of words only; inside one they often stand for a masked letter.
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 
-# The likelihood ratio that a subword which says nothing about the class passes once in a thousand.
-_MIN_EVIDENCE = 10.83
+# The likelihood ratio that a subword without any bearing on the class passes once in 10,000.
+_MIN_EVIDENCE = 15.1
+
+# A stem that a text has in several words is more evidence than in one, up to this many.
+_MAX_WORDS_PER_TEXT = 3
 
 # Subwords are averaged in percent, which keeps the embeddings near the size of Adam's steps.
 _SCALE = 100
@@ -187,8 +190,11 @@ def _telling_buckets(texts: pa.Array, labels: np.ndarray, training: Training) ->
     seen = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for rows in slices(texts, size=_FIT_BYTES):
         tokens = _words(texts[rows])
-        owners, buckets, _ = _counts(tokens, *_subwords(tokens.vocabulary))
-        np.add.at(seen.ravel(), labels[rows][owners] << BUCKET_BITS | buckets, np.int32(1))
+        owners, ids, _ = tokens.frequencies()
+        distinct = tokens._replace(ids=ids, owners=owners)
+        owners, buckets, words = _counts(distinct, *_subwords(tokens.vocabulary))
+        words = np.minimum(words, _MAX_WORDS_PER_TEXT).astype(np.int32)
+        np.add.at(seen.ravel(), labels[rows][owners] << BUCKET_BITS | buckets, words)
     buckets = np.flatnonzero((seen > 1).any(axis=0))
     seen = seen[:, buckets]
     expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / max(seen.sum(), 1)
