@@ -27,9 +27,14 @@ from casario.sources.storage import materialize
 
 _BREAKS = {"line": re.compile(r"\n\s*"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
 
-# The ends of sentences, then of clauses. A very short sentence, which would match by chance, stays
-# with the next one.
-_INNER_BREAKS = (re.compile(r"[.!?](?<=[^.!?]{12}.)\s+"), re.compile(r"[,;:]\s+"))
+# Where a long unit is cut, in order of preference: after a sentence, unless it is short enough to
+# match by chance; after a clause; and after a word of six characters, which is arbitrary but
+# the same wherever a passage stands.
+_INNER_BREAKS = (
+    re.compile(r"[.!?](?<=[^.!?]{12}.)\s+"),
+    re.compile(r"[,;:]\s+"),
+    re.compile(r"\s(?<=\s\S{6}\s)\s*"),
+)
 
 _DIGEST = ["digest_high", "digest_low"]
 _UNITS = "array<struct<digest_high: long, digest_low: long, start: int, end: int>>"
@@ -43,8 +48,8 @@ class Units:
 
     kind: Literal["line", "paragraph"] = "line"
     split_over_words: int | None = 20
-    """Longer units are cut again into sentences, and longer sentences into clauses, so that a
-    passage is also found where it was pasted into the middle of one. None keeps all units whole."""
+    """Longer units are cut again, first into sentences, so that a passage is also found where it
+    was pasted into the middle of one. None keeps all units whole."""
 
     def __post_init__(self) -> None:
         if self.kind not in _BREAKS:

@@ -49,6 +49,14 @@ def test_a_passage_is_found_in_the_middle_of_a_line(spark):
     assert [row.text for row in cleaned(spark, texts)] == expected
 
 
+def test_most_of_a_passage_without_punctuation_is_found_too(spark):
+    texts = [f"{prose(n, 9 + n)} {PASSAGE} {prose(n + 10, 20)}".replace(".", "") for n in range(2)]
+    first, second = cleaned(spark, texts)
+    [span] = second.removed
+    assert not first.removed and texts[1][span.start : span.end] in texts[0]
+    assert second.n_removed_chars > 0.6 * len(PASSAGE)
+
+
 def test_short_repeats_stay_unless_they_add_up_to_a_passage(spark):
     verse = "\n".join(prose(n, 6) for n in range(5))
     texts = [f"Home\n{verse}", f"Home\n{prose(8, 40)}", f"{prose(9, 40)}\n{verse}"]
