@@ -73,10 +73,9 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> SubwordClassifier:
     return fit_toxicity(documents, labels.where(~is_held_out()))
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its token ids."""
-    pieces = cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces)
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of the documents, each with the CRC-32 of its token ids."""
+    return cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def run_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +130,9 @@ def run_html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into few training sequences."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"))
+    """Pack all documents into few training sequences, and tell where each piece goes."""
+    pieces = checksummed_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"))
 
 
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
