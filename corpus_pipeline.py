@@ -13,10 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from casario.llm.corpus import read_corpus_table, whole_row
 from casario.llm.mixing import Recipe, mix_sources
 from casario.llm.near_dedup import NearDedup
-from casario.llm.queries import EXACT_DEDUP, MIX_LEVELS, packing_layout, toxicity_model, with_domain
+from casario.llm.packing import pack_pieces
+from casario.llm.queries import (
+    EXACT_DEDUP,
+    MIX_LEVELS,
+    checksummed_pieces,
+    toxicity_model,
+    with_domain,
+)
 from casario.llm.toxicity import drop_toxic
 from casario.session import build_session
-from casario.sources.storage import materialize
+from casario.sources.storage import ScratchTable
 
 # Copies were just removed, so the weights are approached by leaving out and not by repeating.
 SINGLE_PASS_MIX = Recipe(MIX_LEVELS, corpus_share=0.6, max_epochs=1)
@@ -44,8 +51,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
-    return packing_layout(docs)
+    """Give each piece of each document, with its token ids, its place in a training sequence."""
+    packed = pack_pieces(checksummed_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -58,10 +66,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents.
+
+    Each result is stored in the shared folder, and removed once the next one is complete.
+    """
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        stored = ScratchTable(stage(spark, docs, sf_dir))
+        if earlier:
+            earlier.remove()
+        docs, earlier = stored.rows, stored
     return docs
 
 
