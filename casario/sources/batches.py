@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from casario.functions.dates import MICROS_PER_HOUR
 from casario.operators.joins import join_groups, stack
 from casario.operators.keys import latest_rows
 from casario.schema import FLAG, INTEGER
@@ -29,6 +30,7 @@ REMOVED = "_removed"
 FAN_IN = 8
 
 _BATCH = "_batch"
+_MICROS_PER_WEEK = 7 * 24 * MICROS_PER_HOUR
 
 
 class BatchLog:
@@ -68,7 +70,10 @@ class BatchLog:
 class Ledger:
     """A history that later batches look things up in. Batches are numbered from 0 without gaps.
 
-    Rows are stored sorted by `order`, so that a look-up by its first column reads little else.
+    Rows are stored sorted by `key`, so that a look-up reads little else. If `time` names a column
+    of microseconds, they are sorted so within each week, and a look-up also skips the weeks before
+    it.
+
     Every `FAN_IN` folders are merged into one, and those in turn, so a million batches are read
     from at most 45 folders, whose names follow from the batch number. `condense` may shrink what is
     merged.
@@ -79,13 +84,16 @@ class Ledger:
         spark: SparkSession,
         folder: str,
         schema: StructType,
-        order: Sequence[str],
+        key: str,
+        time: str | None = None,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
-        self._order = list(order)
+        self._key = key
+        self._time = time
+        self._order = [F.floor(F.col(time) / _MICROS_PER_WEEK), key, time] if time else [key]
         self._condense = condense
 
     def start(self, rows: DataFrame) -> None:
@@ -116,9 +124,9 @@ class Ledger:
             before -= span
         return _read_folders(self._spark, self._schema, folders)
 
-    def read_near(self, wanted: DataFrame, before: int, since: str | None = None) -> DataFrame:
+    def read_near(self, wanted: DataFrame, before: int) -> DataFrame:
         """`read`, cut down by `restrict_to_keys` to little more than the wanted keys."""
-        return restrict_to_keys(self.read(before), wanted, self._order[0], since)
+        return restrict_to_keys(self.read(before), wanted, self._key, self._time)
 
     def _level(self, span: int) -> BatchLog:
         """The folders that hold `span` batches each, numbered by the last of them."""
@@ -141,7 +149,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
         stored = StructType([*schema, StructField(REMOVED, FLAG), StructField(_BATCH, INTEGER)])
-        self._ledger = Ledger(spark, folder, stored, keys, self._overlay)
+        self._ledger = Ledger(spark, folder, stored, keys[0], condense=self._overlay)
         self._columns = stored.names
         self._keys = list(keys)
 

@@ -7,7 +7,7 @@ skips every file, row group and page whose least and greatest key lie outside it
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from casario.sources.storage import scanned_bytes
@@ -20,7 +20,7 @@ MAX_CELLS = 4096
 MAX_RANGES = 128
 
 
-def in_key_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def in_key_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows for storing. The last key lets a mass of tied rows spread over several tasks."""
     if scanned_bytes(rows) <= RESTRICT_FROM_BYTES:
         return rows.sortWithinPartitions(*order)

@@ -26,7 +26,7 @@ def run_stream_clean_payments(
     folder = output_path(spark, output_dir, "fluxo_pagamentos")
     payments = read_stream(spark, data_dir, "pagamentos")
     counted = counted_starts(read_table(spark, data_dir, "projetos"))
-    starts = Ledger(spark, path_in(folder, "inicios"), counted.schema, ["id_projeto"])
+    starts = Ledger(spark, path_in(folder, "inicios"), counted.schema, "id_projeto")
     starts.start(counted)
     layout = clean_payments_against(payments, counted).schema
     cleaned = BatchLog(spark, path_in(folder, "linhas"), layout)

@@ -69,8 +69,8 @@ class DeadlineWatch:
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = DEADLINE_HOURS):
         self._hours = hours
-        self._events = Ledger(spark, path_in(folder, "eventos"), _EVENTS, ["id_pagamento"])
-        self._openings = Ledger(spark, path_in(folder, "aberturas"), _OPENINGS, ["prazo"])
+        self._events = Ledger(spark, path_in(folder, "eventos"), _EVENTS, "id_pagamento")
+        self._openings = Ledger(spark, path_in(folder, "aberturas"), _OPENINGS, "prazo")
         self._clock = BatchLog(spark, path_in(folder, "relogio"), _CLOCK)
         self.missed = KeyedTable(spark, path_in(folder, "vencidos"), MISSED, ["id_pagamento"])
 

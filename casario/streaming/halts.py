@@ -73,10 +73,10 @@ class HaltWatch:
     """The stored pairs, with the ledgers of payments and of halts behind them."""
 
     def __init__(self, entries: DataFrame, folder: str):
-        spark, order = entries.sparkSession, ["id_projeto", "instante"]
+        spark, order = entries.sparkSession, ("id_projeto", "instante")
         payments, halts = _sides(entries)
-        self._payments = Ledger(spark, path_in(folder, "pagamentos"), payments.schema, order)
-        self._halts = Ledger(spark, path_in(folder, "paralisacoes"), halts.schema, order)
+        self._payments = Ledger(spark, path_in(folder, "pagamentos"), payments.schema, *order)
+        self._halts = Ledger(spark, path_in(folder, "paralisacoes"), halts.schema, *order)
         layout = payments_after_halt(self._payments.read(0), self._halts.read(0)).schema
         self.pairs = BatchLog(spark, path_in(folder, "pares"), layout)
 
@@ -87,8 +87,8 @@ class HaltWatch:
             payments = _book_unseen(self._payments, payments, "id_evento", batch)
             halts = _book_unseen(self._halts, halts, "id_revisao", batch)
         reach = payments.withColumn("instante", F.col("instante") - WATCH_HOURS * MICROS_PER_HOUR)
-        earlier_halts = self._halts.read_near(reach, batch, since="instante")
-        earlier_payments = self._payments.read_near(halts, batch, since="instante")
+        earlier_halts = self._halts.read_near(reach, batch)
+        earlier_payments = self._payments.read_near(halts, batch)
         of_new_payments = payments_after_halt(payments, halts.union(earlier_halts))
         self.pairs.write(batch, of_new_payments.union(payments_after_halt(earlier_payments, halts)))
 
@@ -118,5 +118,5 @@ def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _book_unseen(ledger: Ledger, rows: DataFrame, row_id: str, batch: int) -> DataFrame:
     """A row that is sent again has the project and instant of its first copy, which finds that."""
-    booked = ledger.read_near(rows, batch, since="instante")
+    booked = ledger.read_near(rows, batch)
     return ledger.write(batch, rows.join(booked, row_id, "left_anti"))

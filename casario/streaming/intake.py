@@ -36,7 +36,7 @@ class FileIntake:
     def __init__(self, deliveries: DataFrame, folder: str):
         spark = deliveries.sparkSession
         rejected = surplus_records(deliveries).schema
-        self._register = Ledger(spark, path_in(folder, "arquivos"), _REGISTER, ["indice"])
+        self._register = Ledger(spark, path_in(folder, "arquivos"), _REGISTER, "indice")
         self.quarantine = BatchLog(spark, path_in(folder, "quarentena"), rejected)
         self.tables = {
             name: BatchLog(spark, path_in(folder, name), _records(deliveries, name).schema)

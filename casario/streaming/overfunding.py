@@ -54,13 +54,13 @@ class OverfundingWatch:
             .select(key, "valor_total", opening.alias("saldo_final"))
         )
         self._accounts = KeyedTable(spark, path_in(folder, "contas"), accounts.schema, [key])
-        self._ledger = Ledger(spark, path_in(folder, "movimentos"), movements, [key, "instante"])
+        self._ledger = Ledger(spark, path_in(folder, "movimentos"), movements, key, "instante")
         self.alerts = KeyedTable(spark, path_in(folder, "alertas"), ALERTS, [key])
         self._accounts.start(accounts)
 
     def update(self, movements: DataFrame, batch: int) -> None:
         """Book a batch of movements, and raise, move or withdraw the alerts that they affect."""
-        recent = self._ledger.read_near(movements, batch, since="instante")
+        recent = self._ledger.read_near(movements, batch)
         fresh = self._ledger.write(
             batch, movements.distinct().join(recent, "id_evento", "left_anti")
         )

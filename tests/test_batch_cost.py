@@ -93,7 +93,7 @@ def test_a_further_edition_does_not_sum_the_projects_again(spark, tmp_path):
 
 def test_a_ledger_is_read_from_few_folders_as_of_any_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "FAN_IN", 3)
-    ledger = Ledger(spark, str(tmp_path), spark.range(1).schema, ["id"])
+    ledger = Ledger(spark, str(tmp_path), spark.range(1).schema, "id")
     for batch in range(12):
         ledger.write(batch, spark.range(batch, batch + 1, 1, 1))
 
@@ -106,6 +106,15 @@ def test_a_ledger_is_read_from_few_folders_as_of_any_batch(spark, tmp_path, monk
     assert ledger.next_batch() == 11
 
 
+def test_a_look_up_of_all_keys_still_skips_the_weeks_before_it(spark, tmp_path):
+    rows = spark.range(STORED).selectExpr("id % 5000 AS key", "id * 600000000 AS micros")
+    ledger = Ledger(spark, str(tmp_path), rows.schema, "key", "micros")
+    ledger.start(rows)
+    near = ledger.read_near(rows.where(f"micros >= {STORED - 5000} * 600000000L"), before=0)
+
+    assert 5000 <= rows_scanned_by(spark, near.collect) < 7000
+
+
 def test_few_ranges_still_cover_many_scattered_keys(spark, monkeypatch):
     monkeypatch.setattr(ranges, "MAX_CELLS", 70)
     monkeypatch.setattr(ranges, "MAX_RANGES", 5)
