@@ -27,13 +27,13 @@ from casario.sources.storage import materialize
 
 _BREAKS = {"line": re.compile(r"\n\s*"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
 
-# Where a long unit is cut, in order of preference: after a sentence, unless it is short enough to
-# match by chance; after a clause; and after a word of six characters, which is arbitrary but
-# the same wherever a passage stands.
+# Where a unit is cut again, and from what multiple of the word limit on: after a sentence, unless
+# it is short enough to match by chance; after a clause; and, in long stretches without punctuation,
+# after a word of six characters, which is arbitrary but the same wherever a passage stands.
 _INNER_BREAKS = (
-    re.compile(r"[.!?](?<=[^.!?]{12}.)\s+"),
-    re.compile(r"[,;:]\s+"),
-    re.compile(r"\s(?<=\s\S{6}\s)\s*"),
+    (re.compile(r"[.!?](?<=[^.!?]{12}.)\s+"), 1),
+    (re.compile(r"[,;:]\s+"), 1),
+    (re.compile(r"\s(?<=\s\S{6}\s)\s*"), 2.5),
 )
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -61,14 +61,14 @@ class Units:
             yield from self._cut(text, *whole, _INNER_BREAKS if self.split_over_words else ())
 
     def _cut(
-        self, text: str, start: int, end: int, breaks: Sequence[re.Pattern]
+        self, text: str, start: int, end: int, breaks: Sequence[tuple[re.Pattern, float]]
     ) -> Iterator[tuple[int, int, str]]:
-        unit, most = text[start:end], self.split_over_words
-        if breaks and len(unit.split(None, most)) > most:
-            for part in _between(breaks[0], text, start, end):
+        words = unicodedata.normalize("NFKC", text[start:end]).split()
+        if breaks and len(words) > breaks[0][1] * self.split_over_words:
+            for part in _between(breaks[0][0], text, start, end):
                 yield from self._cut(text, *part, breaks[1:])
-        elif words := unicodedata.normalize("NFKC", unit).lower().split():
-            yield start, end, " ".join(words)
+        elif words:
+            yield start, end, " ".join(words).lower()
 
 
 def remove_repeated_passages(
