@@ -20,6 +20,14 @@ from casario.vocabulary import ACTIVE_STATUSES
 # The project columns that `is_active` and `rate_projects` read.
 RATING_INPUTS = ("situacao", "valor_total", "valor_repassado", "dt_conclusao_prevista")
 
+# What `rate_for_any_day` gives and `rating_on` reads.
+LASTING_RATING = (
+    "percentual_repasse",
+    "dt_conclusao_prevista",
+    "risco_no_prazo",
+    "risco_em_atraso",
+)
+
 
 def is_active() -> Column:
     """Whether a project is signed or running, and so worth rating; null for a null status."""
@@ -54,3 +62,23 @@ def rate_as_given(
             "risco": risk_class(late, underfunded, is_large(value, large_contract)),
         }
     )
+
+
+def rate_for_any_day(projects: DataFrame) -> DataFrame:
+    """Add the risk of raw projects up to their due date and after it, which time cannot outdate."""
+    value, transferred = F.col("valor_total"), F.col("valor_repassado")
+    money = (is_underfunded(value, transferred), is_large(value))
+    return cap_transfers(parse_dates(projects)).withColumns(
+        {
+            "percentual_repasse": percent(transferred, value),
+            "risco_no_prazo": risk_class(F.lit(False), *money),
+            "risco_em_atraso": risk_class(F.lit(True), *money),
+        }
+    )
+
+
+def rating_on(rated: DataFrame, today: date) -> DataFrame:
+    """Add the atrasado and risco of one day to the result of `rate_for_any_day`."""
+    late = is_late(F.col("dt_conclusao_prevista"), today)
+    risk = F.when(late, F.col("risco_em_atraso")).otherwise(F.col("risco_no_prazo"))
+    return rated.withColumns({"atrasado": late, "risco": risk})

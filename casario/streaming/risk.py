@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.operators.keys import known_projects, latest_rows
-from casario.operators.rating import RATING_INPUTS, is_active, rate_projects
+from casario.operators.rating import (
+    LASTING_RATING,
+    RATING_INPUTS,
+    is_active,
+    rate_for_any_day,
+    rating_on,
+)
 from casario.schema import REVISION_ORDER
 from casario.sources.batches import REMOVED, KeyedTable, unversioned
 from casario.sources.storage import output_path, path_in
@@ -14,6 +20,7 @@ from casario.sources.tables import read_table
 from casario.streaming.runner import for_each_batch, read_stream
 from casario.vocabulary import DELETE, FEED_END_DAY
 
+_STORED = ("id_projeto", "id_revisao", "situacao", *LASTING_RATING)
 _COLUMNS = ("id_projeto", "id_revisao", "situacao", "percentual_repasse", "atrasado", "risco")
 
 
@@ -27,21 +34,21 @@ def run_stream_project_risk(
     """Keep the risk table of active projects current from the stream of project changes.
 
     The stream's state holds each project's newest revision, which a late older one cannot
-    displace.
+    displace. The table holds the risk both before and after the due date, so a run on another
+    day goes on where the last one stopped.
     """
-    # A project is rated only when it changes, so each `today` has a table of its own.
-    folder = output_path(spark, output_dir, f"fluxo_risco_{today}")
+    folder = output_path(spark, output_dir, "fluxo_risco")
     revisions = read_stream(spark, data_dir, "projetos_revisoes").select(
         "id_projeto", "operacao", *REVISION_ORDER, *RATING_INPUTS
     )
     known = known_projects(read_table(spark, data_dir, "projetos"), *RATING_INPUTS)
     active = unversioned(known.where(is_active()), revisions, REVISION_ORDER)
-    starting_rows = rate_projects(active, today).select(*_COLUMNS)
+    starting_rows = rate_for_any_day(active).select(*_STORED)
     table = KeyedTable(spark, path_in(folder, "projetos"), starting_rows.schema, ["id_projeto"])
     table.start(starting_rows)
 
     leaves = F.when(is_active(), F.col("operacao") == DELETE).otherwise(True)
     newest = latest_rows(revisions, "id_projeto", REVISION_ORDER)
-    updates = rate_projects(newest, today).select(*_COLUMNS, leaves.alias(REMOVED))
+    updates = rate_for_any_day(newest).select(*_STORED, leaves.alias(REMOVED))
     for_each_batch(updates, lambda rows, batch: table.replace(batch, rows), folder, every, "update")
-    return table.read()
+    return rating_on(table.read(), today).select(*_COLUMNS)

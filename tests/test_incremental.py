@@ -78,6 +78,18 @@ def test_findings_are_right_after_every_batch_in_arrival_order(spark, untidy, tm
         assert_matches_sql(QUERIES[name](spark, data_dir, str(tmp_path / "out")), name, data_dir)
 
 
+def test_the_risk_stream_reads_no_revision_again_on_a_later_day(spark, untidy_dir, tmp_path):
+    name = "stream_project_risk"
+    long_ago = QUERIES[name](spark, untidy_dir, str(tmp_path), today=date(2000, 1, 1))
+    late_then = long_ago.where("atrasado").count()
+    stored = set(tmp_path.rglob("*.parquet"))
+
+    now = QUERIES[name](spark, untidy_dir, str(tmp_path))
+    assert set(tmp_path.rglob("*.parquet")) == stored
+    assert now.where("atrasado").count() > late_then
+    assert_matches_sql(now, name, untidy_dir)
+
+
 def test_a_stream_with_an_interval_keeps_taking_new_files(spark, untidy, untidy_dir, tmp_path):
     name, payments = "stream_clean_payments", untidy["pagamentos"]
     data_dir = add_rows(tmp_path, projetos=untidy["projetos"], pagamentos=payments[:400])
