@@ -1,6 +1,7 @@
 """What the change feeds tell about the past: status periods, status at payment time and odds."""
 
-import numpy as np
+from collections import Counter, defaultdict
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,33 +127,43 @@ def completion_odds(revisions: DataFrame) -> DataFrame:
 
     The observed moves form a Markov chain that stops at completion, at cancellation and at any
     status nobody has left. Spark counts the moves; each programme's chain, with one row per pair
-    of status labels, is then solved exactly.
+    of status labels, is then solved exactly by bypassing one status after another. Only the moves
+    that occur are held, so thousands of misspelt labels cost little.
     """
 
     # Nested so that it is shipped by value, and executors do not need this package installed.
     def solve(key: tuple, moves: pd.DataFrame) -> pd.DataFrame:
-        codes, statuses = pd.factorize(pd.concat([moves["origem"], moves["destino"]]))
-        counts = np.zeros((len(statuses), len(statuses)), dtype=np.int64)
-        counts[codes[: len(moves)], codes[len(moves) :]] = moves["movimentos"]
-        exits = counts.sum(axis=1)
-
-        # Statuses that cannot lead to completion have no chance. Leaving them out also makes the
-        # equations for the others uniquely solvable.
-        completed = statuses == COMPLETED
-        hopeful = completed.copy()
-        while (found := counts[:, hopeful].any(axis=1) & ~hopeful & (statuses != CANCELLED)).any():
-            hopeful |= found
-        undecided = hopeful & ~completed
-
-        steps = counts[undecided] / exits[undecided, None]
-        odds = completed.astype(float)
-        odds[undecided] = np.linalg.solve(np.eye(len(steps)) - steps[:, undecided], steps @ odds)
+        exits, onward, sources = Counter(), defaultdict(Counter), defaultdict(set)
+        for origin, target, count in zip(moves["origem"], moves["destino"], moves["movimentos"]):
+            exits.update({origin: count, target: 0})
+            if origin not in (COMPLETED, CANCELLED):
+                onward[origin][target] = count
+                sources[target].add(origin)
+
+        # Rare spellings go first: they have few neighbours, so bypassing them adds few moves.
+        order = sorted(exits.keys() - {COMPLETED}, key=lambda status: (exits[status], status))
+        shares = {}
+        for status in order:
+            onward[status].pop(status, None)
+            # A status without a way out leads to None, which has no chance.
+            targets = onward.pop(status) or Counter({None: 1})
+            total = targets.total()
+            shares[status] = {target: count / total for target, count in targets.items()}
+            for source in filter(onward.__contains__, sources.pop(status, ())):
+                arriving = onward[source].pop(status)
+                for target, share in shares[status].items():
+                    onward[source][target] += arriving * share
+                    sources[target].add(source)
+
+        odds = {COMPLETED: 1.0, None: 0.0}
+        for status in reversed(order):
+            odds[status] = sum(share * odds[target] for target, share in shares[status].items())
         return pd.DataFrame(
             {
                 "programa": key[0],
-                "situacao": statuses,
-                "saidas": exits,
-                "probabilidade": odds.clip(0, 1),
+                "situacao": list(exits),
+                "saidas": list(exits.values()),
+                "probabilidade": [min(odds[status], 1.0) for status in exits],
             }
         )
 

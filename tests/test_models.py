@@ -57,6 +57,20 @@ def test_statuses_that_only_lead_to_each_other_have_no_chance(spark, tmp_path):
     assert dict(tuples(odds, "situacao", "probabilidade")) == expected
 
 
+def test_completion_odds_cope_with_very_many_spellings(spark, tmp_path):
+    ends = ["Concluído" if project % 4 else "Cancelado" for project in range(30_000)]
+    steps = [(p, status) for p, end in enumerate(ends) for status in ("Start", f"label {p}", end)]
+    revisions = [
+        {"id_revisao": n, "operacao": "U", "revisado_em": hour(0), "id_projeto": p, "situacao": s}
+        for n, (p, s) in enumerate(steps)
+    ]
+    odds = run_completion_odds(spark, add_rows(tmp_path, projetos_revisoes=revisions))
+
+    expected = {f"label {p}": float(end == "Concluído") for p, end in enumerate(ends)}
+    expected |= {"Start": 0.75, "Concluído": 1, "Cancelado": 0}
+    assert dict(tuples(odds, "situacao", "probabilidade")) == expected
+
+
 def test_unit_cost_regression_equals_least_squares(spark, data_dir):
     bands = sql_rows(
         data_dir,
