@@ -53,9 +53,20 @@ def slices(*texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 def map_slices(function: Callable[..., pa.Array], *texts: pa.Array) -> pa.Array:
     """Apply a function with one result per row to text columns, one of their `slices` at a time."""
     parts = [function(*(column[rows] for column in texts)) for rows in slices(*texts)]
+    release_memory()
     return pa.concat_arrays(parts)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the machine.
+
+    Arrow and the C library each keep what they have freed and cannot use the other's. A worker
+    lives as long as its executor, so it would go on holding the sum of their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def to_numpy(values: pa.Array) -> np.ndarray:
     """The values as a numpy array; strings and bytes become Python objects."""
     return values.to_numpy(zero_copy_only=False)

@@ -12,7 +12,7 @@ KEY_TYPE = "struct<doc_id: long, fingerprint: long>"
 
 # A batch is held several times over, in the JVM and in Python, so batches of texts are kept small.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casario.llm.arrays import expand, offsets_of, slices, to_numpy
+from casario.llm.arrays import expand, offsets_of, release_memory, slices, to_numpy
 from casario.llm.corpus import unpack_row, whole_row, whole_text
 from casario.llm.patterns import Pattern, plan_patterns
 from casario.llm.tokenizer import PreTokenizer, read_definition
@@ -27,6 +27,9 @@ END_OF_DOCUMENT = 2
 # steps of several tokens.
 MAX_PLANNED_LENGTHS = 1024
 
+# Tokenizing takes more working memory for a byte of text than other work, so slices are smaller.
+_SLICE_BYTES = 1 << 18
+
 
 def cut_pieces(
     documents: DataFrame,
@@ -62,6 +65,7 @@ def cut_pieces(
                         "ids": pa.Array.from_buffers(pa.binary(), len(owners), buffers),
                     }
                 )
+            release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary"
@@ -153,12 +157,17 @@ def _encoded(
     Every pre-token is encoded once for all slices.
     """
     vocabularies, parts = [], []
-    for rows in slices(texts):
+    for rows in slices(texts, size=_SLICE_BYTES):
         vocabulary, ids, owners = tokenizer.split(texts[rows])
         vocabularies.append(vocabulary)
         parts.append((rows, ids, np.searchsorted(owners, np.arange(rows.stop - rows.start + 1))))
+    release_memory()
     merged = pa.concat_arrays(vocabularies).dictionary_encode()
-    encoded = tokenizer.encode(merged.dictionary)
+    release_memory()
+    distinct = merged.dictionary
+    encoded = pa.concat_arrays(
+        [tokenizer.encode(distinct[some]) for some in slices(distinct, size=_SLICE_BYTES)]
+    )
     for (rows, ids, bounds), first in zip(parts, offsets_of(list(map(len, vocabularies)))):
         in_order = encoded.take(merged.indices[first:].take(ids))
         bounds = to_numpy(in_order.offsets)[bounds].astype(np.int64)

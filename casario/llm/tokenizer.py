@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Token, Tokenizer
 
 from casario.errors import InputError
-from casario.llm.arrays import Tokens, offsets_of, to_numpy
+from casario.llm.arrays import Tokens, offsets_of, release_memory, to_numpy
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -57,6 +57,7 @@ class PreTokenizer:
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
+        release_memory()
         self._model = tokenizer.model
         self._normalizer = tokenizer.normalizer
         self._splitter = tokenizer.pre_tokenizer
