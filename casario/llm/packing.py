@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from casario.llm.arrays import expand, offsets_of, release_memory, slices, to_numpy
 from casario.llm.corpus import unpack_row, whole_row, whole_text
 from casario.llm.patterns import Pattern, plan_patterns
-from casario.llm.tokenizer import PreTokenizer, read_definition
+from casario.llm.sentence_pieces import SentencePieces
+from casario.llm.tokenizer import PreTokenizer, load_tokenizer, read_definition
 from casario.operators.joins import lookup
 from casario.sources.storage import materialize
 
@@ -49,7 +50,7 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or PreTokenizer(definition.value)
+            tokenizer = tokenizer or load_tokenizer(definition.value)
             for rows, ids, totals in _encoded(tokenizer, batch["text"], end_id):
                 owners, numbers = expand((totals - 1) // max_length + 1)
                 ends = (totals[owners] - 1) % max_length + 1 + numbers * max_length
@@ -150,7 +151,7 @@ def _place(patterns: list[Pattern], size: Column, rank: Column) -> Column:
 
 
 def _encoded(
-    tokenizer: PreTokenizer, texts: pa.Array, end_id: int
+    tokenizer: PreTokenizer | SentencePieces, texts: pa.Array, end_id: int
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Slices of the texts with their ids, each text's followed by `end_id`, and their numbers.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from casario.llm.arrays import Tokens, slices, to_numpy
 from casario.llm.corpus import KEY_TYPE, document_key, whole_text
-from casario.llm.tokenizer import PreTokenizer, read_definition
+from casario.llm.tokenizer import load_tokenizer, read_definition
 from casario.operators.joins import lookup
 from casario.sources.storage import materialize
 
@@ -70,7 +70,7 @@ def _piece_counts(texts: DataFrame, definition: Broadcast) -> DataFrame:
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = None
         for pre_tokens in batches:
-            tokenizer = tokenizer or PreTokenizer(definition.value)
+            tokenizer = tokenizer or load_tokenizer(definition.value)
             yield tokenizer.count(pre_tokens)
 
     return (
@@ -134,6 +134,6 @@ def _pre_tokenized(
 ) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
     tokenizer = None
     for batch in batches:
-        tokenizer = tokenizer or PreTokenizer(definition.value)
+        tokenizer = tokenizer or load_tokenizer(definition.value)
         for rows in slices(batch["text"]):
             yield batch[rows], tokenizer.split(batch["text"][rows])

@@ -1,7 +1,7 @@
 """A tokenizer in its two halves: cutting texts into pre-tokens, and encoding those.
 
 No token spans two pre-tokens, so the costly second half has to run only once for each distinct
-pre-token. Together the halves give what the tokenizers library gives for whole texts, without
+pre-token. Together the halves give what the tokenizer's own library gives for whole texts, without
 added special tokens, truncation or padding.
 """
 
@@ -11,6 +11,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from tokenizers import Token, Tokenizer
 
 from casario.errors import InputError
 from casario.llm.arrays import Tokens, offsets_of, release_memory, to_numpy
+from casario.llm.sentence_pieces import SentencePieces
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -29,20 +31,25 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _UNSEEN, _LETTER, _DIGIT, _SYMBOL, _WHITE = range(5)
 
 
-def read_definition(path: str | None = None) -> str:
-    """The JSON of a tokenizer, by default `DEFAULT_TOKENIZER` in the folder ``$TOKENIZER_DIR``.
+def read_definition(path: str | None = None) -> str | bytes:
+    """The text of a .json file of the tokenizers library, or the bytes of a SentencePiece .model.
 
-    The file is needed only where the job is submitted; tasks get its content.
+    The default is `DEFAULT_TOKENIZER` in the folder ``$TOKENIZER_DIR``. The file is needed only
+    where the job is submitted; tasks get its content.
     """
     if path is None:
         if FOLDER_VARIABLE not in os.environ:
             raise InputError(f"Name a tokenizer file, or set {FOLDER_VARIABLE} to its folder")
         path = os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_TOKENIZER)
+    if path.endswith(".model"):
+        model = Path(path).read_bytes()
+        if not SentencePieces(model).keeps_words_apart():
+            raise InputError(f"{path} has pieces that depend on the words around them")
+        return model
     if not path.endswith(".json"):
-        raise InputError(f"{path} is not a .json file of the tokenizers library")
-    with open(path, encoding="utf-8") as file:
-        definition = file.read()
+        raise InputError(f"{path} is neither a .json tokenizer nor a SentencePiece .model")
 
+    definition = Path(path).read_text("utf-8")
     settings = json.loads(definition)
     context_rules = ["single_word", "lstrip", "rstrip"]
     if settings["normalizer"]:
@@ -52,8 +59,13 @@ def read_definition(path: str | None = None) -> str:
     return definition
 
 
+def load_tokenizer(definition: str | bytes) -> "PreTokenizer | SentencePieces":
+    """The two halves of what `read_definition` gave. Loading is slow, so do it once per task."""
+    return SentencePieces(definition) if isinstance(definition, bytes) else PreTokenizer(definition)
+
+
 class PreTokenizer:
-    """Cuts and encodes by a tokenizer's definition. Loading is slow, so make one per task."""
+    """Cuts and encodes by the JSON of a tokenizer."""
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)

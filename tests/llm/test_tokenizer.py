@@ -1,17 +1,23 @@
 import os
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from casario.errors import InputError
+from casario.llm.packing import cut_pieces
+from casario.llm.sentence_pieces import SentencePieces
 from casario.llm.token_counts import count_tokens
 from casario.llm.tokenizer import DEFAULT_TOKENIZER, FOLDER_VARIABLE, PreTokenizer, read_definition
 from tests.llm.support import corpus, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
+
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 
 FRAGMENTS = st.sampled_from(
     [*" \n\t\r'stdm1.é²", "  ", "re", "ll", "ve", "\xa0", "\x1c", "\x85", "　", "<|endoftext|>"]
@@ -28,12 +34,23 @@ def both(name: str) -> tuple[PreTokenizer, Tokenizer]:
     return PreTokenizer(read_definition(path_of(name))), Tokenizer.from_file(path_of(name))
 
 
-def assert_encodes_like_the_library(name: str, texts: list[str]) -> None:
-    ours, library = both(name)
+@cache
+def both_of_sentencepiece() -> tuple[SentencePieces, SentencePieceProcessor]:
+    path = path_of(SENTENCEPIECE_MODEL)
+    return SentencePieces(read_definition(path)), SentencePieceProcessor(model_file=path)
+
+
+def ids_by_halves(ours: PreTokenizer | SentencePieces, texts: list[str]) -> list[list[int]]:
     vocabulary, ids, owners = ours.split(pa.array(texts, pa.string()))
     encoded, found = ours.encode(vocabulary).to_pylist(), [[] for _ in texts]
     for number, owner in zip(ids, owners):
         found[owner] += encoded[number]
+    return found
+
+
+def assert_encodes_like_the_library(name: str, texts: list[str]) -> None:
+    ours, library = both(name)
+    found = ids_by_halves(ours, texts)
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
@@ -49,9 +66,28 @@ def test_contractions_and_white_space_at_the_ends_of_texts():
     assert_encodes_like_the_library(DEFAULT_TOKENIZER, texts)
 
 
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+@given(st.lists(TEXTS, min_size=1, max_size=5))
+def test_the_halves_give_the_ids_of_sentencepiece(texts):
+    ours, library = both_of_sentencepiece()
+    assert ids_by_halves(ours, texts) == [library.encode(text) for text in texts]
+
+
+def test_odd_rows_are_counted_and_cut_with_a_sentencepiece_model(spark):
+    rows = [*odd_rows(), (20, " "), (21, "  a  b "), (22, "a\N{LOWER ONE EIGHTH BLOCK}b <s>")]
+    documents, path = corpus(spark, rows), path_of(SENTENCEPIECE_MODEL)
+    ids = [(doc_id, both_of_sentencepiece()[1].encode(text or "")) for doc_id, text in rows]
+
+    counts = count_tokens(documents, path)
+    assert_same_rows(tuples(counts, "doc_id", "n_tokens"), [(i, len(own)) for i, own in ids])
+    pieces = cut_pieces(documents, path, max_length=10**6)
+    expected = [(i, np.array([*own, 2], "<u4").tobytes()) for i, own in ids]
+    assert_same_rows(tuples(pieces, "doc_id", "ids"), expected)
+
+
 def test_other_kinds_of_file_are_refused():
     with pytest.raises(InputError):
-        read_definition(path_of("piece_bpe_32k.model"))
+        read_definition(path_of("byte_bpe_50k.tiktoken"))
 
 
 @pytest.mark.parametrize("common", [0, 300, 1_000_000])
