@@ -2,40 +2,64 @@
 
 Texts are cut into units, and each unit is normalised and hashed with its offsets. One global
 aggregation finds the earliest occurrence of every digest; all other occurrences are cut out of
-their documents.
+their documents. A repeat need not start or end where a unit does, so windows of words that run
+across the cuts are hashed as well.
 """
 
 import re
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from casario.llm.arrays import map_slices, offsets_of, slices, to_numpy
+from casario.llm.arrays import (
+    code_points,
+    extend_hashes,
+    map_slices,
+    offsets_of,
+    run_starts,
+    slices,
+    to_numpy,
+    window_hashes,
+)
 from casario.llm.corpus import document_key, unpack_row, whole_row, whole_text
-from casario.llm.skew import join_salted
+from casario.llm.skew import MAX_SALTED_GROUPS, MAX_SALTS, ROWS_PER_SALT
 from casario.operators.columns import computed_once
 from casario.operators.joins import lookup
 from casario.sources.storage import materialize
 
 _BREAKS = {"line": re.compile(r"\n\s*"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
 
-# Where a unit is cut again, and from what multiple of the word limit on: after a sentence, unless
-# it is short enough to match by chance; after a clause; and, in long stretches without punctuation,
-# after a word of six characters, which is arbitrary but the same wherever a passage stands.
+# Where a long unit is cut, in order of preference: after a sentence, unless it is short enough to
+# match by chance; after a clause; and after a word of six characters, which is arbitrary but
+# the same wherever a passage stands.
 _INNER_BREAKS = (
-    (re.compile(r"[.!?](?<=[^.!?]{12}.)\s+"), 1),
-    (re.compile(r"[,;:]\s+"), 1),
-    (re.compile(r"\s(?<=\s\S{6}\s)\s*"), 2.5),
+    re.compile(r"[.!?](?<=[^.!?]{12}.)\s+"),
+    re.compile(r"[,;:]\s+"),
+    re.compile(r"\s(?<=(?<!\S)\S{6}\s)\s*"),
 )
 
+_WINDOW_WORDS = 25
+_SAMPLED_SHARE = 0.02
+
+_SPACING = re.compile(r"(\s+)")
+
+# By code point, up to one past the last that is white space.
+_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
+
+# Stands for a space that normalising puts inside a word. No normalised text has this character.
+_INNER_SPACE = "\N{FULLWIDTH LOW LINE}"
+
 _DIGEST = ["digest_high", "digest_low"]
 _UNITS = "array<struct<digest_high: long, digest_low: long, start: int, end: int>>"
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_doc_id", pa.int64())])
@@ -49,26 +73,38 @@ class Units:
     kind: Literal["line", "paragraph"] = "line"
     split_over_words: int | None = 20
     """Longer units are cut again, first into sentences, so that a passage is also found where it
-    was pasted into the middle of one. None keeps all units whole."""
+    was pasted into the middle of one. None keeps all units whole and adds no windows."""
 
     def __post_init__(self) -> None:
         if self.kind not in _BREAKS:
             raise ValueError(f"kind must be one of {', '.join(_BREAKS)}")
 
-    def of(self, text: str) -> Iterator[tuple[int, int, str]]:
+    def of(self, text: str) -> list[tuple[int, int, str]]:
         """The start, end and normal form of each unit that has a word."""
-        for whole in _between(_BREAKS[self.kind], text, 0, len(text)):
-            yield from self._cut(text, *whole, _INNER_BREAKS if self.split_over_words else ())
+        normal, origins = _normalised(text)
+        breaks = (_BREAKS[self.kind], *(_INNER_BREAKS if self.split_over_words else ()))
+        found = self._cut(normal, 0, len(normal), breaks)
+        if origins is None:
+            return found
+        return [
+            (origins[start], origins[end], " ".join(form.replace(_INNER_SPACE, " ").split()))
+            for start, end, form in found
+        ]
 
     def _cut(
-        self, text: str, start: int, end: int, breaks: Sequence[tuple[re.Pattern, float]]
-    ) -> Iterator[tuple[int, int, str]]:
-        words = unicodedata.normalize("NFKC", text[start:end]).split()
-        if breaks and len(words) > breaks[0][1] * self.split_over_words:
-            for part in _between(breaks[0][0], text, start, end):
-                yield from self._cut(text, *part, breaks[1:])
-        elif words:
-            yield start, end, " ".join(words).lower()
+        self, normal: str, start: int, end: int, breaks: Sequence[re.Pattern]
+    ) -> list[tuple[int, int, str]]:
+        """Cut a stretch after each of the first breaks, and its long parts at the further ones."""
+        found, further = [], breaks[1:]
+        most = self.split_over_words if further else -1
+        for stop in (*map(re.Match.end, breaks[0].finditer(normal, start, end)), end):
+            words = normal[start:stop].split(None, most)
+            if further and len(words) > most:
+                found += self._cut(normal, start, stop, further)
+            elif words:
+                found.append((start, stop, " ".join(words)))
+            start = stop
+        return found
 
 
 def remove_repeated_passages(
@@ -78,36 +114,26 @@ def remove_repeated_passages(
 
     Occurrences are ranked by `rank` (by default the id; nulls last), then by id and by their place
     in the text, so a repeat within one document counts too. Adjacent repeated units form a passage,
-    which goes only if it has `min_words` words: headings and stock phrases stay.
+    which goes only if it has `min_words` words: headings and stock phrases stay. With the defaults,
+    any 49 or more words that stand complete earlier in the corpus are cut, however they are
+    punctuated or wrapped; at most 24 of them stay at either edge.
 
     Adds `removed`, the passages as offsets into the original text (code points, end excluded) with
     the id of the document that keeps their first unit, and `n_removed_chars`. Every row is
     returned, and a text without such a passage, null included, is unchanged. Rows with the same id
     and text count as one document. An empty table gives no rows.
     """
-    ranks = [] if rank is None else [rank.alias("rank")]
-    occurrences = documents.select(document_key(), *ranks, F.inline(_hashed(units, whole_text())))
-    leading = F.col("rank" if ranks else "key.doc_id")
-    position = F.struct(
-        leading.isNull(), *(["rank"] if ranks else []), "key.doc_id", "key.fingerprint", "start"
-    )
-    repeated = materialize(
-        occurrences.groupBy(*_DIGEST)
-        .agg(F.min(position).alias("first"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-    )
-
-    first_key = F.struct("first.doc_id", "first.fingerprint")
     span = F.struct("start", "end", F.col("first.doc_id").alias("first_doc_id"))
     # A set, unlike a list, stays within the size of the document however often its row repeats.
-    repeats = (
-        join_salted(occurrences, repeated, _DIGEST, ["key", "start"])
-        .where((F.col("key") != first_key) | (F.col("start") != F.col("first.start")))
+    repeats = materialize(
+        _later_occurrences(documents, units, rank)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(span)).alias("repeats"))
     )
+    # Spark keeps the shuffled occurrences on disk until their plan is collected as garbage.
+    documents.sparkSession._jvm.System.gc()
 
-    rows = lookup(documents.select(document_key(), whole_row()), materialize(repeats), "key")
+    rows = lookup(documents.select(document_key(), whole_row()), repeats, "key")
     touched = F.isnotnull("repeats")
     text = F.when(touched, whole_text("row.text")).otherwise("")
     rows = computed_once(rows, "cleaned", _cut_out(text, F.col("repeats"), min_words))
@@ -124,26 +150,130 @@ def remove_repeated_passages(
     )
 
 
-def _between(breaks: re.Pattern, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """Cut a stretch of the text after each break, so that the parts cover all of it."""
-    for found in breaks.finditer(text, start, end):
-        yield start, found.end()
-        start = found.end()
-    yield start, end
+def _later_occurrences(documents: DataFrame, units: Units, rank: Column | None) -> DataFrame:
+    """The `key`, `start` and `end` of every occurrence that comes after its digest's `first`.
+
+    All occurrences are hashed and shuffled once. Those of a common digest are spread over salts,
+    and the earliest of the salts are compared afterwards.
+    """
+    ranks = [] if rank is None else [rank.alias("rank")]
+    leading = F.col("rank" if ranks else "key.doc_id")
+    place = ("key.doc_id", "key.fingerprint", "start", "end")
+    position = F.struct(leading.isNull(), *(["rank"] if ranks else []), *place)
+    first_key = F.struct("first.doc_id", "first.fingerprint")
+    is_later = (F.col("key") != first_key) | (F.col("start") >= F.col("first.end"))
+
+    candidates = materialize(
+        documents.select(document_key(), *ranks, F.inline(_hashed(units, whole_text())))
+        .join(F.broadcast(_salt_counts(documents, units)), _DIGEST, "left")
+        .withColumn("salt", F.pmod(F.xxhash64("key", "start"), F.col("salts")))
+        .drop("salts")
+        # Left to the window, the shuffle would carry `position` besides the columns it is made of.
+        .repartition(*_DIGEST, "salt")
+        .withColumn("first", F.min(position).over(Window.partitionBy(*_DIGEST, "salt")))
+        .withColumn("common", F.when(F.isnotnull("salt"), F.struct(*_DIGEST)))
+        .where(is_later | F.isnotnull("salt"))
+        .select("key", "start", "end", "first", "common")
+    )
+
+    common = candidates.where(F.isnotnull("common"))
+    earliest = common.groupBy("common").agg(F.min("first").alias("earliest"))
+    return (
+        candidates.join(F.broadcast(earliest), "common", "left")
+        .withColumn("first", F.coalesce("earliest", "first"))
+        .where(is_later)
+    )
+
+
+def _salt_counts(documents: DataFrame, units: Units) -> DataFrame:
+    """The number of `salts` for the commonest digests of a sample. No result depends on it."""
+    sample = documents.select("text").sample(_SAMPLED_SHARE, seed=0)
+    salts = F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    return materialize(
+        sample.select(F.inline(_hashed(units, whole_text())))
+        .groupBy(*_DIGEST)
+        .agg((F.count("*") / _SAMPLED_SHARE).alias("size"))
+        .where(F.col("size") > ROWS_PER_SALT)
+        .orderBy(F.desc("size"), *_DIGEST)
+        .limit(MAX_SALTED_GROUPS)
+        .select(*_DIGEST, salts.alias("salts"))
+    )
+
+
+def _normalised(text: str) -> tuple[str, dict[int, int] | None]:
+    """The text in NFKC and lower case and, if its words may have moved, where their edges were."""
+    lowered = text.lower()
+    if len(lowered) == len(text) and unicodedata.is_normalized("NFKC", text):
+        return lowered, None
+    parts = _SPACING.split(text)
+    origins = list(accumulate(map(len, parts), initial=0))
+    parts[::2] = [
+        unicodedata.normalize("NFKC", word).lower().replace(" ", _INNER_SPACE)
+        for word in parts[::2]
+    ]
+    return "".join(parts), dict(zip(accumulate(map(len, parts), initial=0), origins))
+
+
+def _digests(forms: Iterable[str]) -> np.ndarray:
+    """The 128-bit digests of normal forms, as two rows of halves."""
+    digests = b"".join([xxhash.xxh3_128_digest(form.encode()) for form in forms])
+    return np.frombuffer(digests, "<u8").reshape(-1, 2).T
+
+
+def _winnowed(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Of every `_WINDOW_WORDS` consecutive windows of a text, the first word of the least.
+
+    The choice depends only on the words of those windows, so it is the same wherever they stand,
+    and the chosen windows leave no gap between them.
+    """
+    # A window is ranked by the hash of its first three words; its number breaks ties.
+    ranks, low_half = window_hashes(hashes, 3), np.uint64(0xFFFFFFFF)
+    least, reach = ranks & ~low_half | np.arange(len(ranks), dtype=np.uint64), 1
+    while step := min(reach, _WINDOW_WORDS - reach):
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    last = 2 * (_WINDOW_WORDS - 1)
+    least = least[np.flatnonzero(owners[:-last] == owners[last:])]
+    return (least[run_starts(least)] & low_half).astype(np.int64)
+
+
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the `_winnowed` windows, the number of their text, their digest and their offsets."""
+    words = pc.utf8_split_whitespace(texts).flatten()
+    words = words.filter(pc.not_equal(pc.binary_length(words), 0)).dictionary_encode()
+    forms = (unicodedata.normalize("NFKC", word).lower() for word in to_numpy(words.dictionary))
+    hashes = _digests(forms).take(words.indices.to_numpy(), axis=1)
+
+    bounds = offsets_of(pc.utf8_length(texts).to_numpy())
+    spaces = _IS_SPACE.take(code_points(texts), mode="clip")
+    follows_gap = np.append(True, spaces)
+    follows_gap[bounds] = True
+    starts = np.flatnonzero(follows_gap & np.append(~spaces, True))
+    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
+
+    chosen = _winnowed(hashes[0], owners)
+    owners = owners[chosen]
+    digests = reduce(extend_hashes, (hashes.take(chosen + n, axis=1) for n in range(_WINDOW_WORDS)))
+    ends = np.minimum(starts[chosen + _WINDOW_WORDS], bounds[owners + 1])
+    return owners, digests, (np.stack([starts[chosen], ends]) - bounds[owners]).astype(np.int32)
 
 
 def _hashed(units: Units, text: Column) -> Column:
-    """The units of each text with their 128-bit digests."""
+    """The units and windows of each text with their 128-bit digests."""
 
     def hash_slice(texts: pa.Array) -> pa.Array:
-        found = [list(units.of(text)) for text in to_numpy(texts)]
-        flat = [unit for own in found for unit in own]
-        digests = b"".join([xxhash.xxh3_128_digest(normal.encode()) for _, _, normal in flat])
-        halves = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-        spans = np.array([unit[:2] for unit in flat], np.int32).reshape(-1, 2).T
+        found = [units.of(text) for text in to_numpy(texts)]
+        starts, ends, forms = ([unit[n] for own in found for unit in own] for n in range(3))
+        owners = np.repeat(np.arange(len(texts)), [len(own) for own in found])
+        parts = [(owners, _digests(forms), np.array([starts, ends], np.int32))]
+        if units.split_over_words:
+            parts.append(_windows(texts))
+        owners, digests, spans = map(np.hstack, zip(*parts))
+        hashed = pa.StructArray.from_arrays(
+            [*digests.astype(np.int64), *spans], [*_DIGEST, "start", "end"]
+        )
         return pa.ListArray.from_arrays(
-            offsets_of([len(own) for own in found]).astype(np.int32),
-            pa.StructArray.from_arrays([*halves, *spans], [*_DIGEST, "start", "end"]),
+            offsets_of(np.bincount(owners, minlength=len(texts))).astype(np.int32),
+            hashed.take(np.argsort(owners, kind="stable")),
         )
 
     @F.arrow_udf(_UNITS)
@@ -166,11 +296,11 @@ def _cut_out(text: Column, repeats: Column, min_words: int) -> Column:
 
 
 def _without(text: str, repeats: list[dict] | None, min_words: int) -> dict:
-    """Join adjacent repeats into passages and remove those that are long enough."""
+    """Join adjacent or overlapping repeats into passages and remove those that are long enough."""
     passages = []
     for repeat in repeats or ():
-        if passages and passages[-1]["end"] == repeat["start"]:
-            passages[-1]["end"] = repeat["end"]
+        if passages and passages[-1]["end"] >= repeat["start"]:
+            passages[-1]["end"] = max(passages[-1]["end"], repeat["end"])
         else:
             passages.append(repeat)
 

@@ -1,4 +1,6 @@
 import random
+import textwrap
+import unicodedata
 
 from pyspark.sql import functions as F
 
@@ -57,6 +59,48 @@ def test_most_of_a_passage_without_punctuation_is_found_too(spark):
     assert second.n_removed_chars > 0.6 * len(PASSAGE)
 
 
+def test_a_passage_is_found_that_starts_and_ends_inside_long_clauses(spark):
+    opening, closing = (prose(n, 30).replace(".", "") for n in (100, 101))
+    passage = f"{opening}, {closing}"
+    texts = [f"{prose(n, 9 + n)} {passage} {prose(n + 10, 12)}".replace(".", "") for n in range(2)]
+    first, second = cleaned(spark, texts)
+    [span] = second.removed
+    assert not first.removed and texts[1][span.start : span.end].strip() in passage
+    assert second.n_removed_chars > 0.6 * len(passage)
+
+
+def test_a_long_clause_is_cut_alike_in_every_spelling_and_place(spark):
+    line = f"stroll {prose(1, 12)} résumé {prose(2, 9)} ﬁnally d´água İzmir {prose(3, 9)}"
+    line = line.replace(".", "")
+    texts = [line, f"first\n{unicodedata.normalize('NFKD', line)}\nlast", line.lower()]
+    assert [row.text for row in cleaned(spark, texts)] == [line, "first\nlast", ""]
+
+
+def test_every_long_passage_is_found_even_if_it_shares_no_line_or_clause(spark):
+    passages = [[f"w{n:03}x{place:03}" for place in range(49 + n)] for n in range(60)]
+    texts = [" ".join(words) for words in passages]
+    texts += [textwrap.fill(f"{prose(n, 5)} {text} {prose(n, 3)}") for n, text in enumerate(texts)]
+    rows = cleaned(spark, texts)
+    assert not any(row.removed for row in rows[:60])
+    for n, words in enumerate(passages):
+        [span] = rows[60 + n].removed
+        cut = texts[60 + n][span.start : span.end].split()
+        assert span.first_doc_id == n and " ".join(cut) in texts[n]
+        assert cut[0] in words[:25] and cut[-1] in words[-25:]
+
+
+def test_a_run_of_one_word_is_cut_without_its_first_window(spark):
+    [row] = cleaned(spark, ["spam " * 300])
+    assert [span.start for span in row.removed] == [len("spam ") * 25]
+    assert len(row.text.split()) < 50
+
+
+def test_a_very_common_passage_stays_only_in_the_best_ranked_document(spark):
+    *later, best = cleaned(spark, [PASSAGE] * 5_000, rank=-F.col("doc_id"))
+    assert best.text == PASSAGE
+    assert {(row.text, row.removed[0].first_doc_id) for row in later} == {("", best.doc_id)}
+
+
 def test_short_repeats_stay_unless_they_add_up_to_a_passage(spark):
     verse = "\n".join(prose(n, 6) for n in range(5))
     texts = [f"Home\n{verse}", f"Home\n{prose(8, 40)}", f"{prose(9, 40)}\n{verse}"]
