@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casario.llm.corpus import document_key, whole_text
@@ -30,6 +30,9 @@ STOP_WORDS = frozenset(
     " you your".split()
 )
 
+_WORD_CHARACTER = r"[\p{L}\p{N}]"
+_SENTENCE_END = r"[.!?][^\p{L}\p{N}.!?,]*+$"
+
 _HELD_OUT_EVERY = 5
 _TEMPERATURES = (0.5, 0.6, 0.7, 0.85, 1.0, 1.25, 1.5, 2.0, 3.0)
 _UNKNOWN_SHIFTS = (-3.0, -2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0, 3.0)
@@ -121,22 +124,27 @@ def scan_licenses(
     empty texts, it is `unknown` and `probability` is null. Repeated rows and rows with a null or
     shared id each get the result of their own text. Other columns are ignored, and an empty table
     gives no rows.
+
+    A line is also read together with the lines that continue it, up to one that ends a sentence or
+    has no word. If that confirms a family which none of them confirms alone, it is listed under the
+    number of the first line, in place of the lines that confirm no wording of their own.
     """
     top = F.array_max("logits")
     predicted = F.element_at(F.lit(model.classes), F.array_position("logits", top).cast("int"))
-    scored = computed_once(model.logits(_paragraphs(documents)), "logits", F.col("logits"))
+    scored = computed_once(model.logits(_lines_and_blocks(documents)), "logits", F.col("logits"))
     scored = scored.withColumn("family", predicted).where(F.col("family") != UNKNOWN)
     own_templates = _literal(model.templates, "map<string, array<array<string>>>")[F.col("family")]
     scored = scored.withColumns(
         {
             "probability": F.round(F.exp(top - _log_sum_exp(F.col("logits"))), 6),
             "template_match": _best_match(F.col("ngrams"), own_templates),
+            "evidence": F.array_intersect("ngrams", F.flatten(own_templates)),
         }
     ).withColumn("confirmed", F.col("template_match") >= min_match)
 
     notice = F.struct("paragraph", "family", "probability", "template_match", "confirmed")
     confirmed = F.col("confirmed")
-    findings = scored.groupBy("key").agg(
+    findings = _listed_once(scored).groupBy("key").agg(
         F.max(F.when(confirmed, F.struct("probability", "paragraph", "family"))).alias("best"),
         F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
         F.sort_array(F.collect_list(notice)).alias("notices"),
@@ -156,6 +164,48 @@ def _paragraphs(documents: DataFrame) -> DataFrame:
     return computed_once(lines, "words", _words(F.col("text"))).drop("text")
 
 
+def _lines_and_blocks(documents: DataFrame) -> DataFrame:
+    """Like `_paragraphs`, with one more, `joined` row for each run of lines that read as one.
+
+    `block` is the number of the first line of the run.
+    """
+    lines, starts = F.col("lines"), F.col("starts")
+
+    def starts_block(number: Column) -> Column:
+        above, line = F.get(lines, number - 1), F.get(lines, number)
+        is_open = above.rlike(_WORD_CHARACTER) & ~above.rlike(_SENTENCE_END)
+        return (number == 0) | ~(line.rlike(_WORD_CHARACTER) & is_open)
+
+    def block(start: Column, place: Column) -> Column:
+        stop = F.coalesce(F.get(starts, place + 1), F.size(lines))
+        own = F.slice(lines, start + 1, stop - start)
+        return F.struct(start.alias("block"), own.alias("lines"))
+
+    rows = documents.select(document_key(), "text")
+    rows = computed_once(rows, "lines", F.split(whole_text(), "\n"))
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    rows = computed_once(rows, "starts", F.filter(numbers, starts_block))
+    blocks = rows.select("key", F.inline(F.transform(starts, block)))
+
+    whole = F.when(F.size(lines) > 1, F.array_join(lines, " "))
+    texts = F.posexplode(F.concat(F.array(whole), lines)).alias("place", "text")
+    rows = blocks.select("key", "block", texts).where(F.isnotnull("text"))
+    number = F.col("block") + F.greatest(F.col("place") - 1, F.lit(0))
+    rows = rows.withColumns({"paragraph": number, "joined": F.col("place") == 0})
+    return computed_once(rows, "words", _words(F.col("text"))).drop("place", "text")
+
+
+def _listed_once(scored: DataFrame) -> DataFrame:
+    """Keep a joined block only if it confirms a family anew, and then drop the pieces of it."""
+    block = Window.partitionBy("key", "block")
+    joined, confirmed, family = F.col("joined"), F.col("confirmed"), F.col("family")
+    of_lines = F.collect_set(F.when(confirmed & ~joined, family)).over(block)
+    scored = scored.withColumn("anew", joined & confirmed & ~F.array_contains(of_lines, family))
+    whole = F.max(F.when(F.col("anew"), F.col("evidence"))).over(block)
+    is_piece = whole.isNotNull() & (~confirmed | (F.size(F.array_except("evidence", whole)) == 0))
+    return scored.withColumn("piece", is_piece).where(F.col("anew") | ~(joined | F.col("piece")))
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 

@@ -1,3 +1,5 @@
+import textwrap
+
 import pytest
 
 from casario.llm.licenses import fit_license_model, scan_licenses
@@ -30,6 +32,21 @@ UNSEEN = {
     "Wir kommen mit dem Auto.": "unknown",
 }
 
+# The standard wording, under a copyright line that is made up for the test.
+WRAPPED_MIT = """\
+Copyright (c) 2020 Example Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -58,6 +75,27 @@ def test_all_notices_are_listed_but_only_confirmed_ones_count(spark, model):
     assert (strict.family, strict.families, len(strict.notices)) == ("unknown", [], len(notices))
 
 
+def test_a_wrapped_notice_is_confirmed_and_listed_once(spark, model):
+    commented = textwrap.indent(WRAPPED_MIT, " * ", lambda line: True).replace("\n", "\r\n")
+    narrow = textwrap.fill(WRAPPED_MIT, 20)
+    texts = [WRAPPED_MIT, commented, narrow]
+    found = sorted(scan_licenses(corpus(spark, enumerate(texts)), model).collect())
+    assert [(row.family, row.families) for row in found] == [("mit", ["mit"])] * 3
+    for row in found[:2]:
+        assert [(each.paragraph, each.template_match) for each in row.notices] == [(2, 1), (9, 1)]
+
+
+def test_joined_lines_replace_pieces_of_a_name_but_no_other_notice(spark, model):
+    # Made up for the test.
+    expected = {
+        "Shared as Creative Commons Attribution-\nNonCommercial 4.0": ["cc-by-nc"],
+        "Code: MIT License\nFonts: Apache License": ["apache", "mit"],
+        f"Fonts: Apache License\n{WRAPPED_MIT.split(maxsplit=5)[-1]}": ["apache", "mit"],
+    }
+    found = sorted(scan_licenses(corpus(spark, enumerate(expected)), model).collect())
+    assert dict(zip(expected, (row.families for row in found))) == expected
+
+
 def test_odd_rows(spark, model):
     notice = "Released under the MIT License."
     noticed = [(5, notice), (5, notice), (None, notice), (9, f"{prose(1, 100_000)} {notice}")]
