@@ -42,15 +42,21 @@ def payments_after_halt(payments: DataFrame, halts: DataFrame) -> DataFrame:
 
     They meet in cells of one project and day. The payments of a busy cell are spread over salts,
     and each of its halts is copied to all of them.
+
+    The look-ups are merge joins. Spark sizes their rows by the compressed files behind them, copies
+    not counted, and would otherwise broadcast tables that take many times that much memory.
     """
     paid_at, halted = F.col("ocorrido_em"), F.col("revisado_em")
     until = hours_after(halted, WATCH_HOURS)
     payments = payments.select("id_projeto", *_EVENT_COLUMNS, _day(paid_at).alias("dia"))
-    watched_days = F.explode(F.sequence(_day(halted), _day(until))).alias("dia")
     cells = payments.groupBy(_CELL).agg(
         F.count("*").alias("pagos"), F.min(paid_at).alias("de"), F.max(paid_at).alias("ate")
     )
-    halts = lookup(halts.select("id_projeto", *_HALT_COLUMNS, watched_days), cells, _CELL, "inner")
+    # A halt finds its cells through the two periods that it touches, not by trying every day.
+    cells = cells.withColumn("periodo", _period(F.col("de")))
+    watched_periods = F.explode(F.array(_period(halted), _period(until))).alias("periodo")
+    halts = halts.select("id_projeto", *_HALT_COLUMNS, watched_periods)
+    halts = lookup(halts, cells.hint("merge"), ["id_projeto", "periodo"], "inner")
     halts = halts.where((halted <= F.col("ate")) & (until >= F.col("de")))
     needed = F.least(F.ceil(F.sum("pagos") / COMPARISONS_PER_SALT), F.max("pagos"))
     salts = halts.groupBy(_CELL).agg(needed.alias("sais"))
@@ -58,7 +64,7 @@ def payments_after_halt(payments: DataFrame, halts: DataFrame) -> DataFrame:
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         # Adaptive execution sees few bytes here, not much work, and would merge the salts again.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = lookup(rows, salts, _CELL, "inner").withColumn("sal", salt)
+        rows = lookup(rows, salts.hint("merge"), _CELL, "inner").withColumn("sal", salt)
         return rows.drop("sais").repartition(tasks, *_CELL, "sal")
 
     return (
@@ -111,6 +117,10 @@ def _day(instant: Column) -> Column:
     return period_number(instant, 24)
 
 
+def _period(instant: Column) -> Column:
+    return period_number(instant, WATCH_HOURS)
+
+
 def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     payments = entries.where(F.isnotnull("id_evento")).drop(*_HALT_COLUMNS)
     return payments, entries.where(F.isnotnull("id_revisao")).drop(*_EVENT_COLUMNS)

@@ -11,7 +11,7 @@ from casario.sources.ranges import restrict_to_keys
 from casario.sources.storage import materialize
 from casario.streaming import halts
 from casario.streaming.halts import payments_after_halt
-from tests.support import add_rows, settings, tuples
+from tests.support import add_rows, assert_same_rows, final_plan, settings, tuples
 
 QUERIES = all_queries()
 
@@ -137,3 +137,20 @@ def test_no_task_gets_the_whole_day_of_a_hot_project(spark, monkeypatch):
 
     per_task = [count for (count,) in tuples(pairs, "count")]
     assert sum(per_task) == 100_000 and max(per_task) < 40_000
+
+
+def test_payments_and_halts_are_not_broadcast_by_the_size_of_their_files(spark):
+    common = ("pmod(id, 2) AS id_projeto", "1 AS valor_pago", "'Paralisado' AS situacao")
+    hours, at = range(-800, 800, 15), "timestamp(3600 * id)"
+    numbered = spark.range(hours.start, hours.stop, hours.step)
+    paid = materialize(numbered.selectExpr(*common, "id AS id_evento", f"{at} AS ocorrido_em"))
+    halted = materialize(numbered.selectExpr(*common, "id AS id_revisao", f"{at} AS revisado_em"))
+
+    pairs = payments_after_halt(paid, halted).select("id_evento", "id_revisao")
+
+    # This rules out broadcasts by measured size, and leaves those that rest on an estimate.
+    with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in final_plan(pairs)
+    assert_same_rows(
+        pairs, [(pay, halt) for pay in hours for halt in hours if pay - halt in range(0, 721, 2)]
+    )
