@@ -1,6 +1,8 @@
 """Finding texts that are one typing slip apart, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casario.operators.joins import lookup
@@ -9,6 +11,9 @@ from casario.sources.storage import materialize
 # One edit falls into one of a text's pieces and leaves the others intact.
 PIECES = 3
 
+# A block with more keys than this, about 20,000 full names, is spread over many tasks.
+KEYS_PER_BLOCK = 600_000
+
 
 def one_edit_pairs(rows: DataFrame, block: str, text: str) -> DataFrame:
     """All pairs in a block whose texts differ by one inserted, deleted or replaced character.
@@ -18,55 +23,117 @@ def one_edit_pairs(rows: DataFrame, block: str, text: str) -> DataFrame:
 
     Deleting the odd character makes two such texts equal. So texts are joined on what is left
     after a single deletion, which brings together only near-twins, however large the block.
+
+    Deletions are tried only in pieces where another text agrees with everything around them. That
+    takes about four keys per text instead of one per character, and clears most texts altogether.
     """
-    value, position = F.col(text), F.col("position")
-    suspects = _suspect_pieces(rows, block, text).withColumn("row", F.struct(*rows.columns))
-    shortened = F.concat(F.left(value, position - 1), F.substr(value, position + 1))
-    # Position 0 deletes nothing. A deletion meets the same deletion of another text if a
-    # character was replaced, and the other text at position 0 if one was inserted.
-    positions = F.array_prepend(F.sequence("first", "last"), 0)
-    variants = suspects.withColumn("position", F.explode(positions)).select(
-        "row", position, F.xxhash64(block, shortened).alias("rest")
-    )
+    rows = rows.where(F.isnotnull(block))
+    sizes = rows.groupBy(block).agg(F.sum(F.length(text) + 2 * PIECES).alias("_keys"))
+    crowded = materialize(sizes.where(F.col("_keys") > KEYS_PER_BLOCK).select(block))
+    gathered = _gathered_variants(lookup(rows, crowded, block, "left_anti"), block, text)
+    spread = _spread_variants(lookup(rows, crowded, block, "left_semi"), block, text)
+    # Spark would size the variants by the files behind them, and broadcast far too many.
+    variants = materialize(gathered).union(spread).hint("merge")
 
-    mine, theirs = F.col("row"), F.col("other")
-    in_order = mine[text] < theirs[text]
-    replaced = in_order & (position == F.col("other_position"))
-    inserted = (position > 0) & (F.col("other_position") == 0)
+    a, b = F.col("a"), F.col("b")
     return (
-        variants.join(variants.toDF("other", "other_position", "rest"), "rest")
-        .where((replaced | inserted) & (mine[block] == theirs[block]))
-        .where(F.levenshtein(mine[text], theirs[text], threshold=1) == 1)
-        .select(
-            F.when(in_order, mine).otherwise(theirs).alias("a"),
-            F.when(in_order, theirs).otherwise(mine).alias("b"),
-        )
+        variants.toDF("a", "key")
+        .join(variants.toDF("b", "key"), "key")
+        .where((a[block] == b[block]) & (a[text] < b[text]))
+        .where(F.levenshtein(a[text], b[text], threshold=1) == 1)
+        .select(a, b)
         .distinct()
     )
 
 
-def _suspect_pieces(rows: DataFrame, block: str, text: str) -> DataFrame:
-    """Each row with the `first` and `last` position of every piece that may hold a slip.
+def _gathered_variants(rows: DataFrame, block: str, text: str) -> DataFrame:
+    """Each `row` with every `key` of its `_deletions` that another row has too.
 
-    A piece is suspect when another text agrees with everything around it. That takes about four
-    keys per text instead of one per character, and clears most texts altogether.
+    A block is gathered into one array and searched there. So a row is shuffled once, and the keys
+    that match nothing are never shuffled, stored or held for more than one block at a time.
     """
-    value, width, piece = F.col(text), F.col("_width"), F.col("_piece")
-    length = F.length(value)
-    # Pieces are measured on the shorter text of a pair, which may be this one or the other.
-    widths = F.sequence(F.floor((length - 1) / PIECES), F.floor(length / PIECES))
-    around = F.xxhash64(
-        block, piece, F.left(value, piece * width), F.right(value, (PIECES - 1 - piece) * width)
-    )
-    pieces = (
-        rows.withColumn("_width", F.explode(widths.cast("array<int>")))
-        .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))))
-        .withColumn("_around", around)
+    members = F.col("members")
+
+    def pieces(row: Column, member: Column) -> Column:
+        return _pieces(row[block], row[text], member.alias("member"))
+
+    def deletions(piece: Column) -> Column:
+        row, member = members[piece["member"]], piece["member"].alias("member")
+        keys = _deletions(row[block], row[text], piece["first"], piece["last"])
+        return F.transform(keys, lambda key: F.struct(key.alias("key"), member))
+
+    def with_row(variant: Column) -> Column:
+        return F.struct(members[variant["member"]].alias("row"), variant["key"].alias("key"))
+
+    suspects = _shared(_flat_map(members, pieces))
+    variants = _shared(_flat_map(suspects, deletions))
+    # Adaptive execution sees few bytes here, not much work, and would merge the tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.repartition(tasks, block)
+        .groupBy(block)
+        .agg(F.collect_list(F.struct(*rows.columns)).alias("members"))
+        .select(F.inline(F.transform(variants, with_row)))
     )
-    shared = materialize(pieces.groupBy("_around").count().where("count > 1").drop("count"))
-    suspects = lookup(pieces, shared, "_around", "left_semi").select(
-        *rows.columns,
-        (piece * width + 1).alias("first"),
-        F.when(piece == PIECES - 1, length).otherwise((piece + 1) * width).alias("last"),
+
+
+def _spread_variants(rows: DataFrame, block: str, text: str) -> DataFrame:
+    """Each `row` with every `key` of its `_deletions` that may match, in blocks of any size."""
+    row = F.col("row")
+    pieces = rows.select(F.struct(*rows.columns).alias("row")).select(
+        row, F.inline(_pieces(row[block], row[text]))
     )
-    return materialize(suspects.where(F.col("first") <= F.col("last")))
+    shared = materialize(pieces.groupBy("key").count().where("count > 1").drop("count"))
+    suspects = materialize(lookup(pieces, shared, "key", "left_semi").drop("key"))
+    keys = _deletions(row[block], row[text], F.col("first"), F.col("last"))
+    return suspects.select(row, F.explode(keys).alias("key"))
+
+
+def _pieces(block: Column, text: Column, *labels: Column) -> Column:
+    """Per piece: a `key` of all that is around it, the labels, its `first` and `last` position."""
+    length = F.length(text)
+
+    def piece(number: int, width: Column) -> Column:
+        before, after = F.left(text, number * width), F.right(text, (PIECES - 1 - number) * width)
+        return F.struct(
+            F.xxhash64(block, F.lit(number), before, after).alias("key"),
+            *labels,
+            (number * width + 1).alias("first"),
+            (length if number == PIECES - 1 else (number + 1) * width).alias("last"),
+        )
+
+    # Pieces are measured on the shorter text of a pair, which may be this one or the other.
+    widths = F.sequence(((length - 1) / PIECES).cast("int"), (length / PIECES).cast("int"))
+    return _flat_map(widths, lambda width: F.array([piece(n, width) for n in range(PIECES)]))
+
+
+def _deletions(block: Column, text: Column, first: Column, last: Column) -> Column:
+    """Keys of the text itself and of what is left without each position from `first` to `last`.
+
+    A deletion meets a deletion of another text if a character was replaced, and the other text
+    itself if one was inserted.
+    """
+
+    def without(position: Column) -> Column:
+        return F.xxhash64(block, F.concat(F.left(text, position - 1), F.substr(text, position + 1)))
+
+    # Position 0 deletes nothing.
+    return F.array_distinct(F.transform(F.array_prepend(F.sequence(first, last), 0), without))
+
+
+def _shared(entries: Column) -> Column:
+    """The entries whose `key` another `member` has too. These must be their first two fields."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def is_twin(entry: Column, place: Column) -> Column:
+            other = F.get(ordered, place)
+            return (entry["key"] == other["key"]) & (entry["member"] != other["member"])
+
+        return F.filter(ordered, lambda entry, n: is_twin(entry, n - 1) | is_twin(entry, n + 1))
+
+    # As the argument of a lambda, the entries are sorted once and not at every mention.
+    return _flat_map(F.array(F.sort_array(entries)), beside_a_twin)
+
+
+def _flat_map(values: Column, expand: Callable[..., Column]) -> Column:
+    return F.flatten(F.transform(values, expand))

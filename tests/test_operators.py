@@ -177,3 +177,27 @@ def test_one_edit_pairs_among_all_short_texts(spark):
             if one_edit_apart(*pair)
         ],
     )
+
+
+def test_one_edit_pairs_are_the_same_where_crowded_blocks_are_spread(spark, monkeypatch):
+    monkeypatch.setattr("casario.operators.typos.KEYS_PER_BLOCK", 126)
+
+    test_one_edit_pairs_among_all_short_texts(spark)
+
+
+def test_texts_that_only_share_most_pieces_are_shuffled_once(spark):
+    # Made-up names that agree up to a number. It is written twice, so they are two slips apart.
+    namesakes = [(1, f"maria aparecida da silva {n:03}-{n:03}") for n in range(1000)]
+    twins = [(block, text) for block in (1, None) for text in ("ana souza", "ana sousa")]
+    rows = spark.createDataFrame(namesakes + twins, "block int, text string")
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().numTotalJobs()
+
+    pairs = one_edit_pairs(rows, "block", "text").select("a.block", "a.text", "b.text").collect()
+
+    assert pairs == [(1, "ana sousa", "ana souza")]
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    attempts = map(context.statusStore().lastStageAttempt, stages)
+    assert 1000 <= sum(attempt.shuffleWriteRecords() for attempt in attempts) < 1100
