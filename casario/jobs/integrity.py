enforce_integrity: stop copying and recounting the tables

Symptom: enforce_integrity read every input row about eight times and wrote it three times.
Evidence: On 2.8 million rows it read 23.1 million in 39 scans; each table was copied only to number its rows, the row check and the totals took three more passes, and parents were grouped again for every child table.
Fix: Number rows by their place in the file, count the input while judging it, reuse each parent's first row, and read the outputs back once for both the row check and the totals.
Effect: at 1 GB of input CPU 934 -> 752 s, shuffle 2.47 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 3.31 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 366 -> 366 MB; at 6 GB of input CPU 3545 -> 3080 s, shuffle 26.83 -> 25.37 GB, spill 0.14 -> 0.00 GB, read 27.19 -> 18.98 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 707 -> 875 MB; with hot keys, at 1 GB of input CPU 849 -> 896 s, shuffle 2.47 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 3.29 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 366 -> 366 MB.

@@ -1,8 +1,10 @@
 """Building a register whose ids are unique and whose links all hold."""
 
+from collections import Counter
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casario.concurrency import concurrently
@@ -17,8 +19,26 @@ from casario.sources.tables import read_extract
 ACCEPTED = "aceita"
 
 
-def judge_rows(numbered: DataFrame, table: str, judged_parents: DataFrame | None) -> DataFrame:
-    """Replace each row's unique `numero` by its destino: `ACCEPTED`, or why it is not."""
+def number_rows(rows: DataFrame) -> DataFrame:
+    """Add a `numero` that tells identical rows apart and is the same each time they are read.
+
+    It comes from the row's place in its Parquet file; a 64-bit hash tells the files apart. Rows
+    without such a place, like CSV records that were pieced together, are stored with a number.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return materialize(rows.withColumn("numero", F.monotonically_increasing_id()))
+    return rows.withColumn("numero", F.xxhash64(place.file_path).bitwiseXOR(place.row_index))
+
+
+def judge_rows(
+    numbered: DataFrame, table: str, judged_parents: DataFrame | None, read: Observation
+) -> DataFrame:
+    """Replace each row's unique `numero` by its destino: `ACCEPTED`, or why it is not.
+
+    One row of each id is marked as `primeira`. `read` counts the rows before they are joined.
+    """
     key, columns = id_column(table), SCHEMAS[table].names
     fingerprint = row_fingerprint(columns)
     ids = numbered.groupBy(key).agg(
@@ -26,22 +46,24 @@ def judge_rows(numbered: DataFrame, table: str, judged_parents: DataFrame | None
             F.min(fingerprint) != F.max(fingerprint)
         ).alias("conflito"), F.min("numero").alias("primeiro")
     )
-    rows = lookup(numbered, ids, key)
+    counted = numbered.observe(read, F.count("*").alias("linhas"))
+    rows = lookup(counted, ids, key).withColumn("primeira", F.col("numero") == F.col("primeiro"))
     fate = (
         F.when(F.isnull(key), "id_nulo")
         .when(F.col("conflito"), "id_conflitante")
-        .when(F.col("numero") != F.col("primeiro"), "copia")
+        .when(~F.col("primeira"), "copia")
     )
     if judged_parents is not None:
         link = id_column(PARENTS[table])
-        parents = judged_parents.groupBy(link).agg(F.max(F.col("destino") == ACCEPTED).alias("pai"))
+        accepted = F.col("destino") == ACCEPTED
+        parents = judged_parents.where("primeira").select(link, accepted.alias("pai"))
         rows = lookup(rows, parents, link)
         fate = (
             fate.when(F.isnull(link), "vinculo_nulo")
             .when(F.isnull("pai"), "orfa")
             .when(~F.col("pai"), "pai_rejeitado")
         )
-    return rows.select(*columns, fate.otherwise(ACCEPTED).alias("destino"))
+    return rows.select(*columns, "primeira", fate.otherwise(ACCEPTED).alias("destino"))
 
 
 def run_enforce_integrity(
@@ -53,23 +75,37 @@ def run_enforce_integrity(
     """
     folder = separate_output_folder(spark, output_dir, data_dir)
     tables = read_extract(spark, data_dir)
-    # Stored numbers tell identical rows apart, and stay the same if a later task is run again.
-    number = F.monotonically_increasing_id()
-    steps = (partial(materialize, rows.withColumn("numero", number)) for rows in tables.values())
+    steps = (partial(number_rows, rows) for rows in tables.values())
     numbered, judged = dict(zip(tables, concurrently(spark, steps))), {}
+    read = {table: Observation() for table in tables}
     for table in tables:
         parents = judged.get(PARENTS.get(table))
-        judged[table] = materialize(judge_rows(numbered[table], table, parents))
+        judged[table] = materialize(judge_rows(numbered[table], table, parents, read[table]))
 
-    def write(table: str) -> None:
-        accepted = F.col("destino") == ACCEPTED
+    def write(table: str) -> DataFrame:
+        rows, accepted = judged[table].drop("primeira"), F.col("destino") == ACCEPTED
         outputs = {
-            f"{table}.parquet": judged[table].where(accepted).drop("destino"),
-            f"{table}_quarentena": judged[table].where(~accepted),
+            f"{table}.parquet": rows.where(accepted).drop("destino"),
+            f"{table}_quarentena": rows.where(~accepted),
         }
         written = stack(write_outputs(outputs, folder, "parquet").values())
-        if written.count() != tables[table].count():
-            raise RuntimeError(f"The accepted and quarantined rows of {table} do not add up")
+        return totals_by_fate(written.fillna({"destino": ACCEPTED}), table)
 
-    concurrently(spark, (partial(write, table) for table in tables))
-    return stack(totals_by_fate(rows, table) for table, rows in judged.items())
+    # The outputs are read back once, for both the check and the result.
+    totals = materialize(stack(concurrently(spark, (partial(write, table) for table in tables))))
+    _check_sums(totals, tables, read)
+    return totals
+
+
+def _check_sums(
+    totals: DataFrame, tables: dict[str, DataFrame], read: dict[str, Observation]
+) -> None:
+    """Raise unless as many rows of each table were written as it has."""
+    written: Counter[str] = Counter()
+    for row in totals.collect():
+        written[row.tabela] += row.linhas
+    for table, rows in tables.items():
+        # An empty table is not observed and a repeated task counts twice, so those are recounted.
+        as_read = written[table] > 0 and written[table] == read[table].get["linhas"]
+        if not as_read and written[table] != rows.count():
+            raise RuntimeError(f"The accepted and quarantined rows of {table} do not add up")

@@ -11,7 +11,7 @@ from casario.sources.ranges import restrict_to_keys
 from casario.sources.storage import materialize
 from casario.streaming import halts
 from casario.streaming.halts import payments_after_halt
-from tests.support import add_rows, assert_same_rows, final_plan, settings, tuples
+from tests.support import add_rows, assert_same_rows, final_plan, rows_scanned_by, settings, tuples
 
 QUERIES = all_queries()
 
@@ -45,18 +45,6 @@ def append_numbered(spark, data_dir: str, table: str, first: int, last: int) ->
     rows.to(SCHEMAS[table]).write.parquet(f"{data_dir}/{table}.parquet", mode="append")
 
 
-def rows_scanned_by(spark, action) -> int:
-    """The rows that all stages of the action read from files or caches."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    first = context.dagScheduler().numTotalJobs()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    known = filter(tracker.getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
-
-
 @pytest.mark.parametrize(
     "name, static, growing",
     [
