@@ -9,7 +9,7 @@ from casario.concurrency import concurrently
 from casario.errors import InputError
 from casario.jobs.cleaning import cleaned_name, read_cleaned
 from casario.operators.cleaning import clean_projects
-from casario.plans.indicators import consolidated_report, indicator_tables
+from casario.plans.indicators import consolidated_report, indicator_tables, shared_totals
 from casario.schema import cleaned_column_types
 from casario.sources.csv import read_raw_csv, write_csv
 from casario.sources.outputs import Format, write_output, write_outputs
@@ -117,7 +117,9 @@ def _write_indicators(
     projects: DataFrame, municipalities: DataFrame, folder: str, today: date, file_format: Format
 ) -> DataFrame:
     """The report is stacked from the tables as they were written, so the two cannot disagree."""
-    tables = indicator_tables(projects, municipalities, today)
+    # Each table is a write of its own, so five of them would sum and place the projects again.
+    totals = materialize(shared_totals(projects, municipalities))
+    tables = indicator_tables(projects, municipalities, today, totals)
     tables |= {name: tables[name].orderBy(column) for name, column in _SORTED_BY.items()}
     written = write_outputs(tables, folder, file_format)
     return write_output(consolidated_report(written), folder, FINAL_REPORT, file_format)

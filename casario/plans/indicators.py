@@ -2,8 +2,12 @@
 
 They are computed from cleaned projects. Unlike the management reports, they give no row to a
 null group, take a sum without values as 0 and leave percentages unrounded.
+
+Indicators A to C all start from sums per municipality. Each makes the sums that it needs, unless it
+is given the `shared_totals` of the same projects and municipalities as `totals`.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,20 +36,24 @@ REPORT_SECTIONS = {
     "indicador_d_risco_projetos": "Indicador D",
 }
 
+_DELIVERY_SUMS = ("concluidos", "em_execucao", "dias", "com_datas")
+
+
+def shared_totals(projects: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """All sums behind indicators A to C from one pass, per municipality row and targeted band."""
+    sums = (*_DELIVERY_SUMS, "valor", "entregues")
+    return _with_places(_per_municipality(projects, sums, by=["modalidade"]), municipalities)
 
-def delivery_efficiency(projects: DataFrame, municipalities: DataFrame) -> DataFrame:
+
+def delivery_efficiency(
+    projects: DataFrame, municipalities: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Completed and running projects, mean days to complete and completion rate per state."""
-    completed = F.col("situacao") == COMPLETED
-    days = F.when(completed, F.datediff("dt_conclusao_real", "dt_inicio"))
-    per_municipality = projects.groupBy("id_municipio").agg(
-        F.count_if(completed).alias("concluidos"),
-        F.count_if(F.col("situacao") == RUNNING).alias("em_execucao"),
-        F.sum(days).alias("dias"),
-        F.count(days).alias("com_datas"),
-    )
+    if totals is None:
+        totals = _with_places(_per_municipality(projects, _DELIVERY_SUMS), municipalities)
     done, running = F.sum("concluidos"), F.sum("em_execucao")
     return (
-        per_municipality.join(_places(municipalities).dropna(subset="uf"), "id_municipio")
+        totals.where(F.isnotnull("uf"))
         .groupBy("uf")
         .agg(
             done.alias("total_projetos_concluidos"),
@@ -62,11 +70,14 @@ def run_delivery_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_municipalities(
-    projects: DataFrame, municipalities: DataFrame, count: int = TOP_MUNICIPALITIES
+    projects: DataFrame,
+    municipalities: DataFrame,
+    count: int = TOP_MUNICIPALITIES,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The municipalities with the most contract value. Namesakes within a state count as one."""
     return (
-        _value_by_place(projects, municipalities)
+        _value_by_place(projects, municipalities, totals)
         .dropna(subset=["nome_municipio", "uf"])
         .orderBy(F.desc("valor_total"), "nome_municipio", "uf")
         .limit(count)
@@ -79,12 +90,15 @@ def run_top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def investment_concentration(
-    projects: DataFrame, municipalities: DataFrame, count: int = TOP_MUNICIPALITIES
+    projects: DataFrame,
+    municipalities: DataFrame,
+    count: int = TOP_MUNICIPALITIES,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """One row with the top municipalities' share of all contract value, placed or not."""
     # Both totals come from the same unfiltered aggregate, so Spark computes it only once.
     named = F.isnotnull("nome_municipio") & F.isnotnull("uf")
-    places = _value_by_place(projects, municipalities)
+    places = _value_by_place(projects, municipalities, totals)
     leaders = places.select(F.when(named, F.col("valor_total")).alias("valor_lider"))
     return stack([places, leaders.orderBy(F.desc("valor_lider")).limit(count)]).select(
         F.lit(CONCENTRATION_LABEL.format(count=count)).alias("descricao"),
@@ -97,19 +111,18 @@ def run_investment_concentration(spark: SparkSession, data_dir: str) -> DataFram
     return investment_concentration(*_read_inputs(spark, data_dir))
 
 
-def investment_by_modality(projects: DataFrame, municipalities: DataFrame) -> DataFrame:
+def investment_by_modality(
+    projects: DataFrame, municipalities: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Contract value per targeted band, and its share of all contract value.
 
     The whole is that of `investment_concentration`: it includes projects without a band, and
     counts a project once for each row of its municipality.
     """
-    per_band = (
-        projects.groupBy("id_municipio", "modalidade")
-        .agg(F.sum("valor_total").alias("valor"))
-        .join(municipalities.select("id_municipio"), "id_municipio", "left")
-        .groupBy("modalidade")
-        .agg(money_total("valor").alias("valor_total"))
-    )
+    if totals is None:
+        values = _per_municipality(projects, ["valor"], by=["modalidade"])
+        totals = values.join(municipalities.select("id_municipio"), "id_municipio", "left")
+    per_band = totals.groupBy("modalidade").agg(money_total("valor").alias("valor_total"))
     whole = per_band.select(F.sum("valor_total")).scalar()
     # A plain filter would be pushed to the scan, and the whole would then need a second one.
     named_bands = where_present(per_band, "modalidade", F.col("modalidade"))
@@ -121,14 +134,19 @@ def run_investment_by_modality(spark: SparkSession, data_dir: str) -> DataFrame:
     return investment_by_modality(*_read_inputs(spark, data_dir))
 
 
-def deficit_coverage(projects: DataFrame, municipalities: DataFrame) -> DataFrame:
+def deficit_coverage(
+    projects: DataFrame, municipalities: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Homes delivered against the housing deficit of every state, with or without projects."""
-    # With one row per municipality on the right, the join cannot multiply a deficit.
-    delivered = projects.groupBy("id_municipio").agg(F.sum("unidades_entregues").alias("entregues"))
+    deficits = municipalities.select("id_municipio", "uf", "deficit_habitacional")
+    if totals is None:
+        # With one row per municipality on the right, the join cannot multiply a deficit.
+        both = deficits.join(_per_municipality(projects, ["entregues"]), "id_municipio", "left")
+    else:
+        # The totals have a row per band, and already know their state.
+        both = stack([deficits, totals.select("uf", "entregues")])
     return (
-        municipalities.select("id_municipio", "uf", "deficit_habitacional")
-        .dropna(subset="uf")
-        .join(delivered, "id_municipio", "left")
+        both.dropna(subset="uf")
         .groupBy("uf")
         .agg(
             total("entregues").alias("unidades_entregues"),
@@ -173,16 +191,16 @@ def run_project_risk(spark: SparkSession, data_dir: str, today: date = EXTRACT_D
 
 
 def indicator_tables(
-    projects: DataFrame, municipalities: DataFrame, today: date
+    projects: DataFrame, municipalities: DataFrame, today: date, totals: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """The six indicator tables by the names that they are published under."""
     inputs = (projects, municipalities)
     return {
-        "indicador_a_eficiencia_uf": delivery_efficiency(*inputs),
-        "indicador_b_top10_municipios": top_municipalities(*inputs),
-        "indicador_b_modalidade": investment_by_modality(*inputs),
-        "indicador_b_resumo": investment_concentration(*inputs),
-        "indicador_c_deficit_vs_entregas": deficit_coverage(*inputs),
+        "indicador_a_eficiencia_uf": delivery_efficiency(*inputs, totals=totals),
+        "indicador_b_top10_municipios": top_municipalities(*inputs, totals=totals),
+        "indicador_b_modalidade": investment_by_modality(*inputs, totals=totals),
+        "indicador_b_resumo": investment_concentration(*inputs, totals=totals),
+        "indicador_c_deficit_vs_entregas": deficit_coverage(*inputs, totals=totals),
         "indicador_d_risco_projetos": project_risk(*inputs, today),
     }
 
@@ -210,12 +228,32 @@ def _places(municipalities: DataFrame) -> DataFrame:
     return municipalities.select("id_municipio", "nome_municipio", "uf")
 
 
-def _value_by_place(projects: DataFrame, municipalities: DataFrame) -> DataFrame:
+def _with_places(sums: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The sums once for each row of their municipality, or once without a name and state."""
+    return sums.join(_places(municipalities), "id_municipio", "left")
+
+
+def _per_municipality(
+    projects: DataFrame, names: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The named sums of the projects, per municipality and the further columns in `by`."""
+    completed = F.col("situacao") == COMPLETED
+    days = F.when(completed, F.datediff("dt_conclusao_real", "dt_inicio"))
+    sums = {
+        "concluidos": F.count_if(completed),
+        "em_execucao": F.count_if(F.col("situacao") == RUNNING),
+        "dias": F.sum(days),
+        "com_datas": F.count(days),
+        "valor": F.sum("valor_total"),
+        "entregues": F.sum("unidades_entregues"),
+    }
+    return projects.groupBy("id_municipio", *by).agg(*(sums[name].alias(name) for name in names))
+
+
+def _value_by_place(
+    projects: DataFrame, municipalities: DataFrame, totals: DataFrame | None
+) -> DataFrame:
     """Contract value per municipality name and state. Unplaced projects are under nulls."""
-    return (
-        projects.groupBy("id_municipio")
-        .agg(F.sum("valor_total").alias("valor"))
-        .join(_places(municipalities), "id_municipio", "left")
-        .groupBy("nome_municipio", "uf")
-        .agg(money_total("valor").alias("valor_total"))
-    )
+    if totals is None:
+        totals = _with_places(_per_municipality(projects, ["valor"]), municipalities)
+    return totals.groupBy("nome_municipio", "uf").agg(money_total("valor").alias("valor_total"))
